@@ -1,0 +1,98 @@
+"""A Parquet table with one row per key that takes inserts, updates and deletes.
+
+Every change is one ordinary Spark write into a new numbered folder, and counts only once that write
+has committed. A stop therefore leaves the old table or the new one, never a mix, and a change costs
+in proportion to its own size, not the table's. Earlier folders are never touched.
+"""
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+from cinderband.operators.relational import latest_per_key, union_parts
+from cinderband.sources.geoparquet import write_table
+from cinderband.storage import files
+
+# After this many changes the table is written out whole, so that reads stay short.
+_CHANGES_PER_SNAPSHOT = 16
+
+_COMMITTED = re.compile(r"(.*/(\d+)-(snapshot|changes))/_SUCCESS")
+
+
+class _Version(NamedTuple):
+    number: int
+    is_snapshot: bool
+    path: str
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table for one writer at a time. Versions are numbered from 0."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    keys: Sequence[str]
+
+    def version(self) -> int:
+        """The latest committed version; -1 if there is none."""
+        return max((version.number for version in self._chain(None)), default=-1)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as of a version, by default the latest."""
+        chain = self._chain(version)
+        snapshots = [x.path for x in chain if x.is_snapshot]
+        rows = self.spark.read.schema(self.schema).parquet(*snapshots)
+        if len(chain) == len(snapshots):
+            return rows
+        flagged = self.spark.read.schema(StructType([*self.schema, StructField("_gone", BooleanType())]))
+        logs = [
+            flagged.parquet(x.path).withColumn("_version", F.lit(x.number))
+            for x in chain[len(snapshots) :]
+        ]
+        if len(logs) == 1:
+            return self._apply(rows, logs[0])
+        return self._apply(rows, latest_per_key(union_parts(logs), self.keys, ["_version"]))
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make these rows the whole table."""
+        self._write(rows, self.version() + 1 if version is None else version, "snapshot")
+
+    def merge(
+        self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None
+    ) -> None:
+        """Insert or replace rows and delete keys. No key may be in both, or in either twice.
+
+        Naming the version makes a repeat harmless: it takes the place of the earlier attempt.
+        """
+        version = self.version() + 1 if version is None else version
+        changes = upserts.select(*self.schema.names, F.lit(False).alias("_gone"))
+        if deletes is not None:
+            changes = union_parts([changes, deletes.select(*self.keys, F.lit(True).alias("_gone"))])
+        if len(self._chain(version - 1)) < _CHANGES_PER_SNAPSHOT:
+            self._write(changes, version, "changes", "_gone")
+        else:
+            self.replace(self._apply(self.read(version - 1), changes), version)
+
+    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = rows.join(changes, list(self.keys), "left_anti").select(*self.schema.names)
+        return untouched.union(changes.where("not _gone").select(*self.schema.names))
+
+    def _write(self, rows: DataFrame, version: int, kind: str, *extra: str) -> None:
+        declared = (F.col(x.name).cast(x.dataType).alias(x.name, metadata=x.metadata) for x in self.schema)
+        write_table(rows.select(*declared, *extra), f"{self.folder}/{version:08d}-{kind}")
+
+    def _chain(self, upto: int | None) -> list[_Version]:
+        """The last snapshot up to a version, and the changes after it."""
+        chain = []
+        for marker in files.matching(self.spark, f"{self.folder}/*/_SUCCESS"):
+            path, number, kind = _COMMITTED.fullmatch(marker).groups()
+            version = _Version(int(number), kind == "snapshot", path)
+            if upto is None or version.number <= upto:
+                chain = [version] if version.is_snapshot else [*chain, version]
+        return chain

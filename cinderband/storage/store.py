@@ -1,0 +1,58 @@
+"""The output folder of a study: one table per name, and a note from each finished stage."""
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from cinderband import jvm
+from cinderband.errors import MissingInputError
+from cinderband.sources.geoparquet import write_table
+from cinderband.storage import files
+
+
+class Store:
+    """Named tables under one folder. A table counts as stored once its write has committed."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        jvm.install(spark)
+        self.spark = spark
+        self.folder = folder
+        self._schemas: dict[str, StructType] = {}
+
+    def path(self, name: str) -> str:
+        """Where a table or an export of this name lives."""
+        return f"{self.folder}/{name}"
+
+    def has(self, name: str) -> bool:
+        """Whether the table is stored whole."""
+        return files.exists(self.spark, f"{self.path(name)}/_SUCCESS")
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace a table whole and read it back."""
+        write_table(df, self.path(name))
+        self._schemas[name] = df.schema
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        """A stored table. Stops if no stage has stored it yet."""
+        if not self.has(name):
+            raise MissingInputError(f"no table {name} in {self.folder}: run its stage first")
+        reader = self.spark.read
+        if name in self._schemas:
+            reader = reader.schema(self._schemas[name])
+        return reader.parquet(self.path(name))
+
+    def write_note(self, stage: str, note: dict) -> None:
+        """Record the state of a stage."""
+        files.write_text(self.spark, self.path(f"_stages/{stage}.json"), json.dumps(note))
+
+    def read_note(self, stage: str) -> dict:
+        """What a stage last recorded; empty if it recorded nothing, or was stopped doing so."""
+        path = self.path(f"_stages/{stage}.json")
+        if not files.exists(self.spark, path):
+            return {}
+        try:
+            return json.loads(files.read_text(self.spark, path))
+        except json.JSONDecodeError:
+            return {}
