@@ -1,17 +1,25 @@
-"""Errors that stop a job with a message meant for the person running it."""
+"""Errors that stop a job."""
 
 
-class MissingInputError(FileNotFoundError):
+class JobError(Exception):
+    """A fault in the inputs or settings, with a message meant for the person running the job."""
+
+
+class MissingInputError(JobError):
     """An input file, folder or stored table is not there."""
 
 
-class GeometryGateError(ValueError):
+class SettingError(JobError):
+    """A setting is absent or has a value that the job cannot work with."""
+
+
+class GeometryGateError(JobError):
     """Geometry was lost on its way to metres, so a spatial join would silently miss it."""
 
 
-class CoordinateSystemError(ValueError):
+class CoordinateSystemError(JobError):
     """A geometry column is not in a coordinate system that the operation can use."""
 
 
-class ServiceError(RuntimeError):
+class ServiceError(JobError):
     """A feature service failed to answer a request."""

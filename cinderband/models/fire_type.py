@@ -52,7 +52,7 @@ def predict_fire_types(fires: DataFrame) -> DataFrame:
             *(feature.alias(name) for name, feature in features.items()),
         )
     )
-    chance = fit_probability(examples.where("split = 'train'"), list(features), F.col("is_wildfire"))
+    chance = fit_probability(examples.where("split = 'train'"), list(features), "is_wildfire")
     scored = examples.select("fire_id", "split", "is_wildfire", chance.alias("p_wildfire"))
     return scored.withColumn("predicted_wildfire", F.col("p_wildfire") >= 0.5)
 

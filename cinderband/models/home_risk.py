@@ -44,7 +44,7 @@ def score_homes(hits: DataFrame, horizon: int = 10, today: int = LAST_YEAR) -> D
     )
     # Neighbours share a history, so the fit runs on the few distinct cases, weighted.
     cases = materialize(homes.select("train.*").groupBy(*_FEATURES, "reached").count())
-    chance = fit_probability(cases, _FEATURES, F.col("reached"), F.col("count"))
+    chance = fit_probability(cases, _FEATURES, "reached", F.col("count"))
 
     def with_risk(df: DataFrame, date: str, name: str) -> DataFrame:
         return df.withColumns({x: F.col(date)[x] for x in _FEATURES}).withColumn(name, chance)

@@ -1,54 +1,57 @@
 """Linear models that are applied as plain column arithmetic.
 
-Coefficients are rounded, so that the order in which tasks happened to add up their sums cannot show
-in the predictions.
+Coefficients are rounded, so that the order in which tasks happened to add up their sums does not
+show in the predictions.
 """
 
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DIGITS = 6
 
 
-def _examples(train: DataFrame, features: Sequence[str], label: Column, weight: Column) -> DataFrame:
-    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
-    return train.select(
-        vector.alias("features"), label.cast("double").alias("label"), weight.alias("weight")
-    )
+def fit_probability(
+    train: DataFrame, features: Sequence[str], outcome: str, weight: Column | float = 1.0
+) -> Column:
+    """Logistic regression: the chance of a boolean outcome, as an expression over the features."""
+    if (constant := _only_value(train, outcome, default=0.5)) is not None:
+        return F.lit(constant)
+    learner = LogisticRegression(regParam=0.01, tol=1e-4, weightCol="weight")
+    return 1 / (1 + F.exp(-_fit(learner, train, features, outcome, weight)))
 
 
-def _prediction(model: GeneralizedLinearRegressionModel, features: Sequence[str]) -> Column:
-    slopes = zip(features, model.coefficients.toArray().round(_DIGITS).tolist(), strict=True)
-    return sum((F.col(name) * slope for name, slope in slopes), F.lit(round(model.intercept, _DIGITS)))
+def fit_amount(train: DataFrame, features: Sequence[str], amount: str, weight: Column) -> Column:
+    """Weighted least squares: an amount, as an expression over the features."""
+    if (constant := _only_value(train, amount, default=0.0)) is not None:
+        return F.lit(constant)
+    learner = GeneralizedLinearRegression(regParam=1e-6, weightCol="weight")
+    return _fit(learner, train, features, amount, weight)
 
 
-def _only_label(examples: DataFrame, default: float) -> float | None:
+def _only_value(train: DataFrame, label: str, default: float) -> float | None:
     """The label, if there is nothing to learn because it never varies."""
-    least, greatest = examples.agg(F.min("label"), F.max("label")).first()
+    least, greatest = train.agg(F.min(label), F.max(label)).first()
     if least is None:
         return default
-    return least if least == greatest else None
+    return float(least) if least == greatest else None
 
 
-def fit_probability(
-    train: DataFrame, features: Sequence[str], outcome: Column, weight: Column | None = None
+def _fit(
+    learner: Estimator,
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
+    weight: Column | float,
 ) -> Column:
-    """Logistic regression: the chance of a boolean outcome, as an expression over the features."""
-    examples = _examples(train, features, outcome, F.lit(1.0) if weight is None else weight)
-    if (constant := _only_label(examples, default=0.5)) is not None:
-        return F.lit(constant)
-    learner = GeneralizedLinearRegression(family="binomial", regParam=0.01, weightCol="weight", tol=1e-3)
-    return 1 / (1 + F.exp(-_prediction(learner.fit(examples), features)))
-
-
-def fit_amount(train: DataFrame, features: Sequence[str], amount: Column, weight: Column) -> Column:
-    """Weighted least squares: an amount, as an expression over the features."""
-    examples = _examples(train, features, amount, weight)
-    if (constant := _only_label(examples, default=0.0)) is not None:
-        return F.lit(constant)
-    learner = GeneralizedLinearRegression(regParam=1e-6, weightCol="weight")
-    return _prediction(learner.fit(examples), features)
+    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
+    examples = train.select(vector, F.col(label).cast("double"), F.lit(weight))
+    model = learner.fit(examples.toDF("features", "label", "weight"))
+    slopes = model.coefficients.toArray().round(_DIGITS).tolist()
+    terms = (F.col(name) * slope for name, slope in zip(features, slopes, strict=True))
+    return sum(terms, F.lit(round(model.intercept, _DIGITS)))

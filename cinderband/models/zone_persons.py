@@ -27,7 +27,7 @@ def estimate_persons(tagged_addresses: DataFrame, census_counts: DataFrame) -> D
 
     # Fitting persons per address keeps one zone of towers from deciding the slopes for all.
     weight = F.pow(total(_COUNTS) + 10.0, -2)
-    estimate = fit_amount(examples.where("split = 'train'"), _COUNTS, F.col("persons"), weight)
+    estimate = fit_amount(examples.where("split = 'train'"), _COUNTS, "persons", weight)
     return examples.withColumn("estimated_persons", F.greatest(estimate, F.lit(0.0)))
 
 

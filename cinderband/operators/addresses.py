@@ -95,7 +95,7 @@ def geocode_addresses(detail: DataFrame, geocodes: DataFrame) -> DataFrame:
         "primary_secondary",
         "date_created",
         unreadable.alias("unreadable_code"),
-    ).join(_newest_geocodes(geocodes), "address_pid")
+    ).join(_newest_geocodes(live_rows(geocodes)), "address_pid")
 
 
 def link_blocks(links: DataFrame, register: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def gather_polygons(groups: DataFrame, polygons: DataFrame, keys: Sequence[str])
     rows of ``dissolve_polygons`` or ``dissolve_tiles`` instead.
     """
     carried = (F.max(name).alias(name) for name in groups.columns if name not in keys)
-    outline = crs.tagged(st.collect(F.collect_list("geom")), crs.crs_of(polygons))
+    outline = crs.tagged(st.collect(F.sort_array(F.collect_list("geom"))), crs.crs_of(polygons))
     return union_parts([groups, polygons]).groupBy(*keys).agg(*carried, outline)
 
 

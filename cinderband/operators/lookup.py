@@ -13,8 +13,9 @@ from cinderband.storage.scratch import materialize, materialize_measured
 BROADCAST_SETTING = "spark.cinderband.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
-# A key is split once its pairs exceed this share of an average shuffle partition's.
-_HOT_SHARE = 0.25
+# A key is split into portions of this share of an average shuffle partition. Portions are placed by
+# hash, so they must be small to land evenly.
+_HOT_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)

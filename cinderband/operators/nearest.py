@@ -6,8 +6,6 @@ paired from coarse to fine, and at each step a pair is dropped if even its close
 apart than the farthest corners of another pair of the same point cell.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,20 +61,36 @@ def nearest_join(
     nearby, remaining = materialize_measured(nearby, F.count_if(unsettled))
     if not remaining:
         return nearby
-    remote = _remote_candidates(nearby.where(unsettled).select(*points.columns), polygons)
+    remote = _remote_candidates(nearby.where(unsettled).select(*points.columns), polygons, point_key)
     return nearby.where(~unsettled).unionByName(closest(remote))
 
 
-def _remote_candidates(points: DataFrame, polygons: DataFrame) -> DataFrame:
-    """Each point with ``distance_m`` to a few pieces of polygons, among which is its nearest."""
+def _remote_candidates(points: DataFrame, polygons: DataFrame, point_key: str) -> DataFrame:
+    """Each point with ``distance_m`` to a few pieces of polygons, among which is its nearest.
+
+    No point is farther from land than the middle of its cell is, plus its own way to that middle.
+    """
     points = with_cell(points, _LEAF_M)
     pieces = materialize(with_bounds(cut_into_tiles(polygons, _LEAF_M)))
     cell_pairs = _pair_cells(points.groupBy(*CELL).agg(*bounds_of_points()), pieces)
     others = prefixed(pieces, "other_", [*CELL, *BOUNDS])
-    candidates = _prune(cell_pairs.join(others, [f"other_{name}" for name in CELL]), CELL)
-    lookup = Lookup.build(candidates.select(*CELL, *polygons.columns), CELL)
-    measured = with_costly(lookup.join(points, "left"), "distance_m", st.distance("geom", "x", "y"))
-    return measured.drop("geom")
+    middle = {f"mid_{axis}": (F.col(f"min_{axis}") + F.col(f"max_{axis}")) / 2 for axis in "xy"}
+    from_middle = F.min(st.distance("geom", *middle)).over(Window.partitionBy(*CELL))
+
+    def ceiling(x: str, y: str) -> Column:
+        detour = F.hypot(F.col(x) - F.col("mid_x"), F.col(y) - F.col("mid_y"))
+        return F.col("from_middle") + detour + 2 * TIE_M
+
+    candidates = (
+        cell_pairs.join(others, [f"other_{name}" for name in CELL])
+        .withColumns(middle)
+        .withColumn("from_middle", from_middle)
+        .where(box_gap("other_") <= ceiling("min_x", "min_y"))
+        .select(*CELL, *middle, "from_middle", *polygons.columns)
+    )
+    offered = Lookup.build(candidates, CELL).join(points.repartition(point_key), "left")
+    measured = with_costly(offered, "distance_m", st.distance("geom", "x", "y"))
+    return measured.where(F.isnull("geom") | (F.col("distance_m") <= ceiling("x", "y")))
 
 
 def _pair_cells(point_cells: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -113,11 +127,11 @@ def _pair_cells(point_cells: DataFrame, pieces: DataFrame) -> DataFrame:
     for level in reversed(range(top)):
         parents = pairs.select("node", "other_node").toDF("parent", "other_parent")
         children = nodes(level, False).join(parents, "parent").join(nodes(level, True), "other_parent")
-        pairs = _prune(children, ["node"])
+        pairs = _prune(children)
     return pairs.select(*CELL, *BOUNDS, *(f"other_{name}" for name in CELL))
 
 
-def _prune(pairs: DataFrame, point_cell: Sequence[str]) -> DataFrame:
+def _prune(pairs: DataFrame) -> DataFrame:
     dx, dy = (
         F.greatest(
             F.col(f"max_{axis}") - F.col(f"other_min_{axis}"),
@@ -125,6 +139,6 @@ def _prune(pairs: DataFrame, point_cell: Sequence[str]) -> DataFrame:
         )
         for axis in "xy"
     )
-    ceiling = F.min(F.sqrt(dx * dx + dy * dy)).over(Window.partitionBy(*point_cell))
+    ceiling = F.min(F.sqrt(dx * dx + dy * dy)).over(Window.partitionBy("node"))
     bounded = pairs.withColumn("ceiling", ceiling)
     return bounded.where(box_gap("other_") <= F.col("ceiling") + 2 * TIE_M).drop("ceiling")

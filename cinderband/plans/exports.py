@@ -5,11 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinderband.config import FARM_CATEGORY, MGA_ZONE_56
+from cinderband.config import BANDS_M, FARM_CATEGORY, MGA_ZONE_56
+from cinderband.errors import SettingError
 from cinderband.functions import crs, st
 from cinderband.operators import dissolve, exposure, fires, geometry, population
+from cinderband.operators.census import state_boundaries
 from cinderband.operators.relational import dictionary_encode, union_parts
-from cinderband.plans.staged import stored
+from cinderband.plans.staged import run_into
+from cinderband.plans.stages import Run
 from cinderband.plans.study import Study
 from cinderband.sources.geojson import with_feature, write_feature_collection
 from cinderband.sources.geoparquet import read_geoparquet, write_geoparquet
@@ -50,8 +53,8 @@ def write_home_points(homes: DataFrame, path: str) -> DataFrame:
     coded, names = dictionary_encode(located, "sa2_name", "sa2")
     points = coded.select(
         "address_pid",
-        F.round("lon", 5).alias("lon"),
-        F.round("lat", 5).alias("lat"),
+        # The first rounding removes the noise of projecting there and back.
+        *(F.round(F.round(name, 9), 5).alias(name) for name in ("lon", "lat")),
         F.col("within_m").alias("band_m"),
         "sa2",
         "sa2_name",
@@ -107,11 +110,19 @@ def write_summary(store: Store, path: str) -> DataFrame:
     return store.spark.read.schema(document.schema).json(path)
 
 
-def write_web_map(store: Store, path: str) -> DataFrame:
-    """Replace the web map's three outputs from the stored tables, and give the points written."""
-    write_fire_periods(dissolve.wildfires_by_period(store.read("fires")), f"{path}/fires.geojson")
-    write_summary(store, f"{path}/summary.json")
-    return write_home_points(store.read("homes"), f"{path}/homes.json")
+def _require_map_bands(run: Run) -> None:
+    if not set(BANDS_M) <= set(run.bands):
+        raise SettingError(f"maps need the bands {BANDS_M}, but the study has {run.bands}")
+
+
+def export_web(run: Run) -> DataFrame:
+    """Replace the three outputs under ``web`` from the stored tables; gives the points written."""
+    _require_map_bands(run)
+    store = run.store
+    by_period = dissolve.wildfires_by_period(store.read("fires"))
+    write_fire_periods(by_period, store.path("web/fires.geojson"))
+    write_summary(store, store.path("web/summary.json"))
+    return write_home_points(store.read("homes"), store.path("web/homes.json"))
 
 
 def write_layers(layers: Mapping[str, DataFrame], path: str) -> DataFrame:
@@ -132,8 +143,11 @@ def write_layers(layers: Mapping[str, DataFrame], path: str) -> DataFrame:
     return union_parts(manifest)
 
 
-def write_gis_dataset(store: Store, boundaries: DataFrame, path: str) -> DataFrame:
-    """Replace the four GIS layers from the stored tables and the boundaries in metres."""
+def export_gis(run: Run) -> DataFrame:
+    """Replace the four layers under ``gis`` from the stored tables; gives their manifest."""
+    _require_map_bands(run)
+    store = run.store
+    boundaries = geometry.project(state_boundaries(run.inputs.read("zone_boundaries"), run.state))
     footprints = store.read("fires")
     homes = exposure.exposed_points(store.read("homes"))
     layers = {
@@ -142,7 +156,7 @@ def write_gis_dataset(store: Store, boundaries: DataFrame, path: str) -> DataFra
         "homes_100m": homes.select("*", crs.tagged(st.point("x", "y"), MGA_ZONE_56)).drop("x", "y"),
         "sa1_exposure": population.boundary_layer(boundaries, store.read("zones")),
     }
-    return write_layers(layers, path)
+    return write_layers(layers, store.path("gis"))
 
 
 def web_fire_periods(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -153,18 +167,15 @@ def web_fire_periods(spark: SparkSession, folder: str, output: str | None = None
 
 def web_summary_document(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the study and write the web map's summary document."""
-    store = stored(spark, folder, output)
+    store = run_into(spark, folder, output).store
     return write_summary(store, store.path("web/summary.json"))
 
 
 def export_web_map(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the study and write the web map's outputs; gives the points written."""
-    store = stored(spark, folder, output)
-    return write_web_map(store, store.path("web"))
+    return export_web(run_into(spark, folder, output))
 
 
 def export_gis_layers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the study and write the GIS dataset; gives its manifest."""
-    boundaries = Study(spark, folder).boundaries
-    store = stored(spark, folder, output)
-    return write_gis_dataset(store, boundaries, store.path("gis"))
+    return export_gis(run_into(spark, folder, output))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cinderband.config import BANDS_M, STUDY_STATE
-from cinderband.errors import MissingInputError
+from cinderband.errors import MissingInputError, SettingError
 from cinderband.functions import st
 from cinderband.operators import addresses, census, exposure, fires, population, quality
 from cinderband.operators.relational import spread
@@ -154,50 +154,61 @@ def run_study(
     resume: bool = False,
     bands: Sequence[int] = BANDS_M,
     state: str = STUDY_STATE,
-) -> Store:
-    """Run stages in order, and give the store that holds their tables.
+) -> Run:
+    """Run stages in order. The result's ``store`` holds their tables.
 
-    Stages left out must have finished earlier. With ``resume``, so are those skipped that have
-    finished since anything they depend on last changed. A failed geometry gate leaves its stage
+    Stages left out must have finished earlier. ``resume`` skips those that have finished since the
+    stages and settings they depend on last changed. A failed geometry gate leaves its stage
     unfinished, so nothing is ever joined to its table. Reports are logged at level INFO.
     """
     if unknown := [name for name in stages if name not in STAGES]:
-        raise ValueError(f"unknown stages {unknown}; the stages are {list(STAGES)}")
-    if 0 not in bands or min(bands) < 0:
-        raise ValueError("bands must start at 0, the footprint itself")
+        raise SettingError(f"unknown stages {unknown}; the stages are {list(STAGES)}")
+    if min(bands) != 0:
+        raise SettingError("bands must start at 0, the footprint itself")
     run = Run(Inputs(spark, input_folder), Store(spark, output_folder), sorted(set(bands)), state)
-    due = [x for x in STAGES if x in stages and not (resume and is_finished(run, x))]
+    due = [x for x in STAGES if x in stages and not (resume and _is_finished(run, x))]
     run.inputs.require(*(needed for name in due for needed in STAGES[name].inputs))
     for name in due:
         _run_stage(run, name)
-    return run.store
+    return run
 
 
-def is_finished(run: Run, name: str) -> bool:
-    """Whether a stage's tables are whole and were built from the present upstream and settings."""
-    upstream_finished = all(is_finished(run, earlier) for earlier in STAGES[name].after)
+def finished_run(spark: SparkSession, input_folder: str, output_folder: str) -> Run:
+    """An earlier run with the settings it had. Stops unless all its stages have finished."""
+    store = Store(spark, output_folder)
+    settings = {}
+    for name in STAGES:
+        settings |= store.read_note(name).get("basis", {}).get("settings", {})
+    run = Run(Inputs(spark, input_folder), store, **settings)
+    _require_finished(run, list(STAGES))
+    return run
+
+
+def _basis(run: Run, name: str) -> dict:
+    """What a stage's tables would be built from now: runs of earlier stages, and settings."""
+    stage, settings = STAGES[name], {"bands": list(run.bands), "state": run.state}
+    return {
+        "stages": {earlier: run.store.read_note(earlier).get("id") for earlier in stage.after},
+        "settings": {setting: settings[setting] for setting in stage.settings},
+    }
+
+
+def _is_finished(run: Run, name: str) -> bool:
+    upstream_finished = all(_is_finished(run, earlier) for earlier in STAGES[name].after)
     return upstream_finished and run.store.read_note(name).get("basis") == _basis(run, name)
 
 
-def require_finished(run: Run, *names: str) -> None:
-    """Stop, naming every one of these stages whose tables cannot be trusted."""
-    if unfinished := [name for name in names if not is_finished(run, name)]:
+def _require_finished(run: Run, names: Sequence[str]) -> None:
+    if unfinished := [name for name in names if not _is_finished(run, name)]:
         raise MissingInputError(
             f"first run these stages, with the same settings, into {run.store.folder}: "
             + ", ".join(unfinished)
         )
 
 
-def _basis(run: Run, name: str) -> dict:
-    stage = STAGES[name]
-    upstream = {earlier: run.store.read_note(earlier).get("id") for earlier in stage.after}
-    settings = {"bands": list(run.bands), "state": run.state}
-    return upstream | {setting: settings[setting] for setting in stage.settings}
-
-
 def _run_stage(run: Run, name: str) -> None:
     stage = STAGES[name]
-    require_finished(run, *stage.after)
+    _require_finished(run, stage.after)
     run.store.write_note(name, {})
     stage.build(run)
     run.store.write_note(name, {"id": uuid4().hex, "basis": _basis(run, name)})

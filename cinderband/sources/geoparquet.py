@@ -23,12 +23,12 @@ def write_geoparquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.format(jvm.GEOPARQUET_FORMAT).options(**options).mode(mode).save(path)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace a table: as GeoParquet if it has a geometry, else as plain Parquet."""
+def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a table: as GeoParquet if it has a geometry, else as plain Parquet."""
     if crs.has_crs(df):
-        write_geoparquet(df, path)
+        write_geoparquet(df, path, mode)
     else:
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode(mode).parquet(path)
 
 
 def read_geoparquet(spark: SparkSession, path: str) -> DataFrame:

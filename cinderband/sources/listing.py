@@ -1,6 +1,7 @@
 """Files as rows, for formats that tasks open themselves."""
 
-from urllib.parse import unquote
+import re
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -21,12 +22,8 @@ def binary_files(spark: SparkSession, path: str, extension: str, kind: str) -> D
     return spark.read.format("binaryFile").options(**options).load(path)
 
 
-def open_in_task(uri: str) -> pa.NativeFile:
-    """Open a listed file for random access."""
-    file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
-    return file_system.open_input_file(path)
-
-
-def as_path(uri: str) -> str:
-    """A listed file's URI in the unescaped form that Spark's readers take."""
-    return unquote(uri)
+def open_in_task(path: str) -> pa.NativeFile:
+    """Open a listed file for random access, through Arrow's file system for its scheme."""
+    uri = quote(re.sub("^s3a:", "s3:", path), safe="/:@")
+    file_system, location = pyarrow.fs.FileSystem.from_uri(uri)
+    return file_system.open_input_file(location)

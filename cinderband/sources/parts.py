@@ -15,7 +15,7 @@ from cinderband.sources.geoparquet import (
     geometry_in_footer,
     write_table,
 )
-from cinderband.sources.listing import as_path, binary_files, open_in_task
+from cinderband.sources.listing import binary_files, open_in_task
 
 _FOOTERS = pa.schema(
     {"path": pa.string(), "layout": pa.string(), "column": pa.string(), "epsg": pa.int32()}
@@ -33,7 +33,7 @@ def read_drifting_parts(spark: SparkSession, folder: str) -> DataFrame:
     # Only file names come back, which the planning of any scan has to hold anyway.
     kinds = footers.groupBy("layout", "column", "epsg").agg(F.collect_list("path").alias("paths"))
     kinds = sorted(kinds.collect(), key=lambda kind: kind.layout)
-    merged = union_parts(spark.read.parquet(*map(as_path, kind.paths)) for kind in kinds)
+    merged = union_parts(spark.read.parquet(*kind.paths) for kind in kinds)
     geometries = {(kind.column, kind.epsg) for kind in kinds if kind.column}
     if len(geometries) > 1:
         raise CoordinateSystemError(f"the parts in {folder} disagree on geometry: {geometries}")
@@ -49,14 +49,14 @@ def merge_parts(spark: SparkSession, folder: str, target: str) -> DataFrame:
 
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [_describe(uri) for uri in batch["path"].to_pylist()]
+        rows = [_describe(path) for path in batch["path"].to_pylist()]
         yield pa.RecordBatch.from_pylist(rows, _FOOTERS)
 
 
-def _describe(uri: str) -> dict:
-    with open_in_task(uri) as file:
+def _describe(path: str) -> dict:
+    with open_in_task(path) as file:
         footer = pq.read_metadata(file)
     geo = (footer.metadata or {}).get(FOOTER_KEY.encode())
     column, epsg = geometry_in_footer(geo) if geo else (None, None)
     layout = ", ".join(f"{field.name} {field.type}" for field in footer.schema.to_arrow_schema())
-    return {"path": uri, "layout": layout, "column": column, "epsg": epsg}
+    return {"path": path, "layout": layout, "column": column, "epsg": epsg}

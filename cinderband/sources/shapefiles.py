@@ -58,8 +58,8 @@ def read_shapefiles(
     return crs.with_crs(shapes, _read_crs(spark, _sibling(path, "prj") if single else path))
 
 
-def _sibling(uri: str, extension: str) -> str:
-    return f"{uri.rpartition('.')[0]}.{extension}"
+def _sibling(path: str, extension: str) -> str:
+    return f"{path.rpartition('.')[0]}.{extension}"
 
 
 def _read_crs(spark: SparkSession, path: str) -> int:
@@ -73,26 +73,26 @@ def _read_crs(spark: SparkSession, path: str) -> int:
     return codes.pop()
 
 
-def _read_split(index_uri: str, first: int, limit: int, columns: Sequence[str]) -> pa.RecordBatch:
-    with open_in_task(index_uri) as index:
+def _read_split(index_path: str, first: int, limit: int, columns: Sequence[str]) -> pa.RecordBatch:
+    with open_in_task(index_path) as index:
         entries = index.read_at(_INDEX_ENTRY_BYTES * limit, _HEADER_BYTES + _INDEX_ENTRY_BYTES * first)
     # An entry gives a record's offset and length in 16-bit words; its content starts 8 bytes in.
     offsets, lengths = 2 * np.frombuffer(entries, ">u4").astype(np.int64).reshape(-1, 2).T
     start = int(offsets.min()) + 8
-    with open_in_task(_sibling(index_uri, "shp")) as shapes:
+    with open_in_task(_sibling(index_path, "shp")) as shapes:
         block = memoryview(shapes.read_at(int((offsets + lengths).max()) + 8 - start, start))
     geoms = [_to_wkb(block[offset + 8 - start :]) for offset in offsets]
-    attributes, present = _read_attributes(index_uri, first, len(geoms), columns)
+    attributes, present = _read_attributes(index_path, first, len(geoms), columns)
     arrays = [pa.array(values, pa.string()) for values in attributes]
     batch = pa.record_batch([*arrays, pa.array(geoms, pa.binary())], [*columns, "geom"])
     return batch.filter(present)
 
 
 def _read_attributes(
-    index_uri: str, first: int, count: int, columns: Sequence[str]
+    index_path: str, first: int, count: int, columns: Sequence[str]
 ) -> tuple[list[list[str | None]], list[bool]]:
     """The columns of a range of dBASE records, and which records are not marked deleted."""
-    with open_in_task(_sibling(index_uri, "dbf")) as table:
+    with open_in_task(_sibling(index_path, "dbf")) as table:
         header_size, size = struct.unpack("<HH", table.read_at(4, 8))
         descriptors = table.read_at((header_size - 33) // 32 * 32, 32)
         block = table.read_at(count * size, header_size + first * size)
@@ -101,9 +101,9 @@ def _read_attributes(
         spans[name.split(b"\0")[0].decode("latin-1").lower()] = slice(offset, offset + width)
         offset += width
     if absent := [name for name in columns if name.lower() not in spans]:
-        raise ValueError(f"{_sibling(index_uri, 'dbf')} lacks the columns {', '.join(absent)}")
+        raise ValueError(f"{_sibling(index_path, 'dbf')} lacks the columns {', '.join(absent)}")
     records = [block[at : at + size] for at in range(0, count * size, size)]
-    encoding = _encoding(index_uri)
+    encoding = _encoding(index_path)
     values = [
         [record[spans[name.lower()]].strip(b" \0").decode(encoding) or None for record in records]
         for name in columns
@@ -111,9 +111,9 @@ def _read_attributes(
     return values, [not record.startswith(b"*") for record in records]
 
 
-def _encoding(index_uri: str) -> str:
+def _encoding(index_path: str) -> str:
     try:
-        with open_in_task(_sibling(index_uri, "cpg")) as code_page:
+        with open_in_task(_sibling(index_path, "cpg")) as code_page:
             return code_page.read().decode().strip()
     except FileNotFoundError:
         return "utf-8"

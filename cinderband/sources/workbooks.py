@@ -30,8 +30,8 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for uri, content in zip(batch["path"], batch["content"], strict=True):
-                for rows in batched(_records(uri.as_py(), content.as_py(), names), _BATCH_ROWS):
+            for name, content in zip(batch["path"], batch["content"], strict=True):
+                for rows in batched(_records(name.as_py(), content.as_py(), names), _BATCH_ROWS):
                     columns = [pa.array(column, pa.string()) for column in zip(*rows, strict=True)]
                     yield pa.record_batch(columns, names)
 
@@ -40,12 +40,12 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return text.select(*(F.col(x.name).try_cast(x.dataType).alias(x.name) for x in schema))
 
 
-def _records(uri: str, content: bytes, names: Sequence[str]) -> Iterator[list[str | None]]:
+def _records(path: str, content: bytes, names: Sequence[str]) -> Iterator[list[str | None]]:
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         rows = _rows(book)
         header = {title.lower(): column for column, title in next(rows, {}).items()}
         if absent := [name for name in names if name.lower() not in header]:
-            raise ValueError(f"{uri} lacks the columns {', '.join(absent)}")
+            raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
         wanted = [header[name.lower()] for name in names]
         for row in rows:
             yield [row.get(column) for column in wanted]

@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cinderband.errors import SettingError
 from cinderband.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if not context.master.startswith("local"):
-        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        raise SettingError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(files.make_temporary_folder(spark, tempfile.gettempdir()))
     return context.getCheckpointDir()
 
