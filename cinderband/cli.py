@@ -87,7 +87,7 @@ def _export(options: argparse.Namespace) -> None:
 def _ask(options: argparse.Namespace) -> None:
     answer = available_jobs()[options.job](build_session(), options.inputs)
     if options.save:
-        write_table(answer, options.save, mode="errorifexists")
+        write_table(answer, options.save)
     else:
         answer.show(options.rows, truncate=40)
 
@@ -115,8 +115,10 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("kind", choices=["web", "gis"])
 
     ask = command("ask", _ask, "answer one question straight from the inputs")
-    ask.add_argument("job", choices=available_jobs(), metavar="job", help="a name that 'jobs' lists")
-    ask.add_argument("--save", help="write the whole answer to this new Parquet folder")
+    ask.add_argument(
+        "job", choices=available_jobs(), metavar="job", help="a name that 'jobs' lists"
+    )
+    ask.add_argument("--save", help="write the whole answer to this Parquet folder")
     ask.add_argument("--rows", type=int, default=50, help="rows to print otherwise")
 
     command("jobs", _list_jobs, "list the questions")

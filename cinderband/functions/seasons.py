@@ -54,7 +54,8 @@ def era_class(year: Column, eras: Sequence[tuple[int, int, str]] = ERAS) -> Colu
 def recency_class(year: Column, as_of: Column | int) -> Column:
     """'recent', 'middle' or 'old', by how long before ``as_of`` the year lies."""
     age = F.lit(as_of) - year
-    return F.when(age <= RECENT_YEARS, "recent").when(age <= MIDDLE_YEARS, "middle").otherwise("old")
+    younger = F.when(age <= RECENT_YEARS, "recent").when(age <= MIDDLE_YEARS, "middle")
+    return younger.otherwise("old")
 
 
 def season_label(season: Column) -> Column:

@@ -64,7 +64,8 @@ def accuracy_report(predictions: DataFrame) -> DataFrame:
         return F.avg(F.when(F.col("split") == split, condition.cast("int")))
 
     wild = F.col("is_wildfire")
-    baseline = F.when(share("train", wild) >= 0.5, share("test", wild)).otherwise(share("test", ~wild))
+    mostly_wild = share("train", wild) >= 0.5
+    baseline = F.when(mostly_wild, share("test", wild)).otherwise(share("test", ~wild))
     return predictions.agg(
         F.count_if(F.col("split") == "test").alias("test_fires"),
         share("test", wild == F.col("predicted_wildfire")).alias("accuracy"),

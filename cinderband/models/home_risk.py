@@ -1,7 +1,8 @@
 """A home's chance of wildfire within 100 m in the coming years, from the fires before.
 
-Each home is described three times, as it stood at three dates a horizon apart, using only the fires up
-to that date. The model learns from the first, is tested on the second and forecasts from the third.
+Each home is described as it stood at three dates a horizon apart, from the fires up to that date
+only. A model that learns from the first date is tested on the second. The forecast comes from the
+same model, learnt again from the second date and applied to the third.
 """
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -42,25 +43,28 @@ def score_homes(hits: DataFrame, horizon: int = 10, today: int = LAST_YEAR) -> D
             *(_as_of(year, horizon).alias(name) for name, year in dates.items())
         )
     )
-    # Neighbours share a history, so the fit runs on the few distinct cases, weighted.
-    cases = materialize(homes.select("train.*").groupBy(*_FEATURES, "reached").count())
-    chance = fit_probability(cases, _FEATURES, "reached", F.col("count"))
-
-    def with_risk(df: DataFrame, date: str, name: str) -> DataFrame:
-        return df.withColumns({x: F.col(date)[x] for x in _FEATURES}).withColumn(name, chance)
-
-    return with_risk(with_risk(homes, "test", "backtest_risk"), "now", "risk").select(
+    backtest_risk = _risk(homes, learn_from="train", apply_to="test")
+    return homes.select(
         "address_pid",
         F.col("is_primary_production").alias("is_farm"),
-        "risk",
-        "backtest_risk",
+        _risk(homes, learn_from="test", apply_to="now").alias("risk"),
+        backtest_risk.alias("backtest_risk"),
         F.col("test.reached").alias("backtest_reached"),
     )
 
 
+def _risk(homes: DataFrame, learn_from: str, apply_to: str) -> Column:
+    # Neighbours share a history, so the fit runs on the few distinct cases, weighted.
+    cases = materialize(homes.groupBy(F.col(learn_from).alias(apply_to)).count())
+    features = [f"{apply_to}.{name}" for name in _FEATURES]
+    return fit_probability(cases, features, f"{apply_to}.reached", F.col("count"))
+
+
 def backtest_report(scores: DataFrame) -> DataFrame:
     """How well the backtest ranked the homes that were reached. Guessing gives an AUC of 0.5."""
-    outcomes = scores.select("backtest_risk", F.col("backtest_reached").cast("double").alias("label"))
+    outcomes = scores.select(
+        "backtest_risk", F.col("backtest_reached").cast("double").alias("label")
+    )
     auc = BinaryClassificationEvaluator(rawPredictionCol="backtest_risk").evaluate(outcomes)
     return outcomes.agg(
         F.count("*").alias("homes"),

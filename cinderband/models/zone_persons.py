@@ -21,7 +21,9 @@ def estimate_persons(tagged_addresses: DataFrame, census_counts: DataFrame) -> D
     )
     persons = census_counts.select("sa1_code_2021", "tot_p_p").toDF("sa1_code", "persons")
     zones = materialize(counted.join(persons, "sa1_code", "left"))
-    numbered = total_before(zones, [F.col("sa1_code")], F.isnotnull("persons").cast("int"), "before")
+    numbered = total_before(
+        zones, [F.col("sa1_code")], F.isnotnull("persons").cast("int"), "before"
+    )
     split = F.when(F.isnull("persons"), "unknown").when(F.col("before") % 5 == 4, "test")
     examples = materialize(numbered.withColumn("split", split.otherwise("train")).drop("before"))
 

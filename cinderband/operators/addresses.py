@@ -50,43 +50,41 @@ def precise_points(addresses: DataFrame, level: int = PRECISE_LEVEL) -> DataFram
     return addresses.where(F.col("geocoded_level") == level)
 
 
+def join_on_address(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the addresses, so that neither is ever broadcast."""
+    return left.join(right.hint("merge"), "address_pid", how)
+
+
 def _keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("address_detail_pid", "address_pid")
 
 
+def _unreadable(text: str, number: Column) -> Column:
+    return F.isnotnull(text) & number.isNull()
+
+
 def _newest_geocodes(geocodes: DataFrame) -> DataFrame:
-    newest = latest_per_key(
-        _keyed(geocodes), ["address_pid"], ("date_created", "address_default_geocode_pid")
-    )
+    order = ("date_created", "address_default_geocode_pid")
+    newest = latest_per_key(_keyed(geocodes), ["address_pid"], order)
+    unreadable = _unreadable("longitude", F.col("lon")) | _unreadable("latitude", F.col("lat"))
     return make_points(newest, "longitude", "latitude").select(
         "address_pid",
         F.col("geocode_type_code").alias("geocode_type"),
         "lon",
         "lat",
-        _unreadable(longitude="lon", latitude="lat").alias("unreadable_point"),
+        unreadable.alias("unreadable_point"),
     )
 
 
-def _unreadable(**number_of_text: str) -> Column:
-    """Whether any of the text columns has a value that gave no number."""
-    lost = (F.isnotnull(text) & F.isnull(number) for text, number in number_of_text.items())
-    return F.greatest(*lost)
-
-
 def geocode_addresses(detail: DataFrame, geocodes: DataFrame) -> DataFrame:
     """Live addresses with their newest live geocode, in degrees. Others are dropped."""
-    typed = _keyed(live_rows(detail)).withColumns(
-        {
-            "geocoded_level": F.col("level_geocoded_code").try_cast("int"),
-            "confidence_text": F.col("confidence"),
-            "confidence": F.col("confidence").try_cast("int"),
-        }
-    )
-    unreadable = _unreadable(level_geocoded_code="geocoded_level", confidence_text="confidence")
-    return typed.select(
+    level = F.col("level_geocoded_code").try_cast("int")
+    confidence = F.col("confidence").try_cast("int")
+    unreadable = _unreadable("level_geocoded_code", level) | _unreadable("confidence", confidence)
+    typed = _keyed(live_rows(detail)).select(
         "address_pid",
-        "geocoded_level",
-        "confidence",
+        level.alias("geocoded_level"),
+        confidence.alias("confidence"),
         "flat_number",
         "number_first",
         "street_locality_pid",
@@ -95,26 +93,30 @@ def geocode_addresses(detail: DataFrame, geocodes: DataFrame) -> DataFrame:
         "primary_secondary",
         "date_created",
         unreadable.alias("unreadable_code"),
-    ).join(_newest_geocodes(live_rows(geocodes)), "address_pid")
+    )
+    return join_on_address(typed, _newest_geocodes(live_rows(geocodes)))
 
 
 def link_blocks(links: DataFrame, register: DataFrame) -> DataFrame:
-    """Each address's block code, through its newest live link to a live block."""
+    """Each address's block code, through its newest live link to a live block.
+
+    Once the register is too large to broadcast, adaptive execution splits the hot blocks.
+    """
     blocks = live_rows(register).select("mb_2021_pid", "mb_2021_code")
     linked = _keyed(live_rows(links)).join(blocks, "mb_2021_pid")
-    newest = latest_per_key(linked, ["address_pid"], ("date_created", "address_mesh_block_2021_pid"))
-    return newest.select("address_pid", "mb_2021_code")
+    order = ("date_created", "address_mesh_block_2021_pid")
+    return latest_per_key(linked, ["address_pid"], order).select("address_pid", "mb_2021_code")
 
 
 def assemble_addresses(
     detail: DataFrame, geocodes: DataFrame, links: DataFrame, register: DataFrame
 ) -> DataFrame:
-    """One row per live geocoded address, with its block code if any and its point in metres.
+    """One row per live geocoded address, in degrees, with its block code if it has one.
 
-    Each of the three large files is shuffled once, and all joins reuse that partitioning.
+    Each of the three large files is shuffled by address once, and both joins reuse that.
     """
     geocoded = geocode_addresses(detail, geocodes)
-    return project_points(geocoded.join(link_blocks(links, register), "address_pid", "left"))
+    return join_on_address(geocoded, link_blocks(links, register), "left")
 
 
 def locate_geocodes(geocodes: DataFrame) -> DataFrame:
@@ -133,4 +135,4 @@ def address_release(detail: DataFrame, geocodes: DataFrame, day: str) -> DataFra
     """The address list as it stood on a day: address_pid, lon and lat."""
     in_force = _keyed(rows_in_force(detail, day)).select("address_pid")
     points = _newest_geocodes(rows_in_force(geocodes, day))
-    return in_force.join(points, "address_pid").select("address_pid", "lon", "lat")
+    return join_on_address(in_force, points).select("address_pid", "lon", "lat")

@@ -54,7 +54,11 @@ def period_frames(periods: DataFrame, first: int = FIRST_YEAR, last: int = LAST_
     year, start = F.col("as_of_year"), F.col("period_from")
     frames = periods.withColumn("as_of_year", F.explode(F.sequence(F.lit(first), F.lit(last))))
     return visible_as_of(frames, "period_from", year).select(
-        year, start, "fires", recency_class(start, year).alias("recency"), era_class(start).alias("era")
+        year,
+        start,
+        "fires",
+        recency_class(start, year).alias("recency"),
+        era_class(start).alias("era"),
     )
 
 
@@ -78,7 +82,7 @@ def home_tiles(homes: DataFrame, zooms: Sequence[int] = range(5, 17)) -> DataFra
         .agg(*(F.count_if(chosen).alias(name) for name, chosen in counts.items()), latest)
     )
     ancestors = (
-        F.call_function("shiftright", F.col(name), finest - F.col("zoom")).try_cast("int").alias(name)
+        F.call_function("shiftright", name, finest - F.col("zoom")).try_cast("int").alias(name)
         for name in ("tile_x", "tile_y")
     )
     return (

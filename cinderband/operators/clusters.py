@@ -1,7 +1,8 @@
 """Single-link clustering of shapes and of points, exact, without comparing all neighbours.
 
 A tower block stacks thousands of addresses and a busy valley stacks hundreds of fires. Listing the
-close pairs among them would be quadratic, so both methods link members through something they share.
+close pairs among them would be quadratic, so both methods link members through something they
+share.
 """
 
 from collections.abc import Sequence
@@ -55,8 +56,8 @@ def cluster_points(points: DataFrame, distance: float, probes: int = _PROBES) ->
     """Add a ``component`` shared by points that chain at most ``distance`` apart.
 
     Cells are so small that all points of one are linked, which leaves only pairs of nearby cells
-    to decide. A few probe points of each usually prove a link, or the bounds rule it out. Pairs that
-    stay undecided are subdivided until they are not.
+    to decide. A few probe points of each usually prove a link, or the bounds rule it out. Pairs
+    that stay undecided are subdivided until they are not.
     """
     points = materialize(points)
     size = distance / 1.5
@@ -73,7 +74,9 @@ def cluster_points(points: DataFrame, distance: float, probes: int = _PROBES) ->
 
     links = []
     while True:
-        judged, undecided = materialize_measured(_judge(pairs, distance), F.count_if(~F.col("linked")))
+        judged, undecided = materialize_measured(
+            _judge(pairs, distance), F.count_if(~F.col("linked"))
+        )
         links.append(judged.where("linked").select("a", "b"))
         if not undecided:
             break

@@ -1,8 +1,8 @@
 """Geometric union per group, with the work split by map tile.
 
 A few dozen groups hold every fire, and one season holds far more than its share, so no task may be
-handed a whole group to unite. Shapes are cut into tiles and united there. Only the polygons that reach
-a tile's edge go on to be joined up in a larger tile.
+handed a whole group to unite. Shapes are cut into tiles and united there. Only the polygons that
+reach a tile's edge go on to be joined up in a larger tile.
 """
 
 from collections.abc import Sequence
@@ -86,7 +86,9 @@ def _promote_edge_polygons(
         with_costly(pieces, "parts", boxed)
         .select(*keys, F.inline(rows))
         .where(F.size("polygons") > 0)
-        .select(*keys, "level", *CELL, crs.tagged(st.collect(F.col("polygons")), crs.crs_of(pieces)))
+        .select(
+            *keys, "level", *CELL, crs.tagged(st.collect(F.col("polygons")), crs.crs_of(pieces))
+        )
     )
 
 
@@ -119,10 +121,14 @@ def fires_per_period(by_period: DataFrame) -> DataFrame:
     return by_period.groupBy(*PERIOD).agg(F.count("*").alias("fires"))
 
 
+def period_polygons(by_period: DataFrame, pad: float = PERIOD_PAD_M) -> DataFrame:
+    """The padded land burnt in each period, as one row per connected polygon."""
+    return dissolve_polygons(buffer_geometry(by_period, pad), PERIOD)
+
+
 def period_extent(by_period: DataFrame, pad: float = PERIOD_PAD_M) -> DataFrame:
     """The padded land burnt in each period. Land burnt twice counts once, and the pad counts."""
-    polygons = dissolve_polygons(buffer_geometry(by_period, pad), PERIOD)
-    extents = gather_polygons(fires_per_period(by_period), polygons, PERIOD)
+    extents = gather_polygons(fires_per_period(by_period), period_polygons(by_period, pad), PERIOD)
     area = (st.area("geom") / M2_PER_HECTARE).alias("area_ha")
     return extents.select(*PERIOD, "fires", area, "geom")
 

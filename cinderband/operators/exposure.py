@@ -13,7 +13,7 @@ from cinderband import config
 from cinderband.config import BANDS_M, INTERFACE_M
 from cinderband.functions.seasons import year_bucket
 from cinderband.functions.values import percent
-from cinderband.operators.addresses import precise_points
+from cinderband.operators.addresses import join_on_address, precise_points
 from cinderband.operators.fires import SEASON
 from cinderband.operators.relational import sum_along_axis
 from cinderband.operators.spatial_join import band_hits, band_join
@@ -98,7 +98,10 @@ def is_dwelling() -> Column:
 
 
 def tag_blocks(addresses: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add land use and regions. Addresses whose block is not among the blocks are dropped."""
+    """Add land use and regions. Addresses whose block is not among the blocks are dropped.
+
+    Once the blocks are too many to broadcast, adaptive execution splits the hot ones.
+    """
     regions = ("sa1_code", "sa2_name", "sa4_name", "gccsa_name")
     tags = classify_land_use(blocks.select("mb_2021_code", "mb_category", *regions))
     return addresses.join(tags, "mb_2021_code")
@@ -108,7 +111,7 @@ def enrich_homes(addresses: DataFrame, blocks: DataFrame, exposure: DataFrame) -
     """Every precise address of a known block, with its tags and its stored exposure, if any."""
     points = precise_points(addresses).select("address_pid", "mb_2021_code", "x", "y")
     measured = exposure.select("address_pid", *MEASURES, "first_exposed")
-    return tag_blocks(points.join(measured, "address_pid", "left"), blocks)
+    return tag_blocks(join_on_address(points, measured, "left"), blocks)
 
 
 def exposed_points(homes: DataFrame, within: int = INTERFACE_M) -> DataFrame:

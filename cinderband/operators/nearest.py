@@ -1,9 +1,9 @@
 """Each point's nearest polygon, exactly and at any distance.
 
-Most points have a polygon close by, and an ordinary distance join settles them. For the rest, a wider
-join would bring in quadratically more polygons. Instead, cells of points and cells of polygons are
-paired from coarse to fine, and at each step a pair is dropped if even its closest corners are farther
-apart than the farthest corners of another pair of the same point cell.
+Most points have a polygon close by, and an ordinary distance join settles them. For the rest, a
+wider join would bring in quadratically more polygons. Instead, cells of points and cells of
+polygons are paired from coarse to fine, and at each step a pair is dropped if even its closest
+corners are farther apart than the farthest corners of another pair of the same point cell.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,7 +61,9 @@ def nearest_join(
     nearby, remaining = materialize_measured(nearby, F.count_if(unsettled))
     if not remaining:
         return nearby
-    remote = _remote_candidates(nearby.where(unsettled).select(*points.columns), polygons, point_key)
+    remote = _remote_candidates(
+        nearby.where(unsettled).select(*points.columns), polygons, point_key
+    )
     return nearby.where(~unsettled).unionByName(closest(remote))
 
 
@@ -126,7 +128,9 @@ def _pair_cells(point_cells: DataFrame, pieces: DataFrame) -> DataFrame:
     pairs = nodes(top, False).join(nodes(top, True), F.col("node") == F.col("other_node"))
     for level in reversed(range(top)):
         parents = pairs.select("node", "other_node").toDF("parent", "other_parent")
-        children = nodes(level, False).join(parents, "parent").join(nodes(level, True), "other_parent")
+        children = nodes(level, False).join(parents, "parent").join(
+            nodes(level, True), "other_parent"
+        )
         pairs = _prune(children)
     return pairs.select(*CELL, *BOUNDS, *(f"other_{name}" for name in CELL))
 

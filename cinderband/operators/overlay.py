@@ -80,7 +80,9 @@ def duplicate_fires(fires: DataFrame, threshold: float = 0.9) -> DataFrame:
 
     # The similarity cannot exceed the ratio of the areas, so most pairs need no overlay.
     alike = F.least("area_a", "area_b") >= (threshold - 1e-9) * F.greatest("area_a", "area_b")
-    pairs = overlap_areas(side("a"), side("b"), [SEASON], (F.col("fire_a") < F.col("fire_b")) & alike)
+    pairs = overlap_areas(
+        side("a"), side("b"), [SEASON], (F.col("fire_a") < F.col("fire_b")) & alike
+    )
     united = F.col("area_a") + F.col("area_b") - F.col("overlap_m2")
     similarity = F.least(F.col("overlap_m2") / united, F.lit(1.0)).alias("similarity")
     return pairs.select("fire_a", "fire_b", SEASON, similarity).where(

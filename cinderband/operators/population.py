@@ -1,7 +1,7 @@
 """From exposed homes to exposed people.
 
-People are taken to be spread evenly over a zone's homes, not over its land. So a zone that is mostly
-bush, with all its houses along one road, is counted by where the houses are.
+People are taken to be spread evenly over a zone's homes, not over its land. So a zone that is
+mostly bush, with all its houses along one road, is counted by where the houses are.
 """
 
 from collections.abc import Sequence

@@ -79,7 +79,7 @@ def enforce_gate(lost: int, what: str) -> None:
     """Stop if any geometry was lost on its way to metres."""
     if lost:
         raise GeometryGateError(
-            f"{lost} {what} came out empty in projection; check the axis order (longitude first)"
+            f"{lost} {what} were lost in projection; check the axis order (longitude first)"
         )
 
 
@@ -94,7 +94,7 @@ def geometry_audit(footprints: DataFrame, strict: bool = False) -> DataFrame:
     ).withColumn("passed", F.col("empty") == 0)
     if strict:
         audit = materialize(audit)
-        enforce_gate(audit.first()["empty"], "fire footprints")
+        enforce_gate(audit.first()["empty"], "fires")
     return audit
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cinderband.functions.values import percent
+from cinderband.storage.files import file_count
 from cinderband.storage.scratch import materialize
 
 
@@ -27,7 +28,7 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a table that comes in few files, ahead of heavy work per row."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if len(df.inputFiles()) < cores else df
+    return df.repartition(cores, key) if file_count(df) < cores else df
 
 
 def union_parts(parts: Iterable[DataFrame]) -> DataFrame:

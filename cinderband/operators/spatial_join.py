@@ -1,8 +1,9 @@
 """Point-to-polygon joins by exact distance, as equi-joins on grid cells.
 
-A point belongs to one cell. A polygon has one row for each cell within reach of it, which holds only
-the stretch of outline that matters there. So no pair arises twice, nothing needs to be de-duplicated,
-and a point pays the same for a fire of 100,000 vertices as for its nearest few kilometres.
+A point belongs to one cell. A polygon has one row for each cell within reach of it, which holds
+only the stretch of outline that matters there. So no pair arises twice, nothing needs to be
+de-duplicated, and a point pays the same for a fire of 100,000 vertices as for its nearest few
+kilometres.
 """
 
 from collections.abc import Sequence

@@ -11,17 +11,19 @@ from cinderband.functions import crs, st
 from cinderband.operators import dissolve, exposure, fires, geometry, population
 from cinderband.operators.census import state_boundaries
 from cinderband.operators.relational import dictionary_encode, union_parts
-from cinderband.plans.staged import run_into
-from cinderband.plans.stages import Run
+from cinderband.plans.stages import Run, run_study
 from cinderband.plans.study import Study
 from cinderband.sources.geojson import with_feature, write_feature_collection
 from cinderband.sources.geoparquet import read_geoparquet, write_geoparquet
 from cinderband.sources.json_document import write_json_document
-from cinderband.storage.scratch import materialize, scratch_path
+from cinderband.storage.files import replacing
+from cinderband.storage.scratch import materialize
 from cinderband.storage.store import Store
 
 # The numbers of one point of the web map, in the order in which the page reads them.
-POINT_COLUMNS = ("lon", "lat", "band_m", "sa2", "last_burnt", "fires_on_site", "farm", "first_exposed")
+POINT_COLUMNS = (
+    "lon", "lat", "band_m", "sa2", "last_burnt", "fires_on_site", "farm", "first_exposed"
+)
 
 FIRE_LAYER_COLUMNS = (
     "fire_id",
@@ -70,7 +72,7 @@ def write_home_points(homes: DataFrame, path: str) -> DataFrame:
         "cols": POINT_COLUMNS,
         "pts": points.select("address_pid", point_json),
     }
-    write_json_document(path, members)
+    write_json_document(homes.sparkSession, path, members)
     return points
 
 
@@ -79,10 +81,17 @@ def summary_document(store: Store) -> DataFrame:
     homes, zones, blocks = map(store.read, ("homes", "zones", "blocks"))
     decades = fires.area_by_decade(store.read("fires")).where(F.isnotnull("decade"))
     bands = population.headline(zones).withColumnsRenamed(
-        {"farm_addresses": "farms", "persons_65_plus": "aged_65_plus", "persons_under_15": "under_15"}
+        {
+            "farm_addresses": "farms",
+            "persons_65_plus": "aged_65_plus",
+            "persons_under_15": "under_15",
+        }
+    )
+    top = population.top_regions(zones, blocks).withColumnsRenamed(
+        {"sa2_name": "sa2", "sa4_name": "sa4"}
     )
-    top = population.top_regions(zones, blocks).withColumnsRenamed({"sa2_name": "sa2", "sa4_name": "sa4"})
-    capitals = population.region_rollup(zones, blocks, ["gccsa"]).withColumnRenamed("region_name", "name")
+    areas = population.region_rollup(zones, blocks, ["gccsa"])
+    areas = areas.withColumnRenamed("region_name", "name")
     most_people_first = [F.isnull("persons"), -F.col("persons"), F.isnull("name"), "name"]
     sections = {
         "nsw_homes": homes.agg(F.count_if("is_residential")).scalar(),
@@ -92,7 +101,7 @@ def summary_document(store: Store) -> DataFrame:
         ),
         "bands": _listed(bands, ["within_m"], *bands.drop("sa1s_touched").columns),
         "top_sa2": _listed(top, ["position"], *top.drop("position").columns),
-        "gccsa": _listed(capitals, most_people_first, "name", "homes", "persons"),
+        "gccsa": _listed(areas, most_people_first, "name", "homes", "persons"),
     }
     return store.spark.range(1, numPartitions=1).withColumns(sections).drop("id")
 
@@ -106,7 +115,7 @@ def _listed(report: DataFrame, order: Sequence[Column | str], *fields: str) -> C
 def write_summary(store: Store, path: str) -> DataFrame:
     """Write the summary as one JSON object and read it back."""
     document = summary_document(store)
-    document.write.mode("overwrite").json(path, ignoreNullFields=False)
+    replacing(document, path).json(path, ignoreNullFields=False)
     return store.spark.read.schema(document.schema).json(path)
 
 
@@ -162,20 +171,20 @@ def export_gis(run: Run) -> DataFrame:
 def web_fire_periods(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Wildfires dissolved and simplified into one GeoJSON feature per five-year period."""
     by_period = materialize(dissolve.wildfires_by_period(Study(spark, folder).fires))
-    return write_fire_periods(by_period, output or scratch_path(spark, "geojson"))
+    return write_fire_periods(by_period, Store(spark, output).path("web/fires.geojson"))
 
 
 def web_summary_document(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the study and write the web map's summary document."""
-    store = run_into(spark, folder, output).store
+    store = run_study(spark, folder, output).store
     return write_summary(store, store.path("web/summary.json"))
 
 
 def export_web_map(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the study and write the web map's outputs; gives the points written."""
-    return export_web(run_into(spark, folder, output))
+    return export_web(run_study(spark, folder, output))
 
 
 def export_gis_layers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the study and write the GIS dataset; gives its manifest."""
-    return export_gis(run_into(spark, folder, output))
+    return export_gis(run_study(spark, folder, output))

@@ -12,7 +12,6 @@ from cinderband.operators.relational import union_parts, with_costly
 from cinderband.operators.spatial_join import expand_bands
 from cinderband.plans.study import Study
 from cinderband.sources.inputs import Inputs
-from cinderband.storage.scratch import scratch_path
 from cinderband.storage.store import Store
 
 DISPLAY_TOLERANCE_M = 60
@@ -66,12 +65,12 @@ def fire_band_buffers(spark: SparkSession, folder: str, output: str | None = Non
     """Every wildfire grown by each band, stored in ``output`` as the table ``fire_buffers``."""
     wildfires = fires.select_hazards(Study(spark, folder).fires).select("fire_id", SEASON, "geom")
     buffers = geometry.measure_area(expand_bands(wildfires))
-    store = Store(spark, output or scratch_path(spark, "study"))
-    return store.replace("fire_buffers", buffers.select("fire_id", "band_m", SEASON, "area_m2", "geom"))
+    table = buffers.select("fire_id", "band_m", SEASON, "area_m2", "geom")
+    return Store(spark, output).replace("fire_buffers", table)
 
 
 def geometry_gate(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    """An audit of stored and of newly fetched geometry. With ``strict``, a failure stops the job."""
+    """An audit of stored and newly fetched geometry. With ``strict``, a failure stops the job."""
     study = Study(spark, folder)
     datasets = {"stored": study.raw_fires, "feed": study.feed_fires}
     audits = {
@@ -107,7 +106,9 @@ def projection_distortion(spark: SparkSession, folder: str) -> DataFrame:
         "own_zone": crs.zone_meridian(F.col("map_zone")),
     }
     for name, meridian in meridians.items():
-        shapes = with_costly(shapes, name, st.area(fires.footprint(meridian, True, F.col("invalid"))))
+        shapes = with_costly(
+            shapes, name, st.area(fires.footprint(meridian, True, F.col("invalid")))
+        )
     hectares = ((F.sum(name) / M2_PER_HECTARE).alias(f"{name}_ha") for name in meridians)
     return (
         shapes.where("zone56 > 0")

@@ -46,7 +46,7 @@ def homes_as_of_year(spark: SparkSession, folder: str, year: int = 2009) -> Data
 
 
 def season_exposure_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Per season, the homes with wildfire within 100 m: then, first, and in the last five seasons."""
+    """Per season, the homes reached by wildfire: then, for the first time, and in five seasons."""
     study = Study(spark, folder, INTERFACE_BANDS)
     span = 5
     cohorts = _seasons_with_gaps(study.hits(study.home_points())).groupBy(SEASON, "gap").count()
@@ -95,7 +95,9 @@ def prescribed_burn_cover(spark: SparkSession, folder: str, reach: int = 1000) -
     return (
         spatial_join(reached, burns.select("fire_id", SEASON, "geom"), reach, keep_misses=True)
         .groupBy("address_pid", "wildfire_season")
-        .agg(F.count_if(lead > 0).alias("earlier_burns"), F.min(F.when(lead > 0, burn)).alias("last"))
+        .agg(
+            F.count_if(lead > 0).alias("earlier_burns"), F.min(F.when(lead > 0, burn)).alias("last")
+        )
         .select(
             "address_pid",
             "wildfire_season",

@@ -21,6 +21,13 @@ def burnt_period_layer(spark: SparkSession, folder: str) -> DataFrame:
     return dissolve.period_extent(materialize(by_period))
 
 
+def burnt_period_polygons(spark: SparkSession, folder: str) -> DataFrame:
+    """Each period's padded burnt land as one row per connected polygon, which suits any size."""
+    by_period = dissolve.wildfires_by_period(Study(spark, folder).fires)
+    area = (st.area("geom") / M2_PER_HECTARE).alias("area_ha")
+    return dissolve.period_polygons(by_period).select(*dissolve.PERIOD, area, "geom")
+
+
 def dissolve_by_season(spark: SparkSession, folder: str) -> DataFrame:
     """The land burnt per fire type and season, with and without counting overlaps twice."""
     keys = ("fire_type", SEASON)
@@ -78,9 +85,11 @@ def ever_burnt_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fire_complexes(spark: SparkSession, folder: str) -> DataFrame:
-    """Wildfires of one season whose pads meet, grouped, since one event is often mapped in parts."""
+    """Groups of one season's wildfires whose pads meet, as one event is often mapped in parts."""
     wildfires = wildfire_footprints(Study(spark, folder).fires, dated=True)
-    members = clusters.cluster_shapes(wildfires, "fire_id", 2 * PERIOD_PAD_M, overlay.TILE_M, [SEASON])
+    members = clusters.cluster_shapes(
+        wildfires, "fire_id", 2 * PERIOD_PAD_M, overlay.TILE_M, [SEASON]
+    )
     return clusters.with_component_totals(
         members, F.min("fire_id").alias("complex_id"), F.count("*").alias("complex_fires")
     )

@@ -95,7 +95,9 @@ def fire_impact(spark: SparkSession, folder: str) -> DataFrame:
     home, band = F.col("is_residential"), F.col("band_m")
     near = band <= INTERFACE_M
     hits = materialize(
-        study.hits(dwellings).select("address_pid", "sa1_code", "is_residential", "fire_id", "band_m")
+        study.hits(dwellings).select(
+            "address_pid", "sa1_code", "is_residential", "fire_id", "band_m"
+        )
     )
 
     zone_homes = dwellings.where(home).groupBy("sa1_code").count()
@@ -126,7 +128,10 @@ def fire_impact(spark: SparkSession, folder: str) -> DataFrame:
     return (
         union_parts([wildfires.select("fire_id", SEASON), per_zone, sole])
         .groupBy("fire_id")
-        .agg(F.max(SEASON).alias(SEASON), *(F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in measures))
+        .agg(
+            F.max(SEASON).alias(SEASON),
+            *(F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in measures),
+        )
     )
 
 

@@ -20,7 +20,9 @@ def predict_fire_type(spark: SparkSession, folder: str) -> DataFrame:
 def estimate_zone_population(spark: SparkSession, folder: str) -> DataFrame:
     """Every zone's persons as estimated from its addresses, zones without census included."""
     study = Study(spark, folder)
-    estimates = zone_persons.estimate_persons(study.tagged_points(), study.inputs.read("census_counts"))
+    estimates = zone_persons.estimate_persons(
+        study.tagged_points(), study.inputs.read("census_counts")
+    )
     log_report("zone population error", zone_persons.error_report(estimates))
     return estimates
 
@@ -28,7 +30,9 @@ def estimate_zone_population(spark: SparkSession, folder: str) -> DataFrame:
 def zone_age_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Four kinds of community by age structure, with each zone's people within 100 m."""
     study = Study(spark, folder, INTERFACE_BANDS)
-    exposed = at_band(study.zones).select("sa1_code", F.col("persons_exposed").alias("persons_100m"))
+    exposed = at_band(study.zones).select(
+        "sa1_code", F.col("persons_exposed").alias("persons_100m")
+    )
     clustered = age_clusters.cluster_zones(age_clusters.age_profiles(study.census))
     zones = clustered.join(exposed, "sa1_code", "left")
     log_report("kinds of community", age_clusters.cluster_report(zones))

@@ -13,6 +13,7 @@ from cinderband.operators.relational import sum_along_axis, union_parts
 from cinderband.operators.spatial_join import band_hits, expand_bands, spatial_join
 from cinderband.plans.study import Study
 from cinderband.storage.scratch import materialize
+from cinderband.storage.store import Store
 
 # Columns of the locality report that count the addresses within each band.
 _LOCALITY_BANDS = {"in_footprint": 0, "within_100m": 100, "within_500m": 500, "within_1km": 1000}
@@ -30,7 +31,8 @@ def exposure_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def buffered_exposure_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The same against drawn band polygons, whose corners are chords, so as to agree with a map."""
     study = Study(spark, folder)
-    return spatial_join(study.points(), expand_bands(study.wildfires)).select(*exposure.PAIR_COLUMNS)
+    drawn_bands = expand_bands(study.wildfires)
+    return spatial_join(study.points(), drawn_bands).select(*exposure.PAIR_COLUMNS)
 
 
 def addresses_in_footprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +63,9 @@ def repeat_burn_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return exposure.repeat_histogram(study.exposure(study.points()))
 
 
-def band_sensitivity(spark: SparkSession, folder: str, step: int = 50, widest: int = 2000) -> DataFrame:
+def band_sensitivity(
+    spark: SparkSession, folder: str, step: int = 50, widest: int = 2000
+) -> DataFrame:
     """How the count of exposed homes and farms depends on the width chosen for the interface."""
     study = Study(spark, folder)
     dwellings = study.tagged_points().where(exposure.is_dwelling())
@@ -83,7 +87,9 @@ def band_sensitivity(spark: SparkSession, folder: str, step: int = 50, widest: i
         "all_homes": home,
     }
     counts = (F.when(chosen, F.col("count")).alias(name) for name, chosen in counted.items())
-    widths = sum_along_axis(cohorts.select("within_m", *counts), "within_m", range(0, widest + 1, step))
+    widths = sum_along_axis(
+        cohorts.select("within_m", *counts), "within_m", range(0, widest + 1, step)
+    )
     return widths.withColumn("share_of_homes", F.try_divide("homes", "all_homes")).drop("all_homes")
 
 
@@ -135,19 +141,22 @@ def locality_exposure(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_exposed_addresses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def approx_exposed_addresses(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Distinct exposed addresses per band and decade, and over all time, from stored sketches.
 
     The sketches are stored in ``output``. They merge, so any span of decades can be counted later
     without the pairs.
     """
     decade = year_bucket(F.col(SEASON), 10).cast("string")
-    sketches = materialize(
+    sketch = F.hll_sketch_agg("address_pid", _SKETCH_BITS)
+    summaries = (
         exposure_pairs(spark, folder)
         .groupBy("band_m", F.coalesce(decade, F.lit("undated")).alias("era"))
-        .agg(F.count("*").alias("pairs"), F.hll_sketch_agg("address_pid", _SKETCH_BITS).alias("sketch")),
-        output,
+        .agg(F.count("*").alias("pairs"), sketch.alias("sketch"))
     )
+    sketches = Store(spark, output).replace("address_sketches", summaries)
     return (
         sketches.withColumn("era", F.explode(F.array("era", F.lit("all"))))
         .groupBy("band_m", "era")
@@ -162,14 +171,19 @@ def approx_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per SA4 region, the 10th, 50th and 90th percentile distance of its homes within 1 km."""
     study = Study(spark, folder)
     percentiles = (10, 50, 90)
-    homes = study.tagged_points().where("is_residential").select("address_pid", "sa4_name", "x", "y")
+    homes = study.tagged_points().where("is_residential").select(
+        "address_pid", "sa4_name", "x", "y"
+    )
     estimates = F.percentile_approx("distance_m", [p / 100 for p in percentiles], 1000)
     return (
         spatial_join(homes, study.wildfires, max(BANDS_M))
         .groupBy("address_pid", "sa4_name")
         .agg(F.min("distance_m").alias("distance_m"))
         .groupBy("sa4_name")
-        .agg(F.count("*").alias("homes"), F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("at"))
+        .agg(
+            F.count("*").alias("homes"),
+            F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("at"),
+        )
         .select("sa4_name", "homes", F.explode("at").alias("percentile", "distance_m"))
         .select("sa4_name", "percentile", "homes", "distance_m")
     )

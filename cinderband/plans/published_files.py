@@ -8,10 +8,12 @@ from cinderband.operators import census, geometry
 from cinderband.operators.relational import union_parts, with_fields
 from cinderband.sources.geoparquet import read_geoparquet, write_geoparquet
 from cinderband.sources.inputs import Inputs
-from cinderband.storage.scratch import scratch_path
+from cinderband.storage.store import Store
 
 # The input behind each polygon layer, and its key.
-_POLYGON_LAYERS = {"fires": ("fire_history", "objectid"), "zones": ("zone_boundaries", "sa1_code21")}
+_POLYGON_LAYERS = {
+    "fires": ("fire_history", "objectid"), "zones": ("zone_boundaries", "sa1_code21")
+}
 
 
 def census_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +38,7 @@ def zone_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 def geoparquet_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the two polygon inputs as GeoParquet layers, and describe each feature as read back."""
-    inputs, output = Inputs(spark, folder), output or scratch_path(spark, "layers")
+    inputs, output = Inputs(spark, folder), Store(spark, output).path("layers")
     described = []
     for layer, (name, key) in _POLYGON_LAYERS.items():
         write_geoparquet(inputs.read(name), f"{output}/{layer}")

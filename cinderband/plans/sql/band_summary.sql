@@ -1,5 +1,6 @@
 with latest as (
-    select band_m, address_pid, max(season_start_year) as season from {{exposure_pairs}} group by all
+    select band_m, address_pid, max(season_start_year) as season
+    from {{exposure_pairs}} group by all
 )
 select band_m as within_m, count(*) as addresses,
        round(10000 * count(*) / (select count(*) from {{precise_addresses}})) / 100 as pct_of_nsw,

@@ -11,4 +11,5 @@ union all select 'census_zones', count(*) from census
 union all select 'census_persons', coalesce(sum(persons), 0)::bigint from census
 union all select 'tagged_addresses', count(*) from tagged
 union all select 'homes', count(*) from tagged where is_residential
-union all select 'homes_with_census', count(*) from tagged join census using (sa1_code) where is_residential
+union all select 'homes_with_census', count(*)
+from tagged join census using (sa1_code) where is_residential

@@ -1,7 +1,8 @@
 with inhabited as (
     select *, median_hh_income_weekly as income from {{zones_100m}} where persons > 0 and income > 0
 ), ranked as (
-    select *, sum(persons) over (order by income) - sum(persons) over (partition by income) as poorer,
+    select *, sum(persons) over (order by income) - sum(persons) over (partition by income)
+               as poorer,
            sum(persons) over () as everyone
     from inhabited
 )

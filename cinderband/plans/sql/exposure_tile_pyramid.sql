@@ -6,5 +6,6 @@ with homes as (
 select zoom, floor(2 ^ zoom * (lon + 180) / 360)::int as tile_x,
        floor(2 ^ zoom * (1 - asinh(tan(radians(lat))) / pi()) / 2)::int as tile_y,
        count(*) as homes, count(*) filter (min_band_m = 0) as in_footprint,
-       count(*) filter (min_band_m <= 100) as within_100m, max(last_burnt_season) as last_burnt_season
+       count(*) filter (min_band_m <= 100) as within_100m,
+       max(last_burnt_season) as last_burnt_season
 from homes group by all

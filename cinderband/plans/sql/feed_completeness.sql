@@ -1,7 +1,8 @@
 with crawls as (
     select crawl_id, count(*) as requests,
            count(*) filter (features is null and advertised is null) as failed,
-           last(advertised order by fetched_at, request_id) filter (advertised is not null) as latest_count,
+           last(advertised order by fetched_at, request_id) filter (advertised is not null)
+               as latest_count,
            count(*) filter (len(features) = 0) > 0 as finished
     from {{responses}} group by all
 ), delivered as (

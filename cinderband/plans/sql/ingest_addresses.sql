@@ -1,6 +1,7 @@
 with geocodes as (
     select * from {{geocode_points}} where date_retired is null
-    qualify row_number() over (partition by address_pid order by date_created desc, geocode_pid desc) = 1
+    qualify row_number() over (partition by address_pid
+        order by date_created desc, geocode_pid desc) = 1
 ), links as (
     select address_detail_pid as address_pid, nullif(mb_2021_code, '') as mb_2021_code
     from address_block_link link join block_register block using (mb_2021_pid)

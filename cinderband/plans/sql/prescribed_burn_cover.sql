@@ -1,4 +1,5 @@
-with shapes as materialized (select * from {{stored_fires}} where firetype = 2), spots as materialized (
+with shapes as materialized (select * from {{stored_fires}} where firetype = 2),
+spots as materialized (
     select address_pid, x, y, 1000 as reach, max(season) as wildfire_season
     from {{exposed_homes_layer}} join {{wildfire_distances}} using (address_pid)
     where mb_category = 'Residential' and distance_m <= 100 and season is not null group by all

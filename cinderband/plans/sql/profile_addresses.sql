@@ -1,5 +1,6 @@
 with addresses as materialized {{ingest_addresses}}, counted as (
-    select 'level' as section, geocoded_level::varchar as item, count(*) as n from addresses group by all
+    select 'level' as section, geocoded_level::varchar as item, count(*) as n
+    from addresses group by all
     union all (
         select 'geocode_type', geocode_type, count(*) from addresses group by all
         order by 3 desc, 2 nulls last limit 8)

@@ -6,6 +6,7 @@ with homes as (
     group by all
 )
 select scenario as since_season, band_m as within_m, sum(homes_exposed)::bigint as homes,
-       sum(farm_addresses_exposed)::bigint as farm_addresses, sum(persons_exposed)::bigint as persons,
+       sum(farm_addresses_exposed)::bigint as farm_addresses,
+       sum(persons_exposed)::bigint as persons,
        count(nullif(homes_exposed, 0)) as sa1s_touched
 from {{apportioned}} group by all

@@ -1,5 +1,6 @@
 with memberships as (
-    select distinct sa1_code_2021 as sa1_code, unnest(['sa2', 'sa3', 'sa4', 'gccsa']) as region_level,
+    select distinct sa1_code_2021 as sa1_code,
+           unnest(['sa2', 'sa3', 'sa4', 'gccsa']) as region_level,
            unnest([sa2_name_2021, sa3_name_2021, sa4_name_2021, gccsa_name_2021]) as region_name
     from {{state_blocks}}
 )

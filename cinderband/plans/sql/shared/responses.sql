@@ -7,7 +7,8 @@ with parsed as (
     from fire_pages
 )
 select *, json_exists(body, '$.error') as has_error,
-       if(not has_error and json_type(body, '$.features') = 'ARRAY', body -> '$.features[*]', null) as features,
+       if(not has_error and json_type(body, '$.features') = 'ARRAY', body -> '$.features[*]', null)
+           as features,
        if(not has_error and features is null and json_type(body, '$.count') like '%BIGINT',
           try_cast(body ->> 'count' as bigint), null) as advertised
 from parsed

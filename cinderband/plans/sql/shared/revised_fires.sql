@@ -8,7 +8,8 @@ with stored as (
                   areaha, npwsbranch, npwsarea, geometry ->> 'type',
                   try_cast(geometry -> 'coordinates' as double[][][]),
                   try_cast(geometry -> 'coordinates' as double[][][][])) as content
-    from (select *, false as in_feed from stored union all by name select *, true as in_feed from fed)
+    from (select *, false as in_feed from stored
+        union all by name select *, true as in_feed from fed)
 )
 select * exclude (content, in_feed),
        if(fireyear < 10000, fireyear, fireyear // 100)::int as season,

@@ -1,7 +1,8 @@
 -- The distance from each of spots(x, y, reach) to the land of each of shapes within its reach.
--- Land is what a polygon's rings enclose an odd number of times, so an edge walked twice is no border.
+-- Land is what a polygon's rings enclose an odd number of times, so doubled edges cancel.
 with edges as materialized (
-    select shape_id, polygon_no, ends[1][1] as ax, ends[1][2] as ay, ends[2][1] as bx, ends[2][2] as "by"
+    select shape_id, polygon_no, ends[1][1] as ax, ends[1][2] as ay, ends[2][1] as bx,
+           ends[2][2] as "by"
     from (select *, list_sort([[ax, ay], [bx, "by"]]) as ends from {{shape_edges}})
     where ends[1] <> ends[2]
     group by all

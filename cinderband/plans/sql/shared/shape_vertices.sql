@@ -1,4 +1,4 @@
--- One row per position of the relation shapes(shape_id, shift, geometry), whose geometry is GeoJSON.
+-- One row per position of the relation shapes(shape_id, shift, geometry as GeoJSON).
 with nested as (
     select shape_id, shift,
            case geometry ->> 'type'

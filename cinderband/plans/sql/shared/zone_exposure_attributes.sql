@@ -1,6 +1,7 @@
 -- The zone layer without its geometry.
 with shapes as (select * from {{stored_zones}} where ste_name21 = 'New South Wales'), by_band as (
-    select sa1_code, list(homes_exposed order by band_m) as exposed from {{build_zone_population}} group by all
+    select sa1_code, list(homes_exposed order by band_m) as exposed
+    from {{build_zone_population}} group by all
 )
 select sa1_code21 as sa1_code, sa2_name21 as sa2_name, sa4_name21 as sa4_name,
        homes, persons, median_age, median_hh_income_weekly,

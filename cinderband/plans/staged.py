@@ -10,31 +10,26 @@ from cinderband.config import PRECISE_LEVEL, WILDFIRE
 from cinderband.operators import census, exposure, population, quality
 from cinderband.operators.addresses import ADDRESS_COLUMNS
 from cinderband.operators.geometry import measure_area, with_bounds
-from cinderband.plans.stages import STAGES, Run, run_study
-from cinderband.storage.scratch import scratch_path
-
-
-def run_into(spark: SparkSession, folder: str, output: str | None, *stages: str) -> Run:
-    """Run the named stages, by default all, into ``output`` or a scratch folder."""
-    return run_study(spark, folder, output or scratch_path(spark, "study"), stages or tuple(STAGES))
+from cinderband.plans.stages import run_study
 
 
 def prepare_fires(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The clean fire table, with the area and bounds of each footprint."""
-    fires = run_into(spark, folder, output, "fires").store.read("fires")
+    fires = run_study(spark, folder, output, ["fires"]).store.read("fires")
     return with_bounds(measure_area(fires)).drop("geom")
 
 
 def ingest_addresses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One row per live address, with one point in metres and one block code."""
-    return run_into(spark, folder, output, "addresses").store.read("addresses").select(*ADDRESS_COLUMNS)
+    store = run_study(spark, folder, output, ["addresses"]).store
+    return store.read("addresses").select(*ADDRESS_COLUMNS)
 
 
 def ingest_blocks_and_census(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """The census table, with each zone's blocks. Addresses are loaded for the coverage report."""
-    store = run_into(spark, folder, output, "addresses", "census").store
+    store = run_study(spark, folder, output, ["addresses", "census"]).store
     return census.with_block_totals(store.read("census"), store.read("blocks"))
 
 
@@ -42,13 +37,13 @@ def build_address_exposure(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """For every address near burnt land: its tightest band, how many wildfires and how recent."""
-    store = run_into(spark, folder, output, "fires", "addresses", "exposure").store
+    store = run_study(spark, folder, output, ["fires", "addresses", "exposure"]).store
     return store.read("exposure").select(*exposure.PLACE_COLUMNS, *exposure.MEASURES)
 
 
 def build_zone_population(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Exposed homes, farms and people by age, per zone and band."""
-    return run_into(spark, folder, output).store.read("zones")
+    return run_study(spark, folder, output).store.read("zones")
 
 
 def exposure_headline(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -58,7 +53,7 @@ def exposure_headline(spark: SparkSession, folder: str, output: str | None = Non
 
 def control_totals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Row counts and population totals of every stage, so that losses between stages show."""
-    read, rows = run_into(spark, folder, output).store.read, F.count("*")
+    read, rows = run_study(spark, folder, output).store.read, F.count("*")
     wildfires = F.count_if(F.col("fire_type_code") == WILDFIRE)
     precise = F.count_if(F.col("geocoded_level") == PRECISE_LEVEL)
     return quality.control_totals(

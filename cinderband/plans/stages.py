@@ -4,13 +4,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cinderband.config import BANDS_M, STUDY_STATE
 from cinderband.errors import MissingInputError, SettingError
 from cinderband.functions import st
 from cinderband.operators import addresses, census, exposure, fires, population, quality
+from cinderband.operators.geometry import project_points
 from cinderband.operators.relational import spread
 from cinderband.reporting import log_report, reports_wanted
 from cinderband.sources.inputs import ADDRESS_INPUTS, CENSUS_INPUTS, Inputs
@@ -29,11 +30,16 @@ class Run:
     state: str = STUDY_STATE
 
 
+def _store_through_gate(run: Run, name: str, table: DataFrame, lost: Column) -> None:
+    """Store a table, counting in the same pass the rows whose geometry was lost."""
+    gate = Observation()
+    run.store.replace(name, table.observe(gate, F.count_if(lost).alias("lost")))
+    quality.enforce_gate(gate.get["lost"], name)
+
+
 def _build_fires(run: Run) -> None:
     prepared = fires.prepare_hazards(spread(run.inputs.read("fire_history"), "objectid"))
-    gate = Observation()
-    run.store.replace("fires", prepared.observe(gate, F.count_if(st.is_empty("geom")).alias("lost")))
-    quality.enforce_gate(gate.get["lost"], "fire footprints")
+    _store_through_gate(run, "fires", prepared, lost=st.is_empty("geom"))
 
 
 def _report_fires(run: Run) -> Reports:
@@ -48,10 +54,8 @@ def _report_fires(run: Run) -> Reports:
 
 def _build_addresses(run: Run) -> None:
     assembled = addresses.assemble_addresses(*run.inputs.read_all(*ADDRESS_INPUTS))
-    lost = F.count_if(F.isnotnull("lon") & F.isnotnull("lat") & F.isnull("x"))
-    gate = Observation()
-    run.store.replace("addresses", assembled.observe(gate, lost.alias("lost")))
-    quality.enforce_gate(gate.get["lost"], "address points")
+    lost = F.isnotnull("lon") & F.isnotnull("lat") & F.isnull("x")
+    _store_through_gate(run, "addresses", project_points(assembled), lost)
 
 
 def _report_addresses(run: Run) -> Reports:
@@ -88,7 +92,8 @@ def _build_exposure(run: Run) -> None:
     wildfires = fires.wildfire_footprints(run.store.read("fires"))
     pairs = run.store.replace("pairs", exposure.find_pairs(stored, wildfires, run.bands))
     places = stored.select(*exposure.PLACE_COLUMNS, "x", "y")
-    run.store.replace("exposure", places.join(exposure.summarise_pairs(pairs, run.bands), "address_pid"))
+    measured = exposure.summarise_pairs(pairs, run.bands)
+    run.store.replace("exposure", addresses.join_on_address(places, measured))
 
 
 def _report_exposure(run: Run) -> Reports:
@@ -149,7 +154,7 @@ STAGES = {
 def run_study(
     spark: SparkSession,
     input_folder: str,
-    output_folder: str,
+    output_folder: str | None = None,
     stages: Sequence[str] = tuple(STAGES),
     resume: bool = False,
     bands: Sequence[int] = BANDS_M,
@@ -209,7 +214,8 @@ def _require_finished(run: Run, names: Sequence[str]) -> None:
 def _run_stage(run: Run, name: str) -> None:
     stage = STAGES[name]
     _require_finished(run, stage.after)
-    run.store.write_note(name, {})
+    if run.store.read_note(name):
+        run.store.write_note(name, {})
     stage.build(run)
     run.store.write_note(name, {"id": uuid4().hex, "basis": _basis(run, name)})
     if reports_wanted():

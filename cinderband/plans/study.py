@@ -59,7 +59,7 @@ class Study:
 
     @cached_property
     def addresses(self) -> DataFrame:
-        """Live addresses with their points and block codes."""
+        """Live addresses with their block codes, in degrees."""
         return addresses.assemble_addresses(*self.inputs.read_all(*ADDRESS_INPUTS))
 
     @cached_property
@@ -84,7 +84,8 @@ class Study:
 
     def points(self, *columns: str) -> DataFrame:
         """Key, point and further columns of the precise addresses."""
-        source = self.addresses if "mb_2021_code" in columns else self.geocoded
+        with_blocks = "mb_2021_code" in columns
+        source = geometry.project_points(self.addresses) if with_blocks else self.geocoded
         return addresses.precise_points(source).select("address_pid", "x", "y", *columns)
 
     def tagged_points(self, *columns: str) -> DataFrame:

@@ -26,7 +26,8 @@ from cinderband.sources.geoparquet import read_geoparquet, write_geoparquet
 from cinderband.sources.inputs import Inputs
 from cinderband.sources.schemas import SCHEMAS
 from cinderband.storage.keyed import KeyedTable
-from cinderband.storage.scratch import materialize, materialize_measured, scratch_path
+from cinderband.storage.scratch import materialize, materialize_measured
+from cinderband.storage.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +42,7 @@ def fire_store(spark: SparkSession, folder: str) -> KeyedTable:
 
 def _seeded_fire_store(study: Study, output: str | None) -> KeyedTable:
     spark = study.inputs.spark
-    store = fire_store(spark, output or scratch_path(spark, "fire-store"))
+    store = fire_store(spark, Store(spark, output).path("fire_record"))
     if store.version() < 0:
         store.replace(study.inputs.read("fire_history"))
     return store
@@ -58,7 +59,7 @@ def check_crawls(pages: DataFrame) -> DataFrame:
 
 
 def load_feed(pages: DataFrame, folder: str) -> DataFrame:
-    """Add the pages not loaded yet as part files, and merge all parts into one GeoParquet dataset."""
+    """Add the pages not yet loaded as part files, and merge all into one GeoParquet dataset."""
     spark = pages.sparkSession
     schema = feed.feature_versions(pages).schema
     parts = KeyedTable(spark, f"{folder}/parts", schema, ["request_id", "position"])
@@ -167,7 +168,7 @@ def merge_release(store: KeyedTable, release: DataFrame) -> DataFrame:
 
 def ingest_fire_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The logged pages as one typed GeoParquet dataset with each fire's latest version."""
-    fires = load_feed(Study(spark, folder).pages, output or scratch_path(spark, "feed"))
+    fires = load_feed(Study(spark, folder).pages, Store(spark, output).path("feed"))
     key, *properties = feed.PROPERTIES
     described = with_fields(fires, st.counts("geom"))
     return described.select(key, "request_id", *properties, "geom_type", "vertices")
@@ -204,7 +205,7 @@ def refresh_address_exposure(
 ) -> DataFrame:
     """Each address's exposure after the feed's revisions, and how it differs from before."""
     study = Study(spark, folder)
-    tables = ExposureTables.at(spark, output or scratch_path(spark, "exposure"))
+    tables = ExposureTables.at(spark, Store(spark, output).path("current_exposure"))
     addresses = materialize(study.points("geocoded_level"))
     tables.build(addresses, study.raw_fires)
     tables.refresh(addresses, study.feed_fires)
@@ -224,7 +225,8 @@ def merge_address_release(
     """Bring a stored address list from one release day to another, and list what changed."""
     history = Inputs(spark, folder).read_all("address_detail", "address_geocode")
     old = address_release(*history, old_day)
-    store = KeyedTable(spark, output or scratch_path(spark, "release"), old.schema, ["address_pid"])
+    path = Store(spark, output).path("address_release")
+    store = KeyedTable(spark, path, old.schema, ["address_pid"])
     if store.version() < 0:
         store.replace(old)
     return merge_release(store, address_release(*history, new_day))

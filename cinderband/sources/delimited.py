@@ -22,7 +22,7 @@ def read_psv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     """
     files.require(spark, [path])
     header = spark.read.text(path).first()
-    names = header.value.lstrip("\N{ZERO WIDTH NO-BREAK SPACE}").lower().split("|") if header else columns
+    names = header.value.lstrip("\N{BYTE ORDER MARK}").lower().split("|") if header else columns
     if absent := [name for name in columns if name not in names]:
         raise MissingInputError(f"{path} lacks the columns {', '.join(absent)}")
     schema = StructType([StructField(name, StringType()) for name in names])

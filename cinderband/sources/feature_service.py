@@ -5,10 +5,11 @@ into key ranges. The service's real limit is the size of a response, not its num
 task shrinks its pages on failure and lets them grow back.
 """
 
+import heapq
 import json
 import logging
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from http.client import HTTPException
 from itertools import batched, pairwise
@@ -28,9 +29,12 @@ from cinderband.storage.keyed import KeyedTable
 log = logging.getLogger(__name__)
 
 KEY = PROPERTIES["objectid"]
-BELOW_ALL_KEYS = -(2**63)
+_BELOW_ALL_KEYS = -(2**63)
 _GREATEST_KEY = 2**63 - 1
 
+# The keys above the first number, up to and including the second.
+KeyRange = tuple[int, int]
+
 
 class Service(Protocol):
     """The two requests of a service. Each gives the response body; tasks get a pickled copy."""
@@ -101,21 +105,26 @@ class Client:
                 self.size = min(2 * self.size, self.paging.largest)
             after = max(keys)
 
-    def key_span(self, after: int) -> tuple[int, int] | None:
-        """The least key above ``after`` and a key near the greatest, from a few one-row pages."""
+    def key_ranges(self, after: int, wanted: int) -> list[KeyRange]:
+        """Up to ``wanted`` ranges that cover the keys above ``after``, none of them empty.
+
+        The widest stretch of keys is halved again and again. A one-row page finds where its upper
+        half really starts, so a gap between keys, however wide, is given no task of its own.
+        """
         first = self._next_key(after)
         if first is None:
-            return None
-        last, stride = first, self.paging.largest
-        while (key := self._next_key(last + stride)) is not None:
-            last, stride = key, 2 * stride
-        while (stride := stride // 2) >= self.paging.largest:
-            key = self._next_key(last + stride)
-            last = last if key is None else key
-        return first, last
+            return []
+        widest_first = [(first - _GREATEST_KEY, first, _GREATEST_KEY)]
+        while len(widest_first) < wanted and -widest_first[0][0] > self.paging.smallest:
+            _, low, high = heapq.heappop(widest_first)
+            middle = (low + high) // 2
+            heapq.heappush(widest_first, (low - middle, low, middle))
+            if (key := self._next_key(middle)) is not None and key <= high:
+                heapq.heappush(widest_first, (key - high, key, high))
+        return list(pairwise([*sorted(low - 1 for _, low, _ in widest_first), _GREATEST_KEY]))
 
     def _next_key(self, after: int) -> int | None:
-        return max(self._page(min(after, _GREATEST_KEY), 1)[1], default=None)
+        return max(self._page(after, 1)[1], default=None)
 
     def _page(self, after: int, size: int | None = None) -> tuple[str, list[int]]:
         body, features = self._ask(lambda: self.service.page(after, size or self.size), "features")
@@ -146,9 +155,9 @@ def _answer(body: str, member: str) -> object:
 
 
 def read_key_ranges(
-    spark: SparkSession, service: Service, ranges: list[tuple[int, int]], paging: Paging
+    spark: SparkSession, service: Service, ranges: Sequence[KeyRange], paging: Paging
 ) -> DataFrame:
-    """The features of each key range (after, upto], fetched by one task per range."""
+    """The features of each key range, fetched by one task per range."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
@@ -179,14 +188,11 @@ def scan_service(
     """
     client = Client(service, paging)
     advertised = client.count()
-    after, stored = resume_point(store, BELOW_ALL_KEYS)
-    if span := client.key_span(after):
-        first, last = span
-        parts = max(connections, (advertised - stored) // features_per_range)
-        cuts = {first + (last - first) * part // parts for part in range(1, parts)}
-        for wave in batched(pairwise(sorted({after, *cuts, _GREATEST_KEY})), connections):
-            store.merge(read_key_ranges(store.spark, service, list(wave), paging))
-        stored = resume_point(store)[1]
+    after, stored = resume_point(store, _BELOW_ALL_KEYS)
+    wanted = max(connections, (advertised - stored) // features_per_range)
+    for wave in batched(client.key_ranges(after, wanted), connections):
+        store.merge(read_key_ranges(store.spark, service, wave, paging))
+    stored = store.read().count()
     if stored != advertised:
         log.warning("the service advertised %d features, but %d were fetched", advertised, stored)
     return store.read()

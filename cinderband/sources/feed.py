@@ -66,7 +66,8 @@ def classify_responses(pages: DataFrame) -> DataFrame:
     def at(path: str, data_type: str = "variant") -> Column:
         return F.try_variant_get("wrapped", f"${path}", data_type)
 
-    is_object = F.col("response_body").rlike(r"\A\s*+\{") & at("[1]").isNotNull() & at("[2]").isNull()
+    is_one_value = at("[1]").isNotNull() & at("[2]").isNull()
+    is_object = is_one_value & F.col("response_body").rlike(r"\A\s*+\{")
     parsed = with_costly(parsed, "features", at("[0].features", "array<variant>"))
     count = F.to_json(at("[0].count")).try_cast("long")
     outcome = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinderband.functions import st
 from cinderband.operators.geometry import round_coordinates, unproject
 from cinderband.sources.json_document import write_json_document
+from cinderband.storage.files import replacing
 
 _POLYGON = "array<array<array<double>>>"
 
@@ -46,10 +47,10 @@ def with_feature(df: DataFrame, properties: Mapping[str, str], digits: int = 4)
 
 def write_feature_lines(features: DataFrame, path: str) -> None:
     """Replace a folder with newline-delimited GeoJSON, one ``feature`` per line, unshuffled."""
-    features.select("feature").write.mode("overwrite").text(path)
+    replacing(features.select("feature"), path).text(path)
 
 
 def write_feature_collection(features: DataFrame, order: str, path: str) -> None:
     """Replace a folder with one FeatureCollection, sorted by a column of distinct values."""
-    elements = features.select(order, "feature")
-    write_json_document(path, {"type": "FeatureCollection", "features": elements})
+    members = {"type": "FeatureCollection", "features": features.select(order, "feature")}
+    write_json_document(features.sparkSession, path, members)

@@ -14,21 +14,25 @@ from cinderband.storage import files
 FOOTER_KEY = "geo"
 
 
-def write_geoparquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write zstd GeoParquet, one file per task, in the coordinate system that ``geom`` declares."""
+def geoparquet_options(df: DataFrame) -> dict[str, str]:
+    """Arguments for ``DataFrameWriter.save`` that write zstd GeoParquet, one file per task."""
     jvm.install(df.sparkSession)
     column = {"encoding": "WKB", "geometry_types": [], "crs": describe_crs(crs.crs_of(df))}
     footer = {"version": "1.1.0", "primary_column": "geom", "columns": {"geom": column}}
-    options = {"compression": "zstd", FOOTER_KEY: json.dumps(footer)}
-    df.write.format(jvm.GEOPARQUET_FORMAT).options(**options).mode(mode).save(path)
+    return {"format": jvm.GEOPARQUET_FORMAT, "compression": "zstd", FOOTER_KEY: json.dumps(footer)}
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a table: as GeoParquet if it has a geometry, else as plain Parquet."""
+def write_geoparquet(df: DataFrame, path: str) -> None:
+    """Write or replace a dataset in the coordinate system that ``geom`` declares."""
+    files.replacing(df, path).save(path, **geoparquet_options(df))
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Write or replace a table: as GeoParquet if it has a geometry, else as plain Parquet."""
     if crs.has_crs(df):
-        write_geoparquet(df, path, mode)
+        write_geoparquet(df, path)
     else:
-        df.write.mode(mode).parquet(path)
+        files.replacing(df, path).parquet(path)
 
 
 def read_geoparquet(spark: SparkSession, path: str) -> DataFrame:

@@ -1,54 +1,59 @@
 """One JSON object whose arrays may be too large for any one task to hold."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderband.operators.relational import union_parts
+from cinderband.storage.files import replacing
 from cinderband.storage.scratch import materialize_measured
 
 _BYTES_PER_FILE = 256 * 1024 * 1024
 
 
 def write_json_document(
-    path: str, members: Mapping[str, object], bytes_per_file: int = _BYTES_PER_FILE
+    spark: SparkSession,
+    path: str,
+    members: Mapping[str, object],
+    bytes_per_file: int = _BYTES_PER_FILE,
 ) -> None:
-    """Replace a folder with part files that, joined in name order, are one JSON object.
+    """Write or replace a folder of part files that, joined in name order, are one JSON object.
 
     A document below ``bytes_per_file`` is a single file. A member is a plain value, or a DataFrame
     that stands for an array: a column of distinct sort keys, then one of each element's JSON text.
-    At least one member must be such an array.
     """
-    sections: list[DataFrame] = []
-    literal, size = "", 0
-
-    def add_literal(text: str) -> None:
-        row = spark.range(1, numPartitions=1)
-        sections.append(row.select(F.lit(len(sections)).alias("section"), F.lit(text).alias("text")))
-
-    spark = next(x for x in members.values() if isinstance(x, DataFrame)).sparkSession
+    sections, size = [], 0
+    for number, piece in enumerate(_pieces(members)):
+        if isinstance(piece, str):
+            lines = spark.range(1, numPartitions=1).select(F.lit(piece).alias("text"))
+        else:
+            lines, array_size = _element_lines(piece, key=f"key_{number}")
+            size += array_size
+        sections.append(lines.select(F.lit(number).alias("section"), "*"))
+    document = union_parts(sections)
+    order = document.drop("text").columns
+    ranges = document.repartitionByRange(1 + size // bytes_per_file, *order)
+    replacing(ranges.sortWithinPartitions(order).select("text"), path).text(path)
+
+
+def _pieces(members: Mapping[str, object]) -> Iterator[str | DataFrame]:
+    """The document in order, as fixed text and the arrays between."""
+    text = "{"
     for number, (name, value) in enumerate(members.items()):
-        literal += f"{',' if number else '{'}{json.dumps(name)}:"
+        text += f"{',' if number else ''}{json.dumps(name)}:"
         if isinstance(value, DataFrame):
-            add_literal(literal + "[")
-            lines, array_size = _element_lines(value, len(sections))
-            sections.append(lines)
-            literal, size = "]", size + array_size
+            yield text + "["
+            yield value
+            text = "]"
         else:
-            literal += json.dumps(value, separators=(",", ":"))
-    add_literal(literal + "}")
-
-    lines = union_parts(sections)
-    order = [name for name in lines.columns if name != "text"]
-    ordered = lines.repartitionByRange(1 + size // bytes_per_file, *order).sortWithinPartitions(order)
-    ordered.select("text").write.mode("overwrite").text(path)
+            text += json.dumps(value, separators=(",", ":"))
+    yield text + "}"
 
 
-def _element_lines(elements: DataFrame, section: int) -> tuple[DataFrame, int]:
-    elements, size = materialize_measured(elements.toDF("key", "text"), F.sum(F.octet_length("text")))
-    is_first = F.col("key") == elements.agg(F.min("key")).scalar()
-    text = F.concat(F.when(is_first, "").otherwise(","), "text").alias("text")
-    key = F.col("key").alias(f"key_{section}")
-    return elements.select(F.lit(section).alias("section"), key, text), size
+def _element_lines(elements: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """An array's elements with a comma before all but the first, and their size in bytes."""
+    stored, size = materialize_measured(elements.toDF(key, "text"), F.sum(F.octet_length("text")))
+    is_first = F.col(key) == stored.agg(F.min(key)).scalar()
+    return stored.withColumn("text", F.concat(F.when(is_first, "").otherwise(","), "text")), size

@@ -41,7 +41,7 @@ def read_drifting_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_parts(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Replace ``target`` with the parts as one dataset, geometry metadata kept, and read it back."""
+    """Write the parts to ``target`` as one dataset, geometry metadata kept, and read it back."""
     merged = read_drifting_parts(spark, folder)
     write_table(merged, target)
     return spark.read.schema(merged.schema).parquet(target)

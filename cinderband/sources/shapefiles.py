@@ -54,7 +54,9 @@ def read_shapefiles(
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fields = [StructField(name, StringType()) for name in columns]
-    shapes = splits.repartition(tasks).mapInArrow(read, StructType(fields).add("geom", BinaryType()))
+    shapes = splits.repartition(tasks).mapInArrow(
+        read, StructType(fields).add("geom", BinaryType())
+    )
     return crs.with_crs(shapes, _read_crs(spark, _sibling(path, "prj") if single else path))
 
 
@@ -75,7 +77,9 @@ def _read_crs(spark: SparkSession, path: str) -> int:
 
 def _read_split(index_path: str, first: int, limit: int, columns: Sequence[str]) -> pa.RecordBatch:
     with open_in_task(index_path) as index:
-        entries = index.read_at(_INDEX_ENTRY_BYTES * limit, _HEADER_BYTES + _INDEX_ENTRY_BYTES * first)
+        entries = index.read_at(
+            _INDEX_ENTRY_BYTES * limit, _HEADER_BYTES + _INDEX_ENTRY_BYTES * first
+        )
     # An entry gives a record's offset and length in 16-bit words; its content starts 8 bytes in.
     offsets, lengths = 2 * np.frombuffer(entries, ">u4").astype(np.int64).reshape(-1, 2).T
     start = int(offsets.min()) + 8

@@ -3,13 +3,14 @@
 from collections.abc import Iterable
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from cinderband.errors import MissingInputError
+from cinderband.errors import MissingInputError, SettingError
 
 
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -45,6 +46,19 @@ def first_file(spark: SparkSession, folder: str, suffix: str) -> str | None:
     return None
 
 
+def file_count(df: DataFrame) -> int:
+    """How many files a table reads. Their names stay in the JVM."""
+    return len(df._jdf.inputFiles())
+
+
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier write to ``path``, but refuses to wipe anything else."""
+    spark = df.sparkSession
+    if first_file(spark, path, "") and not exists(spark, f"{path}/{{_SUCCESS,_temporary}}"):
+        raise SettingError(f"refusing to replace {path}: it is not the output of an earlier write")
+    return df.write.mode("overwrite")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -50,7 +50,9 @@ class KeyedTable:
         rows = self.spark.read.schema(self.schema).parquet(*snapshots)
         if len(chain) == len(snapshots):
             return rows
-        flagged = self.spark.read.schema(StructType([*self.schema, StructField("_gone", BooleanType())]))
+        flagged = self.spark.read.schema(
+            StructType([*self.schema, StructField("_gone", BooleanType())])
+        )
         logs = [
             flagged.parquet(x.path).withColumn("_version", F.lit(x.number))
             for x in chain[len(snapshots) :]
@@ -84,7 +86,9 @@ class KeyedTable:
         return untouched.union(changes.where("not _gone").select(*self.schema.names))
 
     def _write(self, rows: DataFrame, version: int, kind: str, *extra: str) -> None:
-        declared = (F.col(x.name).cast(x.dataType).alias(x.name, metadata=x.metadata) for x in self.schema)
+        declared = (
+            F.col(x.name).cast(x.dataType).alias(x.name, metadata=x.metadata) for x in self.schema
+        )
         write_table(rows.select(*declared, *extra), f"{self.folder}/{version:08d}-{kind}")
 
     def _chain(self, upto: int | None) -> list[_Version]:

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-A written table outlives the loss of any executor, cuts the lineage, and gives the optimizer the true
-size of what it holds.
+A written table outlives the loss of any executor, cuts the lineage, and gives the optimizer the
+true size of what it holds.
 """
 
 import tempfile
@@ -39,12 +39,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(shared_folder(spark))}/{label}-{uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute a table once, store it and read it back. ``path`` defaults to a scratch folder."""
-    spark = df.sparkSession
-    path = path or scratch_path(spark, "table")
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a table once, store it in a scratch folder and read it back."""
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize_measured(df: DataFrame, measure: Column | None = None) -> tuple[DataFrame, int]:

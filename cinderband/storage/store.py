@@ -9,15 +9,19 @@ from cinderband import jvm
 from cinderband.errors import MissingInputError
 from cinderband.sources.geoparquet import write_table
 from cinderband.storage import files
+from cinderband.storage.scratch import scratch_path
 
 
 class Store:
-    """Named tables under one folder. A table counts as stored once its write has committed."""
+    """Named tables under one folder. A table counts as stored once its write has committed.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Without a folder, the tables go to scratch space and last until the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         jvm.install(spark)
         self.spark = spark
-        self.folder = folder
+        self.folder = folder or scratch_path(spark, "store")
         self._schemas: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:

@@ -15,6 +15,9 @@ from cinderband.storage.keyed import KeyedTable
 from cinderband.storage.scratch import materialize
 from cinderband.streaming.runner import catch_up
 
+_ALERTS = (
+    "fire_id bigint, address_pid string, sa1_code string, within_m int, first_reported timestamp"
+)
 _TRACKED = ("firetype", "firename", "fireyear", "areaha")
 
 # Columns of the health table that count failed requests, with the outcome that each counts.
@@ -100,7 +103,9 @@ def follow_season_totals(pages: DataFrame, history: DataFrame, folder: str) -> D
     """
     spark, seed = pages.sparkSession, history.select("objectid", "firetype", "fireyear", "areaha")
     fires = KeyedTable(spark, f"{folder}/fires", seed.schema, ["objectid"])
-    totals = KeyedTable(spark, f"{folder}/totals", season_totals(seed).schema, [SEASON, "fire_type"])
+    totals = KeyedTable(
+        spark, f"{folder}/totals", season_totals(seed).schema, [SEASON, "fire_type"]
+    )
     if totals.version() < 0:
         fires.replace(seed, 0)
         totals.replace(season_totals(seed), 0)
@@ -119,12 +124,12 @@ def follow_fire_alerts(pages: DataFrame, dwellings: DataFrame, folder: str) -> D
     ``dwellings`` has address_pid, sa1_code, x and y. A later version never withdraws an alert.
     """
     key = ["fire_id", "address_pid"]
-    columns = "fire_id long, address_pid string, sa1_code string, within_m int, first_reported timestamp"
-    alerts = KeyedTable(pages.sparkSession, f"{folder}/alerts", StructType.fromDDL(columns), key)
+    alerts = KeyedTable(pages.sparkSession, f"{folder}/alerts", StructType.fromDDL(_ALERTS), key)
 
     def store(batch: DataFrame, number: int) -> None:
         versions = materialize(batch)
-        raised = band_hits(dwellings, versions, (0, INTERFACE_M)).withColumnRenamed("band_m", "within_m")
+        hits = band_hits(dwellings, versions, (0, INTERFACE_M))
+        raised = hits.withColumnRenamed("band_m", "within_m")
         known = alerts.read(number - 1).join(versions, "fire_id", "left_semi")
         merged = (
             raised.select(*known.columns)

@@ -14,7 +14,9 @@ from cinderband.streaming.geocodes import follow_geocodes
 from cinderband.streaming.runner import replay
 
 
-def _replayed(spark: SparkSession, folder: str, name: str, output: str | None) -> tuple[DataFrame, str]:
+def _replayed(
+    spark: SparkSession, folder: str, name: str, output: str | None
+) -> tuple[DataFrame, str]:
     output = output or scratch_path(spark, "stream")
     return replay(Inputs(spark, folder), name, output), output
 
@@ -43,7 +45,9 @@ def stream_fire_alerts(spark: SparkSession, folder: str, output: str | None = No
     return fire_feed.follow_fire_alerts(pages, points, output)
 
 
-def stream_geocode_exposure(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_geocode_exposure(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Every live geocode, scored against the stored wildfires."""
     geocodes, output = _replayed(spark, folder, "address_geocode", output)
     return follow_geocodes(geocodes, Study(spark, folder).wildfires, output)

@@ -15,7 +15,7 @@ def replay(inputs: Inputs, name: str, work_folder: str, batches: int = 3) -> Dat
     into files under ``work_folder``, once.
     """
     spark, table = inputs.spark, inputs.read(name)
-    source, count = inputs.path(name), len(table.inputFiles())
+    source, count = inputs.path(name), files.file_count(table)
     if count < batches or not source.endswith(".parquet"):
         source, count = f"{work_folder}/landing", batches * spark.sparkContext.defaultParallelism
         if not files.exists(spark, f"{source}/_SUCCESS"):

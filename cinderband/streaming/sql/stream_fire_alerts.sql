@@ -1,5 +1,6 @@
 with shapes as materialized (
-    select *, [request_id, position] as shape_id, true as shift from {{feed_versions}} where firetype = 1
+    select *, [request_id, position] as shape_id, true as shift
+    from {{feed_versions}} where firetype = 1
 ), spots as materialized (
     select *, 100 as reach
     from {{precise_addresses}} join {{state_blocks}} on mb_2021_code = mb_code_2021

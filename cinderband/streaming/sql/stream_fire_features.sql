@@ -4,4 +4,5 @@ with history as (
            make_timestamp(epoch_us(max(fetched_at))) as last_seen
     from {{feed_versions}} group by all
 )
-select history.*, firetype, firename, fireyear, areaha from history join {{feed_fires}} using (objectid)
+select history.*, firetype, firename, fireyear, areaha
+from history join {{feed_fires}} using (objectid)

@@ -139,6 +139,12 @@ def gap(first, second):
     return min(distance(first, vertices(second)).min(), distance(second, vertices(first)).min())
 
 
+def area(shape):
+    """The area of a valid shape, by trapezoids under its edges."""
+    sizes = [[abs(np.trapezoid(x[:, 1] - x[0, 1], x[:, 0])) for x in polygon] for polygon in shape]
+    return sum(shell - sum(holes) for shell, *holes in sizes)
+
+
 def area_where(shapes, wanted=lambda inside: inside.any(axis=1)):
     """The exact area of the points for which ``wanted`` holds, given which shapes they are in.
 
@@ -153,15 +159,20 @@ def area_where(shapes, wanted=lambda inside: inside.any(axis=1)):
     polygon_of = np.repeat(np.eye(len(polygons), dtype=int), list(map(len, edge_sets)), axis=0)
     shape_of = np.eye(len(shapes), dtype=int)[[number for number, _ in polygons]]
     x1, y1, x2, y2 = edges.T
-    breaks = np.unique(np.concatenate([x1, _crossings(edges, edges)]))
-    area = 0.0
+    breaks = [x1]
+    for some in np.array_split(edges, 1 + len(edges) // 50):
+        west, east = some[:, ::2].min(), some[:, ::2].max()
+        beside = (np.maximum(x1, x2) >= west) & (np.minimum(x1, x2) <= east)
+        breaks.append(_crossings(some, edges[beside]))
+    breaks = np.unique(np.concatenate(breaks))
+    total = 0.0
     for middle, width in zip((breaks[:-1] + breaks[1:]) / 2, np.diff(breaks), strict=True):
         cut = np.flatnonzero((x1 > middle) != (x2 > middle))
         heights = y1[cut] + (middle - x1[cut]) * (y2 - y1)[cut] / (x2 - x1)[cut]
         upwards = heights.argsort()
         inside = (polygon_of[cut[upwards]].cumsum(axis=0) % 2) @ shape_of > 0
-        area += width * np.diff(heights[upwards])[wanted(inside[:-1])].sum()
-    return area
+        total += width * np.diff(heights[upwards])[wanted(inside[:-1])].sum()
+    return total
 
 
 def components(linked):

@@ -50,6 +50,6 @@ def _sorted_rows(table):
 
 def _same(column, got, want):
     if isinstance(got, float) and isinstance(want, float):
-        # A northing is held to a nanometre, so an area is only as exact as that times its perimeter.
+        # Northings are held to a nanometre, and areas to that times their perimeter.
         return math.isclose(got, want, rel_tol=2e-12, abs_tol=1e-4 if column == "area_m2" else 1e-6)
     return got == want

@@ -42,7 +42,9 @@ def test_point_clusters_equal_brute_force(spark, rng, probes):
 
 def test_shape_clusters_equal_brute_force(spark, rng, join_strategy):
     polygons = shapes.random_shapes(rng, 90, 1800, 350)
-    polygons += [[[box(5000, 0, 9000, 4000)]], [[box(0, 9000, 1, 9001)]], [[box(6500, 1500, 6510, 1510)]]]
+    polygons += [
+        [[box(5000, 0, 9000, 4000)]], [[box(0, 9000, 1, 9001)]], [[box(6500, 1500, 6510, 1510)]]
+    ]
     linked = np.array(
         [
             [i % 2 == j % 2 and shapes.gap(a, b) <= 40 for j, b in enumerate(polygons)]

@@ -60,7 +60,15 @@ def test_waits_grow_and_the_fifth_failure_gives_up(monkeypatch):
     "keys", [[], [7], [-5, *range(0, 9000, 7), 10**15, 2**63 - 1]], ids=["none", "one", "gaps"]
 )
 def test_every_feature_comes_exactly_once(spark, tmp_path, keys):
-    assert stored_keys(scan_service(ListService(keys), fire_store(spark, str(tmp_path)), NO_WAIT)) == keys
+    fires = scan_service(ListService(keys), fire_store(spark, str(tmp_path)), NO_WAIT)
+    assert stored_keys(fires) == keys
+
+
+def test_key_ranges_share_out_the_keys_despite_a_vast_gap():
+    keys = [*range(8000), 10**17]
+    ranges = Client(ListService(keys), NO_WAIT).key_ranges(-1, 9)
+    shares = [sum(after < key <= upto for key in keys) for after, upto in ranges]
+    assert sum(shares) == len(keys) and 0 < min(shares) and max(shares) <= 1024
 
 
 def test_a_failed_scan_resumes_after_the_last_whole_wave(spark, tmp_path, caplog):

@@ -65,7 +65,9 @@ def test_csv_types_are_inferred_except_for_the_key(spark, folder):
 def test_workbook_cells_keep_their_columns_and_their_text(spark, folder):
     parts = {
         "xl/workbook.xml": '<w xmlns:r="urn:r"><sheets><sheet r:id="b"/></sheets></w>',
-        "xl/_rels/workbook.xml.rels": '<r><l Id="a" Target="x"/><l Id="b" Target="/xl/data.xml"/></r>',
+        "xl/_rels/workbook.xml.rels": (
+            '<r><l Id="a" Target="x"/><l Id="b" Target="/xl/data.xml"/></r>'
+        ),
         "xl/sharedStrings.xml": (
             "<sst><si><t>CODE</t></si>"
             "<si><r><t> O'</t></r><r><t>Né_x000D_</t></r><rPh><t>guide</t></rPh></si></sst>"
@@ -104,8 +106,11 @@ def write_shapefile(stem, records):
 
 @pytest.mark.parametrize("name", ["", "zones.shp"])
 def test_shapefile_holes_return_to_their_own_shells(spark, folder, name):
-    shore, lake, island, pond = box(0, 0, 9, 9)[::-1], box(1, 1, 8, 8), box(2, 2, 7, 7)[::-1], box(3, 3, 4, 4)
-    records = [(" 007", [pond, shore, island, lake]), ("*deleted", [shore]), ("  é", None), (" ", [shore])]
+    shore, lake = box(0, 0, 9, 9)[::-1], box(1, 1, 8, 8)
+    island, pond = box(2, 2, 7, 7)[::-1], box(3, 3, 4, 4)
+    records = [
+        (" 007", [pond, shore, island, lake]), ("*deleted", [shore]), ("  é", None), (" ", [shore])
+    ]
     write_shapefile(folder / "zones", records)
     zones = read_shapefiles(spark, str(folder / name), ["name"], records_per_split=3)
     nested = to_wkb([[shore, lake], [island, pond]])
@@ -126,7 +131,8 @@ def test_geoparquet_has_zstd_and_metadata_in_every_file(spark, folder):
     for footer in map(pq.read_metadata, (folder / "layer").glob("*.parquet")):
         assert json.loads(footer.metadata[b"geo"])["columns"]["geom"]["crs"]["name"] == "GDA94"
         assert not footer.num_rows or footer.row_group(0).column(0).compression == "ZSTD"
-    assert sorted(read_geoparquet(spark, str(folder / "layer")).collect()) == sorted(table.collect())
+    read_back = read_geoparquet(spark, str(folder / "layer"))
+    assert sorted(read_back.collect()) == sorted(table.collect())
 
 
 def test_foreign_geoparquet_names_its_own_geometry_column(spark, folder):
@@ -142,7 +148,9 @@ def test_foreign_geoparquet_names_its_own_geometry_column(spark, folder):
 def test_drifting_parts_widen_and_lose_no_row(spark, folder, tmp_path):
     column = {"crs": {"id": {"authority": "EPSG", "code": GDA94}}}
     geo = {"geo": json.dumps({"primary_column": "geometry", "columns": {"geometry": column}})}
-    levels = [pa.array([3], pa.int64()), pa.array([2.5]), pa.array([None], pa.float64()), pa.array([3])]
+    levels = [
+        pa.array([3], pa.int64()), pa.array([2.5]), pa.array([None], pa.float64()), pa.array([3])
+    ]
     for number, level in enumerate(levels):
         part = pa.table({"level": level, "geometry": [to_wkb([])]}, metadata=geo)
         pq.write_table(part, folder / f"{number}.parquet")
@@ -155,7 +163,7 @@ def test_drifting_parts_widen_and_lose_no_row(spark, folder, tmp_path):
 def test_the_parts_of_a_json_document_join_into_one_object(spark, folder, bytes_per_file, several):
     numbers = spark.range(300).repartition(4).selectExpr("id", "string(id) as text")
     members = {"none": numbers.limit(0), "title": "é", "numbers": numbers}
-    write_json_document(str(folder / "out"), members, bytes_per_file)
+    write_json_document(spark, str(folder / "out"), members, bytes_per_file)
     parts = sorted((folder / "out").glob("part-*"))
     document = json.loads("".join(part.read_text() for part in parts))
     assert document == {"none": [], "title": "é", "numbers": list(range(300))}

@@ -37,7 +37,7 @@ def folder(request):
 def fires(spark, folder):
     rows = Study(spark, folder).fires.where("geom is not null").sort("fire_id").collect()
     described = [(x.fire_id, x.fire_type, x.season_start_year, from_wkb(x.geom)) for x in rows]
-    return [Fire(*fire, area_where([fire[-1]])) for fire in described]
+    return [Fire(*fire, shapes.area(fire[-1])) for fire in described]
 
 
 @pytest.fixture(scope="module")
@@ -99,7 +99,9 @@ def test_repair_inspection_and_profile_agree_with_the_stored_rings(spark, folder
         assert row.area_deg2 == approx(area_where([shape]), rel=1e-7, abs=0)
         assert (seen.polygons, seen.vertices) == (len(shape), len(shapes.vertices(shape)))
         assert seen.is_valid != row.was_repaired
-    profile = grouped(fire_record.profile_fire_history(spark, folder).collect(), lambda x: x.section)
+    profile = grouped(
+        fire_record.profile_fire_history(spark, folder).collect(), lambda x: x.section
+    )
     names = {True: "valid", False: "invalid", None: "null"}
     verdicts = Counter(names[row.is_valid] for row in inspected.values())
     assert {row.item: row.n for row in profile["validity"]} == verdicts
@@ -137,7 +139,10 @@ def test_band_polygons_lie_a_band_away_from_their_fire(spark, folder, wildfires)
 
 
 def test_buffered_pairs_differ_from_exact_ones_only_at_the_edge_of_a_band(spark, folder):
-    gaps = {(x["address_pid"], x["fire_id"]): x["distance_m"] for x in expected(folder, "wildfire_distances")}
+    gaps = {
+        (x["address_pid"], x["fire_id"]): x["distance_m"]
+        for x in expected(folder, "wildfire_distances")
+    }
     found = {row[:3] for row in proximity.buffered_exposure_pairs(spark, folder).collect()}
     certain = {(*x, band) for x in gaps for band in (0, 100, 500, 1000) if gaps[x] <= 0.98 * band}
     assert certain <= found
@@ -158,10 +163,20 @@ def test_period_extents_hold_what_is_within_the_pad(spark, folder, periods, rng)
     assert {x.period_from: x.fires for x in rows} == {x: len(group) for x, group in periods.items()}
     for row in rows:
         probes = probes_around(rng, periods[row.period_from], 40)
-        gaps, held = -depth(periods[row.period_from], probes), shapes.contains(from_wkb(row.geom), probes)
+        gaps = -depth(periods[row.period_from], probes)
+        held = shapes.contains(from_wkb(row.geom), probes)
         assert held[gaps < 19.5].all() and not held[gaps > 20.5].any()
 
 
+def test_period_polygons_are_the_parts_of_the_period_extents(spark, folder):
+    parts = land.burnt_period_layer(spark, folder).select("period_from", st.parts("geom")).collect()
+    polygons = grouped(land.burnt_period_polygons(spark, folder).collect(), lambda x: x.period_from)
+    assert {period: sorted(x.area_ha for x in rows) for period, rows in polygons.items()} == {
+        period: approx(sorted(shapes.area(from_wkb(x)) / 1e4 for x in wkbs))
+        for period, wkbs in parts
+    }
+
+
 def test_web_periods_draw_the_deep_land_and_nothing_far_off(spark, folder, periods, rng):
     rows = exports.web_fire_periods(spark, folder).collect()
     assert {row.period_from for row in rows} == set(periods)
@@ -184,7 +199,8 @@ def test_map_tiles_keep_to_their_bounds_and_draw_the_land(spark, folder, periods
     for (period, zoom), group in grouped(tiles, lambda x: (x.period_from, x.zoom)).items():
         probes, pixel = probes_around(rng, periods[period], 200), 66_000 / 2**zoom
         polygons = [polygon for tile in group for polygon in from_wkb(tile.geom)]
-        drawn, inside = shapes.contains(polygons, in_degrees(spark, probes)), depth(periods[period], probes)
+        drawn = shapes.contains(polygons, in_degrees(spark, probes))
+        inside = depth(periods[period], probes)
         assert drawn[inside > pixel - 20].all() and not drawn[inside < -pixel - 20].any()
 
 
@@ -243,7 +259,9 @@ def test_burnt_shares_of_zones_and_regions(spark, folder, zones, wildfires):
     for zone in zones:
         outline = from_wkb(zone.geom)
         near = [fire.shape for fire in wildfires if boxes_meet(fire.shape, outline)]
-        burnt[zone.sa1_code] = area_where([outline, *near], lambda x: x[:, 0] & x[:, 1:].any(axis=1))
+        burnt[zone.sa1_code] = area_where(
+            [outline, *near], lambda x: x[:, 0] & x[:, 1:].any(axis=1)
+        )
     layer = {x["sa1_code"]: x for x in expected(folder, "zone_exposure_attributes")}
     rows = people.area_weighted_comparison(spark, folder).collect()
     assert {row.sa1_code for row in rows} == {x for x in burnt if layer[x]["homes"] is not None}
@@ -261,7 +279,9 @@ def test_burnt_shares_of_zones_and_regions(spark, folder, zones, wildfires):
 def test_the_zone_check_finds_addresses_outside_their_zone(spark, folder):
     outlines = stored_shapes(folder, "zone_boundaries")
     keyed = {row["address_pid"]: row["sa1_code"] for row in expected(folder, "address_homes")}
-    placed = [x for x in expected(folder, "ingest_addresses") if x["address_pid"] in keyed and x["x"]]
+    placed = [
+        x for x in expected(folder, "ingest_addresses") if x["address_pid"] in keyed and x["x"]
+    ]
     points = np.array([(row["lon"], row["lat"]) for row in placed])
     inside = {code: shapes.distance(outline, points) == 0 for code, outline in outlines.items()}
     wanted = set()
@@ -277,7 +297,9 @@ def test_settlements_chain_neighbours(spark, folder):
     points = np.array([(home["x"], home["y"]) for home in homes])
     first = shapes.components(np.linalg.norm(points[:, None] - points, axis=2) <= 100)
     inside = np.array([home["within_m"] == 0 for home in homes])
-    wanted = [(homes[i]["address_pid"], (first == i).sum(), inside[first == i].sum()) for i in first]
+    wanted = [
+        (homes[i]["address_pid"], (first == i).sum(), inside[first == i].sum()) for i in first
+    ]
     rows = people.exposed_settlements(spark, folder).sort("address_pid").collect()
     assert [row[1:] for row in rows] == wanted
 
@@ -286,7 +308,9 @@ def test_settlements_chain_neighbours(spark, folder):
 def test_belts_chain_touching_zones(spark, folder, least_share):
     outlines = stored_shapes(folder, "zone_boundaries")
     layer = {row["sa1_code"]: row for row in expected(folder, "zone_exposure_attributes")}
-    codes = sorted(x for x in layer if x in outlines and (layer[x]["share_100m"] or 0) >= least_share)
+    codes = sorted(
+        x for x in layer if x in outlines and (layer[x]["share_100m"] or 0) >= least_share
+    )
     touching = [[shapes.gap(outlines[a], outlines[b]) == 0 for b in codes] for a in codes]
     wanted = Counter(codes[i] for i in shapes.components(np.array(touching))) if codes else {}
     rows = people.exposed_zone_belts(spark, folder, least_share).collect()
@@ -299,12 +323,18 @@ def test_sketched_address_counts_are_close(spark, folder):
         season = pair["season_start_year"]
         for era in ("all", str(season // 10 * 10) if season else "undated"):
             wanted[pair["band_m"], era].append(pair["address_pid"])
-    found = {row[:2]: row[2:] for row in proximity.approx_exposed_addresses(spark, folder).collect()}
-    assert found == {key: (len(x), approx(len(set(x)), rel=0.05, abs=2)) for key, x in wanted.items()}
+    found = {
+        row[:2]: row[2:] for row in proximity.approx_exposed_addresses(spark, folder).collect()
+    }
+    assert found == {
+        key: (len(x), approx(len(set(x)), rel=0.05, abs=2)) for key, x in wanted.items()
+    }
 
 
 def test_distance_quantiles_are_within_a_percent_of_rank(spark, folder):
-    nearest = {row["address_pid"]: row["distance_m"] for row in expected(folder, "nearest_wildfire")}
+    nearest = {
+        row["address_pid"]: row["distance_m"] for row in expected(folder, "nearest_wildfire")
+    }
     homes = [x for x in expected(folder, "address_homes") if x["min_band_m"] is not None]
     regions = grouped([x for x in homes if x["is_residential"]], lambda home: home["sa4_name"])
     rows = proximity.approx_distance_quantiles(spark, folder).collect()

@@ -57,7 +57,9 @@ def test_a_pile_of_copies_unites_to_one(spark, rng):
 
 
 def test_reburn_overlaps_are_the_shared_areas_of_later_and_earlier_fires(spark, rng):
-    polygons = [*shapes.random_shapes(rng, 18, 4000, 3500), [[box(0, 0, 9, 9)]], [[box(9, 0, 18, 9)]]]
+    polygons = [
+        *shapes.random_shapes(rng, 18, 4000, 3500), [[box(0, 0, 9, 9)]], [[box(9, 0, 18, 9)]]
+    ]
     seasons = [1990, 2000, 2010, None, 2000]
     wanted = {}
     for later, earlier in permutations(range(len(polygons)), 2):
@@ -103,7 +105,9 @@ def test_cover_counts_undated_fires_as_burnt_but_not_as_reburnt(spark, rng):
 
     burnt = in_zone(lambda x: x.any(axis=1))
     reburnt = in_zone(lambda x: x[:, 0::3].any(axis=1) & x[:, 1::3].any(axis=1))
-    assert [row[2:] for row in rows] == [approx((area_where([zone]) / 1e4, burnt, reburnt)), (1, 0, 0)]
+    assert [row[2:] for row in rows] == [
+        approx((area_where([zone]) / 1e4, burnt, reburnt)), (1, 0, 0)
+    ]
 
 
 def test_the_union_of_no_shapes_is_null(spark):

@@ -25,13 +25,17 @@ def test_fire_types_beat_the_commoner_class_without_seeing_test_labels(study):
 
     code = F.col("fire_type_code")
     flipped = F.when((F.col("fire_id") % 5 == 0) & code.isin(1, 2), 3 - code).otherwise(code)
-    again = fire_type.predict_fire_types(study.fires.withColumn("fire_type_code", flipped).repartition(3))
+    again = fire_type.predict_fire_types(
+        study.fires.withColumn("fire_type_code", flipped).repartition(3)
+    )
     chances = [dict(x.select("fire_id", "p_wildfire").collect()) for x in (predicted, again)]
     assert chances[0] == chances[1]
 
 
 def test_zone_estimates_beat_the_median(study):
-    estimates = zone_persons.estimate_persons(study.tagged_points(), study.inputs.read("census_counts"))
+    estimates = zone_persons.estimate_persons(
+        study.tagged_points(), study.inputs.read("census_counts")
+    )
     report = zone_persons.error_report(estimates).first()
     assert report.test_zones >= 20 and report.median_error < report.baseline_median_error / 2
     rows = estimates.sort("sa1_code").collect()
@@ -41,7 +45,9 @@ def test_zone_estimates_beat_the_median(study):
 
 
 def spread(profiles, labels):
-    return sum(((profiles[labels == x] - profiles[labels == x].mean(0)) ** 2).sum() for x in set(labels))
+    return sum(
+        ((profiles[labels == x] - profiles[labels == x].mean(0)) ** 2).sum() for x in set(labels)
+    )
 
 
 def test_age_clusters_are_tighter_than_quartiles_under_any_partitioning(study):
@@ -57,7 +63,9 @@ def test_age_clusters_are_tighter_than_quartiles_under_any_partitioning(study):
 def test_as_many_clusters_are_used_as_there_are_profiles(spark, distinct):
     kinds = [0] * 9 + list(range(distinct)) if distinct else []
     rows = [(f"{zone:02}", *[5] * 10, 5 + kind) for zone, kind in enumerate(kinds)]
-    census = spark.createDataFrame(rows, ", ".join(["sa1_code string", *(f"{x} long" for x in AGES)]))
+    census = spark.createDataFrame(
+        rows, ", ".join(["sa1_code string", *(f"{x} long" for x in AGES)])
+    )
     clustered = age_clusters.cluster_zones(age_clusters.age_profiles(census))
     assert len({row.cluster_id for row in clustered.collect()}) == distinct
 

@@ -32,17 +32,22 @@ def document(folder):
 
 def test_fires_are_cleaned_and_decoded(spark, awkward_folder):
     fires = {row.fire_id: row for row in staged.prepare_fires(spark, awkward_folder).collect()}
-    assert (fires[1].fire_name, fires[1].intensity, fires[1].was_repaired) == ("Ridge\t", None, False)
+    assert (fires[1].fire_name, fires[1].intensity) == ("Ridge\t", None)
+    assert fires[1].was_repaired is False
     assert fires[1].area_m2 == pytest.approx(600 * 600, rel=0.01)
     assert (fires[2].fire_no, fires[2].start_date) == (None, datetime(1903, 6, 16, 10, 40))
     assert [fires[key].season_start_year for key in (3, 4, 5)] == [1999, 2004, None]
-    assert [fires[key].fire_type for key in (1, 8, 10)] == ["Wildfire", "Prescribed Burn", "Unknown"]
+    assert [fires[key].fire_type for key in (1, 8, 10)] == [
+        "Wildfire", "Prescribed Burn", "Unknown"
+    ]
     assert (fires[4].was_repaired, fires[6].was_repaired, fires[6].min_x) == (True, None, None)
 
 
 def test_the_gate_counts_lost_geometry_and_stops_only_when_strict(spark, awkward_folder):
     rows = fire_record.geometry_gate(spark, awkward_folder).collect()
-    assert set(map(tuple, rows)) == {("stored", 11, 1, 2, 0, 0, True), ("feed", 8, 1, 0, 2, 0, False)}
+    assert set(map(tuple, rows)) == {
+        ("stored", 11, 1, 2, 0, 0, True), ("feed", 8, 1, 0, 2, 0, False)
+    }
     with pytest.raises(GeometryGateError, match="axis order"):
         fire_record.geometry_gate(spark, awkward_folder, strict=True)
 
@@ -102,7 +107,8 @@ def test_the_web_map_is_replaced_whole_and_leaves_the_tables_alone(study, awkwar
     assert dict(enumerate(homes["sa2"])) == names and None in homes["sa2"]
     assert sorted(homes["pts"]) == sorted([row[name] for name in homes["cols"]] for row in points)
     periods = document(study.store.path("web/fires.geojson"))
-    assert [feature["properties"]["from"] for feature in periods["features"]] == [1895, 1995, 2000, 2015]
+    starts = [feature["properties"]["from"] for feature in periods["features"]]
+    assert starts == [1895, 1995, 2000, 2015]
 
     summary = document(study.store.path("web/summary.json"))
     statements = {
@@ -113,9 +119,11 @@ def test_the_web_map_is_replaced_whole_and_leaves_the_tables_alone(study, awkwar
     for member, (name, columns) in statements.items():
         rows = sorted(list(row.values()) for row in expected(awkward_folder, name))
         assert [list(entry.values()) for entry in summary[member]] == [row[columns] for row in rows]
-    assert [entry["decade"] for entry in summary["burnt_by_decade"]] == [1890, 1900, 1990, 2000, 2010]
+    decades = [entry["decade"] for entry in summary["burnt_by_decade"]]
+    assert decades == [1890, 1900, 1990, 2000, 2010]
     persons = [entry["persons"] for entry in summary["gccsa"]]
-    assert persons == sorted(persons, reverse=True) and sum(persons) == summary["bands"][1]["persons"]
+    assert persons == sorted(persons, reverse=True)
+    assert sum(persons) == summary["bands"][1]["persons"]
     tagged = expected(awkward_folder, "address_homes")
     assert summary["nsw_homes"] == sum(row["is_residential"] is True for row in tagged)
 
@@ -137,7 +145,9 @@ def test_the_gis_dataset_is_replaced_whole_and_describes_itself(study, awkward_f
         assert file not in earlier and described["columns"]["geom"]["crs"]["id"]["code"] == 7856
 
 
-def test_the_command_line_runs_reports_exports_and_answers(spark, tiny_folder, tmp_path, caplog, capsys):
+def test_the_command_line_runs_reports_exports_and_answers(
+    spark, tiny_folder, tmp_path, caplog, capsys
+):
     with caplog.at_level(logging.INFO, "cinderband"):
         cli.main(["run", tiny_folder, str(tmp_path)])
         cli.main(["export", "gis", tiny_folder, str(tmp_path)])

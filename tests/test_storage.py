@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from cinderband.errors import SettingError
 from cinderband.operators.relational import dictionary_encode, total_before
+from cinderband.sources.geoparquet import write_table
 from cinderband.storage import keyed, scratch
 from cinderband.storage.keyed import KeyedTable
 
@@ -73,3 +74,11 @@ def test_a_dictionary_is_in_code_point_order_with_null_last(spark):
     coded, dictionary = dictionary_encode(names, "name", "code")
     assert dict(dictionary.collect()) == dict(coded.collect()) == {"Z": 0, "a": 1, "é": 2, None: 3}
     assert coded.count() == 5
+
+
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(SettingError, match="refusing"):
+            write_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"

@@ -106,7 +106,9 @@ def _pages():
         response(10, whole, status=None, crawl=2),
         response(11, None, crawl=2),
         response(12, "[1]", crawl=2),
-        response(13, [feature(30, near, FireType=1, FireName="late but old")], minutes=-500, crawl=3),
+        response(
+            13, [feature(30, near, FireType=1, FireName="late but old")], minutes=-500, crawl=3
+        ),
         response(14, {"count": "7"}, crawl=3),
     ]
 
@@ -143,7 +145,9 @@ def _addresses():
     detail, geocodes, links = [], [], []
 
     def geocode(pid, lon, lat, created="2010-01-01", retired=None):
-        values = (f"G{len(geocodes):04}", created, retired, pid, rng.choice(["PC", "", "é"]), lon, lat)
+        values = (
+            f"G{len(geocodes):04}", created, retired, pid, rng.choice(["PC", "", "é"]), lon, lat
+        )
         geocodes.append(dict(zip(SCHEMAS["address_geocode"].names, values)))
 
     def link(pid, block, created="2010-01-01", retired=None):
@@ -175,7 +179,9 @@ def _addresses():
             geocode(pid, *map(str, degrees((y, x))), ["2010-01-01", "2025-01-01"][n % 2])
             geocodes.append(geocodes[-1])
         zone = min(8, int(x) // 1000 + 3 * (int(y) // 1000)) if y >= 0 else 0
-        link(pid, {1: None, 2: "UNKNOWN"}.get(n % 37, f"B0{zone}{n % 2}"), retired=[None, ""][n % 2])
+        link(
+            pid, {1: None, 2: "UNKNOWN"}.get(n % 37, f"B0{zone}{n % 2}"), retired=[None, ""][n % 2]
+        )
         if n % 7 == 0:
             link(pid, ["GONE", "B010"][n % 2], "2020-01-01")
             links.append(links[-1])
