@@ -41,6 +41,11 @@ def total(columns: Iterable[str]) -> Column:
     return reduce(add, map(F.col, columns))
 
 
+def sum_if(condition: Column, weight: Column | int) -> Column:
+    """Aggregate: the weight of the rows for which the condition is true, as a weighted count."""
+    return F.sum(F.when(condition, weight).otherwise(0))
+
+
 def percent(part: Column, whole: Column, digits: int) -> Column:
     """A percentage with halves rounded away from zero; null if the whole is null or 0."""
     return F.round(F.try_divide(100.0 * part, whole), digits)

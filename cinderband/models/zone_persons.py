@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinderband.functions.values import total
+from cinderband.functions.values import sum_if, total
 from cinderband.models.linear import fit_amount
 from cinderband.operators.exposure import is_dwelling
 from cinderband.operators.relational import total_before
@@ -12,12 +12,13 @@ from cinderband.storage.scratch import materialize
 _COUNTS = ("homes", "farm_addresses", "other_addresses")
 
 
-def estimate_persons(tagged_addresses: DataFrame, census_counts: DataFrame) -> DataFrame:
+def estimate_persons(block_counts: DataFrame, census_counts: DataFrame) -> DataFrame:
     """Each zone's address counts and estimated persons. Every fifth counted zone is held out."""
-    counted = tagged_addresses.groupBy("sa1_code").agg(
-        F.count_if("is_residential").alias("homes"),
-        F.count_if("is_primary_production").alias("farm_addresses"),
-        (F.count("*") - F.count_if(is_dwelling())).alias("other_addresses"),
+    addresses = F.col("count")
+    counted = block_counts.groupBy("sa1_code").agg(
+        sum_if(F.col("is_residential"), addresses).alias("homes"),
+        sum_if(F.col("is_primary_production"), addresses).alias("farm_addresses"),
+        (F.sum(addresses) - sum_if(is_dwelling(), addresses)).alias("other_addresses"),
     )
     persons = census_counts.select("sa1_code_2021", "tot_p_p").toDF("sa1_code", "persons")
     zones = materialize(counted.join(persons, "sa1_code", "left"))

@@ -1,8 +1,7 @@
 """Single-link clustering of shapes and of points, exact, without comparing all neighbours.
 
 A tower block stacks thousands of addresses and a busy valley stacks hundreds of fires. Listing the
-close pairs among them would be quadratic, so both methods link members through something they
-share.
+close pairs among them would be quadratic, so members link through a shared cell or patch instead.
 """
 
 from collections.abc import Sequence
@@ -15,7 +14,7 @@ from cinderband.operators.components import with_component
 from cinderband.operators.dissolve import cut_into_tiles, unite
 from cinderband.operators.geometry import BOUNDS, bounds_of_points, box_gap, with_bounds
 from cinderband.operators.lookup import Lookup
-from cinderband.operators.relational import prefixed, union_parts
+from cinderband.operators.relational import prefixed, union_parts, with_costly
 from cinderband.operators.spatial_join import CELL, with_cell
 from cinderband.storage.scratch import materialize, materialize_measured
 
@@ -23,9 +22,13 @@ from cinderband.storage.scratch import materialize, materialize_measured
 _PROBES = 24
 _SPLIT_BITS = 2
 
-# One of each two opposite cells of the 5 x 5 neighbourhood.
+# Above the square root of 2, so that a cell's diagonal is within the distance, and below 2, so that
+# the distance stays within the 5 x 5 neighbourhood. Of two opposite neighbours, one is listed.
+_CELLS_PER_DISTANCE = 1.5
 _NEIGHBOURS = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
 
+_OTHER_CELL = [f"other_{name}" for name in CELL]
+
 
 def cluster_shapes(
     shapes: DataFrame, key: str, distance: float, tile_size: float, within: Sequence[str] = ()
@@ -60,31 +63,37 @@ def cluster_points(points: DataFrame, distance: float, probes: int = _PROBES) ->
     that stay undecided are subdivided until they are not.
     """
     points = materialize(points)
-    size = distance / 1.5
-    cell_name = F.concat_ws(" ", *CELL)
-    spots = points.select("x", "y").distinct()
+    size = distance / _CELLS_PER_DISTANCE
+    links = _link_cells(points.select("x", "y").distinct(), distance, size, probes)
+    return with_component(with_cell(points, size), _cell_name(), links).drop(*CELL)
+
+
+def _cell_name() -> Column:
+    return F.concat_ws(" ", *CELL)
 
-    cells = materialize(_summarise_cells(with_cell(spots, size), probes))
-    offset = F.explode(F.array(*(F.lit(list(step)) for step in _NEIGHBOURS)))
-    askers = cells.select("*", cell_name.alias("a"), offset.alias("offset")).withColumns(
-        {f"other_{name}": F.col(name) + F.col("offset")[i] for i, name in enumerate(CELL)}
-    )
-    answers = prefixed(cells.withColumn("b", cell_name), "other_", cells.columns)
-    pairs = askers.join(answers, [f"other_{name}" for name in CELL])
 
-    links = []
+def _link_cells(spots: DataFrame, distance: float, size: float, probes: int) -> DataFrame:
+    """The names ``a`` and ``b`` of cells that hold two spots at most ``distance`` apart."""
+    pairs = _neighbours(materialize(_summarise_cells(with_cell(spots, size), probes)))
+    links, undecided = [], ~F.col("linked")
     while True:
-        judged, undecided = materialize_measured(
-            _judge(pairs, distance), F.count_if(~F.col("linked"))
-        )
+        judged, remaining = materialize_measured(_judge(pairs, distance), F.count_if(undecided))
         links.append(judged.where("linked").select("a", "b"))
-        if not undecided:
-            break
+        if not remaining:
+            return union_parts(links)
         size /= 2**_SPLIT_BITS
-        still_open = judged.where("not linked").join(links[-1], ["a", "b"], "left_anti")
+        still_open = judged.where(undecided).join(links[-1], ["a", "b"], "left_anti")
         pairs = _subdivide(materialize(still_open), with_cell(spots, size), probes)
-    members = with_cell(points, distance / 1.5)
-    return with_component(members, cell_name, union_parts(links)).drop(*CELL)
+
+
+def _neighbours(cells: DataFrame) -> DataFrame:
+    """Each cell beside each ``other_`` occupied cell that is near enough to matter, once."""
+    offset = F.explode(F.array(*(F.lit(list(step)) for step in _NEIGHBOURS)))
+    askers = cells.select("*", _cell_name().alias("a"), offset.alias("offset")).withColumns(
+        {f"other_{name}": F.col(name) + F.col("offset")[i] for i, name in enumerate(CELL)}
+    )
+    answers = prefixed(cells.withColumn("b", _cell_name()), "other_", cells.columns)
+    return askers.join(answers, _OTHER_CELL)
 
 
 def _summarise_cells(spots: DataFrame, probes: int) -> DataFrame:
@@ -104,9 +113,8 @@ def _judge(pairs: DataFrame, distance: float) -> DataFrame:
 
     linked = F.exists("probes", has_partner)
     verdict = F.when(linked, True).when(~(F.col("all") & F.col("other_all")), False)
-    places = [*CELL, *(f"other_{name}" for name in CELL)]
     near = pairs.where(box_gap("other_") <= distance * (1 + 1e-12))
-    judged = near.select("a", "b", *places, F.explode(F.array(verdict)).alias("linked"))
+    judged = with_costly(near, "linked", verdict).select("a", "b", *CELL, *_OTHER_CELL, "linked")
     return judged.where(F.col("linked").isNotNull())
 
 
@@ -114,8 +122,7 @@ def _subdivide(pairs: DataFrame, finer_spots: DataFrame, probes: int) -> DataFra
     """Each pair of cells, as the pairs of their occupied subcells."""
     parent = [f"parent_{name}" for name in CELL]
     other_parent = [f"other_{name}" for name in parent]
-    places = [*CELL, *(f"other_{name}" for name in CELL)]
-    pairs = pairs.select("a", "b", *places).toDF("a", "b", *parent, *other_parent)
+    pairs = pairs.select("a", "b", *CELL, *_OTHER_CELL).toDF("a", "b", *parent, *other_parent)
     parents = {f"parent_{name}": F.shiftright(name, _SPLIT_BITS) for name in CELL}
     wanted = pairs.select(*parent).union(pairs.select(*other_parent))
     spots = finer_spots.withColumns(parents).join(wanted, parent, "left_semi")

@@ -6,13 +6,15 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from cinderband.storage.scratch import materialize, materialize_measured
 
 BROADCAST_SETTING = "spark.cinderband.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
+_HASH_ENTRY_BYTES = 48
+
 # A key is split into portions of this share of an average shuffle partition. Portions are placed by
 # hash, so they must be small to land evenly.
 _HOT_SHARE = 1 / 16
@@ -33,7 +35,8 @@ class Lookup:
     @classmethod
     def build(cls, df: DataFrame, keys: Sequence[str]) -> Self:
         """Store the table and measure it in the same pass."""
-        table, size_bytes = materialize_measured(df, F.sum(_row_bytes(df)))
+        fields = (_value_bytes(F.col(x.name), x.dataType) for x in df.schema)
+        table, size_bytes = materialize_measured(df, F.sum(sum(fields, F.lit(_HASH_ENTRY_BYTES))))
         return cls(table, keys, size_bytes)
 
     def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
@@ -87,12 +90,13 @@ def _join(
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
-def _row_bytes(df: DataFrame) -> Column:
-    """The size of a row in memory: a word per field, its variable-length data and a hash entry."""
-    size = F.lit(8 * len(df.columns) + 48)
-    for field in df.schema:
-        if isinstance(field.dataType, BinaryType | StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"cannot measure the nested column {field.name}")
-    return size
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    """The size of a value in memory: a word, and any data of variable length."""
+    if isinstance(data_type, StructType):
+        return sum((_value_bytes(value[x.name], x.dataType) for x in data_type), F.lit(16))
+    if isinstance(data_type, BinaryType | StringType):
+        return 8 + F.zeroifnull(F.octet_length(value))
+    if isinstance(data_type, AtomicType):
+        return F.lit(8)
+    # An element of an array or map takes at least two characters of JSON.
+    return 8 + 8 * F.zeroifnull(F.octet_length(F.to_json(value)))

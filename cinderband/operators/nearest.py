@@ -54,17 +54,15 @@ def nearest_join(
         )
 
     # A polygon just beyond the reach could still tie with one just inside it.
-    unsettled = F.col("x").isNotNull() & ~F.coalesce(
-        F.col("distance_m") <= first_reach - TIE_M, F.lit(False)
-    )
+    too_far = F.isnull("distance_m") | (F.col("distance_m") > first_reach - TIE_M)
+    unsettled = F.isnotnull("x") & F.isnotnull("y") & too_far
     nearby = closest(spatial_join(points, polygons, first_reach, keep_misses=True))
     nearby, remaining = materialize_measured(nearby, F.count_if(unsettled))
     if not remaining:
         return nearby
-    remote = _remote_candidates(
-        nearby.where(unsettled).select(*points.columns), polygons, point_key
-    )
-    return nearby.where(~unsettled).unionByName(closest(remote))
+    remote_points = nearby.where(unsettled).select(*points.columns)
+    remote = closest(_remote_candidates(remote_points, polygons, point_key))
+    return nearby.where(~unsettled).unionByName(remote)
 
 
 def _remote_candidates(points: DataFrame, polygons: DataFrame, point_key: str) -> DataFrame:
@@ -125,17 +123,17 @@ def _pair_cells(point_cells: DataFrame, pieces: DataFrame) -> DataFrame:
         chosen = tree.where((F.col("level") == level) & (F.col("is_other") == other))
         return prefixed(chosen.drop("level", "is_other"), "other_" if other else "")
 
-    pairs = nodes(top, False).join(nodes(top, True), F.col("node") == F.col("other_node"))
+    same_node = F.col("node") == F.col("other_node")
+    pairs = nodes(top, other=False).join(nodes(top, other=True), same_node)
     for level in reversed(range(top)):
         parents = pairs.select("node", "other_node").toDF("parent", "other_parent")
-        children = nodes(level, False).join(parents, "parent").join(
-            nodes(level, True), "other_parent"
-        )
-        pairs = _prune(children)
+        children = nodes(level, other=False).join(parents, "parent")
+        pairs = _prune(children.join(nodes(level, other=True), "other_parent"))
     return pairs.select(*CELL, *BOUNDS, *(f"other_{name}" for name in CELL))
 
 
 def _prune(pairs: DataFrame) -> DataFrame:
+    """Drop the pairs that another pair of the same node is certain to beat."""
     dx, dy = (
         F.greatest(
             F.col(f"max_{axis}") - F.col(f"other_min_{axis}"),

@@ -41,9 +41,11 @@ def overlap_areas(
 
 
 def _dated_fire_tiles(fires: DataFrame) -> DataFrame:
+    """The pieces of every dated fire, each with the area and the ``box`` of the whole fire."""
+    dated = measure_area(select_hazards(fires, type_code=None, dated=True))
     columns = ("fire_id", "fire_type_code", "fire_type", SEASON, "area_m2", "geom")
-    dated = measure_area(select_hazards(fires, type_code=None, dated=True)).select(*columns)
-    return materialize(cut_into_tiles(dated, TILE_M))
+    wholes = dated.select(*columns, st.bounds("geom").alias("box"))
+    return materialize(cut_into_tiles(wholes, TILE_M))
 
 
 def reburn_overlaps(fires: DataFrame, least_m2: float = 1) -> DataFrame:
@@ -59,7 +61,10 @@ def reburn_overlaps(fires: DataFrame, least_m2: float = 1) -> DataFrame:
         *CELL,
         "geom",
     )
-    overlaps = overlap_areas(later, earlier, where=F.col("earlier_season") < F.col(SEASON))
+    # Each piece asks for the earlier seasons of its tile by name, so a season never meets itself.
+    seasons = earlier.select(*CELL, "earlier_season").distinct()
+    asking = later.join(seasons, list(CELL)).where(F.col("earlier_season") < F.col(SEASON))
+    overlaps = overlap_areas(asking, earlier, ["earlier_season"])
     return overlaps.where(F.col("overlap_m2") >= least_m2).select(
         "later_id",
         "earlier_id",
@@ -75,14 +80,19 @@ def duplicate_fires(fires: DataFrame, threshold: float = 0.9) -> DataFrame:
     tiles = _dated_fire_tiles(fires)
 
     def side(name: str) -> DataFrame:
-        fire, area = F.col("fire_id").alias(f"fire_{name}"), F.col("area_m2").alias(f"area_{name}")
-        return tiles.select(fire, area, SEASON, *CELL, "geom")
-
-    # The similarity cannot exceed the ratio of the areas, so most pairs need no overlay.
-    alike = F.least("area_a", "area_b") >= (threshold - 1e-9) * F.greatest("area_a", "area_b")
-    pairs = overlap_areas(
-        side("a"), side("b"), [SEASON], (F.col("fire_a") < F.col("fire_b")) & alike
+        names = {"fire_id": f"fire_{name}", "area_m2": f"area_{name}", "box": f"box_{name}"}
+        return tiles.select(*names, SEASON, *CELL, "geom").withColumnsRenamed(names)
+
+    # Two fires share no more than the smaller one, or their common box. That rules out most pairs.
+    width, height = (
+        F.least(f"box_a.max_{axis}", f"box_b.max_{axis}")
+        - F.greatest(f"box_a.min_{axis}", f"box_b.min_{axis}")
+        for axis in "xy"
     )
+    at_most = F.least("area_a", "area_b", width * height)
+    alike = at_most >= (threshold - 1e-9) * F.greatest("area_a", "area_b")
+    ordered = F.col("fire_a") < F.col("fire_b")
+    pairs = overlap_areas(side("a"), side("b"), [SEASON], ordered & alike)
     united = F.col("area_a") + F.col("area_b") - F.col("overlap_m2")
     similarity = F.least(F.col("overlap_m2") / united, F.lit(1.0)).alias("similarity")
     return pairs.select("fire_a", "fire_b", SEASON, similarity).where(

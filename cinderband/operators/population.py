@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinderband.config import AGES, AGES_65_PLUS, AGES_UNDER_15, BANDS_M, INTERFACE_M
-from cinderband.functions.values import percent, total
+from cinderband.functions.values import percent, sum_if, total
 from cinderband.operators.census import attach_hierarchy
 from cinderband.operators.relational import top_rows, total_before, union_parts
 from cinderband.storage.scratch import materialize
@@ -32,11 +32,15 @@ def at_band(zones: DataFrame, band: int = INTERFACE_M) -> DataFrame:
 
 
 def zone_share(
-    homes: DataFrame, bands: Sequence[int] = BANDS_M, by: Sequence[str] = ()
+    homes: DataFrame,
+    bands: Sequence[int] = BANDS_M,
+    by: Sequence[str] = (),
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Homes and farms, in all and exposed, per zone and band. Farms never affect the share.
 
-    Addresses are counted before the bands are spread into rows, so only zone totals are shuffled.
+    ``weight`` is the number of addresses that a row stands for. Addresses are counted before the
+    bands are spread into rows, so only zone totals are shuffled.
     """
     home, farm = F.col("is_residential"), F.col("is_primary_production")
 
@@ -44,10 +48,10 @@ def zone_share(
         within = F.col("min_band_m") <= band
         return F.struct(
             F.lit(band).alias("band_m"),
-            F.count_if(home).alias("homes"),
-            F.count_if(home & within).alias("homes_exposed"),
-            F.count_if(farm).alias("farm_addresses"),
-            F.count_if(farm & within).alias("farm_addresses_exposed"),
+            sum_if(home, weight).alias("homes"),
+            sum_if(home & within, weight).alias("homes_exposed"),
+            sum_if(farm, weight).alias("farm_addresses"),
+            sum_if(farm & within, weight).alias("farm_addresses_exposed"),
         )
 
     zones = homes.groupBy(*by, "sa1_code").agg(F.array(*map(band_row, bands)).alias("rows"))

@@ -11,7 +11,7 @@ from cinderband.functions.values import M2_PER_HECTARE, in_millions, percent
 from cinderband.operators.addresses import live_rows, precise_points
 from cinderband.operators.fires import SEASON
 from cinderband.operators.geometry import measure_area
-from cinderband.operators.relational import percent_of_total, union_parts
+from cinderband.operators.relational import percent_of_total, spread, union_parts
 from cinderband.storage.scratch import materialize
 
 NO_MATCH = "(no match)"
@@ -66,7 +66,7 @@ def null_profile(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 def profile_fires(raw: DataFrame) -> DataFrame:
     """The five profiles of the raw fire record as sections of one table."""
     sections = {
-        "validity": validity_profile(raw),
+        "validity": validity_profile(spread(raw, "objectid")),
         "geometry_type": geometry_type_profile(raw),
         "fire_type": category_profile(raw, "firetype", "areaha"),
         "year_format": year_encoding_profile(raw, "fireyear"),

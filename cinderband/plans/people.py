@@ -82,8 +82,7 @@ def recent_exposure_headline(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("address_pid", "mb_2021_code")
         .agg(F.array(*bands_since).alias("bands"))
     )
-    homes = exposure.tag_blocks(addresses, study.blocks).select("*", F.inline("bands"))
-    zones = population.apportion(population.zone_share(homes, by=["since_season"]), study.census)
+    zones = study.zones_of(addresses.select("mb_2021_code", F.inline("bands")), "since_season")
     return population.headline(zones, ["since_season"]).drop("persons_65_plus", "persons_under_15")
 
 

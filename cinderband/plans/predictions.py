@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderband.models import age_clusters, fire_type, home_risk, zone_persons
+from cinderband.operators.addresses import precise_points
 from cinderband.operators.exposure import is_dwelling
 from cinderband.operators.population import at_band
 from cinderband.plans.study import INTERFACE_BANDS, Study
@@ -20,9 +21,8 @@ def predict_fire_type(spark: SparkSession, folder: str) -> DataFrame:
 def estimate_zone_population(spark: SparkSession, folder: str) -> DataFrame:
     """Every zone's persons as estimated from its addresses, zones without census included."""
     study = Study(spark, folder)
-    estimates = zone_persons.estimate_persons(
-        study.tagged_points(), study.inputs.read("census_counts")
-    )
+    counts = study.block_counts(precise_points(study.addresses))
+    estimates = zone_persons.estimate_persons(counts, study.inputs.read("census_counts"))
     log_report("zone population error", zone_persons.error_report(estimates))
     return estimates
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinderband.config import BANDS_M, INTERFACE_M
 from cinderband.operators import addresses, census, exposure, fires, geometry, population
@@ -115,7 +116,17 @@ class Study:
         """The homes and farms within 100 m of burnt land."""
         return exposure.exposed_points(self.homes(keep_unexposed=False))
 
+    def block_counts(self, points: DataFrame, *by: str) -> DataFrame:
+        """The ``count`` of points per block, tagged. Counting first leaves no hot block to join."""
+        return exposure.tag_blocks(points.groupBy("mb_2021_code", *by).count(), self.blocks)
+
+    def zones_of(self, points: DataFrame, *by: str) -> DataFrame:
+        """Homes and people per zone and band, from all points with their ``min_band_m``."""
+        counts = self.block_counts(points, "min_band_m", *by)
+        shares = population.zone_share(counts, self.bands, by, weight=F.col("count"))
+        return population.apportion(shares, self.census)
+
     @cached_property
     def zones(self) -> DataFrame:
         """Exposed homes and people per zone and band."""
-        return population.apportion(population.zone_share(self.homes(), self.bands), self.census)
+        return self.zones_of(self.exposure(self.points("mb_2021_code"), keep_unexposed=True))

@@ -1,7 +1,7 @@
 """Logged responses of the paged fire service, as typed rows.
 
 The service reports failure with status 200 and an error object, and sometimes cuts a body short, so
-the status alone proves nothing. Everything here works on streams too, except ``latest_features``.
+the status alone proves nothing. Responses and features are read row by row, so streams can be too.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
 from cinderband.config import GDA94
 from cinderband.functions import crs
-from cinderband.operators.relational import latest_per_key, union_parts, with_costly
+from cinderband.operators.relational import latest_per_key, with_costly
 from cinderband.sources.geojson import geometry_from_json
 from cinderband.sources.schemas import SCHEMAS
 
@@ -111,27 +111,17 @@ def latest_features(versions: DataFrame) -> DataFrame:
 
 def crawl_completeness(pages: DataFrame) -> DataFrame:
     """Per crawl: its requests, whether it finished, and fires fetched against fires advertised."""
-    responses = classify_responses(pages)
-    requests = responses.select(
-        "crawl_id",
-        "request_id",
-        "fetched_at",
-        "outcome",
-        "count",
-        (F.array_size("features") == 0).alias("is_last"),
-    ).distinct()
-    keys = responses.select("crawl_id", F.explode("features").alias("feature"))
-    keys = keys.select("crawl_id", feature_key(F.col("feature")).alias("objectid")).distinct()
+    # A response without features keeps one row, whose position is null.
+    rows = classify_responses(pages).select(
+        "*", F.posexplode_outer("features").alias("position", "feature")
+    )
+    failed = ~F.col("outcome").isin("page", "count")
     when_counted = F.when(F.isnotnull("count"), F.struct("fetched_at", "request_id"))
-    crawls = (
-        union_parts([requests, keys])
-        .groupBy("crawl_id")
-        .agg(
-            F.count("request_id").alias("requests"),
-            F.count_if(~F.col("outcome").isin("page", "count")).alias("failed"),
-            F.max_by("count", when_counted).alias("advertised"),
-            F.count("objectid").alias("fetched"),
-            (F.count_if("is_last") > 0).alias("finished"),
-        )
+    crawls = rows.groupBy("crawl_id").agg(
+        F.count_distinct("request_id").alias("requests"),
+        F.count_distinct(F.when(failed, F.col("request_id"))).alias("failed"),
+        F.max_by("count", when_counted).alias("advertised"),
+        F.count_distinct(feature_key(F.col("feature"))).alias("fetched"),
+        F.bool_or((F.col("outcome") == "page") & F.isnull("position")).alias("finished"),
     )
     return crawls.withColumn("count_matches", F.col("fetched") == F.col("advertised"))

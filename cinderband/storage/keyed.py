@@ -2,7 +2,8 @@
 
 Every change is one ordinary Spark write into a new numbered folder, and counts only once that write
 has committed. A stop therefore leaves the old table or the new one, never a mix, and a change costs
-in proportion to its own size, not the table's. Earlier folders are never touched.
+in proportion to its own size, not the table's. Earlier folders are never touched; those before
+the latest snapshot serve only to read old versions, and the owner may remove them.
 """
 
 import re
@@ -48,18 +49,13 @@ class KeyedTable:
         chain = self._chain(version)
         snapshots = [x.path for x in chain if x.is_snapshot]
         rows = self.spark.read.schema(self.schema).parquet(*snapshots)
-        if len(chain) == len(snapshots):
+        logs = [self._read_changes(x) for x in chain if not x.is_snapshot]
+        if not logs:
             return rows
-        flagged = self.spark.read.schema(
-            StructType([*self.schema, StructField("_gone", BooleanType())])
-        )
-        logs = [
-            flagged.parquet(x.path).withColumn("_version", F.lit(x.number))
-            for x in chain[len(snapshots) :]
-        ]
-        if len(logs) == 1:
-            return self._apply(rows, logs[0])
-        return self._apply(rows, latest_per_key(union_parts(logs), self.keys, ["_version"]))
+        changes = union_parts(logs)
+        if len(logs) > 1:
+            changes = latest_per_key(changes, self.keys, ["_version"])
+        return self._apply(rows if snapshots else rows.limit(0), changes)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole table."""
@@ -81,6 +77,11 @@ class KeyedTable:
         else:
             self.replace(self._apply(self.read(version - 1), changes), version)
 
+    def _read_changes(self, version: _Version) -> DataFrame:
+        flagged = StructType([*self.schema, StructField("_gone", BooleanType())])
+        changes = self.spark.read.schema(flagged).parquet(version.path)
+        return changes.withColumn("_version", F.lit(version.number))
+
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes, list(self.keys), "left_anti").select(*self.schema.names)
         return untouched.union(changes.where("not _gone").select(*self.schema.names))

@@ -7,6 +7,7 @@ import pytest
 
 from cinderband.operators.lookup import BROADCAST_SETTING
 from cinderband.session import build_session
+from tests.tables import settings
 from tests.world import awkward_tables, write_tables
 
 
@@ -45,9 +46,6 @@ def rng():
 @pytest.fixture(params=["broadcast", "salted"])
 def join_strategy(request, spark):
     """Runs a test once as small tables are joined, and once as large ones are."""
-    if request.param == "salted":
-        spark.conf.set(BROADCAST_SETTING, "0")
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield request.param
-    spark.conf.unset(BROADCAST_SETTING)
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    no_broadcast = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcast if request.param == "salted" else {}):
+        yield request.param

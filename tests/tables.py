@@ -1,6 +1,7 @@
-"""Comparing a job's rows with those of its SQL statement."""
+"""Comparing a job's rows with those of its SQL statement, and running under other settings."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,6 +10,21 @@ import pyarrow as pa
 from cinderband.expected import expected_sql
 
 
+@contextmanager
+def settings(spark, values):
+    """Session settings that last for one block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
+
+
 def run_sql(folder, statement):
     """The result of a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as database:

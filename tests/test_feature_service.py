@@ -2,6 +2,7 @@
 
 import io
 import json
+import logging
 import sys
 from dataclasses import dataclass, field
 from urllib.parse import parse_qs, urlparse
@@ -9,10 +10,12 @@ from urllib.parse import parse_qs, urlparse
 import pytest
 from pyspark import cloudpickle
 
+from cinderband import cli
 from cinderband.errors import ServiceError
 from cinderband.plans.updates import fire_store
 from cinderband.sources import feature_service
 from cinderband.sources.feature_service import Client, Paging, RestService, scan_service
+from cinderband.sources.inputs import Inputs
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -82,6 +85,15 @@ def test_a_failed_scan_resumes_after_the_last_whole_wave(spark, tmp_path, caplog
     assert "advertised 2001 features, but 2000" in caplog.text
 
 
+def test_the_fetch_command_leaves_the_fire_record_as_an_input(spark, tmp_path, monkeypatch, caplog):
+    for keys in ([3, 5], [3, 5, 8]):
+        service = ListService(keys, largest_page=1000)
+        monkeypatch.setattr(cli, "RestService", lambda url, service=service: service)
+        with caplog.at_level(logging.INFO, "cinderband"):
+            cli.main(["fetch", "https://example.org/layer/0", str(tmp_path)])
+        assert stored_keys(Inputs(spark, str(tmp_path)).read("fire_history")) == keys
+
+
 def test_the_rest_service_pages_by_key(monkeypatch):
     monkeypatch.setattr(feature_service, "urlopen", lambda url, timeout: io.BytesIO(url.encode()))
     asked = parse_qs(urlparse(RestService("https://example.org/layer/0").page(41, 500)).query)

@@ -32,10 +32,8 @@ def test_fire_types_beat_the_commoner_class_without_seeing_test_labels(study):
     assert chances[0] == chances[1]
 
 
-def test_zone_estimates_beat_the_median(study):
-    estimates = zone_persons.estimate_persons(
-        study.tagged_points(), study.inputs.read("census_counts")
-    )
+def test_zone_estimates_beat_the_median(spark, study):
+    estimates = predictions.estimate_zone_population(spark, study.inputs.folder)
     report = zone_persons.error_report(estimates).first()
     assert report.test_zones >= 20 and report.median_error < report.baseline_median_error / 2
     rows = estimates.sort("sa1_code").collect()

@@ -11,6 +11,7 @@ from cinderband.operators.nearest import nearest_join
 from cinderband.operators.spatial_join import PolygonIndex, band_join, spatial_join
 from tests import shapes
 from tests.shapes import box, point_table, ring, shape_table
+from tests.tables import settings
 
 
 @pytest.mark.parametrize(("reach", "cell_size"), [(0, 150), (100, 700), (1000, 400), (1000, None)])
@@ -73,12 +74,9 @@ def test_the_plan_is_an_equi_join_that_stays_on_the_jvm(spark, rng, join_strateg
 def test_a_key_with_half_the_rows_is_spread_over_tasks(spark, join_strategy, hot_key):
     rows = spark.range(20_000).selectExpr("id", f"if(id % 2 = 0, {hot_key}, id % 1000) as key")
     table = spark.range(1000).selectExpr("id as key", "id as value")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = Lookup.build(table, ["key"]).join(rows, "left")
         found = joined.withColumn("task", F.spark_partition_id()).toPandas()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
     assert sorted(found["id"]) == list(range(20_000))
     assert found["key"].equals(found["value"])
     assert found["task"].value_counts().max() < 5000

@@ -12,6 +12,7 @@ from cinderband.operators.relational import dictionary_encode, total_before
 from cinderband.sources.geoparquet import write_table
 from cinderband.storage import keyed, scratch
 from cinderband.storage.keyed import KeyedTable
+from tests.tables import settings
 
 
 @pytest.fixture
@@ -61,12 +62,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_running_totals_carry_across_ranges(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         totals = total_before(spark.range(500).repartition(3), [F.col("id")], F.col("id"), "sum")
         assert dict(totals.collect()) == {n: n * (n - 1) // 2 for n in range(500)}
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_a_dictionary_is_in_code_point_order_with_null_last(spark):
