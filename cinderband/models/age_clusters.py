@@ -73,6 +73,7 @@ def _measure(profiles: DataFrame, assignments: list[Column]) -> list[tuple[float
 
 
 def _distances(centres: np.ndarray) -> Column:
+    """A profile's squared distance to each centre."""
     table = F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
 
     def squared_distance(centre: Column) -> Column:

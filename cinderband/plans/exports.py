@@ -13,7 +13,7 @@ from cinderband.operators.census import state_boundaries
 from cinderband.operators.relational import dictionary_encode, union_parts
 from cinderband.plans.stages import Run, run_study
 from cinderband.plans.study import Study
-from cinderband.sources.geojson import with_feature, write_feature_collection
+from cinderband.sources.geojson import for_the_web, gather_features, write_feature_collection
 from cinderband.sources.geoparquet import read_geoparquet, write_geoparquet
 from cinderband.sources.json_document import write_json_document
 from cinderband.storage.files import replacing
@@ -22,7 +22,14 @@ from cinderband.storage.store import Store
 
 # The numbers of one point of the web map, in the order in which the page reads them.
 POINT_COLUMNS = (
-    "lon", "lat", "band_m", "sa2", "last_burnt", "fires_on_site", "farm", "first_exposed"
+    "lon",
+    "lat",
+    "band_m",
+    "sa2",
+    "last_burnt",
+    "fires_on_site",
+    "farm",
+    "first_exposed",
 )
 
 FIRE_LAYER_COLUMNS = (
@@ -40,11 +47,9 @@ FIRE_LAYER_COLUMNS = (
 
 def write_fire_periods(by_period: DataFrame, path: str) -> DataFrame:
     """Write one light GeoJSON feature per period, in period order, and give those rows."""
-    extents = dissolve.gather_polygons(
-        dissolve.fires_per_period(by_period), dissolve.display_polygons(by_period), dissolve.PERIOD
-    )
-    features = with_feature(extents, {"from": "period_from", "to": "period_to"})
-    features = materialize(features.drop("geom"))
+    shapes = for_the_web(dissolve.display_polygons(by_period))
+    years = {"from": "period_from", "to": "period_to"}
+    features = materialize(gather_features(dissolve.fires_per_period(by_period), shapes, years))
     write_feature_collection(features, "period_from", path)
     return features
 

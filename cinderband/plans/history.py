@@ -113,8 +113,11 @@ def homes_built_on_burnt_land(spark: SparkSession, folder: str) -> DataFrame:
     """By season of creation, the homes added on or beside ground that had already burnt."""
     study = Study(spark, folder, INTERFACE_BANDS)
     created = F.col("created_season")
-    homes = study.home_points("date_created").select(
-        "address_pid", "x", "y", season_of_date(F.col("date_created")).alias("created_season")
+    homes = (
+        study.tagged_points("date_created")
+        .where("is_residential")
+        .withColumn("created_season", season_of_date(F.col("date_created")))
+        .select("address_pid", "x", "y", "created_season")
     )
     findings = {
         "on_burnt_land": exposure.first_exposure(0) < created,

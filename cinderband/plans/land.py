@@ -72,10 +72,7 @@ def time_since_fire_area(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ever_burnt_share(spark: SparkSession, folder: str) -> DataFrame:
-    """The shares of each SA4 region that have burnt at all and in several seasons, to 4 decimals.
-
-    The tiled overlay costs less than the sample points that a useful estimate would take.
-    """
+    """The shares of each SA4 region that have burnt at all and in several seasons."""
     study = Study(spark, folder)
     covers = ("burnt", "reburnt")
     tiles = overlay.burnt_and_reburnt_cover(study.wildfires)

@@ -8,7 +8,7 @@ from cinderband.config import PERIOD_PAD_M
 from cinderband.operators import cartography, dissolve, geometry, population
 from cinderband.operators.fires import SEASON, wildfire_footprints
 from cinderband.plans.study import INTERFACE_BANDS, Study
-from cinderband.sources.geojson import with_feature, write_feature_lines
+from cinderband.sources.geojson import feature_json, for_the_web, write_feature_lines
 from cinderband.storage.scratch import materialize
 from cinderband.storage.store import Store
 
@@ -55,8 +55,8 @@ def burnt_land_map_tiles(
 def fires_to_geojson(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each dated wildfire as a GeoJSON feature with its bounds, also written under ``output``."""
     wildfires = wildfire_footprints(Study(spark, folder).fires, dated=True)
-    features = with_feature(wildfires, {"fire_id": "fire_id", SEASON: SEASON})
-    bounded = geometry.with_bounds(features).select("fire_id", SEASON, *geometry.BOUNDS, "feature")
-    stored = materialize(bounded.withColumnsRenamed(geometry.DEGREE_BOUNDS))
+    feature = feature_json({"fire_id": "fire_id", SEASON: SEASON})
+    bounded = geometry.with_bounds(for_the_web(wildfires)).withColumn("feature", feature)
+    stored = materialize(bounded.drop("geom").withColumnsRenamed(geometry.DEGREE_BOUNDS))
     write_feature_lines(stored, Store(spark, output).path("fires.geojsonl"))
     return stored

@@ -89,15 +89,10 @@ def recent_exposure_headline(spark: SparkSession, folder: str) -> DataFrame:
 def fire_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Today's homes, farms and people in and around each wildfire. Rows must not be added up."""
     study = Study(spark, folder)
-    tagged = study.tagged_points().where(exposure.is_dwelling())
-    dwellings = materialize(tagged.select("address_pid", "sa1_code", "is_residential", "x", "y"))
+    dwellings = materialize(study.dwelling_points("sa1_code", "is_residential"))
     home, band = F.col("is_residential"), F.col("band_m")
     near = band <= INTERFACE_M
-    hits = materialize(
-        study.hits(dwellings).select(
-            "address_pid", "sa1_code", "is_residential", "fire_id", "band_m"
-        )
-    )
+    hits = materialize(study.hits(dwellings).drop("x", "y", "distance_m", SEASON))
 
     zone_homes = dwellings.where(home).groupBy("sa1_code").count()
     occupancy = zone_homes.join(study.census, "sa1_code").select(

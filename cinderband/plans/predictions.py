@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cinderband.models import age_clusters, fire_type, home_risk, zone_persons
 from cinderband.operators.addresses import precise_points
-from cinderband.operators.exposure import is_dwelling
 from cinderband.operators.population import at_band
 from cinderband.plans.study import INTERFACE_BANDS, Study
 from cinderband.reporting import log_report, reports_wanted
@@ -42,8 +41,7 @@ def zone_age_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def home_exposure_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Each home's and farm's chance of wildfire within 100 m in the next ten seasons."""
     study = Study(spark, folder)
-    dwellings = study.tagged_points().where(is_dwelling() & F.isnotnull("x"))
-    points = dwellings.select("address_pid", "is_primary_production", "x", "y")
+    points = study.dwelling_points("is_primary_production").where(F.isnotnull("x"))
     scores = home_risk.score_homes(study.hits(points, keep_misses=True))
     if reports_wanted():
         log_report("home risk backtest", home_risk.backtest_report(scores))

@@ -68,8 +68,7 @@ def band_sensitivity(
 ) -> DataFrame:
     """How the count of exposed homes and farms depends on the width chosen for the interface."""
     study = Study(spark, folder)
-    dwellings = study.tagged_points().where(exposure.is_dwelling())
-    points = dwellings.select("address_pid", "is_residential", "x", "y")
+    points = study.dwelling_points("is_residential")
     least_width = (F.ceil(F.min("distance_m") / step) * step).cast("int")
     cohorts = (
         spatial_join(points, study.wildfires, widest, keep_misses=True)
@@ -171,12 +170,9 @@ def approx_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per SA4 region, the 10th, 50th and 90th percentile distance of its homes within 1 km."""
     study = Study(spark, folder)
     percentiles = (10, 50, 90)
-    homes = study.tagged_points().where("is_residential").select(
-        "address_pid", "sa4_name", "x", "y"
-    )
     estimates = F.percentile_approx("distance_m", [p / 100 for p in percentiles], 1000)
     return (
-        spatial_join(homes, study.wildfires, max(BANDS_M))
+        spatial_join(study.home_points("sa4_name"), study.wildfires, max(BANDS_M))
         .groupBy("address_pid", "sa4_name")
         .agg(F.min("distance_m").alias("distance_m"))
         .groupBy("sa4_name")

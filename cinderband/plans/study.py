@@ -93,10 +93,14 @@ class Study:
         """The precise addresses of the state's blocks, with land use and regions."""
         return exposure.tag_blocks(self.points("mb_2021_code", *columns), self.blocks)
 
-    def home_points(self, *columns: str) -> DataFrame:
-        """Key, point and further columns of the homes."""
-        homes = self.tagged_points(*columns).where("is_residential")
-        return homes.select("address_pid", "x", "y", *columns)
+    def dwelling_points(self, *tags: str) -> DataFrame:
+        """Key, point and the given tags of the homes and farms."""
+        dwellings = self.tagged_points().where(exposure.is_dwelling())
+        return dwellings.select("address_pid", "x", "y", *tags)
+
+    def home_points(self, *tags: str) -> DataFrame:
+        """Key, point and the given tags of the homes."""
+        return self.tagged_points().where("is_residential").select("address_pid", "x", "y", *tags)
 
     def hits(self, points: DataFrame, keep_misses: bool = False) -> DataFrame:
         """One row per point and wildfire within the widest band."""

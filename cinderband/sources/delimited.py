@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from cinderband.errors import MissingInputError
+from cinderband.sources.schemas import require_columns
 from cinderband.storage import files
 
 
@@ -23,8 +23,7 @@ def read_psv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     files.require(spark, [path])
     header = spark.read.text(path).first()
     names = header.value.lstrip("\N{BYTE ORDER MARK}").lower().split("|") if header else columns
-    if absent := [name for name in columns if name not in names]:
-        raise MissingInputError(f"{path} lacks the columns {', '.join(absent)}")
+    require_columns(path, names, columns)
     schema = StructType([StructField(name, StringType()) for name in names])
     return _reader(spark, sep="|", quote="").schema(schema).csv(path).select(*columns)
 
@@ -38,7 +37,6 @@ def read_csv_typed(spark: SparkSession, path: str, overrides: Mapping[str, DataT
     inferred = _reader(spark, escape='"', inferSchema=True).csv(path).schema
     types = {field.name.lower(): field.dataType for field in inferred}
     declared = {name.lower(): data_type for name, data_type in overrides.items()}
-    if absent := [name for name in declared if name not in types]:
-        raise MissingInputError(f"{path} lacks the columns {', '.join(absent)}")
+    require_columns(path, types, declared)
     schema = StructType([StructField(*column) for column in (types | declared).items()])
     return _reader(spark, escape='"').schema(schema).csv(path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinderband.functions import st
 from cinderband.operators.geometry import round_coordinates, unproject
+from cinderband.operators.relational import union_parts
 from cinderband.sources.json_document import write_json_document
 from cinderband.storage.files import replacing
 
@@ -22,27 +23,43 @@ def geometry_from_json(geometry: Column) -> Column:
     return st.from_coordinates(nested, kind == "MultiPolygon")
 
 
+def for_the_web(df: DataFrame, digits: int = 4) -> DataFrame:
+    """Take ``geom`` from metres to degrees, rounded to about ten metres by default."""
+    return round_coordinates(unproject(df), digits)
+
+
 def feature_json(properties: Mapping[str, str]) -> Column:
     """``geom`` as a compact GeoJSON Feature. ``properties`` maps each name to its column."""
-    members = F.struct(*(F.col(column).alias(name) for name, column in properties.items()))
+    kind, nested = st.counts("geom")["geom_type"], st.coordinates("geom")
+    coordinates = F.when(kind == "Polygon", F.to_json(nested[0])).otherwise(F.to_json(nested))
+    return _feature(properties, kind, coordinates)
 
-    def feature(kind: str, coordinates: Column) -> Column:
-        shape = F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates"))
-        whole = F.struct(
-            F.lit("Feature").alias("type"),
-            members.alias("properties"),
-            F.when(F.isnotnull("geom"), shape).alias("geometry"),
-        )
-        return F.to_json(whole, {"ignoreNullFields": "false"})
 
-    nested = st.coordinates("geom")
-    single = F.when(st.counts("geom")["geom_type"] == "Polygon", feature("Polygon", nested[0]))
-    return single.otherwise(feature("MultiPolygon", nested))
+def gather_features(
+    groups: DataFrame, shapes: DataFrame, properties: Mapping[str, str]
+) -> DataFrame:
+    """Give each row of ``groups`` its shapes as one MultiPolygon ``feature``; empty if it has none.
 
+    The columns of ``properties`` are the key. Polygons become text where they lie, so the task that
+    holds a group only joins that text up.
+    """
+    keys = list(properties.values())
+    polygons = shapes.select(*keys, F.explode(st.coordinates("geom")).alias("rings"))
+    texts = polygons.where(F.size("rings") > 0).select(*keys, F.to_json("rings").alias("text"))
+    coordinates = F.format_string("[%s]", F.array_join(F.sort_array(F.collect_list("text")), ","))
+    feature = _feature(properties, F.lit("MultiPolygon"), coordinates).alias("feature")
+    carried = (F.max(name).alias(name) for name in groups.columns if name not in keys)
+    return union_parts([groups, texts]).groupBy(*keys).agg(*carried, feature)
 
-def with_feature(df: DataFrame, properties: Mapping[str, str], digits: int = 4) -> DataFrame:
-    """Take ``geom`` from metres to rounded degrees and add it as a GeoJSON ``feature``."""
-    return round_coordinates(unproject(df), digits).withColumn("feature", feature_json(properties))
+
+def _feature(properties: Mapping[str, str], kind: Column, coordinates: Column) -> Column:
+    members = F.struct(*(F.col(column).alias(name) for name, column in properties.items()))
+    shape = F.concat(F.lit('{"type":"'), kind, F.lit('","coordinates":'), coordinates, F.lit("}"))
+    return F.format_string(
+        '{"type":"Feature","properties":%s,"geometry":%s}',
+        F.to_json(members, {"ignoreNullFields": "false"}),
+        F.coalesce(shape, F.lit("null")),
+    )
 
 
 def write_feature_lines(features: DataFrame, path: str) -> None:

@@ -1,5 +1,8 @@
 """The input folder. Each input is a Parquet table, or the files in which it is published."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -7,7 +10,7 @@ from pyspark.sql.types import StringType
 from cinderband import jvm
 from cinderband.errors import MissingInputError
 from cinderband.sources.delimited import read_csv_typed, read_psv
-from cinderband.sources.schemas import SCHEMAS
+from cinderband.sources.schemas import SCHEMAS, require_columns
 from cinderband.sources.shapefiles import read_shapefiles
 from cinderband.sources.workbooks import read_workbooks
 from cinderband.storage import files
@@ -59,8 +62,17 @@ class Inputs:
                 inferred = read_csv_typed(self.spark, path, {"sa1_code_2021": StringType()})
                 return inferred.select(*(F.col(x.name).cast(x.dataType) for x in schema))
             case _:
+                self._require_columns(path, schema.names)
                 return self.spark.read.schema(schema).parquet(path)
 
+    def _require_columns(self, path: str, columns: Sequence[str]) -> None:
+        """A declared column that the files lack would silently read as null, so stop instead."""
+        if sample := files.first_file(self.spark, path, ".parquet"):
+            partitions = re.findall(r"/(\w+)=", sample)
+            require_columns(
+                path, [*files.parquet_columns(self.spark, sample), *partitions], columns
+            )
+
     def read_all(self, *names: str) -> list[DataFrame]:
         """Several inputs, after checking that all of them are there."""
         self.require(*names)

@@ -1,5 +1,7 @@
 """The declared schemas of the ten raw inputs."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -12,9 +14,17 @@ from pyspark.sql.types import (
 )
 
 from cinderband.config import AGE_COLUMNS, GDA94, GDA2020
+from cinderband.errors import MissingInputError
 from cinderband.functions.crs import geometry_field
 
 
+def require_columns(path: str, present: Iterable[str], wanted: Iterable[str]) -> None:
+    """Stop, naming every wanted column that a file lacks. Case does not matter."""
+    known = {name.lower() for name in present}
+    if absent := [name for name in wanted if name.lower() not in known]:
+        raise MissingInputError(f"{path} lacks the columns {', '.join(absent)}")
+
+
 def _fields(data_type: DataType, *names: str) -> list[StructField]:
     return [StructField(name, data_type) for name in names]
 

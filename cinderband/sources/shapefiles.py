@@ -14,6 +14,7 @@ from cinderband.config import GDA94, GDA2020, WGS84
 from cinderband.errors import CoordinateSystemError
 from cinderband.functions import crs
 from cinderband.sources.listing import binary_files, open_in_task
+from cinderband.sources.schemas import require_columns
 from cinderband.storage import files
 
 _HEADER_BYTES = 100
@@ -104,8 +105,7 @@ def _read_attributes(
     for name, width in struct.iter_unpack("<11s5xB15x", descriptors):
         spans[name.split(b"\0")[0].decode("latin-1").lower()] = slice(offset, offset + width)
         offset += width
-    if absent := [name for name in columns if name.lower() not in spans]:
-        raise ValueError(f"{_sibling(index_path, 'dbf')} lacks the columns {', '.join(absent)}")
+    require_columns(_sibling(index_path, "dbf"), spans, columns)
     records = [block[at : at + size] for at in range(0, count * size, size)]
     encoding = _encoding(index_path)
     values = [

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cinderband.sources.listing import binary_files
+from cinderband.sources.schemas import require_columns
 
 _BATCH_ROWS = 10_000
 
@@ -44,8 +45,7 @@ def _records(path: str, content: bytes, names: Sequence[str]) -> Iterator[list[s
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         rows = _rows(book)
         header = {title.lower(): column for column, title in next(rows, {}).items()}
-        if absent := [name for name in names if name.lower() not in header]:
-            raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+        require_columns(path, header, names)
         wanted = [header[name.lower()] for name in names]
         for row in rows:
             yield [row.get(column) for column in wanted]

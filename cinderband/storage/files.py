@@ -1,6 +1,8 @@
 """Small file operations, through the session's Hadoop file systems."""
 
+import re
 from collections.abc import Iterable
+from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -36,8 +38,8 @@ def require(spark: SparkSession, paths: Iterable[str]) -> None:
 def first_file(spark: SparkSession, folder: str, suffix: str) -> str | None:
     """Any one file with this suffix at or below a path, found without listing the rest."""
     file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return None
+    if not file_system.isDirectory(path):
+        return folder if folder.endswith(suffix) and file_system.exists(path) else None
     listing = file_system.listFiles(path, True)
     while listing.hasNext():
         found = listing.next().getPath().toString()
@@ -62,34 +64,34 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, hadoop_path = _resolve(spark, path)
-    stream = file_system.open(hadoop_path)
-    try:
+    with closing(file_system.open(hadoop_path)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     file_system, hadoop_path = _resolve(spark, path)
-    stream = file_system.create(hadoop_path, True)
-    try:
+    with closing(file_system.create(hadoop_path, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+
+
+def _parquet_footer(spark: SparkSession, path: str) -> JavaObject:
+    file_system, hadoop_path = _resolve(spark, path)
+    inputs = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(readers.open(inputs.fromPath(hadoop_path, file_system.getConf()))) as reader:
+        return reader.getFileMetaData()
 
 
 def parquet_footer_value(spark: SparkSession, path: str, key: str) -> str | None:
     """One entry of a Parquet file's key-value metadata."""
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    source = parquet.util.HadoopInputFile.fromPath(
-        _resolve(spark, path)[1], spark._jsc.hadoopConfiguration()
-    )
-    reader = parquet.ParquetFileReader.open(source)
-    try:
-        return reader.getFileMetaData().getKeyValueMetaData().get(key)
-    finally:
-        reader.close()
+    return _parquet_footer(spark, path).getKeyValueMetaData().get(key)
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The top-level column names of a Parquet file, found without running a Spark job."""
+    layout = _parquet_footer(spark, path).getSchema().toString()
+    return re.findall(r"^  \w+ \S+ ([^ ;]+)", layout, re.MULTILINE)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -5,7 +5,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinderband.operators.exposure import is_dwelling
 from cinderband.plans.study import Study
 from cinderband.sources.inputs import Inputs
 from cinderband.storage.scratch import materialize, scratch_path
@@ -40,9 +39,8 @@ def stream_season_totals(spark: SparkSession, folder: str, output: str | None =
 def stream_fire_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One alert per newly mapped wildfire and home or farm within 100 m of it."""
     pages, output = _replayed(spark, folder, "fire_pages", output)
-    dwellings = Study(spark, folder).tagged_points().where(is_dwelling())
-    points = materialize(dwellings.select("address_pid", "sa1_code", "x", "y"))
-    return fire_feed.follow_fire_alerts(pages, points, output)
+    dwellings = materialize(Study(spark, folder).dwelling_points("sa1_code"))
+    return fire_feed.follow_fire_alerts(pages, dwellings, output)
 
 
 def stream_geocode_exposure(

@@ -112,10 +112,12 @@ def contains(shape, points):
 
 
 def boundary_distance(shape, points):
-    edges = _edges(*shape)
-    along, offset = edges[:, 2:] - edges[:, :2], points[:, None] - edges[:, :2]
-    share = ((offset * along).sum(axis=2) / (along * along).sum(axis=1)).clip(0, 1)
-    return np.linalg.norm(offset - share[..., None] * along, axis=2).min(axis=1)
+    x1, y1, x2, y2 = _edges(*shape).T
+    dx, dy, gaps = x2 - x1, y2 - y1, []
+    for x, y in points:
+        share = (((x - x1) * dx + (y - y1) * dy) / (dx * dx + dy * dy)).clip(0, 1)
+        gaps.append(((x - x1 - share * dx) ** 2 + (y - y1 - share * dy) ** 2).min())
+    return np.sqrt(gaps)
 
 
 def distance(shape, points):

@@ -15,6 +15,7 @@ from cinderband.errors import CoordinateSystemError, MissingInputError
 from cinderband.functions import crs
 from cinderband.sources.delimited import read_csv_typed, read_psv
 from cinderband.sources.geoparquet import read_geoparquet, write_geoparquet
+from cinderband.sources.inputs import Inputs
 from cinderband.sources.json_document import write_json_document
 from cinderband.sources.parts import merge_parts, read_drifting_parts
 from cinderband.sources.shapefiles import read_shapefiles
@@ -45,6 +46,17 @@ def test_a_missing_input_is_named(spark, folder, read):
         read(spark, str(folder / "nowhere"))
 
 
+def test_an_input_table_must_have_its_columns_in_its_files_or_folder_names(spark, folder):
+    register = folder / "block_register.parquet" / "date_created=old"
+    register.mkdir(parents=True)
+    columns = {"MB_2021_PID": ["1"], "date_retired": [""], "mb_2021_code": ["007"]}
+    pq.write_table(pa.table(columns), register / "a.parquet")
+    pq.write_table(pa.table({"sa1_code_2021": ["1"]}), folder / "census_medians.parquet")
+    assert Inputs(spark, str(folder)).read("block_register").first() == ("1", "old", "", "007")
+    with pytest.raises(MissingInputError, match="median_age_persons"):
+        Inputs(spark, str(folder)).read("census_medians")
+
+
 def test_pipe_separated_text_comes_back_untouched(spark, folder):
     # The stray quotes and backslashes are made up for the test.
     (folder / "a.psv").write_text('NAME|EXTRA|CODE\n"open|x|0800\n\\|x|\n', encoding="utf-8-sig")

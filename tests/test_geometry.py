@@ -116,13 +116,15 @@ def test_impossible_degrees_give_an_empty_footprint_even_on_a_spike(spark):
 
 @pytest.mark.parametrize("metres", [20, 1000])
 def test_a_buffer_is_true_to_two_percent_of_its_width(spark, rng, metres):
-    given_shapes = [*shapes.random_shapes(rng, 8, 0, 600), [[shapes.star(rng, 0, 0, 900, 1500)]]]
+    jagged = [[[shapes.star(rng, 0, 0, vertices / 2, vertices)]] for vertices in (1500, 11_000)]
+    given_shapes = [*shapes.random_shapes(rng, 8, 0, 600), *jagged]
     rows = geometry.buffer_geometry(shape_table(spark, given_shapes), metres).collect()
     for shape, row in zip(given_shapes, rows, strict=True):
         grown = from_wkb(row.geom)
         edge_middles = np.concatenate([(x[1:] + x[:-1]) / 2 for rings in grown for x in rings])
         assert shapes.distance(shape, edge_middles) == approx(metres, rel=0.02)
-        assert shapes.contains(grown, shapes.vertices(shape)).all()
+        for some in np.array_split(shapes.vertices(shape), 40):
+            assert shapes.contains(grown, some).all()
 
 
 def test_simplifying_changes_land_only_near_its_boundary(spark, rng):
