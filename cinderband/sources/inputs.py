@@ -63,7 +63,7 @@ class Inputs:
                 return inferred.select(*(F.col(x.name).cast(x.dataType) for x in schema))
             case _:
                 self._require_columns(path, schema.names)
-                return self.spark.read.schema(schema).parquet(path)
+                return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
     def _require_columns(self, path: str, columns: Sequence[str]) -> None:
         """A declared column that the files lack would silently read as null, so stop instead."""

@@ -13,12 +13,12 @@ from tests.world import awkward_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

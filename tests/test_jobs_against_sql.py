@@ -1,7 +1,10 @@
 """Every job that SQL can state gives the rows of its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from cinderband.expected import expected_sql
 from cinderband.plans import (
     address_quality,
     exports,
@@ -15,7 +18,7 @@ from cinderband.plans import (
     updates,
 )
 from cinderband.streaming import replays
-from tests.tables import assert_matches_sql
+from tests.tables import assert_matches_sql, assert_same_table, run_sql
 
 JOBS = [
     address_quality.project_geocodes,
@@ -74,14 +77,25 @@ JOBS = [
 ]
 
 
-@pytest.fixture(params=["awkward_folder", "sample_folder"])
+@pytest.fixture(scope="module", params=["awkward_folder", "sample_folder"])
 def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, folder, request):
+    """The selected jobs, run several at a time, since on small tables each keeps one core busy."""
+    cases = [x for x in request.session.items if "outcomes" in x.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            job: pool.submit(lambda job: job(spark, folder).toArrow(), job)
+            for job in dict.fromkeys(case.callspec.params["job"] for case in cases)
+        }
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, folder, job):
-    assert_matches_sql(job(spark, folder), folder, job.__name__)
+def test_job_matches_its_statement(outcomes, folder, job):
+    assert_same_table(outcomes[job].result(), run_sql(folder, expected_sql(job.__name__)))
 
 
 def test_zone_layer_matches_apart_from_its_geometry(spark, folder):
