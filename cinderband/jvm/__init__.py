@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 
 JAR = Path(__file__).with_name("cinderband-geometry.jar")
 FUNCTION_PREFIX = "cinderband_"
-GEOPARQUET_FORMAT = "cinderband.GeoParquetFormat"
 
 _installed: WeakSet[SparkSession] = WeakSet()
 _installing = Lock()
@@ -28,3 +27,15 @@ def install(spark: SparkSession) -> None:
         loader = session.sharedState().jarClassLoader()
         loader.loadClass("cinderband.SqlFunctions").newInstance().register(session)
         _installed.add(spark)
+
+
+def geoparquet_format(spark: SparkSession) -> str:
+    """The name of the GeoParquet writer, made loadable on the calling thread.
+
+    Spark looks a format up through the thread's class loader, and adding a jar changes that only
+    for the thread that added it.
+    """
+    install(spark)
+    loader = spark._jsparkSession.sharedState().jarClassLoader()
+    spark._jvm.Thread.currentThread().setContextClassLoader(loader)
+    return "cinderband.GeoParquetFormat"

@@ -82,13 +82,12 @@ def _promote_edge_polygons(
         row(F.col("level"), [*map(F.col, CELL)], F.filter("parts", lambda part: ~on_edge(part))),
         row(F.lit(level + 1), above, F.filter("parts", on_edge)),
     )
+    geom = crs.tagged(st.collect(F.col("polygons")), crs.crs_of(pieces))
     return (
         with_costly(pieces, "parts", boxed)
         .select(*keys, F.inline(rows))
         .where(F.size("polygons") > 0)
-        .select(
-            *keys, "level", *CELL, crs.tagged(st.collect(F.col("polygons")), crs.crs_of(pieces))
-        )
+        .select(*keys, "level", *CELL, geom)
     )
 
 

@@ -95,9 +95,8 @@ def duplicate_fires(fires: DataFrame, threshold: float = 0.9) -> DataFrame:
     pairs = overlap_areas(side("a"), side("b"), [SEASON], ordered & alike)
     united = F.col("area_a") + F.col("area_b") - F.col("overlap_m2")
     similarity = F.least(F.col("overlap_m2") / united, F.lit(1.0)).alias("similarity")
-    return pairs.select("fire_a", "fire_b", SEASON, similarity).where(
-        F.col("similarity") >= threshold
-    )
+    scored = pairs.select("fire_a", "fire_b", SEASON, similarity)
+    return scored.where(F.col("similarity") >= threshold)
 
 
 def season_layers(wildfires: DataFrame) -> DataFrame:

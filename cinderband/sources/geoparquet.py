@@ -16,10 +16,10 @@ FOOTER_KEY = "geo"
 
 def geoparquet_options(df: DataFrame) -> dict[str, str]:
     """Arguments for ``DataFrameWriter.save`` that write zstd GeoParquet, one file per task."""
-    jvm.install(df.sparkSession)
+    writer = jvm.geoparquet_format(df.sparkSession)
     column = {"encoding": "WKB", "geometry_types": [], "crs": describe_crs(crs.crs_of(df))}
     footer = {"version": "1.1.0", "primary_column": "geom", "columns": {"geom": column}}
-    return {"format": jvm.GEOPARQUET_FORMAT, "compression": "zstd", FOOTER_KEY: json.dumps(footer)}
+    return {"format": writer, "compression": "zstd", FOOTER_KEY: json.dumps(footer)}
 
 
 def write_geoparquet(df: DataFrame, path: str) -> None:
