@@ -1,16 +1,16 @@
 """Loads the geometry functions into a running session.
 
 They are small Java functions over the JTS library that Spark bundles, so geometry work stays inside
-generated code and no row crosses into Python. ``python -m cinderband.jvm.build`` rebuilds the jar.
+generated code and no row crosses into Python. ``python -m cinderband.jvm`` rebuilds the jar.
 """
 
-from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
 
 from pyspark.sql import SparkSession
 
-JAR = Path(__file__).with_name("cinderband-geometry.jar")
+from cinderband.jvm.build import JAR, build_jar
+
 FUNCTION_PREFIX = "cinderband_"
 
 _installed: WeakSet[SparkSession] = WeakSet()
@@ -22,6 +22,8 @@ def install(spark: SparkSession) -> None:
     with _installing:
         if spark in _installed:
             return
+        if not JAR.exists():
+            build_jar()
         session = spark._jsparkSession
         session.sessionState().resourceLoader().addJar(JAR.resolve().as_uri())
         loader = session.sharedState().jarClassLoader()

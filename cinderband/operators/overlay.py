@@ -62,8 +62,8 @@ def reburn_overlaps(fires: DataFrame, least_m2: float = 1) -> DataFrame:
         "geom",
     )
     # Each piece asks for the earlier seasons of its tile by name, so a season never meets itself.
-    seasons = earlier.select(*CELL, "earlier_season").distinct()
-    asking = later.join(seasons, list(CELL)).where(F.col("earlier_season") < F.col(SEASON))
+    seasons = Lookup.build(earlier.select(*CELL, "earlier_season").distinct(), CELL)
+    asking = seasons.join(later, where=F.col("earlier_season") < F.col(SEASON))
     overlaps = overlap_areas(asking, earlier, ["earlier_season"])
     return overlaps.where(F.col("overlap_m2") >= least_m2).select(
         "later_id",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cinderband.config import AGES, AGES_65_PLUS, AGES_UNDER_15, BANDS_M, INTERFACE_M
 from cinderband.functions.values import percent, sum_if, total
 from cinderband.operators.census import attach_hierarchy
+from cinderband.operators.fires import SEASON
 from cinderband.operators.relational import top_rows, total_before, union_parts
 from cinderband.storage.scratch import materialize
 
@@ -207,3 +208,35 @@ def older_zones(
         )
         .where(F.col("position") <= k)
     )
+
+
+def persons_per_home(homes: DataFrame, census: DataFrame) -> DataFrame:
+    """Each zone's census persons divided by its homes, unrounded."""
+    counted = homes.where("is_residential").groupBy("sa1_code").count().join(census, "sa1_code")
+    return counted.select("sa1_code", (F.col("persons") / F.col("count")).alias("persons_per_home"))
+
+
+def fire_impact(fires: DataFrame, hits: DataFrame, occupancy: DataFrame) -> DataFrame:
+    """The homes, farms and people that each fire hits; zeros for a fire that hits none."""
+    home, near = F.col("is_residential"), F.col("band_m") <= INTERFACE_M
+    counted = {
+        "homes_inside": home & (F.col("band_m") == 0),
+        "homes_100m": home & near,
+        "homes_1km": home & (F.col("band_m") <= 1000),
+        "farms_100m": ~home & near,
+    }
+    per_zone = (
+        hits.groupBy("fire_id", "sa1_code")
+        .agg(*(F.count_if(chosen).alias(name) for name, chosen in counted.items()))
+        .join(occupancy, "sa1_code", "left")
+        .withColumn("persons_100m", F.col("homes_100m") * F.col("persons_per_home"))
+    )
+    near_one_fire = (
+        hits.where(home & near)
+        .groupBy("address_pid")
+        .agg(F.min("fire_id").alias("fire_id"), F.count("*").alias("sole_homes_100m"))
+        .where("sole_homes_100m = 1")
+    )
+    sums = (F.zeroifnull(F.sum(x)).alias(x) for x in (*counted, "sole_homes_100m", "persons_100m"))
+    rows = union_parts([fires.select("fire_id", SEASON), per_zone, near_one_fire])
+    return rows.groupBy("fire_id").agg(F.max(SEASON).alias(SEASON), *sums)

@@ -16,9 +16,9 @@ from cinderband.plans.study import Study
 from cinderband.sources.geojson import for_the_web, gather_features, write_feature_collection
 from cinderband.sources.geoparquet import read_geoparquet, write_geoparquet
 from cinderband.sources.json_document import write_json_document
+from cinderband.sources.store import Store
 from cinderband.storage.files import replacing
 from cinderband.storage.scratch import materialize
-from cinderband.storage.store import Store
 
 # The numbers of one point of the web map, in the order in which the page reads them.
 POINT_COLUMNS = (

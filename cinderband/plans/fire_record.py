@@ -12,7 +12,7 @@ from cinderband.operators.relational import union_parts, with_costly
 from cinderband.operators.spatial_join import expand_bands
 from cinderband.plans.study import Study
 from cinderband.sources.inputs import Inputs
-from cinderband.storage.store import Store
+from cinderband.sources.store import Store
 
 DISPLAY_TOLERANCE_M = 60
 

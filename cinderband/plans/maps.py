@@ -9,8 +9,8 @@ from cinderband.operators import cartography, dissolve, geometry, population
 from cinderband.operators.fires import SEASON, wildfire_footprints
 from cinderband.plans.study import INTERFACE_BANDS, Study
 from cinderband.sources.geojson import feature_json, for_the_web, write_feature_lines
+from cinderband.sources.store import Store
 from cinderband.storage.scratch import materialize
-from cinderband.storage.store import Store
 
 
 def exposed_homes_layer(spark: SparkSession, folder: str) -> DataFrame:

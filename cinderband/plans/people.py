@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinderband.config import INTERFACE_M
 from cinderband.operators import clusters, exposure, overlay, population
 from cinderband.operators.fires import SEASON, decode_fires, select_hazards
 from cinderband.operators.geometry import repair_geometry
-from cinderband.operators.relational import union_parts
 from cinderband.operators.spatial_join import band_hits
 from cinderband.plans.study import INTERFACE_BANDS, Study
 from cinderband.storage.scratch import materialize
@@ -90,43 +88,10 @@ def fire_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Today's homes, farms and people in and around each wildfire. Rows must not be added up."""
     study = Study(spark, folder)
     dwellings = materialize(study.dwelling_points("sa1_code", "is_residential"))
-    home, band = F.col("is_residential"), F.col("band_m")
-    near = band <= INTERFACE_M
     hits = materialize(study.hits(dwellings).drop("x", "y", "distance_m", SEASON))
-
-    zone_homes = dwellings.where(home).groupBy("sa1_code").count()
-    occupancy = zone_homes.join(study.census, "sa1_code").select(
-        "sa1_code", (F.col("persons") / F.col("count")).alias("persons_per_home")
-    )
-    counted = {
-        "homes_inside": home & (band == 0),
-        "homes_100m": home & near,
-        "homes_1km": home,
-        "farms_100m": ~home & near,
-    }
-    per_zone = (
-        hits.groupBy("fire_id", "sa1_code")
-        .agg(*(F.count_if(chosen).alias(name) for name, chosen in counted.items()))
-        .join(occupancy, "sa1_code", "left")
-        .withColumn("persons_100m", F.col("homes_100m") * F.col("persons_per_home"))
-    )
-    sole = (
-        hits.where(home & near)
-        .groupBy("address_pid")
-        .agg(F.min("fire_id").alias("fire_id"), F.count("*").alias("sole_homes_100m"))
-        .where("sole_homes_100m = 1")
-    )
-
     wildfires = select_hazards(decode_fires(study.inputs.read("fire_history")))
-    measures = (*counted, "sole_homes_100m", "persons_100m")
-    return (
-        union_parts([wildfires.select("fire_id", SEASON), per_zone, sole])
-        .groupBy("fire_id")
-        .agg(
-            F.max(SEASON).alias(SEASON),
-            *(F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in measures),
-        )
-    )
+    occupancy = population.persons_per_home(dwellings, study.census)
+    return population.fire_impact(wildfires, hits, occupancy)
 
 
 def area_weighted_comparison(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,8 +12,8 @@ from cinderband.operators.nearest import nearest_join
 from cinderband.operators.relational import sum_along_axis, union_parts
 from cinderband.operators.spatial_join import band_hits, expand_bands, spatial_join
 from cinderband.plans.study import Study
+from cinderband.sources.store import Store
 from cinderband.storage.scratch import materialize
-from cinderband.storage.store import Store
 
 # Columns of the locality report that count the addresses within each band.
 _LOCALITY_BANDS = {"in_footprint": 0, "within_100m": 100, "within_500m": 500, "within_1km": 1000}

@@ -8,7 +8,7 @@ from cinderband.operators import census, geometry
 from cinderband.operators.relational import union_parts, with_fields
 from cinderband.sources.geoparquet import read_geoparquet, write_geoparquet
 from cinderband.sources.inputs import Inputs
-from cinderband.storage.store import Store
+from cinderband.sources.store import Store
 
 # The input behind each polygon layer, and its key.
 _POLYGON_LAYERS = {

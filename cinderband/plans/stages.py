@@ -15,7 +15,7 @@ from cinderband.operators.geometry import project_points
 from cinderband.operators.relational import spread
 from cinderband.reporting import log_report, reports_wanted
 from cinderband.sources.inputs import ADDRESS_INPUTS, CENSUS_INPUTS, Inputs
-from cinderband.storage.store import Store
+from cinderband.sources.store import Store
 
 type Reports = dict[str, DataFrame]
 

@@ -24,10 +24,10 @@ from cinderband.sources import feed
 from cinderband.sources.feature_service import resume_point
 from cinderband.sources.geoparquet import read_geoparquet, write_geoparquet
 from cinderband.sources.inputs import Inputs
+from cinderband.sources.keyed_table import KeyedTable
 from cinderband.sources.schemas import SCHEMAS
-from cinderband.storage.keyed import KeyedTable
+from cinderband.sources.store import Store
 from cinderband.storage.scratch import materialize, materialize_measured
-from cinderband.storage.store import Store
 
 log = logging.getLogger(__name__)
 

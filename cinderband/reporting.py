@@ -15,4 +15,5 @@ def reports_wanted() -> bool:
 def log_report(title: str, report: DataFrame) -> None:
     """Log a table of a few rows."""
     if reports_wanted():
-        log.info("%s\n%s", title, report.toPandas().to_string(index=False))
+        table = report.toArrow().to_pandas(integer_object_nulls=True)
+        log.info("%s\n%s", title, table.to_string(index=False))

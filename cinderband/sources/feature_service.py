@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cinderband.config import GDA94
 from cinderband.errors import ServiceError
 from cinderband.sources.feed import PROPERTIES, classify_responses, features_to_rows
-from cinderband.storage.keyed import KeyedTable
+from cinderband.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 

@@ -143,14 +143,18 @@ def _to_wkb(shape: memoryview) -> bytes | None:
 
 
 def _group_rings(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
-    """Shells run clockwise. Any other ring is a hole of the smallest shell around it, if any."""
+    """Shells run clockwise, and any other ring is a hole of the smallest shell around it.
+
+    A stray hole stays with the shell before it, so that profiling and repair still see the defect.
+    """
     areas = [_signed_area(ring) for ring in rings]
     polygons = {i: [ring] for i, ring in enumerate(rings) if areas[i] <= 0}
     smallest_first = sorted(polygons, key=lambda i: -areas[i])
     for i, ring in enumerate(rings):
         if areas[i] > 0:
             larger = (shell for shell in smallest_first if -areas[shell] >= areas[i])
-            owner = next((shell for shell in larger if _encloses(rings[shell], ring)), i)
+            previous = max((shell for shell in smallest_first if shell < i), default=i)
+            owner = next((shell for shell in larger if _encloses(rings[shell], ring)), previous)
             polygons.setdefault(owner, []).append(ring)
     return list(polygons.values())
 

@@ -1 +1 @@
-"""Where tables live between jobs. Every path may be on any file system that Hadoop can reach."""
+"""Files and scratch space. Every path may be on any file system that Hadoop can reach."""

@@ -11,7 +11,7 @@ from cinderband.operators.fires import SEASON, decode_fires, make_footprints, se
 from cinderband.operators.relational import with_costly
 from cinderband.operators.spatial_join import band_hits
 from cinderband.sources import feed
-from cinderband.storage.keyed import KeyedTable
+from cinderband.sources.keyed_table import KeyedTable
 from cinderband.storage.scratch import materialize
 from cinderband.streaming.runner import catch_up
 

@@ -8,7 +8,7 @@ from cinderband.config import BANDS_M
 from cinderband.operators.addresses import live_rows, locate_geocodes
 from cinderband.operators.exposure import summarise_hits
 from cinderband.operators.spatial_join import PolygonIndex, tightest_band
-from cinderband.storage.keyed import KeyedTable
+from cinderband.sources.keyed_table import KeyedTable
 from cinderband.streaming.runner import catch_up
 
 _SCORES = (

@@ -130,6 +130,12 @@ def test_shapefile_holes_return_to_their_own_shells(spark, folder, name):
     assert crs.crs_of(zones) == GDA2020
 
 
+def test_a_stray_hole_in_a_shapefile_stays_with_its_shell(spark, folder):
+    rings = [box(0, 0, 9, 9)[::-1], box(20, 0, 21, 1)]
+    write_shapefile(folder / "zones", [(" stray", rings)])
+    assert read_shapefiles(spark, str(folder), ["name"]).first().geom == to_wkb([rings])
+
+
 def test_a_shapefile_in_an_unknown_coordinate_system_is_refused(spark, folder):
     write_shapefile(folder / "zones", [])
     (folder / "zones.prj").write_text('GEOGCS["Made up"]')

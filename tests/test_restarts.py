@@ -9,8 +9,8 @@ import pytest
 
 from cinderband.errors import MissingInputError
 from cinderband.plans import updates
+from cinderband.sources.keyed_table import KeyedTable
 from cinderband.sources.schemas import SCHEMAS
-from cinderband.storage.keyed import KeyedTable
 from cinderband.streaming import fire_feed, replays
 from tests.tables import assert_matches_sql
 from tests.world import response, write_tables

@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 
 from cinderband.errors import SettingError
 from cinderband.operators.relational import dictionary_encode, total_before
+from cinderband.sources import keyed_table
 from cinderband.sources.geoparquet import write_table
-from cinderband.storage import keyed, scratch
-from cinderband.storage.keyed import KeyedTable
+from cinderband.sources.keyed_table import KeyedTable
+from cinderband.storage import scratch
 from tests.tables import settings
 
 
@@ -25,7 +26,7 @@ def rows(table, values):
 
 
 def test_merges_apply_in_order_across_snapshots(table, rng, monkeypatch):
-    monkeypatch.setattr(keyed, "_CHANGES_PER_SNAPSHOT", 3)
+    monkeypatch.setattr(keyed_table, "_CHANGES_PER_SNAPSHOT", 3)
     assert (table.version(), table.read().count()) == (-1, 0)
     history = [{}]
     for step in range(7):
