@@ -47,11 +47,11 @@ def dissolve_polygons(
     df: DataFrame, keys: Sequence[str], tile_size: float = _FIRST_TILE_M, levels: int = 2
 ) -> DataFrame:
     """Each group's union, as one row per connected polygon. Tiling affects speed only."""
-    pieces = dissolve_tiles(df, keys, tile_size).withColumn("level", F.lit(0))
+    pieces = dissolve_tiles(df, keys, tile_size).withColumn("tile_level", F.lit(0))
     for level in range(levels):
         size = tile_size * 2 ** (_GROWTH_BITS * level)
         promoted = _promote_edge_polygons(pieces, keys, level, size, last=level == levels - 1)
-        pieces = unite(promoted, [*keys, "level", *CELL])
+        pieces = unite(promoted, [*keys, "tile_level", *CELL])
     polygons = pieces.select(*keys, F.explode(st.parts("geom")).alias("geom"))
     return crs.with_crs(polygons, crs.crs_of(df))
 
@@ -68,18 +68,20 @@ def _promote_edge_polygons(
             low = F.col(f"cell_{axis}") * size
             sides.append(part["box"][f"min_{axis}"] <= low + slack)
             sides.append(part["box"][f"max_{axis}"] >= low + size - slack)
-        return (F.col("level") == level) & F.greatest(*sides)
+        return (F.col("tile_level") == level) & F.greatest(*sides)
 
     def row(to_level: Column, cell: Sequence[Column], parts: Column) -> Column:
         place = (index.cast("long").alias(name) for index, name in zip(cell, CELL, strict=True))
-        return F.struct(to_level.alias("level"), *place, parts["geom"].alias("polygons"))
+        return F.struct(to_level.alias("tile_level"), *place, parts["geom"].alias("polygons"))
 
     boxed = F.transform(
         st.parts("geom"), lambda part: F.struct(part.alias("geom"), st.bounds(part).alias("box"))
     )
     above = [F.lit(0) if last else F.shiftright(name, _GROWTH_BITS) for name in CELL]
     rows = F.array(
-        row(F.col("level"), [*map(F.col, CELL)], F.filter("parts", lambda part: ~on_edge(part))),
+        row(
+            F.col("tile_level"), [*map(F.col, CELL)], F.filter("parts", lambda part: ~on_edge(part))
+        ),
         row(F.lit(level + 1), above, F.filter("parts", on_edge)),
     )
     geom = crs.tagged(st.collect(F.col("polygons")), crs.crs_of(pieces))
@@ -87,7 +89,7 @@ def _promote_edge_polygons(
         with_costly(pieces, "parts", boxed)
         .select(*keys, F.inline(rows))
         .where(F.size("polygons") > 0)
-        .select(*keys, "level", *CELL, geom)
+        .select(*keys, "tile_level", *CELL, geom)
     )
 
 

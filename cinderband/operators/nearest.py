@@ -87,10 +87,11 @@ def _remote_candidates(points: DataFrame, polygons: DataFrame, point_key: str) -
         .withColumn("from_middle", from_middle)
         .where(box_gap("other_") <= ceiling("min_x", "min_y"))
         .select(*CELL, *middle, "from_middle", *polygons.columns)
+        .withColumnRenamed("geom", "piece")
     )
     offered = Lookup.build(candidates, CELL).join(points.repartition(point_key), "left")
-    measured = with_costly(offered, "distance_m", st.distance("geom", "x", "y"))
-    return measured.where(F.isnull("geom") | (F.col("distance_m") <= ceiling("x", "y")))
+    measured = with_costly(offered, "distance_m", st.distance("piece", "x", "y"))
+    return measured.where(F.isnull("piece") | (F.col("distance_m") <= ceiling("x", "y")))
 
 
 def _pair_cells(point_cells: DataFrame, pieces: DataFrame) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from cinderband.config import BANDS_M
 from cinderband.functions import crs, st
-from cinderband.operators.geometry import buffer_geometry, with_bounds
+from cinderband.operators.geometry import BOUNDS, buffer_geometry, with_bounds
 from cinderband.operators.lookup import Lookup
-from cinderband.operators.relational import with_costly
+from cinderband.operators.relational import prefixed, with_costly
 
 CELL = ("cell_x", "cell_y")
 
@@ -50,7 +50,8 @@ class PolygonIndex:
             cell_size = max(usual, 3 * reach)
         attributes = [name for name in polygons.columns if name != "geom"]
         views = polygons.select(*attributes, F.inline(st.views("geom", cell_size, reach)))
-        return cls(Lookup.build(with_bounds(views), CELL), attributes, reach, cell_size)
+        cells = prefixed(with_bounds(views), "view_", ["geom", *BOUNDS])
+        return cls(Lookup.build(cells, CELL), attributes, reach, cell_size)
 
     def join(self, points: DataFrame, keep_misses: bool = False) -> DataFrame:
         """One row per point and polygon in reach: the columns of both and ``distance_m``.
@@ -58,12 +59,13 @@ class PolygonIndex:
         With ``keep_misses`` every point has at least one row. The extra rows, of which a point may
         have several, hold nulls for the polygon and the distance, so aggregates skip them.
         """
-        in_box = F.col("x").between(F.col("min_x") - self.reach, F.col("max_x") + self.reach)
-        in_box &= F.col("y").between(F.col("min_y") - self.reach, F.col("max_y") + self.reach)
+        west, south, east, north = (F.col(f"view_{name}") for name in BOUNDS)
+        in_box = F.col("x").between(west - self.reach, east + self.reach)
+        in_box &= F.col("y").between(south - self.reach, north + self.reach)
         candidates = self.cells.join(
             with_cell(points, self.cell_size), "left" if keep_misses else "inner", in_box
         )
-        measured = with_costly(candidates, "distance_m", st.distance("geom", "x", "y"))
+        measured = with_costly(candidates, "distance_m", st.distance("view_geom", "x", "y"))
         found = [*self.attributes, "distance_m"]
         in_reach = F.col("distance_m") <= self.reach
         if keep_misses:

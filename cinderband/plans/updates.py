@@ -139,12 +139,14 @@ class ExposureTables:
         version = self.fires.version() + 1
         revised = revisions.where("outcome <> 'unchanged'")
         revised_ids = revised.select(F.col("objectid").alias("fire_id"))
-        stale = materialize(self.pairs.read(version - 1).join(revised_ids, "fire_id", "left_semi"))
+        pairs = self.pairs.read(version - 1)
+        stale = materialize(pairs.join(revised_ids, "fire_id", "left_semi"))
         fresh = materialize(_pairs_of(addresses, revised))
         self.pairs.merge(fresh, stale.join(fresh, _PAIR_KEY, "left_anti"), version)
 
-        touched = stale.unionByName(fresh).select("address_pid").distinct()
-        their_pairs = self.pairs.read(version).join(touched, "address_pid", "left_semi")
+        touched = materialize(stale.unionByName(fresh).select("address_pid").distinct())
+        standing = pairs.join(revised_ids, "fire_id", "left_anti")
+        their_pairs = standing.join(touched, "address_pid", "left_semi").unionByName(fresh)
         measured = materialize(exposure.summarise_pairs(their_pairs))
         self.exposure.merge(measured, touched.join(measured, "address_pid", "left_anti"), version)
         self.fires.merge(revised, version=version)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cinderband.errors import MissingInputError, SettingError
 
+_SUCCESS_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -58,7 +60,8 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     spark = df.sparkSession
     if first_file(spark, path, "") and not exists(spark, f"{path}/{{_SUCCESS,_temporary}}"):
         raise SettingError(f"refusing to replace {path}: it is not the output of an earlier write")
-    return df.write.mode("overwrite")
+    # Readers here take the _SUCCESS file as proof of a whole table, so it must not be switched off.
+    return df.write.mode("overwrite").option(_SUCCESS_SETTING, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

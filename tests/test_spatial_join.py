@@ -55,10 +55,19 @@ def test_misses_and_points_without_a_place_can_be_kept(spark, join_strategy):
     assert sorted((x.point, x.id) for x in rows) == [(0, 0), (1, None), (2, None), (3, None)]
 
 
+def test_points_keep_a_geometry_column_of_their_own(spark):
+    points = point_table(spark, [(5.0, 5.0), (9000.0, 5.0)]).withColumn("geom", st.point("x", "y"))
+    square = shape_table(spark, [[[box(0, 0, 10, 10)]]])
+    inside, remote = points.collect()
+    assert spatial_join(points, square).collect() == [(*inside, 0, 0)]
+    nearest = nearest_join(points, square, "point").sort("point").collect()
+    assert nearest == [(*inside, 0, 0), (*remote, 0, 8990)]
+
+
 def test_a_cell_holds_only_its_own_stretch_of_a_large_outline(spark, rng):
     giant = [[shapes.star(rng, 0, 0, 30_000, 20_000)]]
     cells = PolygonIndex.build(shape_table(spark, [giant]), reach=100).cells.table
-    assert cells.agg(F.max(st.counts("geom")["vertices"])).first()[0] < 500
+    assert cells.agg(F.max(st.counts("view_geom")["vertices"])).first()[0] < 500
 
 
 def test_the_plan_is_an_equi_join_that_stays_on_the_jvm(spark, rng, join_strategy):
