@@ -137,6 +137,12 @@ def test_simplifying_changes_land_only_near_its_boundary(spark, rng):
     assert rows[-1].vertices < 50
 
 
+def test_simplifying_a_tile_leaves_its_cut_edge_in_place(spark):
+    cut_along_the_west = [[ring((900, 500), (30, 1040), (0, 1000), (0, 0), (30, -40))]]
+    row = geometry.simplify_geometry(shape_table(spark, [cut_along_the_west]), 60).first()
+    assert shapes.contains(from_wkb(row.geom), np.array([(1, 10), (1, 500), (1, 990)])).all()
+
+
 @pytest.mark.parametrize(
     "operator",
     [
