@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -23,3 +26,19 @@ def build_session(
     """Get or create a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("cinderband").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def using_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Session settings that last for one block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,8 +1,8 @@
 """Small file operations, through the session's Hadoop file systems."""
 
 import re
-from collections.abc import Iterable
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -104,3 +104,15 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under ``parent`` that is removed when the block ends."""
+    folder = make_temporary_folder(spark, parent)
+    file_system, path = _resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

@@ -5,6 +5,9 @@ true size of what it holds.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -12,10 +15,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cinderband.errors import SettingError
+from cinderband.session import using_settings
 from cinderband.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by the cluster. Only a local session may fall back on a temporary one."""
@@ -35,8 +41,25 @@ def _run_folder(parent: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path that lasts until the application ends."""
-    return f"{_run_folder(shared_folder(spark))}/{label}-{uuid4().hex[:12]}"
+    """A new, unused path that lasts until its ``scratch_scope``, or else the application, ends."""
+    folder = _scope_folder.get() or _run_folder(shared_folder(spark))
+    return f"{folder}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes in a block when the block ends."""
+    with files.temporary_folder(spark, _run_folder(shared_folder(spark))) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """In this block Spark drops each query's shuffle files as it ends, not at some later time."""
+    return using_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 
 from cinderband.operators.lookup import BROADCAST_SETTING
-from cinderband.session import build_session
-from tests.tables import settings
+from cinderband.session import build_session, using_settings
 from tests.world import awkward_tables, write_tables
 
 
@@ -47,5 +46,5 @@ def rng():
 def join_strategy(request, spark):
     """Runs a test once as small tables are joined, and once as large ones are."""
     no_broadcast = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, no_broadcast if request.param == "salted" else {}):
+    with using_settings(spark, no_broadcast if request.param == "salted" else {}):
         yield request.param

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinderband.config import AGES
 from cinderband.operators import cartography, exposure, population
-from tests.tables import settings
+from cinderband.session import using_settings
 
 
 def headline_at_100m(spark, addresses, persons):
@@ -54,7 +54,7 @@ def test_a_block_with_a_third_of_the_addresses_is_split(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
-    with settings(spark, as_if_large):
+    with using_settings(spark, as_if_large):
         homes = exposure.tag_blocks(addresses, blocks)
         assert homes.toArrow().num_rows == 90_000
         assert "skew=true" in homes._jdf.queryExecution().executedPlan().toString()

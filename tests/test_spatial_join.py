@@ -9,9 +9,9 @@ from cinderband.functions import st
 from cinderband.operators.lookup import Lookup
 from cinderband.operators.nearest import nearest_join
 from cinderband.operators.spatial_join import PolygonIndex, band_join, spatial_join
+from cinderband.session import using_settings
 from tests import shapes
 from tests.shapes import box, point_table, ring, shape_table
-from tests.tables import settings
 
 
 @pytest.mark.parametrize(("reach", "cell_size"), [(0, 150), (100, 700), (1000, 400), (1000, None)])
@@ -83,7 +83,7 @@ def test_the_plan_is_an_equi_join_that_stays_on_the_jvm(spark, rng, join_strateg
 def test_a_key_with_half_the_rows_is_spread_over_tasks(spark, join_strategy, hot_key):
     rows = spark.range(20_000).selectExpr("id", f"if(id % 2 = 0, {hot_key}, id % 1000) as key")
     table = spark.range(1000).selectExpr("id as key", "id as value")
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = Lookup.build(table, ["key"]).join(rows, "left")
         found = joined.withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(found["id"]) == list(range(20_000))

@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 
 from cinderband.errors import SettingError
 from cinderband.operators.relational import dictionary_encode, total_before
+from cinderband.session import using_settings
 from cinderband.sources import keyed_table
 from cinderband.sources.geoparquet import write_table
 from cinderband.sources.keyed_table import KeyedTable
 from cinderband.storage import scratch
-from tests.tables import settings
 
 
 @pytest.fixture
@@ -63,7 +63,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_running_totals_carry_across_ranges(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         totals = total_before(spark.range(500).repartition(3), [F.col("id")], F.col("id"), "sum")
         assert dict(totals.collect()) == {n: n * (n - 1) // 2 for n in range(500)}
 
