@@ -5,33 +5,23 @@ nodes whatever the shape of the graph, so even one long chain takes a logarithmi
 See Boegeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cinderband.storage.scratch import materialize, materialize_measured
 
-# Contraction stops at a remainder that one task labels in well under a second.
-_REMAINDER_EDGES = 500_000
-
 
-def connected_components(edges: DataFrame, remainder: int = _REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for the edges ``a``-``b``. A component is named by a member."""
     edges, count = materialize_measured(_simple(edges))
     merges = []
-    while count > remainder:
+    while count:
         merges.append(materialize(_merge_into_neighbours(edges, seed=len(merges))))
         edges, count = materialize_measured(_simple(_relabel(edges, merges[-1], "a", "b")))
-    node_type = edges.schema["a"].dataType
-    schema = StructType().add("node", node_type).add("component", node_type)
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, schema)
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
-        labels = materialize(_relabel(merged, labels, "component"))
-    return labels
+        labels = _relabel(merged, labels, "component")
+    return materialize(labels)
 
 
 def with_component(members: DataFrame, node: Column, edges: DataFrame) -> DataFrame:
@@ -53,22 +43,9 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabel(df: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace nodes by their labels. Adaptive execution splits the join's hot nodes."""
     for column in columns:
         renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
         df = df.join(renamed, column, "left")
         df = df.withColumn(column, F.coalesce("_label", column)).drop("_label")
     return df
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch([ends.dictionary, ends.dictionary.take(root)], ["node", "component"])

@@ -14,15 +14,14 @@ def labels(df, key):
     return least_members([row.component for row in df.sort(key).collect()])
 
 
-@pytest.mark.parametrize("remainder", [5, 10_000])
-def test_components_of_a_long_chain_a_hub_and_random_edges(spark, rng, remainder):
+def test_components_of_a_long_chain_a_hub_and_random_edges(spark, rng):
     chain = rng.permutation(300)
     edges = [*zip(chain, chain[1:], strict=False), *((300, leaf) for leaf in range(301, 500))]
     edges = np.array([*edges, *((500 + i, 500 + (i + 1 + i % 3 * 6) % 100) for i in range(100))])
     linked = np.zeros((600, 600), bool)
     linked[tuple(edges.T)] = True
     table = spark.createDataFrame([*edges.tolist(), (7, 7), *edges[:9].tolist()], "a long, b long")
-    found = connected_components(table, remainder)
+    found = connected_components(table)
     assert labels(found, "node") == shapes.components(linked | linked.T).tolist()
 
 
