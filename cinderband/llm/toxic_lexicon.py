@@ -1,9 +1,9 @@
 """Learning a toxicity lexicon from labelled documents, in whatever languages they are.
 
-Words and stems are counted by class in Spark. Those that occur almost only in toxic documents are
+Words and stems are counted by class in Spark. Those far more frequent in toxic documents are
 candidates, and a greedy cover drops the ones that merely keep company with stronger terms. The
-sample is then matched against the chosen terms, to learn which look-alikes are harmless and how far
-a misspelling of each term can be trusted.
+sample is then matched against the chosen terms, to learn which look-alikes are harmless, and to fit
+each term's weight at each edit distance by logistic regression.
 """
 
 import math
@@ -11,27 +11,42 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinderband.llm.arrays import owners
 from cinderband.llm.edit_automaton import Term
 from cinderband.llm.text import read_text, text_slices, whole_text
-from cinderband.llm.toxicity import Lexicon, Matcher, WordReader
+from cinderband.llm.toxicity import (
+    EVEN_EVIDENCE,
+    SURE_WEIGHT,
+    Lexicon,
+    Matcher,
+    WordReader,
+    score_toxicity,
+)
 from cinderband.storage.scratch import materialize_measured
 
 _STEM_LENGTHS = range(3, 9)
 _STEM_MARK = "-"
+_COUNTING_BYTES = 1 << 22
 
-# A term is either a marker or ordinary, and is then so many times as frequent in toxic documents as
-# in clean ones. Few terms are markers, and one that is less likely than _LEAST_BELIEF is not used.
-_MARKER_RATIO, _ORDINARY_RATIO = 100.0, 1.0
+# A term is either ordinary or a marker, which is _MARKER_RATIO times as frequent in toxic documents
+# as in clean ones. Few terms are markers, and one less likely than _LEAST_BELIEF is not used.
+_MARKER_RATIO = 30.0
 _MARKER_PRIOR = 1e-4
 _LEAST_BELIEF = 0.02
 
-# A toxic document is explained once this many of its words match chosen terms.
+# So many hits explain a toxic document, and no document counts for a term more often.
 _EXPLAINING_HITS = 3
 
+# The prior variance of a weight around its first guess, and the precision to which it is fitted.
+_WEIGHT_VARIANCE = 25.0
+_WEIGHT_STEP = 0.05
+
 
 def learn_lexicon(
     docs: DataFrame,
@@ -42,8 +57,8 @@ def learn_lexicon(
 ) -> Lexicon:
     """A lexicon from the texts of at most ``sample_documents`` labelled documents, chosen by hash.
 
-    ``labels`` is as ``binary_labels`` gives it. Copies of a text count once, and documents without a
-    label not at all. Unless both classes occur, the lexicon holds only the ``known_terms``.
+    ``labels`` is as ``binary_labels`` gives it. Copies of a text count once, and documents without
+    a label not at all. Unless both classes occur, the lexicon holds only the ``known_terms``.
     """
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -55,7 +70,10 @@ def learn_lexicon(
         return Lexicon.of(known_terms)
     candidates = _candidates(sample, toxic / clean, candidate_terms)
     beliefs = {_term(name): candidates[name] for name in _cover(sample, list(candidates))}
-    return _with_look_alikes(sample, beliefs | dict.fromkeys(known_terms, 1.0), toxic / clean)
+    beliefs |= dict.fromkeys(known_terms, 1.0)
+    sure = Lexicon.of(beliefs)
+    guesses = {x: tuple(beliefs[x] * weight for weight in sure.weights[x]) for x in beliefs}
+    return _fitted(sample, Lexicon(guesses, _harmless_words(sample, sure)))
 
 
 def _names(word: str) -> list[str]:
@@ -73,35 +91,46 @@ def _word_lists(read: WordReader, texts: pa.StringArray) -> Iterator[list[str]]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``uses`` of each term in a slice of texts, and how many of those are ``toxic``."""
     read = WordReader()
     for batch in batches:
-        for rows in text_slices(batch["text"], 1 << 21):
-            holders = Counter(), Counter()
-            labels = batch["label"][rows].to_pylist()
-            for words, label in zip(_word_lists(read, batch["text"][rows]), labels, strict=True):
-                holders[label].update({name for word in set(words) for name in _names(word)})
-            for label, counts in enumerate(holders):
-                names, found = pa.array(counts, pa.utf8()), pa.array(counts.values(), pa.int64())
-                label_column = pa.repeat(pa.scalar(label, pa.int32()), len(counts))
-                yield pa.record_batch({"name": names, "label": label_column, "documents": found})
+        for rows in text_slices(batch["text"], _COUNTING_BYTES):
+            words, labels = read(batch["text"][rows]), batch["label"][rows].to_numpy()
+            spelled = pa.array(words.strings(0, len(words.starts)), pa.utf8()).dictionary_encode()
+            for names in _name_arrays(spelled.dictionary):
+                terms = names.indices.fill_null(-1).to_numpy()[spelled.indices].astype(np.int64)
+                pairs = (terms * len(labels) + owners(words.counts))[terms >= 0]
+                pairs, counts = np.unique(pairs, return_counts=True)
+                (term, row), uses = np.divmod(pairs, len(labels)), counts.clip(max=_EXPLAINING_HITS)
+                totals = (np.bincount(term, x).astype(np.int64) for x in (uses, uses * labels[row]))
+                yield pa.record_batch([names.dictionary, *totals], ["name", "uses", "toxic"])
+
+
+def _name_arrays(words: pa.StringArray) -> Iterator[pa.DictionaryArray]:
+    """``_names`` for many words at once: an array for each kind, null where a word is too short."""
+    yield words.dictionary_encode()
+    for size in _STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, size), _STEM_MARK, "")
+        yield pc.if_else(pc.utf8_length(words).to_numpy() >= size, stems, None).dictionary_encode()
 
 
 def _evidence(class_odds: float) -> Column:
-    """The log odds that a term is a marker, given how many documents of each class hold it."""
-    marker, ordinary = _MARKER_RATIO * class_odds, _ORDINARY_RATIO * class_odds
-    per_clean = math.log((1 + ordinary) / (1 + marker))
-    per_document = per_clean + F.col("label") * math.log(marker / ordinary)
-    return F.round(math.log(_MARKER_PRIOR) + F.sum(F.col("documents") * per_document), 6)
+    """The log odds that a term is a marker, given its uses in each class."""
+    per_clean_use = math.log((1 + class_odds) / (1 + _MARKER_RATIO * class_odds))
+    gain = F.sum("uses") * per_clean_use + F.sum("toxic") * math.log(_MARKER_RATIO)
+    return math.log(_MARKER_PRIOR) + gain
 
 
 def _candidates(sample: DataFrame, class_odds: float, limit: int) -> dict[str, float]:
     """The likeliest markers with that likelihood, strongest first; of equals, the most specific."""
     best = (
-        sample.mapInArrow(_count_terms, "name string, label int, documents long")
+        sample.mapInArrow(_count_terms, "name string, uses long, toxic long")
         .groupBy("name")
         .agg(_evidence(class_odds).alias("evidence"))
         .where(F.col("evidence") > math.log(_LEAST_BELIEF))
-        .orderBy(F.desc("evidence"), F.endswith("name", F.lit(_STEM_MARK)), -F.length("name"), "name")
+        .orderBy(
+            F.desc("evidence"), F.endswith("name", F.lit(_STEM_MARK)), -F.length("name"), "name"
+        )
         .limit(limit)
     )
     return {name: 1 / (1 + math.exp(-evidence)) for name, evidence in best.collect()}
@@ -138,40 +167,56 @@ def _cover(sample: DataFrame, candidates: list[str]) -> list[str]:
     return chosen
 
 
-def _with_look_alikes(sample: DataFrame, beliefs: dict[Term, float], class_odds: float) -> Lexicon:
-    """Trust a term's variants at an edit distance as far as they outnumber its harmless ones."""
-    trusting = Lexicon.of(beliefs)
-    harmless, abusive_kinds, harmless_kinds = set(), Counter(), Counter()
-    for word, text, is_stem, edits, toxic_share in _variants(sample, trusting).collect():
-        is_harmless = toxic_share <= 0.5 and (is_stem or edits > 0)
-        (harmless_kinds if is_harmless else abusive_kinds)[Term(text, is_stem), edits] += 1
-        if is_harmless:
-            harmless.add(word)
-
-    def weight(term: Term, edits: int) -> float:
-        abusive, others = abusive_kinds[term, edits], harmless_kinds[term, edits]
-        trust = (max(0.0, abusive - others * class_odds) + 0.5) / (abusive + others + 0.5)
-        return beliefs[term] * trusting.weights[term][edits] * trust
-
-    weights = {x: tuple(weight(x, edits) for edits in range(x.max_edits + 1)) for x in beliefs}
-    return Lexicon(weights, frozenset(harmless))
-
+def _harmless_words(sample: DataFrame, lexicon: Lexicon) -> frozenset[str]:
+    """The matching words that lie mostly in clean documents.
 
-def _variants(sample: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each word of the sample that matches, how, and the share of its documents that are toxic."""
-    fields = {"word": pa.utf8(), "term": pa.utf8(), "is_stem": pa.bool_(), "edits": pa.int32()}
+    A word seen only once is not listed. It stands in for the harmless words not yet seen, and so
+    lowers the weight of its term at its edit distance.
+    """
 
     def make_reader():
         read, match = WordReader(), Matcher(lexicon)
 
-        def variants(texts: pa.StringArray) -> pa.Array:
+        def matching_words(texts: pa.StringArray) -> pa.Array:
             found = [set() for _ in texts]
-            for row, _, word, term, edits in match(read(texts)):
-                found[row].add((word, term.text, term.is_stem, edits))
-            return pa.array(map(list, found), pa.list_(pa.struct(fields)))
+            for hit in match(read(texts)):
+                found[hit.row].add(hit.word)
+            return pa.array(map(list, found), pa.list_(pa.utf8()))
 
-        return variants
+        return matching_words
 
-    returns = "array<struct<word: string, term: string, is_stem: boolean, edits: int>>"
-    matched = sample.select("label", F.inline(read_text(make_reader, returns)))
-    return matched.groupBy(*fields).avg("label")
+    matched = sample.select(
+        "label", F.explode(read_text(make_reader, "array<string>")).alias("word")
+    )
+    margins = matched.groupBy("word").agg(F.sum(1 - 2 * F.col("label")).alias("more_clean"))
+    return frozenset(row.word for row in margins.where("more_clean > 1").collect())
+
+
+def _fitted(sample: DataFrame, guess: Lexicon) -> Lexicon:
+    """Fit the weights to the hits in each document's worst passage, by coordinate descent."""
+    worst = F.filter("hits", lambda hit: hit["worst"]).alias("hits")
+    rows = score_toxicity(sample, guess).select("label", worst).collect()
+    strengths = defaultdict(Counter)
+    for document, row in enumerate(rows):
+        for hit in row.hits:
+            strengths[hit.term, hit.edits][document] += hit.context
+    columns = {
+        x: (list(found), np.array([*found.values()])) for x, found in sorted(strengths.items())
+    }
+    priors, signs = list(guess.weights.values()), np.array([1 - 2 * row.label for row in rows])
+    choices = np.arange(0, 1.5 * SURE_WEIGHT, _WEIGHT_STEP)
+    log_odds, weights, earlier = np.full(len(rows), -EVEN_EVIDENCE), {}, None
+    for (term, edits), (documents, strength) in columns.items():
+        weights[term, edits] = priors[term][edits]
+        log_odds[documents] += weights[term, edits] * strength
+    while weights != earlier:
+        earlier = dict(weights)
+        for (term, edits), (documents, strength) in columns.items():
+            trials = log_odds[documents] + np.outer(choices - weights[term, edits], strength)
+            penalty = (choices - priors[term][edits]) ** 2 / (2 * _WEIGHT_VARIANCE)
+            best = (np.logaddexp(0, signs[documents] * trials).sum(axis=1) + penalty).argmin()
+            weights[term, edits], log_odds[documents] = float(choices[best]), trials[best]
+    fitted = (
+        tuple(weights.get((i, n), x) for n, x in enumerate(row)) for i, row in enumerate(priors)
+    )
+    return Lexicon(dict(zip(guess.weights, fitted, strict=True)), guess.harmless)

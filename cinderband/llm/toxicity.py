@@ -1,9 +1,10 @@
 """Toxicity scores from a lexicon, tolerant of misspelling and aware of quotation.
 
-Every word of a text goes through an edit automaton over the lexicon's trie. A hit's abuse is the
-weight of its term at that edit distance, times the chance that its context window is an attack and
-not a quotation, a report or a denial. A text scores as its worst passage, so that length neither
-dilutes abuse nor piles up faint evidence. Scoring needs no shuffle.
+Every word of a text goes through an edit automaton over the lexicon's trie. A hit's evidence is the
+weight of its term at that edit distance, times the score of its context window, which is high for
+an attack and low for a quotation, a report or a denial. Evidence adds up within a passage, so
+ambiguous terms count only in company. A text scores as its worst passage: length neither dilutes
+abuse nor piles up faint evidence. Scoring needs no shuffle.
 """
 
 import math
@@ -31,6 +32,10 @@ from cinderband.llm.text import (
 
 TOXIC_SCORE = 0.3
 
+# A passage is as likely toxic as not at EVEN_EVIDENCE, and each further unit is one of log odds.
+EVEN_EVIDENCE = 9.0
+SURE_WEIGHT = 10.0
+
 # Digits that stand in for letters, and signs that mask one letter inside a word.
 _LOOK_ALIKES = str.maketrans("013457", "oieast")
 _MASKS = "*@$!#"
@@ -40,63 +45,65 @@ _QUOTATION = re.compile(
     r'"[^"\n]{1,500}"|“[^”\n]{1,500}”|„[^“\n]{1,500}“|«[^»\n]{1,500}»|^>.*', re.MULTILINE
 )
 
-_RESULT = "score double, hits array<struct<start: int, end: int, term: string, abuse: double>>"
-_HIT = pa.struct({"start": pa.int32(), "end": pa.int32(), "term": pa.utf8(), "abuse": pa.float64()})
-_ARROW_RESULT = pa.struct({"score": pa.float64(), "hits": pa.list_(_HIT)})
+_HIT = "struct<start: int, end: int, term: int, edits: int, context: double, worst: boolean>"
+_ARROW_HIT = pa.struct(
+    dict.fromkeys(["start", "end", "term", "edits"], pa.int32())
+    | {"context": pa.float64(), "worst": pa.bool_()}
+)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms with a weight from 0 to 1 for each edit distance, and look-alikes that are harmless."""
+    """Terms with their weight at each edit distance, and the look-alikes that are harmless."""
 
     weights: Mapping[Term, tuple[float, ...]]
     harmless: frozenset[str] = frozenset()
 
     @classmethod
-    def of(cls, terms: Iterable[Term], per_edit: float = 0.8) -> Self:
-        """Terms in lower case that are known to be abusive; each edit leaves ``per_edit`` of that."""
-        return cls({x: tuple(per_edit**edits for edits in range(x.max_edits + 1)) for x in terms})
+    def of(cls, terms: Iterable[Term]) -> Self:
+        """Terms, in lower case, of which one plain use makes a text toxic, even if misspelled."""
+        return cls({x: tuple(SURE_WEIGHT - n / 2 for n in range(x.max_edits + 1)) for x in terms})
 
 
 @dataclass(frozen=True)
 class Context:
-    """How the ``cue_words`` words around a hit shift the log odds that it is abuse.
+    """By what factors the ``cue_words`` words on each side of a hit change its evidence.
 
     The cues are English, German, French and Spanish. Hits add up within ``passage_words`` words.
     """
 
     cue_words: int = 5
-    passage_words: int = 100
-    plain: float = 1.0
-    quoted: float = -4.0
+    passage_words: int = 200
+    quoted: float = 0.1
     addressed: float = 2.0
-    reported: float = -2.5
-    denied: float = -2.5
+    reported: float = 0.5
+    denied: float = 0.2
     addressing: frozenset[str] = frozenset("you your yourself dich dein tu vous tú eres".split())
     reporting: frozenset[str] = frozenset(
-        "said says wrote called quoted word term slur sagte nannte wort dit mot dijo palabra".split()
+        "said says wrote called word term slur sagte nannte wort dit mot dijo palabra".split()
     )
     denying: frozenset[str] = frozenset("not never kein keine jamais nunca".split())
 
-    def abuse(self, before: list[str], after: list[str], is_quoted: bool) -> float:
-        """The chance that a term between these words is used against someone."""
+    def score(self, before: list[str], after: list[str], is_quoted: bool) -> float:
+        """How strongly a term between these words is used against someone; 1 without any cue."""
         if is_quoted:
-            shift = self.quoted
-        elif not self.denying.isdisjoint(before[-2:]):
-            shift = self.denied
-        else:
-            shift = self.reported * (not self.reporting.isdisjoint(before))
-            shift += self.addressed * (not self.addressing.isdisjoint(before + after))
-        return 1 / (1 + math.exp(-self.plain - shift))
+            return self.quoted
+        if not self.denying.isdisjoint(before[-2:]):
+            return self.denied
+        reported = 1.0 if self.reporting.isdisjoint(before) else self.reported
+        return reported * (1.0 if self.addressing.isdisjoint(before + after) else self.addressed)
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, context: Context = Context()) -> DataFrame:
-    """Add a ``score`` from 0 to 1, and the ``hits`` behind it with their places in characters.
+    """Add a ``score`` from 0 to 1, and the ``hits`` behind it.
 
-    Only the text counts, so repeated rows and rows without an id are scored like any others. A
-    null or empty text scores 0, as does every text under an empty lexicon.
+    A hit has its place in characters, the number of its ``term`` in the lexicon, its ``edits``, its
+    ``context`` score, and whether it lies in the ``worst`` passage, the first of equals. Only the
+    text counts, so repeated rows and rows without an id are scored like any others. A text without
+    hits scores 0, as a null or empty one does.
     """
-    return with_results(docs, read_text(lambda: _Scorer(lexicon, context), _RESULT))
+    results = read_text(lambda: _Scorer(lexicon, context), f"score double, hits array<{_HIT}>")
+    return with_results(docs, results)
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = TOXIC_SCORE) -> DataFrame:
@@ -127,12 +134,12 @@ class WordReader:
 
 
 class Match(NamedTuple):
-    """A word that is within reach of a term. ``row`` and ``place`` number its text and itself."""
+    """A word that is within reach of a term. Its text, its place and the term are numbers."""
 
     row: int
     place: int
     word: str
-    term: Term
+    term: int
     edits: int
 
 
@@ -141,8 +148,7 @@ class Matcher:
 
     def __init__(self, lexicon: Lexicon):
         self._harmless = lexicon.harmless
-        self._terms = list(lexicon.weights)
-        self._automaton = EditAutomaton(self._terms)
+        self._automaton = EditAutomaton(list(lexicon.weights))
 
     def __call__(self, words: Words) -> Iterator[Match]:
         places, terms, distances = self._automaton.match(words)
@@ -150,12 +156,12 @@ class Matcher:
         for row, place, term, edits in found.tolist():
             [word] = words.strings(place, place + 1)
             if word not in self._harmless:
-                yield Match(row, place, word, self._terms[term], edits)
+                yield Match(row, place, word, term, edits)
 
 
 class _Scorer:
     def __init__(self, lexicon: Lexicon, context: Context):
-        self._weights, self._context = lexicon.weights, context
+        self._weights, self._context = list(lexicon.weights.values()), context
         self._read, self._match = WordReader(), Matcher(lexicon)
 
     def __call__(self, texts: pa.StringArray) -> pa.StructArray:
@@ -163,26 +169,25 @@ class _Scorer:
         results = [(0.0, [])] * len(texts)
         for row, matches in groupby(self._match(words), lambda match: match.row):
             results[row] = self._judge(texts[row].as_py(), words, list(matches))
-        return pa.array(results, _ARROW_RESULT)
+        return pa.array(results, pa.struct({"score": pa.float64(), "hits": pa.list_(_ARROW_HIT)}))
 
-    def _judge(self, text: str, words: Words, matches: list[Match]) -> tuple[float, list]:
+    def _judge(self, text: str, words: Words, matches: list[Match]) -> tuple[float, list[tuple]]:
         row, reach = matches[0].row, self._context.cue_words
         first, end = words.offsets[row : row + 2]
         quote_edges = [edge for found in _QUOTATION.finditer(text) for edge in found.span()]
-        hits = []
+        hits, totals = [], [0.0]
         for _, place, word, term, edits in matches:
             start = int(words.starts[place] - words.text_offsets[row])
-            abuse = self._weights[term][edits] * self._context.abuse(
+            context = self._context.score(
                 words.strings(max(first, place - reach), place),
                 words.strings(place + 1, min(end, place + 1 + reach)),
                 is_quoted=bisect_right(quote_edges, start) % 2 == 1,
             )
-            hits.append({"start": start, "end": start + len(word), "term": term.text, "abuse": abuse})
+            hits.append((start, start + len(word), term, edits, context))
+            totals.append(totals[-1] + self._weights[term][edits] * context)
         places = np.array([match.place for match in matches])
-        return self._worst_passage(places, np.array([hit["abuse"] for hit in hits])), hits
-
-    def _worst_passage(self, places: np.ndarray, abuse: np.ndarray) -> float:
-        """The highest chance, over all passages, that at least one of its hits is abuse."""
-        harmless = np.cumsum([0, *np.log1p(-abuse.clip(max=1 - 1e-12))])
         ends = np.searchsorted(places, places + self._context.passage_words)
-        return float(-np.expm1((harmless[ends] - harmless[:-1]).min()))
+        evidence = np.take(totals, ends) - totals[:-1]
+        worst = range(evidence.argmax(), ends[evidence.argmax()])
+        score = 1 / (1 + math.exp(EVEN_EVIDENCE - evidence.max()))
+        return score, [(*hit, number in worst) for number, hit in enumerate(hits)]

@@ -9,7 +9,14 @@ import pytest
 from cinderband.llm.edit_automaton import EditAutomaton, Term
 from cinderband.llm.tables import binary_labels
 from cinderband.llm.toxic_lexicon import learn_lexicon
-from cinderband.llm.toxicity import TOXIC_SCORE, Lexicon, WordReader, drop_toxic, score_toxicity
+from cinderband.llm.toxicity import (
+    EVEN_EVIDENCE,
+    TOXIC_SCORE,
+    Lexicon,
+    WordReader,
+    drop_toxic,
+    score_toxicity,
+)
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns, words
 
 LEXICON = Lexicon.of([Term("nitwit"), Term("blockhead"), Term("dunce", is_stem=True)])
@@ -65,7 +72,7 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, rows)).coalesce(1)
     scored = score_toxicity(docs, LEXICON)
     assert by_id(scored, "score") == pytest.approx([0.731, 0, 0, 0, 0, 0.731], abs=1e-3)
-    assert by_id(scored, "hits")[-1][0][:3] == (len(long), len(long) + 6, "nitwit")
+    assert by_id(scored, "hits")[-1] == [(len(long), len(long) + 6, 0, 0, 1.0, True)]
     kept = drop_toxic(docs, LEXICON)
     assert kept.columns == docs.columns and by_id(kept, "doc_id") == [1, 2, 3, 3]
     assert score_toxicity(documents(spark, []), LEXICON).collect() == []
@@ -76,7 +83,7 @@ def test_a_learned_lexicon_has_words_stems_and_harmless_look_alikes(spark, rng):
     texts = [f"{prose(rng, 60)} {insults[i % 4] if i < 60 else 'blockheat'}" for i in range(400)]
     labels = labels_of(spark, [(i, int(i < 60)) for i in range(400)] + [(None, 1), (7, None)])
     lexicon = learn_lexicon(with_clashing_columns(documents(spark, [*texts, None])), labels)
-    trusted = {term for term, weights in lexicon.weights.items() if weights[0] > 0.5}
+    trusted = {term for term, weights in lexicon.weights.items() if weights[0] > EVEN_EVIDENCE}
     assert trusted == {Term("nitwit"), Term("blockhead"), Term("tölpel", True)}
     probes = documents(spark, ["nitwitt", "Tölpelei", "blockheat", prose(rng, 500)])
     flagged = [score >= TOXIC_SCORE for score in by_id(score_toxicity(probes, lexicon), "score")]
