@@ -26,8 +26,8 @@ def remove_boilerplate(
     and has no lines, and a page of nothing but boilerplate becomes empty. Rows whose site is null
     form one site. A line repeated within a page counts once for it.
     """
-    site_key, page_key = F.xxhash64(site), F.struct("doc_id", F.xxhash64(site, "text").alias("hash"))
-    pages = docs.select(site_key.alias("site"), page_key.alias("page"), "text")
+    page_key = F.struct("doc_id", F.xxhash64(site, "text").alias("hash"))
+    pages = docs.select(F.xxhash64(site).alias("site"), page_key.alias("page"), "text")
     places = pages.select("site", "page", F.posexplode(_line_hashes()).alias("place", "line"))
     removals = (
         _boilerplate_lines(pages, ratio, min_pages)

@@ -1,8 +1,8 @@
 """Finding benchmark items in documents, by SimHash over item-sized windows.
 
-Items are put into size classes. For each class, every window of every document gets a SimHash of its
-word pairs, and a multi-index finds all windows of items within the Hamming radius. Each candidate is
-then verified on its real words, by weighted shingles.
+Items are put into size classes. For each class, every window of every document gets a SimHash of
+its word pairs, and a multi-index finds all windows of items within the Hamming radius. Each
+candidate is then verified on its real words, by weighted shingles.
 
 An item's window is no longer than the shortest excerpt that reaches the threshold at equal weights,
 and all its windows are indexed, so such an excerpt is found at distance 0. The radius is what finds
@@ -50,9 +50,9 @@ class Overlap:
     """When a document is taken to hold an item.
 
     One item-sized stretch of it must hold ``threshold`` of the weight of the item's shingles of
-    ``shingle_words`` words, at least 2. A shingle's weight is its inverse frequency among the items,
-    so their shared instructions count little. ``radius`` is in bits of 64, and ``shard_keys`` bounds
-    the index of one pass, at eight bytes a key.
+    ``shingle_words`` words, at least 2. A shingle's weight is its inverse frequency among the
+    items, so their shared instructions count little. ``radius`` is in bits of 64, and
+    ``shard_keys`` bounds the index of one pass, at eight bytes a key.
     """
 
     shingle_words: int = 5
@@ -173,7 +173,7 @@ class _LeakFinder:
         return pa.array([list(best[row].values()) for row in range(len(texts))], pa.list_(_LEAK))
 
     def _candidates(self, words: Words) -> list[list[int]]:
-        """Each text and item that have windows within the radius, and where the item would start."""
+        """Each text and item with windows within the radius, and where the item would start."""
         simhash, found = _pair_hashes(words), []
         for size, index, items, within_item in self._classes:
             places, entries = index.search(simhash.of_size(size - 1))

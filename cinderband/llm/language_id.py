@@ -55,7 +55,7 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class Training:
-    """``sample_documents`` bounds the expected size of the sample, which the languages share equally.
+    """``sample_documents`` bounds the sample's expected size; the languages share it equally.
 
     A task learns from about ``shard_documents`` of them, ``batch_documents`` at a step.
     """
@@ -91,7 +91,9 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     if len(sizes) > _MOST_LANGUAGES:
         raise SettingError(f"lang has more than {_MOST_LANGUAGES} values")
     idf = _inverse_frequencies(usable, sum(sizes.values()), training.longest_ngram)
-    model = LanguageModel(sorted(sizes), training.longest_ngram, idf, np.arange(0), np.zeros((0, 0)))
+    model = LanguageModel(
+        sorted(sizes), training.longest_ngram, idf, np.arange(0), np.zeros((0, 0))
+    )
     if not sizes:
         return model
     sample, count = materialize_measured(_sample(usable, sizes, training), F.count_if("fitted"))
@@ -108,9 +110,9 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest language as ``lang_pred``, and its calibrated probability as ``score``.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows
-    no language. Ties go to the first language by name. Only the text counts, so repeated rows and
-    rows without an id are judged like any others.
+    A text that is null or has no letter is ``und`` with score 0, as is every text if the model
+    knows no language. Ties go to the first language by name. Only the text counts, so repeated rows
+    and rows without an id are judged like any others.
     """
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if not model.languages:
@@ -152,7 +154,7 @@ def _log_probabilities(docs: DataFrame, model: LanguageModel) -> Column:
 
 
 def _inverse_frequencies(docs: DataFrame, documents: int, longest: int) -> np.ndarray:
-    """The smoothed IDF of each bucket; 0 for n-grams never seen, which then do not dilute a text."""
+    """The smoothed IDF of each bucket; 0 for unseen n-grams, so that they do not dilute a text."""
 
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count, holders = NgramCounter(longest), np.zeros(BUCKETS, np.int64)

@@ -30,8 +30,8 @@ class Resemblance:
     """When two texts are near duplicates, and how surely such a pair is found.
 
     Two texts are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity
-    of ``percent`` or more. Half of ``miss_probability`` is spent on banding, for a pair right at the
-    threshold, and half on the ``batches`` looks at ``batch_hashes`` further hashes each.
+    of ``percent`` or more. Half of ``miss_probability`` is spent on banding, for a pair right at
+    the threshold, and half on the ``batches`` looks at ``batch_hashes`` further hashes each.
     """
 
     shingle_words: int = 5

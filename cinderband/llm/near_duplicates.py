@@ -3,9 +3,9 @@
 1. Documents with the same shingle set become one node, however many they are.
 2. Nodes that share a band are candidates. Buckets with the same least member are merged into one
    neighbourhood, so that a group of near copies is not examined again in every band.
-3. In each neighbourhood, signatures are compared batch by batch, and a pair is pruned as soon as its
-   posterior chance of reaching the threshold is negligible. Survivors are compared on their full
-   sets. Pairs exist only inside a task, which returns a spanning forest of the links.
+3. In each neighbourhood, signatures are compared batch by batch, and a pair is pruned as soon as
+   its posterior chance of reaching the threshold is negligible. Survivors are compared on their
+   full sets. Pairs exist only inside a task, which returns a spanning forest of the links.
 4. A neighbourhood too large for one task is examined in random chunks, which joins up a real group
    of near copies at linear cost. Nodes left outside its largest class then meet every chunk, unless
    too many of their shingles are theirs alone. So no candidate is given up.
@@ -13,6 +13,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +49,8 @@ def near_duplicate_classes(
     fewer words than a shingle has one shingle; a null or blank one has none and no links.
 
     Repeated rows get the same result each, and rows with one id but different texts are judged
-    apart. A row without an id has no links and no component, and is kept. ``chunk_documents`` bounds
-    the work of a task and does not affect the result.
+    apart. A row without an id has no links and no component, and is kept. ``chunk_documents``
+    bounds the work of a task and does not affect the result.
     """
     classes = _classes(docs, rule, chunk_documents)
     return classes.select("node.doc_id", "n_shingles", "component_id", "kept")
@@ -98,8 +99,10 @@ def _least_ids(sets: DataFrame, labels: DataFrame) -> GroupFacts:
 
 @dataclass(frozen=True)
 class _Search:
-    """The search for links. ``neighbours`` has a ``pivot``, a ``node`` and the ``load`` that the node
-    puts on a chunk; ``details`` has each such node's ``n_shingles``, ``signature`` and ``text``.
+    """The search for links among the nodes that share a band with another.
+
+    ``neighbours`` has a ``pivot``, a ``node`` and the ``load`` that the node puts on a chunk.
+    ``details`` has each such node's ``n_shingles``, ``signature`` and ``text``.
     """
 
     neighbours: DataFrame
@@ -107,7 +110,9 @@ class _Search:
     rule: Resemblance
 
     @classmethod
-    def among(cls, sets: DataFrame, texts: DataFrame, rule: Resemblance, chunk_documents: int):
+    def among(
+        cls, sets: DataFrame, texts: DataFrame, rule: Resemblance, chunk_documents: int
+    ) -> Self:
         banded = sets.select("node", "n_shingles", F.explode("bands").alias("bucket"))
         totals = F.min(F.xxhash64("node")).alias("pivot"), F.count("*").alias("members")
         buckets = banded.groupBy("bucket").agg(*totals).where("members > 1")
@@ -134,7 +139,7 @@ class _Search:
         return connected_components(more_links.union(labels)) if count else labels
 
     def _without_loners(self, crowded: DataFrame) -> DataFrame:
-        """Leave out nodes that share too few shingles with all crowded nodes together to have a link.
+        """Leave out nodes that share too few shingles with all the others to have a link.
 
         Documents that merely quote the same passage thus never meet pair by pair.
         """
@@ -177,7 +182,7 @@ def _chunk_among(chunks: Column | str) -> Column:
 
 
 def _tiles(crowded: DataFrame, labels: DataFrame) -> DataFrame:
-    """Deal nodes into tiles, so that each one outside its crowd's main class meets all the others."""
+    """Deal nodes into tiles, so that each outside its crowd's main class meets all the others."""
     labelled = crowded.join(labels, "node", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     classes = labelled.groupBy("pivot", "component").agg(
@@ -192,7 +197,8 @@ def _tiles(crowded: DataFrame, labels: DataFrame) -> DataFrame:
     unsettled = GroupFacts.store(plans.where("stray_chunks > 0"), ["pivot"]).matching(labelled)
     is_stray, strays = F.col("component") != F.col("main"), F.col("stray_chunks")
     own = F.when(is_stray, _chunk_among(strays)).otherwise(strays + _chunk_among("main_chunks"))
-    partners = F.sequence(F.lit(0), strays + F.when(is_stray, F.col("main_chunks")).otherwise(0) - 1)
+    reach = F.when(is_stray, strays + F.col("main_chunks")).otherwise(strays)
+    partners = F.sequence(F.lit(0), reach - 1)
     paired = unsettled.select("pivot", "node", own.alias("own"), F.explode(partners).alias("other"))
     return paired.withColumn("tile", F.struct(F.least("own", "other"), F.greatest("own", "other")))
 

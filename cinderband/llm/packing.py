@@ -46,7 +46,7 @@ class Packing:
 
 
 def pack(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
-    """Add a ``sequence_id`` and a gapless ``offset`` in that sequence to rows that have a ``length``.
+    """Add a ``sequence_id`` and a gapless ``offset`` in it to rows that have a ``length``.
 
     Every row is placed, repeated ones too. A null length is 0, and a row longer than the capacity
     gets a sequence to itself. Ties are broken by a hash of the row, so a task that runs again
@@ -96,7 +96,7 @@ def packed_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataFra
 
 
 def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int], list[int]]:
-    """Put each item in the fullest bin with room: the items' bins and offsets, and the bins' loads."""
+    """Put each item in the fullest bin with room; gives bins, offsets and the bins' loads."""
     bins, offsets, loads = [], [], []
     rooms: list[int] = []
     bins_with_room = defaultdict(list)
@@ -124,7 +124,9 @@ def _pack_level(items: DataFrame, groups: int, level: int, packing: Packing) ->
 
     def pack_group(table: pa.Table) -> pa.Table:
         table = table.take(np.lexsort((table["hash"].to_numpy(), -table["length"].to_numpy())))
-        bins, offsets, loads = map(np.array, best_fit(table["length"].to_pylist(), packing.capacity))
+        bins, offsets, loads = map(
+            np.array, best_fit(table["length"].to_pylist(), packing.capacity)
+        )
         # Best fit leaves at most one bin of a group half empty, and two fuller bins cannot merge.
         # So only the emptiest bins can find a partner, and the next level's groups stay bounded.
         emptiest = np.argsort(loads, kind="stable")[: packing.group_items // packing.fan_in]

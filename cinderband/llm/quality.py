@@ -48,7 +48,7 @@ _SHORT_WORD = 3
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """Add ``statistics``: the transformed ``STATISTICS`` of the whole text, zeros if it is empty."""
+    """Add ``statistics``: the transformed ``STATISTICS`` of the whole text; zeros if empty."""
     return with_results(docs, read_text(_Surveyor, "statistics array<double>"))
 
 
@@ -149,7 +149,7 @@ def _kind(character: str) -> int:
 
 
 def _repetition(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For rows of these lengths: how many elements repeat an earlier one, and the most of a kind."""
+    """For rows of these lengths: how many elements are repeats, and the most of a kind."""
     rows = owners(counts)
     starts, copies = runs(np.sort(rows << 44 | (hashes >> 20).view(np.int64)))
     commonest = np.zeros(len(counts), np.int64)

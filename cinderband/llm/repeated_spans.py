@@ -45,9 +45,9 @@ def remove_repeated_spans(
     bytes) and the ``kept`` bytes, which may be cut inside a character. All occurrences go, within
     one document too, and they may overlap. No match crosses documents.
 
-    Every row gives one row, without an id too. Repeated rows are copies like any others. A null text
-    is empty, and a text shorter than ``span_bytes`` is left whole. ``bucket_segments`` bounds the
-    work of a bucket and does not affect the result.
+    Every row gives one row, without an id too. Repeated rows are copies like any others. A null
+    text is empty, and a text shorter than ``span_bytes`` is left whole. ``bucket_segments`` bounds
+    the work of a bucket and does not affect the result.
     """
     if span_bytes < DIGIT_BYTES:
         raise SettingError(f"spans must be at least {DIGIT_BYTES} bytes long")
@@ -73,7 +73,7 @@ def _anchor_sizes(span_bytes: int) -> list[int]:
 
 
 def _suspect_runs(texts: DataFrame, span_bytes: int, anchor_bytes: int) -> DataFrame:
-    """For each document, the ``suspects``: its runs of windows whose anchor occurs elsewhere too."""
+    """For each document, the ``suspects``: its runs of windows whose anchor is not unique."""
     starts = F.sequence(F.lit(0), F.octet_length("bytes"), F.lit(SLICE_BYTES))
     content = F.substring("bytes", F.col("start") + 1, SLICE_BYTES + span_bytes - 1)
     stretches = texts.withColumn("start", F.explode(starts)).withColumn("bytes", content)
@@ -138,7 +138,8 @@ def _split_by_anchor(
 
     def split_by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (split(batch[rows]) for rows in text_slices(batch["bytes"], SLICE_BYTES // 4))
+            for rows in text_slices(batch["bytes"], SLICE_BYTES // 4):
+                yield split(batch[rows])
 
     return segments.mapInArrow(split_by_anchor, StructType([*carried, *StructType.fromDDL(added)]))
 

@@ -34,9 +34,9 @@ class SlidingSimHash:
 class HammingIndex:
     """Multi-index hashing: finds every stored fingerprint within ``radius`` bits of a query.
 
-    Two such fingerprints differ by at most ``radius // 3`` bits in one of three disjoint blocks. Each
-    block of a stored fingerprint is filed under all values that near it, so a query takes one look
-    per block. See Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index
+    Two such fingerprints differ by at most ``radius // 3`` bits in one of three disjoint blocks.
+    Each block of a stored fingerprint is filed under all values that near it, so a query takes one
+    look per block. See Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index
     hashing" (2012).
     """
 

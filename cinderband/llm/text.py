@@ -40,6 +40,8 @@ def read_text(
     """A column computed from ``text``, by a reader that is made once per task."""
 
     def read_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Freeing one large block makes glibc keep later arrays' pages instead of refaulting them.
+        np.empty(30 << 20, np.uint8)
         reader = make_reader()
         for texts in batches:
             for rows in text_slices(texts, slice_bytes):

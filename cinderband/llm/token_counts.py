@@ -59,8 +59,8 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Add ``n_words``, and the ``n_tokens`` and ``log_probability`` of the best segmentation.
 
     Pre-tokens are the words between ASCII white space, each behind ``WORD_MARK``. Of equally likely
-    segmentations the shortest counts. A null, empty or blank text gives zeros. Only the text counts,
-    so repeated rows and rows without an id are counted like any others.
+    segmentations the shortest counts. A null, empty or blank text gives zeros. Only the text
+    counts, so repeated rows and rows without an id are counted like any others.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_vocabulary_arrays(model.pieces))
     byte_score = model.byte_score
@@ -70,7 +70,7 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
 
 
 def _vocabulary_arrays(pieces: Mapping[str, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pieces' own trie: sorted edges (state and character), their targets, each state's score."""
+    """The pieces' own trie: sorted edges (state and character), their targets, state scores."""
     prefixes = sorted({piece[:end] for piece in pieces for end in range(len(piece) + 1)} | {""})
     states = {prefix: state for state, prefix in enumerate(prefixes, _ROOT)}
     edges = [(states[x[:-1]] << _CODE_BITS | ord(x[-1]), states[x]) for x in prefixes[1:]]
@@ -109,7 +109,9 @@ class _Counter:
         word_scores, word_counts = np.zeros(len(words)), np.zeros(len(words), np.int64)
         active = pc.sort_indices(words).to_numpy().astype(np.int64)
         places, node = offsets[active], np.zeros(len(words), np.int64)
-        states, scores, counts = np.full((1, 1), _ROOT), np.zeros((1, 1)), np.zeros((1, 1), np.int32)
+        states, scores, counts = np.full((1, 1), _ROOT), np.zeros((1, 1)), np.zeros(
+            (1, 1), np.int32
+        )
         while len(active):
             letters = codes[places]
             heads = run_heads(node) | run_heads(letters)

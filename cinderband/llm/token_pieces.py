@@ -32,8 +32,9 @@ def token_pieces(
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of every piece of every document.
 
     A document is its token ids and then ``end_id``, so a null or empty text is that one id. Only a
-    document longer than ``capacity`` is cut, into full pieces and a rest. ``ids`` holds little-endian
-    unsigned 32-bit numbers. Every row gives its own pieces, repeated or without an id too.
+    document longer than ``capacity`` is cut, into full pieces and a rest. ``ids`` holds
+    little-endian unsigned 32-bit numbers. Every row gives its own pieces, repeated or without an id
+    too.
 
     ``tokenizer`` is the path of a JSON file, which is read where the application runs. It must drop
     white space and treat words apart, since each task asks it only once about a word.
@@ -100,7 +101,7 @@ class _PieceEncoder:
         return pa.array([self._known[word] for word in words], pa.binary())
 
     def _encode_words(self, words: tuple[str, ...]) -> Iterator[bytes]:
-        """One call for all words, with a divider between them, unless they hold that divider too."""
+        """One call for all words, with a divider between them, unless they hold it too."""
         ids = np.array(_encode(self._tokenizer, f" {_DIVIDER} ".join(words)), "<u4")
         dividers = np.flatnonzero(ids == self._divider_ids[0])
         if len(self._divider_ids) != 1 or len(dividers) != len(words) - 1:

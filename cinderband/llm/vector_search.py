@@ -5,8 +5,8 @@ score. Vectors are rotated so that the leading components carry most of the ener
 over those, plus the product of the residual lengths, bounds each score. Only pairs whose bound is
 high enough are scored, on the original components. See Li et al., "FEXIPRO" (2017).
 
-The longest items first give every query a score to beat. Queries and items are then dealt into blocks
-by id, so equal vectors cannot pile up, and each pair of blocks is one bounded piece of work.
+The longest items first give every query a score to beat. Queries and items are then dealt into
+blocks by id, so equal vectors cannot pile up, and each pair of blocks is one bounded piece of work.
 """
 
 import math
@@ -131,7 +131,7 @@ class _Vectors:
 
 
 def _search(queries: _Vectors, items: _Vectors, floors: np.ndarray, k: int) -> pa.Table:
-    """Each query's k best items that reach its floor. The floors rise in place as items are found."""
+    """Each query's k best items that reach its floor. The floors rise in place meanwhile."""
     by_length = np.lexsort((items.ids, -items.lengths))
     found = [np.empty(0, [("query", int), ("item", int), ("score", items.components.dtype)])]
     for first in range(0, len(queries.ids), _TILE_QUERIES):

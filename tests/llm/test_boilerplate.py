@@ -19,7 +19,9 @@ def test_a_line_goes_only_where_its_share_of_the_site_is_high(spark, join_strate
         for i in range(total)
     ]
     cleaned = remove_boilerplate(pages(spark, [(i, *row) for i, row in enumerate(rows)]), ratio=0.3)
-    wanted = [text.removesuffix("\n menu\r") if site in ("a", None) else text for site, text in rows]
+    wanted = [
+        text.removesuffix("\n menu\r") if site in ("a", None) else text for site, text in rows
+    ]
     assert by_id(cleaned, "text") == wanted
 
 
@@ -54,9 +56,13 @@ def test_an_empty_table(spark):
 
 
 def test_a_hot_group_is_spread_over_the_tasks_of_its_join(spark, shuffled_joins):
-    rows = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    rows = spark.range(9000).withColumn(
+        "key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    )
     facts = rows.groupBy("key").agg(F.count("*").alias("members")).where("key <> 1")
-    joined = GroupFacts.store(facts, ["key"]).attach(rows).withColumn("task", F.spark_partition_id())
+    joined = GroupFacts.store(facts, ["key"]).attach(rows).withColumn(
+        "task", F.spark_partition_id()
+    )
     found = joined.toPandas()
     assert found.members.fillna(0).value_counts().to_dict() == {1: 5999, 3000: 3000, 0: 1}
     assert found.task.value_counts().max() < 1.2 * 9000 / 8

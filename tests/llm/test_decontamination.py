@@ -27,7 +27,9 @@ def test_copies_and_long_excerpts_of_every_size_are_found(spark, rng, shard_keys
     planted += [excerpt(item, 0.8) for item in items]
     clean = [excerpt(item, 0.6) for item in items[1:]] + [" ".join(items[4].split()[::-1])]
     texts = [f"{prose(rng, i)} {text} {prose(rng, 30)}" for i, text in enumerate(planted + clean)]
-    marked = find_leaks(documents(spark, texts), benchmark(spark, items), Overlap(shard_keys=shard_keys))
+    marked = find_leaks(
+        documents(spark, texts), benchmark(spark, items), Overlap(shard_keys=shard_keys)
+    )
     assert items_found(marked) == [[i % 8] for i in range(len(planted))] + [[]] * len(clean)
 
 

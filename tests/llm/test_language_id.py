@@ -25,7 +25,9 @@ def test_held_out_texts_are_identified_with_calibrated_scores(spark, rng):
     short = identify_language(labelled(spark, rng, 1500, 2), model).toPandas()
     accuracy = (short.lang == short.lang_pred).mean()
     assert accuracy > 0.85 and short.score.mean() == pytest.approx(accuracy, abs=0.03)
-    assert identify_language(labelled(spark, rng, 60, 40), model).where("lang <> lang_pred").isEmpty()
+    assert identify_language(
+        labelled(spark, rng, 60, 40), model
+    ).where("lang <> lang_pred").isEmpty()
 
 
 def test_odd_rows(spark, rng):

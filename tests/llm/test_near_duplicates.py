@@ -54,7 +54,9 @@ def test_chains_the_threshold_and_odd_rows(spark, rng):
     stream, edge, long = words(rng, 300), words(rng, 102), prose(rng, 60_000)
     texts = [" ".join(stream[start : start + 100]) for start in rng.permutation(30) * 5]
     texts += [" ".join(edge), " ".join(edge[:87]), " ".join(edge[16:])]
-    texts += [None, None, "", " \t", "One", "one\r\n", "one two", "ONE\vTWO", "one\xa0two", "É", "é"]
+    texts += [
+        None, None, "", " \t", "One", "one\r\n", "one two", "ONE\vTWO", "one\xa0two", "É", "é"
+    ]
     texts += ["a a a", "a a a a a", "a\0", "a", long, edited(rng, long, 500)]
     odd = [(3, texts[3]), (90, "lone"), (90, "lone"), (90, "one"), (None, "one"), (None, None)]
     assert_exact(spark, [*enumerate(texts), *odd])

@@ -29,7 +29,9 @@ def plain_pieces(rows, capacity):
 def loads(placed):
     """The load of every sequence, after checking that it has no gap or overlap."""
     found = []
-    for _, rows in groupby(placed.sort("sequence_id", "offset", "length").collect(), lambda x: x[-2]):
+    for _, rows in groupby(
+        placed.sort("sequence_id", "offset", "length").collect(), lambda x: x[-2]
+    ):
         rows = list(rows)
         *offsets, load = accumulate((row.length or 0 for row in rows), initial=0)
         assert [row.offset for row in rows] == offsets

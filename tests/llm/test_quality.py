@@ -28,7 +28,9 @@ def test_scores_are_the_posterior_of_two_gaussians(spark, rng):
     for members in (rows[label == 0], rows[label == 1]):
         covariance, centred = np.cov(members.T, bias=True), rows - members.mean(axis=0)
         distances = (centred @ np.linalg.inv(covariance) * centred).sum(axis=1)
-        densities.append((len(members) + 1) * np.exp(-distances / 2) / np.linalg.det(covariance) ** 0.5)
+        densities.append(
+            (len(members) + 1) * np.exp(-distances / 2) / np.linalg.det(covariance) ** 0.5
+        )
     wanted = densities[1] / sum(densities)
     assert by_id(quality.score_quality(docs, model), "score") == pytest.approx(wanted)
 
@@ -40,7 +42,9 @@ def test_unseen_prose_and_junk_are_told_apart_among_odd_rows(spark, rng):
 
     texts = [text(i % 4, size) for i, size in enumerate(rng.integers(20, 400, 120))]
     odd = [(200, None), (201, ""), (202, text(3, 100_000)), (0, texts[0]), (None, texts[0])]
-    docs = quality.with_statistics(with_clashing_columns(documents(spark, [*enumerate(texts), *odd])))
+    docs = quality.with_statistics(
+        with_clashing_columns(documents(spark, [*enumerate(texts), *odd]))
+    )
     model = quality.fit_quality(docs, labels_of(spark, [1, 0] * 40))
     scores = by_id(quality.score_quality(docs, model), "score")
     assert [score >= 0.5 for score in scores[82:122]] == [True, False] * 20

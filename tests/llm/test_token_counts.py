@@ -1,6 +1,5 @@
 """Token counts against enumeration, and against an independent unigram tokenizer."""
 
-import pytest
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
@@ -8,7 +7,9 @@ from cinderband.llm.tables import read_documents, tokenizer_file
 from cinderband.llm.token_counts import WORD_MARK, UnigramModel, count_tokens
 from tests.llm.corpus import by_id, documents, in_order, prose, rows_of, with_clashing_columns
 
-PIECES = {"▁": -2, "a": -1, "b": -1, "ab": -2, "▁a": -2, "aba": -4, "bab": -2, "cb": -1, "▁abba": -3}
+PIECES = {
+    "▁": -2, "a": -1, "b": -1, "ab": -2, "▁a": -2, "aba": -4, "bab": -2, "cb": -1, "▁abba": -3
+}
 MODEL = UnigramModel(PIECES, byte_score=-8)
 
 

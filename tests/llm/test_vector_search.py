@@ -33,7 +33,9 @@ def test_results_are_exact_across_blocks(spark, rng, shape):
 
 
 def test_odd_rows_and_fewer_items_than_k(spark):
-    usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (1, [0.5, 9.0]), (2, [-3.0]), (3, []), (4, [0.5, 1.0])]
+    usable = [
+        (1, [1.0, 2.0]), (1, [1.0, 2.0]), (1, [0.5, 9.0]), (2, [-3.0]), (3, []), (4, [0.5, 1.0])
+    ]
     broken = [(5, None), (6, [1.0, None]), (7, [np.nan, 1.0]), (8, [-np.inf]), (None, [9.0, 9.0])]
     items = with_clashing_columns(table(spark, usable + broken, "double"))
     found = top_inner_products(items.where("vec_id IN (1, 5, 6, 7)"), items, 20)
