@@ -139,6 +139,11 @@ def intersection(a: Geometry, b: Geometry) -> Column:
     return _call("intersection", a, b)
 
 
+def difference(a: Geometry, b: Geometry) -> Column:
+    """The land of one valid geometry that another does not cover."""
+    return _call("difference", a, b)
+
+
 def within_distance(a: Geometry, b: Geometry, distance: Number) -> Column:
     """Whether two valid, non-empty geometries are at most a distance apart."""
     return _call("within_distance", a, b, _double(distance))
