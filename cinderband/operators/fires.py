@@ -13,7 +13,13 @@ from cinderband.functions.values import (
     null_if,
     trimmed_or_null,
 )
-from cinderband.operators.geometry import has_land, measure_area, with_geometry
+from cinderband.operators.geometry import (
+    has_land,
+    measure_area,
+    repair_geometry,
+    unproject,
+    with_geometry,
+)
 from cinderband.operators.relational import with_costly
 
 SEASON = "season_start_year"
@@ -53,9 +59,13 @@ def footprint(meridian: Column | int, shift: bool, invalid: Column) -> Column:
 
 
 def make_footprints(df: DataFrame, dst: int = config.MGA_ZONE_56) -> DataFrame:
-    """Turn ``geom`` in degrees into a valid footprint; ``was_repaired`` describes the input."""
+    """Turn ``geom`` into a valid footprint in metres; ``was_repaired`` describes the input."""
+    if crs.crs_of(df) == dst:
+        return repair_geometry(df)
     checked = with_costly(df, "was_repaired", ~st.is_valid("geom"))
-    shift = crs.needs_datum_shift(crs.crs_of(df))
+    if crs.crs_of(df) in crs.MAP_ZONES:
+        checked = unproject(checked)
+    shift = crs.needs_datum_shift(crs.crs_of(checked))
     geom = footprint(crs.central_meridian(dst), shift, F.col("was_repaired"))
     return with_geometry(checked, geom, dst)
 

@@ -2,16 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from cinderband.sources.schemas import require_columns
 from cinderband.storage import files
 
-
-def _reader(spark: SparkSession, **options: object) -> DataFrameReader:
-    # Without enforceSchema, a file whose header differs from the schema fails and is not misread.
-    return spark.read.options(header=True, enforceSchema=False, encoding="UTF-8", **options)
+# Without enforceSchema, a file whose header differs from the schema fails and is not misread.
+_HEADED = {"header": True, "enforceSchema": False, "encoding": "UTF-8"}
+PSV_OPTIONS = _HEADED | {"sep": "|", "quote": ""}
+_CSV_OPTIONS = _HEADED | {"escape": '"'}
 
 
 def read_psv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -20,12 +20,17 @@ def read_psv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     An empty field is null. Leading zeros, outer spaces, stray quotes and backslashes are kept. The
     header may be in any case and may name further columns.
     """
+    reader = spark.read.options(**PSV_OPTIONS).schema(psv_schema(spark, path, columns))
+    return reader.csv(path).select(*columns)
+
+
+def psv_schema(spark: SparkSession, path: str, columns: Sequence[str]) -> StructType:
+    """The columns in the header of pipe-separated files. Stops if any of these is not there."""
     files.require(spark, [path])
     header = spark.read.text(path).first()
     names = header.value.lstrip("\N{BYTE ORDER MARK}").lower().split("|") if header else columns
     require_columns(path, names, columns)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return _reader(spark, sep="|", quote="").schema(schema).csv(path).select(*columns)
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def read_csv_typed(spark: SparkSession, path: str, overrides: Mapping[str, DataType]) -> DataFrame:
@@ -34,9 +39,9 @@ def read_csv_typed(spark: SparkSession, path: str, overrides: Mapping[str, DataT
     Overrides apply while reading, since a cast afterwards cannot bring back leading zeros.
     """
     files.require(spark, [path])
-    inferred = _reader(spark, escape='"', inferSchema=True).csv(path).schema
+    inferred = spark.read.options(**_CSV_OPTIONS, inferSchema=True).csv(path).schema
     types = {field.name.lower(): field.dataType for field in inferred}
     declared = {name.lower(): data_type for name, data_type in overrides.items()}
     require_columns(path, types, declared)
     schema = StructType([StructField(*column) for column in (types | declared).items()])
-    return _reader(spark, escape='"').schema(schema).csv(path)
+    return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)

@@ -14,17 +14,17 @@ from cinderband.storage import files
 FOOTER_KEY = "geo"
 
 
-def geoparquet_options(df: DataFrame) -> dict[str, str]:
+def geoparquet_options(df: DataFrame, name: str = "geom") -> dict[str, str]:
     """Arguments for ``DataFrameWriter.save`` that write zstd GeoParquet, one file per task."""
     writer = jvm.geoparquet_format(df.sparkSession)
-    column = {"encoding": "WKB", "geometry_types": [], "crs": describe_crs(crs.crs_of(df))}
-    footer = {"version": "1.1.0", "primary_column": "geom", "columns": {"geom": column}}
+    column = {"encoding": "WKB", "geometry_types": [], "crs": describe_crs(crs.crs_of(df, name))}
+    footer = {"version": "1.1.0", "primary_column": name, "columns": {name: column}}
     return {"format": writer, "compression": "zstd", FOOTER_KEY: json.dumps(footer)}
 
 
-def write_geoparquet(df: DataFrame, path: str) -> None:
-    """Write or replace a dataset in the coordinate system that ``geom`` declares."""
-    files.replacing(df, path).save(path, **geoparquet_options(df))
+def write_geoparquet(df: DataFrame, path: str, column: str = "geom") -> None:
+    """Write or replace a dataset in the coordinate system that its geometry column declares."""
+    files.replacing(df, path).save(path, **geoparquet_options(df, column))
 
 
 def write_table(df: DataFrame, path: str) -> None:

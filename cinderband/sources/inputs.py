@@ -1,15 +1,20 @@
-"""The input folder. Each input is a Parquet table, or the files in which it is published."""
+"""The raw inputs. Each is a Parquet table, or the files in which it is published."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from cinderband import jvm
-from cinderband.errors import MissingInputError
-from cinderband.sources.delimited import read_csv_typed, read_psv
+from cinderband.config import STUDY_STATE
+from cinderband.errors import MissingInputError, SettingError
+from cinderband.sources.delimited import PSV_OPTIONS, psv_schema, read_csv_typed, read_psv
+from cinderband.sources.feed import PROPERTIES
+from cinderband.sources.geoparquet import FOOTER_KEY, read_geoparquet
 from cinderband.sources.schemas import SCHEMAS, require_columns
 from cinderband.sources.shapefiles import read_shapefiles
 from cinderband.sources.workbooks import read_workbooks
@@ -27,31 +32,64 @@ PUBLISHED_FORMATS = {
     "zone_boundaries": "shp",
 }
 
+# A fire record that was downloaded by other means has the service's names for its columns.
+_OWN_NAMES = {published: name for name, published in PROPERTIES.items()}
+
+
+@dataclass(frozen=True)
+class Source:
+    """What a job reads. Every job takes one of these in place of its input folder.
+
+    An input lies at its entry in ``paths`` (a file, a folder or a glob), or else at
+    ``<folder>/<name>.<extension>``. With ``stored``, the folder of a finished study, questions are
+    answered from that study's tables and for its state.
+    """
+
+    folder: str | None = None
+    paths: Mapping[str, str] = field(default_factory=dict)
+    state: str = STUDY_STATE
+    stored: str | None = None
+
+    def __post_init__(self):
+        if unknown := sorted(set(self.paths) - set(SCHEMAS)):
+            raise SettingError(f"unknown inputs {unknown}; the inputs are {list(SCHEMAS)}")
+
+    @classmethod
+    def of(cls, folder: "Folder") -> Self:
+        """A source as it is, or the source that a plain input folder stands for."""
+        return folder if isinstance(folder, cls) else cls(folder)
+
+
+type Folder = str | Source
+
+
+class _Location(NamedTuple):
+    path: str
+    format: str
+
 
 class Inputs:
-    """Reads ``<folder>/<name>.<extension>``, which may be one file or a folder of them."""
+    """Finds and reads the inputs of a source."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: Folder):
         jvm.install(spark)
         self.spark = spark
-        self.folder = folder
-        self._formats: dict[str, str | None] = {}
+        self.source = Source.of(folder)
+        self._locations: dict[str, _Location | None] = {}
 
     def require(self, *names: str) -> None:
         """Stop, naming every one of these inputs that is missing."""
-        missing = [name for name in names if self._format_of(name) is None]
+        paths, missing = self.source.paths, [x for x in names if self._locate(x) is None]
         if missing:
-            raise MissingInputError(f"missing input in {self.folder}: {', '.join(missing)}")
-
-    def path(self, name: str) -> str:
-        """Where an input lies."""
-        self.require(name)
-        return f"{self.folder}/{name}.{self._format_of(name)}"
+            where = f" in {self.source.folder}" if self.source.folder else ""
+            named = (f"{name} ({paths[name]})" if name in paths else name for name in missing)
+            raise MissingInputError(f"missing input{where}: {', '.join(named)}")
 
     def read(self, name: str) -> DataFrame:
         """One input in its declared schema."""
-        path, schema = self.path(name), SCHEMAS[name]
-        match self._format_of(name):
+        self.require(name)
+        (path, file_format), schema = self._locate(name), SCHEMAS[name]
+        match file_format:
             case "psv":
                 return read_psv(self.spark, path, schema.names)
             case "xlsx":
@@ -60,27 +98,66 @@ class Inputs:
                 return read_shapefiles(self.spark, path, [x for x in schema.names if x != "geom"])
             case "csv":
                 inferred = read_csv_typed(self.spark, path, {"sa1_code_2021": StringType()})
-                return inferred.select(*(F.col(x.name).cast(x.dataType) for x in schema))
+                return _declared(inferred, path, schema)
             case _:
-                self._require_columns(path, schema.names)
-                return self.spark.read.schema(schema).parquet(path).select(*schema.names)
-
-    def _require_columns(self, path: str, columns: Sequence[str]) -> None:
-        """A declared column that the files lack would silently read as null, so stop instead."""
-        if sample := files.first_file(self.spark, path, ".parquet"):
-            partitions = re.findall(r"/(\w+)=", sample)
-            require_columns(
-                path, [*files.parquet_columns(self.spark, sample), *partitions], columns
-            )
+                return self._read_parquet(path, schema)
 
     def read_all(self, *names: str) -> list[DataFrame]:
         """Several inputs, after checking that all of them are there."""
         self.require(*names)
         return [self.read(name) for name in names]
 
-    def _format_of(self, name: str) -> str | None:
-        if name not in self._formats:
-            options = ("parquet", PUBLISHED_FORMATS.get(name, "parquet"))
-            present = (x for x in options if files.exists(self.spark, f"{self.folder}/{name}.{x}"))
-            self._formats[name] = next(present, None)
-        return self._formats[name]
+    def stream(self, name: str, batch_bytes: int) -> DataFrame:
+        """A Parquet or pipe-separated input as a stream of its files, each read once, in place."""
+        schema = self.read(name).schema
+        path, file_format = self._locate(name)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        # Without this, files dated over a week before the newest one would be passed over.
+        reader = reader.option("maxFileAge", "36500d")
+        if file_format == "psv":
+            reader = reader.options(**PSV_OPTIONS).schema(
+                psv_schema(self.spark, path, schema.names)
+            )
+            return reader.csv(files.as_glob(path)).select(*schema.names)
+        return reader.schema(schema).parquet(files.as_glob(path)).select(*schema.names)
+
+    def fingerprint(self, names: Sequence[str]) -> str:
+        """A digest of the path, size and modification time of every file of these inputs."""
+        self.require(*names)
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load([self._locate(name).path for name in names])
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        count, size, digest = listing.agg(F.count("*"), F.sum("length"), digest).first()
+        return f"{count} files, {size} bytes, {digest}"
+
+    def _read_parquet(self, path: str, schema: StructType) -> DataFrame:
+        """GeoParquet says itself which column is the geometry, and in which coordinate system."""
+        if sample := files.first_file(self.spark, path, ".parquet"):
+            is_spatial = "geom" in schema.names
+            if is_spatial and files.parquet_footer_value(self.spark, sample, FOOTER_KEY):
+                features = read_geoparquet(self.spark, path).withColumnsRenamed(_OWN_NAMES)
+                return _declared(features, path, schema)
+            # A declared column that the files lack would silently read as null.
+            stored = [*files.parquet_columns(self.spark, sample), *re.findall(r"/(\w+)=", sample)]
+            require_columns(path, [name.lower() for name in stored], schema.names)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+
+    def _locate(self, name: str) -> _Location | None:
+        if name not in self._locations:
+            options = (x for x in self._options(name) if files.exists(self.spark, x.path))
+            self._locations[name] = next(options, None)
+        return self._locations[name]
+
+    def _options(self, name: str) -> list[_Location]:
+        folder, published = self.source.folder, PUBLISHED_FORMATS.get(name, "parquet")
+        if path := self.source.paths.get(name):
+            is_parquet = files.first_file(self.spark, path, ".parquet")
+            return [_Location(path, "parquet" if is_parquet else published)]
+        return [_Location(f"{folder}/{name}.{x}", x) for x in ("parquet", published) if folder]
+
+
+def _declared(df: DataFrame, path: str, schema: StructType) -> DataFrame:
+    """The declared columns, whatever their case. A geometry keeps its own coordinate system."""
+    require_columns(path, [name.lower() for name in df.columns], schema.names)
+    typed = (F.col(x.name).cast(x.dataType).alias(x.name) for x in schema if x.name != "geom")
+    return df.select(*typed, *({"geom"} & set(schema.names)))

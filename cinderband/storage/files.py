@@ -37,16 +37,21 @@ def require(spark: SparkSession, paths: Iterable[str]) -> None:
         raise MissingInputError(f"missing input: {', '.join(missing)}")
 
 
-def first_file(spark: SparkSession, folder: str, suffix: str) -> str | None:
-    """Any one file with this suffix at or below a path, found without listing the rest."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.isDirectory(path):
-        return folder if folder.endswith(suffix) and file_system.exists(path) else None
-    listing = file_system.listFiles(path, True)
-    while listing.hasNext():
-        found = listing.next().getPath().toString()
-        if found.endswith(suffix) and "/_temporary/" not in found:
-            return found
+def as_glob(path: str) -> str:
+    """A pattern for what this path names. A stream takes a single file only in that form."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent or '.'}/{{{name}}}"
+
+
+def first_file(spark: SparkSession, pattern: str, suffix: str) -> str | None:
+    """Any one file with this suffix at or below a path or glob, found without listing the rest."""
+    file_system, path = _resolve(spark, pattern)
+    for match in file_system.globStatus(path) or ():
+        listing = file_system.listFiles(match.getPath(), True)
+        while listing.hasNext():
+            found = listing.next().getPath().toString()
+            if found.endswith(suffix) and "/_temporary/" not in found:
+                return found
     return None
 
 
@@ -73,9 +78,22 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
+    write_pieces(spark, path, [text])
+
+
+def write_pieces(spark: SparkSession, path: str, pieces: Iterable[str]) -> None:
+    """Write a UTF-8 file piece by piece."""
     file_system, hadoop_path = _resolve(spark, path)
     with closing(file_system.create(hadoop_path, True)) as stream:
-        stream.write(text.encode())
+        for piece in pieces:
+            stream.write(piece.encode())
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path, not yet in use, on the same file system."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.rename(hadoop_path, _resolve(spark, target)[1]):
+        raise SettingError(f"cannot move {path} to {target}")
 
 
 def _parquet_footer(spark: SparkSession, path: str) -> JavaObject:

@@ -59,7 +59,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """In this block Spark drops each query's shuffle files as it ends, not at some later time."""
-    return using_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    return using_settings(
+        spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    )
 
 
 def materialize(df: DataFrame) -> DataFrame:
