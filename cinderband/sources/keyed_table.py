@@ -1,4 +1,4 @@
-"""A Parquet table with one row per key that takes inserts, updates and deletes.
+"""A Parquet table with one row per key that takes appends, updates and deletes.
 
 Every change is one ordinary Spark write into a new numbered folder, and counts only once that write
 has committed. A stop therefore leaves the old table or the new one, never a mix, and a change costs
@@ -9,6 +9,7 @@ the latest snapshot serve only to read old versions, and the owner may remove th
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,21 +20,22 @@ from cinderband.operators.relational import latest_per_key, union_parts
 from cinderband.sources.geoparquet import write_table
 from cinderband.storage import files
 
-# After this many changes the table is written out whole, so that reads stay short.
-_CHANGES_PER_SNAPSHOT = 16
-
-_COMMITTED = re.compile(r"(.*/(\d+)-(snapshot|changes))/_SUCCESS")
+_VERSION_FILE = r"(.*/(\d+)-(snapshot|append|changes))/[^/]+"
 
 
 class _Version(NamedTuple):
     number: int
-    is_snapshot: bool
+    kind: str
     path: str
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table for one writer at a time. Versions are numbered from 0."""
+    """A table for one writer at a time. Versions are numbered from 0.
+
+    Naming the version of a write makes a repeat harmless: it takes the place of the earlier
+    attempt.
+    """
 
     spark: SparkSession
     folder: str
@@ -45,59 +47,64 @@ class KeyedTable:
         return max((version.number for version in self._chain(None)), default=-1)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the latest."""
+        """The rows as of a version, by default the latest. Without merges, this is a plain scan."""
         chain = self._chain(version)
-        snapshots = [x.path for x in chain if x.is_snapshot]
-        rows = self.spark.read.schema(self.schema).parquet(*snapshots)
-        logs = [self._read_changes(x) for x in chain if not x.is_snapshot]
-        if not logs:
+        plain = list(takewhile(lambda x: x.kind != "changes", chain))
+        rows = self.spark.read.schema(self.schema).parquet(*(x.path for x in plain))
+        if plain == chain:
             return rows
-        changes = union_parts(logs)
-        if len(logs) > 1:
-            changes = latest_per_key(changes, self.keys, ["_version"])
-        return self._apply(rows if snapshots else rows.limit(0), changes)
+        changes = self._latest_changes(chain[len(plain) :])
+        untouched = rows.join(changes, list(self.keys), "left_anti") if plain else rows
+        names = self.schema.names
+        return untouched.select(*names).union(changes.where("_gone IS NOT TRUE").select(*names))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole table."""
-        self._write(rows, self.version() + 1 if version is None else version, "snapshot")
+        self._write(rows, version, "snapshot")
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add rows whose keys are not in the table."""
+        self._write(rows, version, "append")
 
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None
     ) -> None:
-        """Insert or replace rows and delete keys. No key may be in both, or in either twice.
-
-        Naming the version makes a repeat harmless: it takes the place of the earlier attempt.
-        """
-        version = self.version() + 1 if version is None else version
+        """Insert or replace rows and delete keys. No key may be in both, or in either twice."""
         changes = upserts.select(*self.schema.names, F.lit(False).alias("_gone"))
         if deletes is not None:
             changes = union_parts([changes, deletes.select(*self.keys, F.lit(True).alias("_gone"))])
-        if len(self._chain(version - 1)) < _CHANGES_PER_SNAPSHOT:
-            self._write(changes, version, "changes", "_gone")
-        else:
-            self.replace(self._apply(self.read(version - 1), changes), version)
+        self._write(changes, version, "changes", "_gone")
 
-    def _read_changes(self, version: _Version) -> DataFrame:
-        flagged = StructType([*self.schema, StructField("_gone", BooleanType())])
-        changes = self.spark.read.schema(flagged).parquet(version.path)
-        return changes.withColumn("_version", F.lit(version.number))
+    def compact(self) -> None:
+        """Write the latest version out whole, so that reads no longer apply the merges before it.
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, list(self.keys), "left_anti").select(*self.schema.names)
-        return untouched.union(changes.where("not _gone").select(*self.schema.names))
+        The version keeps its number, so a stream that numbers its writes can carry on afterwards.
+        """
+        chain = self._chain(None)
+        if chain and chain[-1].kind != "snapshot":
+            self.replace(self.read(), chain[-1].number)
 
-    def _write(self, rows: DataFrame, version: int, kind: str, *extra: str) -> None:
+    def _latest_changes(self, versions: list[_Version]) -> DataFrame:
+        flagged = StructType([*self.schema, StructField("_gone", BooleanType())])
+        changes = self.spark.read.schema(flagged).parquet(*(x.path for x in versions))
+        if len(versions) == 1:
+            return changes
+        number = F.regexp_extract("_metadata.file_path", _VERSION_FILE, 2).cast("long")
+        return latest_per_key(changes.withColumn("_version", number), self.keys, ["_version"])
+
+    def _write(self, rows: DataFrame, version: int | None, kind: str, *extra: str) -> None:
+        version = self.version() + 1 if version is None else version
         declared = (
             F.col(x.name).cast(x.dataType).alias(x.name, metadata=x.metadata) for x in self.schema
         )
         write_table(rows.select(*declared, *extra), f"{self.folder}/{version:08d}-{kind}")
 
     def _chain(self, upto: int | None) -> list[_Version]:
-        """The last snapshot up to a version, and the changes after it."""
+        """The last snapshot up to a version, and the writes after it."""
         chain = []
         for marker in files.matching(self.spark, f"{self.folder}/*/_SUCCESS"):
-            path, number, kind = _COMMITTED.fullmatch(marker).groups()
-            version = _Version(int(number), kind == "snapshot", path)
+            path, number, kind = re.fullmatch(_VERSION_FILE, marker).groups()
+            version = _Version(int(number), kind, path)
             if upto is None or version.number <= upto:
-                chain = [version] if version.is_snapshot else [*chain, version]
+                chain = [version] if kind == "snapshot" else [*chain, version]
         return chain

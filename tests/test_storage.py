@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,10 +11,9 @@ from pyspark.sql.types import StructType
 from cinderband.errors import SettingError
 from cinderband.operators.relational import dictionary_encode, total_before
 from cinderband.session import using_settings
-from cinderband.sources import keyed_table
 from cinderband.sources.geoparquet import write_table
 from cinderband.sources.keyed_table import KeyedTable
-from cinderband.storage import scratch
+from cinderband.storage import files, scratch
 
 
 @pytest.fixture
@@ -25,8 +25,7 @@ def rows(table, values):
     return table.spark.createDataFrame(list(values.items()), table.schema)
 
 
-def test_merges_apply_in_order_across_snapshots(table, rng, monkeypatch):
-    monkeypatch.setattr(keyed_table, "_CHANGES_PER_SNAPSHOT", 3)
+def test_merges_apply_in_order_across_snapshots(table, rng):
     assert (table.version(), table.read().count()) == (-1, 0)
     history = [{}]
     for step in range(7):
@@ -34,11 +33,37 @@ def test_merges_apply_in_order_across_snapshots(table, rng, monkeypatch):
         upserts, deletes = dict.fromkeys(keys[:3], str(step) if step % 3 else None), keys[3:5]
         table.merge(rows(table, upserts), rows(table, dict.fromkeys(deletes)))
         history.append({k: v for k, v in (history[-1] | upserts).items() if k not in deletes})
+        if step % 3 == 2:
+            table.compact()
     stored = [sorted(map(tuple, table.read(version).collect())) for version in range(7)]
     assert stored == [sorted(state.items()) for state in history[1:]]
     assert len(list(Path(table.folder).glob("*snapshot"))) == 2
 
 
+def test_forty_appends_write_each_row_once_and_read_without_a_shuffle(table):
+    for key in range(40):
+        table.append(table.spark.range(key, key + 1, 1, 1).selectExpr("id AS key", "'v' AS value"))
+    written = Path(table.folder).glob("*/part-*")
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 40
+    stored = table.read()
+    assert sorted(row.key for row in stored.collect()) == list(range(40))
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_deleted_key_can_be_appended_again(table):
+    table.append(rows(table, {1: "first", 2: "first"}))
+    table.merge(rows(table, {}), rows(table, {1: None}))
+    table.append(rows(table, {1: "again"}))
+    assert sorted(map(tuple, table.read().collect())) == [(1, "again"), (2, "first")]
+
+
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    outer = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inner = scratch.materialize(outer).inputFiles()
+    assert outer.count() == 3 and inner and not any(files.exists(spark, file) for file in inner)
+
+
 def test_a_failed_merge_leaves_the_old_table_and_a_repeat_takes_its_own_place(table):
     table.replace(rows(table, {1: "old", 2: "old"}))
     failing = F.when(F.col("key") == 2, F.raise_error("stopped")).otherwise("new")
