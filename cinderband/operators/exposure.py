@@ -18,7 +18,9 @@ from cinderband.operators.fires import SEASON
 from cinderband.operators.relational import sum_along_axis
 from cinderband.operators.spatial_join import band_hits, band_join
 
-PAIR_COLUMNS = ("address_pid", "fire_id", "band_m", SEASON)
+PAIR_KEY = ("address_pid", "fire_id", "band_m")
+PAIR_COLUMNS = (*PAIR_KEY, SEASON)
+PAIR_SCHEMA = f"address_pid string, fire_id bigint, band_m int, {SEASON} int"
 PLACE_COLUMNS = ("address_pid", "mb_2021_code", "locality_pid", "postcode")
 MEASURES = (
     "min_band_m",

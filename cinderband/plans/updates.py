@@ -19,11 +19,11 @@ from cinderband.operators.addresses import address_release
 from cinderband.operators.changes import classify_revisions, compare_versions, with_outcome
 from cinderband.operators.fires import prepare_hazards, wildfire_footprints
 from cinderband.operators.relational import with_fields
-from cinderband.plans.study import Study
+from cinderband.plans.study import Study, open_study
 from cinderband.sources import feed
 from cinderband.sources.feature_service import resume_point
 from cinderband.sources.geoparquet import read_geoparquet, write_geoparquet
-from cinderband.sources.inputs import Inputs
+from cinderband.sources.inputs import Folder, Inputs
 from cinderband.sources.keyed_table import KeyedTable
 from cinderband.sources.schemas import SCHEMAS
 from cinderband.sources.store import Store
@@ -32,7 +32,7 @@ from cinderband.storage.scratch import materialize, materialize_measured
 log = logging.getLogger(__name__)
 
 _RAW_SUMMARY = ("firetype", "firename", "fireyear", "intensity", "areaha")
-_PAIR_KEY = ["address_pid", "fire_id", "band_m"]
+_PAIR_KEY = list(exposure.PAIR_KEY)
 
 
 def fire_store(spark: SparkSession, folder: str) -> KeyedTable:
@@ -48,10 +48,10 @@ def _seeded_fire_store(study: Study, output: str | None) -> KeyedTable:
     return store
 
 
-def check_crawls(pages: DataFrame) -> DataFrame:
+def check_crawls(delivered: DataFrame) -> DataFrame:
     """The completeness of each crawl. A shortfall is logged as a warning and stops nothing."""
     crawls, short = materialize_measured(
-        feed.crawl_completeness(pages), F.count_if(~F.col("count_matches"))
+        feed.crawl_completeness(delivered), F.count_if(~F.col("count_matches"))
     )
     if short:
         log.warning("%d crawls fetched a different number of fires than was advertised", short)
@@ -61,15 +61,16 @@ def check_crawls(pages: DataFrame) -> DataFrame:
 def load_feed(pages: DataFrame, folder: str) -> DataFrame:
     """Add the pages not yet loaded as part files, and merge all into one GeoParquet dataset."""
     spark = pages.sparkSession
-    schema = feed.feature_versions(pages).schema
+    schema = feed.deliveries(pages).schema
     parts = KeyedTable(spark, f"{folder}/parts", schema, ["request_id", "position"])
     unseen = pages.dropDuplicates(["request_id"]).join(parts.read(), "request_id", "left_anti")
-    parts.merge(feed.feature_versions(unseen))
-    versions = parts.read()
+    parts.append(feed.deliveries(unseen))
+    delivered = parts.read()
+    versions = delivered.where(F.isnotnull("objectid")).drop("crawl_id", "outcome", "count")
     if versions.isEmpty():
         raise MissingInputError(f"nothing to merge in {folder}: no good page holds a keyed feature")
     write_geoparquet(feed.latest_features(versions).drop("position"), f"{folder}/fires")
-    check_crawls(pages)
+    check_crawls(delivered)
     return read_geoparquet(spark, f"{folder}/fires")
 
 
@@ -79,7 +80,7 @@ def append_new_fires(store: KeyedTable, features: DataFrame) -> int:
     log.info("resuming after key %d, with %d fires stored", key, rows)
     later, count = materialize_measured(features.where(F.col("objectid") > key))
     if count:
-        store.merge(later)
+        store.append(later)
     return key
 
 
@@ -113,14 +114,14 @@ class ExposureTables:
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Self:
         """The tables in a folder, which may be empty."""
-        pair = "address_pid string, fire_id bigint, band_m int, season_start_year int"
+        pair = StructType.fromDDL(exposure.PAIR_SCHEMA)
         measured = (
             "address_pid string, min_band_m int, fires_on_site bigint, "
             "fires_within_max_band bigint, last_burnt_season int, last_fire_nearby_season int"
         )
         return cls(
             fire_store(spark, f"{folder}/fires"),
-            KeyedTable(spark, f"{folder}/pairs", StructType.fromDDL(pair), _PAIR_KEY),
+            KeyedTable(spark, f"{folder}/pairs", pair, _PAIR_KEY),
             KeyedTable(spark, f"{folder}/exposure", StructType.fromDDL(measured), ["address_pid"]),
         )
 
@@ -168,22 +169,23 @@ def merge_release(store: KeyedTable, release: DataFrame) -> DataFrame:
     return changes.select("address_pid", "outcome", *points)
 
 
-def ingest_fire_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def ingest_fire_feed(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """The logged pages as one typed GeoParquet dataset with each fire's latest version."""
-    fires = load_feed(Study(spark, folder).pages, Store(spark, output).path("feed"))
+    fires = load_feed(open_study(spark, folder).pages, Store(spark, output).path("feed"))
     key, *properties = feed.PROPERTIES
     described = with_fields(fires, st.counts("geom"))
     return described.select(key, "request_id", *properties, "geom_type", "vertices")
 
 
-def feed_completeness(spark: SparkSession, folder: str) -> DataFrame:
+def feed_completeness(spark: SparkSession, folder: Folder) -> DataFrame:
     """For each crawl of the fire service: did it finish, and did it fetch what was advertised?"""
-    return check_crawls(Study(spark, folder).pages)
+    pages = open_study(spark, folder).pages.dropDuplicates(["request_id"])
+    return check_crawls(feed.deliveries(pages))
 
 
-def resume_fire_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def resume_fire_ingest(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """The fire record after appending the feed's fires beyond its highest key."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     store = _seeded_fire_store(study, output)
     key = append_new_fires(store, study.feed_fires)
     return store.read().select(
@@ -194,19 +196,21 @@ def resume_fire_ingest(spark: SparkSession, folder: str, output: str | None = No
     )
 
 
-def upsert_fire_revisions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def upsert_fire_revisions(
+    spark: SparkSession, folder: Folder, output: str | None = None
+) -> DataFrame:
     """The fire record after merging the feed's new and revised fires."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     merged = upsert_fires(_seeded_fire_store(study, output), study.feed_fires)
     westmost = st.bounds("geom")["min_x"].alias("min_lon")
     return merged.select("objectid", "outcome", *_RAW_SUMMARY, westmost)
 
 
 def refresh_address_exposure(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: Folder, output: str | None = None
 ) -> DataFrame:
     """Each address's exposure after the feed's revisions, and how it differs from before."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     tables = ExposureTables.at(spark, Store(spark, output).path("current_exposure"))
     addresses = materialize(study.points("geocoded_level"))
     tables.build(addresses, study.raw_fires)
@@ -219,7 +223,7 @@ def refresh_address_exposure(
 
 def merge_address_release(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     output: str | None = None,
     old_day: str = "2021-08-31",
     new_day: str = "2026-08-31",

@@ -169,7 +169,10 @@ def read_key_ranges(
         fetch, "after long, upto long, response_body string"
     )
     responses = classify_responses(pages.withColumn("http_status", F.lit(200)))
-    rows = features_to_rows(responses, "after", "upto")
+    # The client has moved on past this page, so dropping it would lose its keys for good.
+    unreadable = F.raise_error(F.concat(F.lit("a page of the service is "), "outcome"))
+    features = F.when(F.col("outcome") == "page", F.col("features")).otherwise(unreadable)
+    rows = features_to_rows(responses.withColumn("features", features), "after", "upto")
     return rows.where("objectid > after and objectid <= upto").drop("after", "upto", "position")
 
 
@@ -191,7 +194,7 @@ def scan_service(
     after, stored = resume_point(store, _BELOW_ALL_KEYS)
     wanted = max(connections, (advertised - stored) // features_per_range)
     for wave in batched(client.key_ranges(after, wanted), connections):
-        store.merge(read_key_ranges(store.spark, service, wave, paging))
+        store.append(read_key_ranges(store.spark, service, wave, paging))
     stored = store.read().count()
     if stored != advertised:
         log.warning("the service advertised %d features, but %d were fetched", advertised, stored)

@@ -33,6 +33,8 @@ PROPERTIES = {
 # Of several versions of a fire, the greatest by these columns is current.
 VERSION_ORDER = ("fetched_at", "request_id", "position")
 
+REQUEST = ("crawl_id", "request_id", "fetched_at", "outcome", "count")
+
 
 def _member(parent: Column | str, path: str) -> Column:
     return F.try_variant_get(parent, f"$.{path}", "variant")
@@ -58,7 +60,11 @@ def classify_responses(pages: DataFrame) -> DataFrame:
     """Replace each body by its ``outcome``, with the ``features`` of a page or the ``count``.
 
     The outcomes are no_response, http_error, broken_body, error_body, page, count and other.
+
+    Of a member name that an object repeats, the last value counts. Spark's parser takes that from a
+    setting when the query runs, so this turns it on for the session.
     """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     # The parser ignores whatever follows the first value. Inside an array it cannot.
     wrapped = F.try_parse_json(F.concat(F.lit("["), "response_body", F.lit(",0]")))
     parsed = with_costly(pages, "wrapped", F.when(F.col("http_status") == 200, wrapped))
@@ -87,16 +93,30 @@ def classify_responses(pages: DataFrame) -> DataFrame:
     )
 
 
-def features_to_rows(responses: DataFrame, *keep: str) -> DataFrame:
-    """One typed row per keyed feature, with its ``position`` in its page and ``geom`` as sent."""
+def _feature_columns() -> list[Column]:
+    """The properties of ``feature`` in their declared types, and its ``geom`` as sent."""
     schema = SCHEMAS["fire_history"]
     properties = (
         _typed(_member("feature", f"properties.{name}"), schema[column].dataType).alias(column)
         for column, name in PROPERTIES.items()
     )
-    geom = crs.tagged(geometry_from_json(_member("feature", "geometry")), GDA94)
+    return [*properties, crs.tagged(geometry_from_json(_member("feature", "geometry")), GDA94)]
+
+
+def features_to_rows(responses: DataFrame, *keep: str) -> DataFrame:
+    """One typed row per keyed feature, with its ``position`` in its page."""
     features = responses.select(*keep, F.posexplode("features").alias("position", "feature"))
-    return features.select(*keep, "position", *properties, geom).where(F.isnotnull("objectid"))
+    return features.select(*keep, "position", *_feature_columns()).where(F.isnotnull("objectid"))
+
+
+def deliveries(pages: DataFrame) -> DataFrame:
+    """All that the pages say, parsed once: a row per feature, keyed or not, with its ``REQUEST``.
+
+    A response without features keeps one row, whose position is null.
+    """
+    features = F.posexplode_outer("features").alias("position", "feature")
+    rows = classify_responses(pages).select(*REQUEST, features)
+    return rows.select(*REQUEST, "position", *_feature_columns())
 
 
 def feature_versions(pages: DataFrame) -> DataFrame:
@@ -109,19 +129,18 @@ def latest_features(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["objectid"], VERSION_ORDER)
 
 
-def crawl_completeness(pages: DataFrame) -> DataFrame:
-    """Per crawl: its requests, whether it finished, and fires fetched against fires advertised."""
-    # A response without features keeps one row, whose position is null.
-    rows = classify_responses(pages).select(
-        "*", F.posexplode_outer("features").alias("position", "feature")
-    )
-    failed = ~F.col("outcome").isin("page", "count")
+def crawl_completeness(delivered: DataFrame) -> DataFrame:
+    """Per crawl: its requests, whether it finished, and fires fetched against fires advertised.
+
+    ``delivered`` holds the ``deliveries`` of each request once.
+    """
+    is_request = F.zeroifnull("position") == 0
     when_counted = F.when(F.isnotnull("count"), F.struct("fetched_at", "request_id"))
-    crawls = rows.groupBy("crawl_id").agg(
-        F.count_distinct("request_id").alias("requests"),
-        F.count_distinct(F.when(failed, F.col("request_id"))).alias("failed"),
+    crawls = delivered.groupBy("crawl_id").agg(
+        F.count_if(is_request).alias("requests"),
+        F.count_if(is_request & ~F.col("outcome").isin("page", "count")).alias("failed"),
         F.max_by("count", when_counted).alias("advertised"),
-        F.count_distinct(feature_key(F.col("feature"))).alias("fetched"),
+        F.count_distinct("objectid").alias("fetched"),
         F.bool_or((F.col("outcome") == "page") & F.isnull("position")).alias("finished"),
     )
     return crawls.withColumn("count_matches", F.col("fetched") == F.col("advertised"))

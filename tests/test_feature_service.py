@@ -41,6 +41,11 @@ class ListService:
         return json.dumps({"features": [{"properties": {"OBJECTID": key}} for key in keys]})
 
 
+class RepetitiveService(ListService):
+    def page(self, after, size):
+        return super().page(after, size).replace('"OBJECTID"', '"x": 1, "x": 2, "OBJECTID"')
+
+
 def stored_keys(fires):
     return sorted(row.objectid for row in fires.select("objectid").collect())
 
@@ -99,3 +104,9 @@ def test_the_rest_service_pages_by_key(monkeypatch):
     asked = parse_qs(urlparse(RestService("https://example.org/layer/0").page(41, 500)).query)
     assert (asked["where"], asked["resultRecordCount"]) == (["OBJECTID>41"], ["500"])
     assert "resultOffset" not in asked
+
+
+def test_a_page_that_repeats_a_member_name_loses_no_key(spark, tmp_path):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    fires = scan_service(RepetitiveService([1, 2, 3]), fire_store(spark, str(tmp_path)), NO_WAIT)
+    assert stored_keys(fires) == [1, 2, 3]
