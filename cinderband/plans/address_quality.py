@@ -9,35 +9,35 @@ from cinderband.operators.addresses import locate_geocodes
 from cinderband.operators.geometry import repair_geometry
 from cinderband.operators.relational import spread
 from cinderband.operators.spatial_join import spatial_join
-from cinderband.plans.study import Study
-from cinderband.sources.inputs import ADDRESS_INPUTS, Inputs
+from cinderband.plans.study import open_study
+from cinderband.sources.inputs import ADDRESS_INPUTS, Folder, Inputs
 
 
-def project_geocodes(spark: SparkSession, folder: str) -> DataFrame:
+def project_geocodes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every geocode, retired ones too, as a point in metres or the reason it has none."""
     geocodes = Inputs(spark, folder).read("address_geocode")
     return locate_geocodes(geocodes).drop("address_pid").distinct()
 
 
-def profile_addresses(spark: SparkSession, folder: str) -> DataFrame:
+def profile_addresses(spark: SparkSession, folder: Folder) -> DataFrame:
     """How precisely addresses are geocoded, and how many lack a block or a point."""
-    return quality.profile_addresses(Study(spark, folder).addresses)
+    return quality.profile_addresses(open_study(spark, folder).addresses)
 
 
-def block_key_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def block_key_coverage(spark: SparkSession, folder: Folder) -> DataFrame:
     """Precise addresses per land use, to show whether their block codes resolve."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     return quality.key_coverage(study.addresses, study.blocks)
 
 
-def address_key_integrity(spark: SparkSession, folder: str) -> DataFrame:
+def address_key_integrity(spark: SparkSession, folder: Folder) -> DataFrame:
     """The broken and ambiguous keys that would drop or multiply addresses."""
     return quality.key_integrity(*Inputs(spark, folder).read_all(*ADDRESS_INPUTS))
 
 
-def address_zone_check(spark: SparkSession, folder: str) -> DataFrame:
+def address_zone_check(spark: SparkSession, folder: Folder) -> DataFrame:
     """Addresses that lie outside the zone their block code gives, with the zone they lie in."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     boundaries = spread(study.inputs.read("zone_boundaries"), "sa1_code21")
     zones = repair_geometry(boundaries).select(F.col("sa1_code21").alias("zone"), "geom")
     points = (
@@ -58,9 +58,9 @@ def address_zone_check(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def centroid_stacks(spark: SparkSession, folder: str) -> DataFrame:
+def centroid_stacks(spark: SparkSession, folder: Folder) -> DataFrame:
     """The imprecise addresses that the study leaves out, by shared point, with its band."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     imprecise = study.geocoded.where(~F.col("geocoded_level").eqNullSafe(PRECISE_LEVEL))
     stacks = (
         imprecise.dropna(subset=["lon", "lat"])

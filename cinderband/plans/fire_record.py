@@ -10,28 +10,28 @@ from cinderband.operators import fires, geometry, quality
 from cinderband.operators.fires import SEASON
 from cinderband.operators.relational import union_parts, with_costly
 from cinderband.operators.spatial_join import expand_bands
-from cinderband.plans.study import Study
-from cinderband.sources.inputs import Inputs
+from cinderband.plans.study import open_study
+from cinderband.sources.inputs import Folder, Inputs
 from cinderband.sources.store import Store
 
 DISPLAY_TOLERANCE_M = 60
 
 
-def _stored_shapes(spark: SparkSession, folder: str) -> DataFrame:
-    return Study(spark, folder).raw_fires.select(F.col("objectid").alias("fire_id"), "geom")
+def _stored_shapes(spark: SparkSession, folder: Folder) -> DataFrame:
+    return open_study(spark, folder).raw_fires.select(F.col("objectid").alias("fire_id"), "geom")
 
 
-def profile_fire_history(spark: SparkSession, folder: str) -> DataFrame:
+def profile_fire_history(spark: SparkSession, folder: Folder) -> DataFrame:
     """The raw record's validity, geometry types, type codes, year encodings and missing dates."""
     return quality.profile_fires(Inputs(spark, folder).read("fire_history"))
 
 
-def inspect_fire_geometry(spark: SparkSession, folder: str) -> DataFrame:
+def inspect_fire_geometry(spark: SparkSession, folder: Folder) -> DataFrame:
     """The type, size and validity of each geometry as stored."""
     return geometry.inspect_geometry(_stored_shapes(spark, folder)).drop("geom", "rings")
 
 
-def repair_fire_geometry(spark: SparkSession, folder: str) -> DataFrame:
+def repair_fire_geometry(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each geometry made valid without losing land, still in degrees."""
     return geometry.repair_geometry(_stored_shapes(spark, folder)).select(
         "fire_id",
@@ -42,15 +42,15 @@ def repair_fire_geometry(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def shift_fire_vertices(spark: SparkSession, folder: str) -> DataFrame:
+def shift_fire_vertices(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every stored vertex, moved to the new datum and projected to metres."""
     vertices = geometry.explode_vertices(_stored_shapes(spark, folder))
     return geometry.project_points(vertices, GDA94).drop("lon", "lat")
 
 
-def simplify_fires(spark: SparkSession, folder: str) -> DataFrame:
+def simplify_fires(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every footprint thinned for display, with its size before and after."""
-    footprints = Study(spark, folder).fires.where(geometry.has_land())
+    footprints = open_study(spark, folder).fires.where(geometry.has_land())
     measured = footprints.select("fire_id", st.area("geom").alias("area_before_m2"), "geom")
     return geometry.simplify_geometry(measured, DISPLAY_TOLERANCE_M).select(
         "fire_id",
@@ -61,17 +61,19 @@ def simplify_fires(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def fire_band_buffers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def fire_band_buffers(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Every wildfire grown by each band, stored in ``output`` as the table ``fire_buffers``."""
-    wildfires = fires.select_hazards(Study(spark, folder).fires).select("fire_id", SEASON, "geom")
+    wildfires = fires.select_hazards(
+        open_study(spark, folder).fires
+    ).select("fire_id", SEASON, "geom")
     buffers = geometry.measure_area(expand_bands(wildfires))
     table = buffers.select("fire_id", "band_m", SEASON, "area_m2", "geom")
     return Store(spark, output).replace("fire_buffers", table)
 
 
-def geometry_gate(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+def geometry_gate(spark: SparkSession, folder: Folder, strict: bool = False) -> DataFrame:
     """An audit of stored and newly fetched geometry. With ``strict``, a failure stops the job."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     datasets = {"stored": study.raw_fires, "feed": study.feed_fires}
     audits = {
         name: quality.geometry_audit(fires.make_footprints(raw.select("geom")), strict)
@@ -80,22 +82,22 @@ def geometry_gate(spark: SparkSession, folder: str, strict: bool = False) -> Dat
     return union_parts(audits[name].select(F.lit(name).alias("dataset"), "*") for name in audits)
 
 
-def area_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def area_reconciliation(spark: SparkSession, folder: Folder) -> DataFrame:
     """Computed against published hectares, to show that repair lost no land."""
-    return quality.area_reconciliation(Study(spark, folder).fires)
+    return quality.area_reconciliation(open_study(spark, folder).fires)
 
 
-def season_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def season_coverage(spark: SparkSession, folder: Folder) -> DataFrame:
     """The span of the record and the number of seasons missing from it."""
-    return quality.season_coverage(fires.decode_fires(Inputs(spark, folder).read("fire_history")))
+    return quality.season_coverage(open_study(spark, folder).fire_attributes)
 
 
-def burnt_area_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+def burnt_area_by_decade(spark: SparkSession, folder: Folder) -> DataFrame:
     """Wildfires and their summed area for each decade."""
-    return fires.area_by_decade(Study(spark, folder).fires)
+    return fires.area_by_decade(open_study(spark, folder).fires)
 
 
-def projection_distortion(spark: SparkSession, folder: str) -> DataFrame:
+def projection_distortion(spark: SparkSession, folder: Folder) -> DataFrame:
     """How much measuring the whole state in one map zone inflates areas, per true map zone."""
     shapes = geometry.with_bounds(_stored_shapes(spark, folder))
     shapes = with_costly(shapes, "invalid", ~st.is_valid("geom")).withColumn(

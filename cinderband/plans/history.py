@@ -10,7 +10,8 @@ from cinderband.operators import exposure
 from cinderband.operators.fires import SEASON, select_hazards
 from cinderband.operators.relational import sum_along_axis
 from cinderband.operators.spatial_join import spatial_join
-from cinderband.plans.study import INTERFACE_BANDS, Study
+from cinderband.plans.study import INTERFACE_BANDS, open_study
+from cinderband.sources.inputs import Folder
 
 
 def _seasons_with_gaps(hits: DataFrame) -> DataFrame:
@@ -20,20 +21,20 @@ def _seasons_with_gaps(hits: DataFrame) -> DataFrame:
     return seasons.withColumn("gap", F.col(SEASON) - previous)
 
 
-def first_exposed_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+def first_exposed_by_decade(spark: SparkSession, folder: Folder) -> DataFrame:
     """Today's homes by the decade in which ground within 100 m of them first burnt."""
-    homes = Study(spark, folder, INTERFACE_BANDS).homes(keep_unexposed=False)
+    homes = open_study(spark, folder, INTERFACE_BANDS).homes(keep_unexposed=False)
     return exposure.first_exposed_by_decade(homes)
 
 
-def cumulative_exposure(spark: SparkSession, folder: str) -> DataFrame:
+def cumulative_exposure(spark: SparkSession, folder: Folder) -> DataFrame:
     """For every year, today's homes within 100 m of land burnt by then."""
-    return exposure.cumulative_exposure(Study(spark, folder, INTERFACE_BANDS).homes())
+    return exposure.cumulative_exposure(open_study(spark, folder, INTERFACE_BANDS).homes())
 
 
-def homes_as_of_year(spark: SparkSession, folder: str, year: int = 2009) -> DataFrame:
+def homes_as_of_year(spark: SparkSession, folder: Folder, year: int = 2009) -> DataFrame:
     """The homes and farms already exposed by a year, with readable season labels."""
-    exposed = Study(spark, folder, INTERFACE_BANDS).exposed_homes
+    exposed = open_study(spark, folder, INTERFACE_BANDS).exposed_homes
     is_farm = F.col("mb_category") == config.FARM_CATEGORY
     return exposure.visible_as_of(exposed, "first_exposed", year).select(
         "address_pid",
@@ -45,9 +46,9 @@ def homes_as_of_year(spark: SparkSession, folder: str, year: int = 2009) -> Data
     )
 
 
-def season_exposure_series(spark: SparkSession, folder: str) -> DataFrame:
+def season_exposure_series(spark: SparkSession, folder: Folder) -> DataFrame:
     """Per season, the homes reached by wildfire: then, for the first time, and in five seasons."""
-    study = Study(spark, folder, INTERFACE_BANDS)
+    study = open_study(spark, folder, INTERFACE_BANDS)
     span = 5
     cohorts = _seasons_with_gaps(study.hits(study.home_points())).groupBy(SEASON, "gap").count()
     spans = cohorts.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(span - 1))))
@@ -62,9 +63,9 @@ def season_exposure_series(spark: SparkSession, folder: str) -> DataFrame:
     return sum_along_axis(counts, "season", range(FIRST_YEAR, LAST_YEAR + 1))
 
 
-def fire_return_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def fire_return_intervals(spark: SparkSession, folder: Folder) -> DataFrame:
     """How quickly wildfire returned to the addresses that it burnt over in several seasons."""
-    study = Study(spark, folder, bands=[0])
+    study = open_study(spark, folder, bands=[0])
     return (
         _seasons_with_gaps(study.hits(study.points()))
         .groupBy("address_pid")
@@ -80,9 +81,9 @@ def fire_return_intervals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def prescribed_burn_cover(spark: SparkSession, folder: str, reach: int = 1000) -> DataFrame:
+def prescribed_burn_cover(spark: SparkSession, folder: Folder, reach: int = 1000) -> DataFrame:
     """For homes beside burnt land, the prescribed burns nearby before their latest wildfire."""
-    study = Study(spark, folder, INTERFACE_BANDS)
+    study = open_study(spark, folder, INTERFACE_BANDS)
     reached = (
         study.hits(study.home_points())
         .where(F.isnotnull(SEASON))
@@ -109,9 +110,9 @@ def prescribed_burn_cover(spark: SparkSession, folder: str, reach: int = 1000) -
     )
 
 
-def homes_built_on_burnt_land(spark: SparkSession, folder: str) -> DataFrame:
+def homes_built_on_burnt_land(spark: SparkSession, folder: Folder) -> DataFrame:
     """By season of creation, the homes added on or beside ground that had already burnt."""
-    study = Study(spark, folder, INTERFACE_BANDS)
+    study = open_study(spark, folder, INTERFACE_BANDS)
     created = F.col("created_season")
     homes = (
         study.tagged_points("date_created")

@@ -7,54 +7,55 @@ from pyspark.sql import DataFrame, SparkSession
 from cinderband.config import PERIOD_PAD_M
 from cinderband.operators import cartography, dissolve, geometry, population
 from cinderband.operators.fires import SEASON, wildfire_footprints
-from cinderband.plans.study import INTERFACE_BANDS, Study
+from cinderband.plans.study import INTERFACE_BANDS, open_study
 from cinderband.sources.geojson import feature_json, for_the_web, write_feature_lines
+from cinderband.sources.inputs import Folder
 from cinderband.sources.store import Store
 from cinderband.storage.scratch import materialize
 
 
-def exposed_homes_layer(spark: SparkSession, folder: str) -> DataFrame:
+def exposed_homes_layer(spark: SparkSession, folder: Folder) -> DataFrame:
     """Homes and farms within 100 m of burnt land, with the season that ground first burnt."""
-    return Study(spark, folder, INTERFACE_BANDS).exposed_homes
+    return open_study(spark, folder, INTERFACE_BANDS).exposed_homes
 
 
-def zone_exposure_layer(spark: SparkSession, folder: str) -> DataFrame:
+def zone_exposure_layer(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each zone's boundary with its exposure, one column per band, for a choropleth map."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     layer = population.boundary_layer(study.boundaries, study.zones)
     return geometry.measure_area(layer).select(*layer.columns[:-1], "area_m2", "geom")
 
 
-def zone_share_classes(spark: SparkSession, folder: str) -> DataFrame:
+def zone_share_classes(spark: SparkSession, folder: Folder) -> DataFrame:
     """The mapped zones in five equal-width classes of their share of homes within 100 m."""
-    study = Study(spark, folder, INTERFACE_BANDS)
+    study = open_study(spark, folder, INTERFACE_BANDS)
     layer = population.boundary_layer(study.boundaries_in_degrees, study.zones)
     return cartography.equal_interval_classes(layer.select("sa1_code", "share_100m"), "share_100m")
 
 
-def map_period_frames(spark: SparkSession, folder: str) -> DataFrame:
+def map_period_frames(spark: SparkSession, folder: Folder) -> DataFrame:
     """For each year of the map's timeline, the burnt periods that are visible."""
-    by_period = dissolve.wildfires_by_period(Study(spark, folder).fires)
+    by_period = dissolve.wildfires_by_period(open_study(spark, folder).fires)
     return cartography.period_frames(dissolve.fires_per_period(by_period))
 
 
-def exposure_tile_pyramid(spark: SparkSession, folder: str) -> DataFrame:
+def exposure_tile_pyramid(spark: SparkSession, folder: Folder) -> DataFrame:
     """Homes and exposed homes per web map tile, for zooms at which points are too many to draw."""
-    return cartography.home_tiles(Study(spark, folder, INTERFACE_BANDS).homes("lon", "lat"))
+    return cartography.home_tiles(open_study(spark, folder, INTERFACE_BANDS).homes("lon", "lat"))
 
 
 def burnt_land_map_tiles(
-    spark: SparkSession, folder: str, zooms: Sequence[int] = (6, 8, 10, 12)
+    spark: SparkSession, folder: Folder, zooms: Sequence[int] = (6, 8, 10, 12)
 ) -> DataFrame:
     """Each period's padded burnt land as generalised tiles, for when one file is too large."""
-    by_period = dissolve.wildfires_by_period(Study(spark, folder).fires)
+    by_period = dissolve.wildfires_by_period(open_study(spark, folder).fires)
     padded = geometry.buffer_geometry(by_period, PERIOD_PAD_M)
     return cartography.land_tiles(padded, dissolve.PERIOD, zooms)
 
 
-def fires_to_geojson(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def fires_to_geojson(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Each dated wildfire as a GeoJSON feature with its bounds, also written under ``output``."""
-    wildfires = wildfire_footprints(Study(spark, folder).fires, dated=True)
+    wildfires = wildfire_footprints(open_study(spark, folder).fires, dated=True)
     feature = feature_json({"fire_id": "fire_id", SEASON: SEASON})
     bounded = geometry.with_bounds(for_the_web(wildfires)).withColumn("feature", feature)
     stored = materialize(bounded.drop("geom").withColumnsRenamed(geometry.DEGREE_BOUNDS))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderband.operators import clusters, exposure, overlay, population
-from cinderband.operators.fires import SEASON, decode_fires, select_hazards
+from cinderband.operators.fires import SEASON, select_hazards
 from cinderband.operators.geometry import repair_geometry
 from cinderband.operators.spatial_join import band_hits
-from cinderband.plans.study import INTERFACE_BANDS, Study
+from cinderband.plans.study import INTERFACE_BANDS, open_study
+from cinderband.sources.inputs import Folder
 from cinderband.storage.scratch import materialize
 
 # Zones are compared in tiles about 6 km wide. Cutting an edge at a tile rounds it by far less than
@@ -16,9 +17,9 @@ _TILE_DEGREES = 1 / 16
 _TOUCH_DEGREES = 1e-12
 
 
-def address_homes(spark: SparkSession, folder: str) -> DataFrame:
+def address_homes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every precise address with its land use, its regions and its exposure, if any."""
-    return Study(spark, folder).homes().select(
+    return open_study(spark, folder).homes().select(
         "address_pid",
         "mb_category",
         "sa1_code",
@@ -34,38 +35,38 @@ def address_homes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def age_profile(spark: SparkSession, folder: str) -> DataFrame:
+def age_profile(spark: SparkSession, folder: Folder) -> DataFrame:
     """The ages of the people within 100 m of burnt land, beside those of the whole state."""
-    study = Study(spark, folder, INTERFACE_BANDS)
+    study = open_study(spark, folder, INTERFACE_BANDS)
     return population.age_profile(study.zones, study.census)
 
 
-def top_exposed_regions(spark: SparkSession, folder: str) -> DataFrame:
+def top_exposed_regions(spark: SparkSession, folder: Folder) -> DataFrame:
     """The fifteen SA2 regions with the most people within 100 m of burnt land."""
-    study = Study(spark, folder, INTERFACE_BANDS)
+    study = open_study(spark, folder, INTERFACE_BANDS)
     return population.top_regions(study.zones, study.blocks)
 
 
-def region_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def region_rollup(spark: SparkSession, folder: Folder) -> DataFrame:
     """The homes and people within 100 m of burnt land, at every level of the region hierarchy."""
-    study = Study(spark, folder, INTERFACE_BANDS)
+    study = open_study(spark, folder, INTERFACE_BANDS)
     return population.region_rollup(study.zones, study.blocks)
 
 
-def exposure_by_income(spark: SparkSession, folder: str) -> DataFrame:
+def exposure_by_income(spark: SparkSession, folder: Folder) -> DataFrame:
     """Exposure across income fifths of the population."""
-    return population.income_quintiles(Study(spark, folder, INTERFACE_BANDS).zones)
+    return population.income_quintiles(open_study(spark, folder, INTERFACE_BANDS).zones)
 
 
-def older_exposed_zones(spark: SparkSession, folder: str) -> DataFrame:
+def older_exposed_zones(spark: SparkSession, folder: Folder) -> DataFrame:
     """In every SA4 region, the five zones with the most people aged 65 and over near burnt land."""
-    study = Study(spark, folder, INTERFACE_BANDS)
+    study = open_study(spark, folder, INTERFACE_BANDS)
     return population.older_zones(study.zones, study.blocks)
 
 
-def recent_exposure_headline(spark: SparkSession, folder: str) -> DataFrame:
+def recent_exposure_headline(spark: SparkSession, folder: Folder) -> DataFrame:
     """The headline from recent wildfires only, since ever burnt is not the same as bush today."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     cutoffs = exposure.RECENT_SEASONS.values()
     recent = study.wildfires.where(F.col(SEASON) >= min(cutoffs))
     bands_since = (
@@ -84,19 +85,19 @@ def recent_exposure_headline(spark: SparkSession, folder: str) -> DataFrame:
     return population.headline(zones, ["since_season"]).drop("persons_65_plus", "persons_under_15")
 
 
-def fire_impact(spark: SparkSession, folder: str) -> DataFrame:
+def fire_impact(spark: SparkSession, folder: Folder) -> DataFrame:
     """Today's homes, farms and people in and around each wildfire. Rows must not be added up."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     dwellings = materialize(study.dwelling_points("sa1_code", "is_residential"))
     hits = materialize(study.hits(dwellings).drop("x", "y", "distance_m", SEASON))
-    wildfires = select_hazards(decode_fires(study.inputs.read("fire_history")))
+    wildfires = select_hazards(study.fire_attributes)
     occupancy = population.persons_per_home(dwellings, study.census)
     return population.fire_impact(wildfires, hits, occupancy)
 
 
-def area_weighted_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def area_weighted_comparison(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each zone's people inside footprints, counted by burnt area and by burnt homes."""
-    study = Study(spark, folder, bands=[0])
+    study = open_study(spark, folder, bands=[0])
     cover = overlay.burnt_cover(study.wildfires)
     land = overlay.covered_areas(repair_geometry(study.boundaries), "sa1_code", cover, ["burnt"])
     area_share = F.col("burnt_ha") / F.col("land_ha")
@@ -111,9 +112,9 @@ def area_weighted_comparison(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def exposed_settlements(spark: SparkSession, folder: str, link_m: float = 100) -> DataFrame:
+def exposed_settlements(spark: SparkSession, folder: Folder, link_m: float = 100) -> DataFrame:
     """Exposed homes and farms, clustered into settlements of neighbours as units for planning."""
-    exposed = Study(spark, folder, INTERFACE_BANDS).exposed_homes
+    exposed = open_study(spark, folder, INTERFACE_BANDS).exposed_homes
     members = clusters.cluster_points(exposed.select("address_pid", "within_m", "x", "y"), link_m)
     return clusters.with_component_totals(
         members.drop("x", "y"),
@@ -123,9 +124,9 @@ def exposed_settlements(spark: SparkSession, folder: str, link_m: float = 100) -
     ).drop("within_m")
 
 
-def exposed_zone_belts(spark: SparkSession, folder: str, least_share: float = 0.5) -> DataFrame:
+def exposed_zone_belts(spark: SparkSession, folder: Folder, least_share: float = 0.5) -> DataFrame:
     """Continuous belts of touching zones in which at least half the homes are exposed."""
-    study = Study(spark, folder, INTERFACE_BANDS)
+    study = open_study(spark, folder, INTERFACE_BANDS)
     exposed = population.at_band(study.zones).where(F.col("share_exposed") >= least_share)
     zones = study.boundaries_in_degrees.where(F.isnotnull("geom")).join(exposed, "sa1_code")
     shapes = repair_geometry(zones).select("sa1_code", "homes_exposed", "persons_exposed", "geom")

@@ -11,7 +11,8 @@ from cinderband.operators.fires import SEASON, prepare_hazards, wildfire_footpri
 from cinderband.operators.nearest import nearest_join
 from cinderband.operators.relational import sum_along_axis, union_parts
 from cinderband.operators.spatial_join import band_hits, expand_bands, spatial_join
-from cinderband.plans.study import Study
+from cinderband.plans.study import open_study
+from cinderband.sources.inputs import Folder
 from cinderband.sources.store import Store
 from cinderband.storage.scratch import materialize
 
@@ -22,22 +23,22 @@ _LOCALITY_BANDS = {"in_footprint": 0, "within_100m": 100, "within_500m": 500, "w
 _SKETCH_BITS = 14
 
 
-def exposure_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def exposure_pairs(spark: SparkSession, folder: Folder) -> DataFrame:
     """One row for every precise address, wildfire and band that meet, by exact distance."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     return exposure.find_pairs(study.geocoded, study.wildfires)
 
 
-def buffered_exposure_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def buffered_exposure_pairs(spark: SparkSession, folder: Folder) -> DataFrame:
     """The same against drawn band polygons, whose corners are chords, so as to agree with a map."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     drawn_bands = expand_bands(study.wildfires)
     return spatial_join(study.points(), drawn_bands).select(*exposure.PAIR_COLUMNS)
 
 
-def addresses_in_footprints(spark: SparkSession, folder: str) -> DataFrame:
+def addresses_in_footprints(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every live address with every fire, of any type, whose footprint contains it."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     inside = spatial_join(
         study.geocoded.select("address_pid", "geocoded_level", "x", "y"),
         study.fires.select("fire_id", "fire_type", SEASON, "geom"),
@@ -45,29 +46,29 @@ def addresses_in_footprints(spark: SparkSession, folder: str) -> DataFrame:
     return inside.select("address_pid", "fire_id", "geocoded_level", "fire_type", SEASON)
 
 
-def nearest_wildfire(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_wildfire(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every precise address with its nearest wildfire and the exact distance, however far."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     return nearest_join(study.points(), study.wildfires, "address_pid").drop("x", "y")
 
 
-def band_summary(spark: SparkSession, folder: str) -> DataFrame:
+def band_summary(spark: SparkSession, folder: Folder) -> DataFrame:
     """The addresses within each distance of a wildfire: ever, since 2000 and since 2019."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     return exposure.band_summary(study.hits(study.points(), keep_misses=True))
 
 
-def repeat_burn_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def repeat_burn_histogram(spark: SparkSession, folder: Folder) -> DataFrame:
     """How many addresses have been burnt over once, twice and more often."""
-    study = Study(spark, folder, bands=[0])
+    study = open_study(spark, folder, bands=[0])
     return exposure.repeat_histogram(study.exposure(study.points()))
 
 
 def band_sensitivity(
-    spark: SparkSession, folder: str, step: int = 50, widest: int = 2000
+    spark: SparkSession, folder: Folder, step: int = 50, widest: int = 2000
 ) -> DataFrame:
     """How the count of exposed homes and farms depends on the width chosen for the interface."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     points = study.dwelling_points("is_residential")
     least_width = (F.ceil(F.min("distance_m") / step) * step).cast("int")
     cohorts = (
@@ -92,9 +93,9 @@ def band_sensitivity(
     return widths.withColumn("share_of_homes", F.try_divide("homes", "all_homes")).drop("all_homes")
 
 
-def datum_shift_effect(spark: SparkSession, folder: str) -> DataFrame:
+def datum_shift_effect(spark: SparkSession, folder: Folder) -> DataFrame:
     """The addresses whose band would be wrong if fires were left on their own, older datum."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     unshifted = wildfire_footprints(prepare_hazards(crs.with_crs(study.raw_fires, GDA2020)))
     both = union_parts(
         footprints.select(F.lit(shifted).alias("shifted"), "geom")
@@ -111,9 +112,9 @@ def datum_shift_effect(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def locality_exposure(spark: SparkSession, folder: str) -> DataFrame:
+def locality_exposure(spark: SparkSession, folder: Folder) -> DataFrame:
     """Exposure by locality and postcode, the geography that residents know."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     place = ("locality_pid", "postcode")
     points = study.points(*place, "street_locality_pid")
     near = F.col("band_m") <= INTERFACE_M
@@ -141,7 +142,7 @@ def locality_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_exposed_addresses(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: Folder, output: str | None = None
 ) -> DataFrame:
     """Distinct exposed addresses per band and decade, and over all time, from stored sketches.
 
@@ -166,9 +167,9 @@ def approx_exposed_addresses(
     )
 
 
-def approx_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distance_quantiles(spark: SparkSession, folder: Folder) -> DataFrame:
     """Per SA4 region, the 10th, 50th and 90th percentile distance of its homes within 1 km."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     percentiles = (10, 50, 90)
     estimates = F.percentile_approx("distance_m", [p / 100 for p in percentiles], 1000)
     return (

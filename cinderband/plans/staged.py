@@ -11,22 +11,23 @@ from cinderband.operators import census, exposure, population, quality
 from cinderband.operators.addresses import ADDRESS_COLUMNS
 from cinderband.operators.geometry import measure_area, with_bounds
 from cinderband.plans.stages import run_study
+from cinderband.sources.inputs import Folder
 
 
-def prepare_fires(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def prepare_fires(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """The clean fire table, with the area and bounds of each footprint."""
     fires = run_study(spark, folder, output, ["fires"]).store.read("fires")
     return with_bounds(measure_area(fires)).drop("geom")
 
 
-def ingest_addresses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def ingest_addresses(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """One row per live address, with one point in metres and one block code."""
     store = run_study(spark, folder, output, ["addresses"]).store
     return store.read("addresses").select(*ADDRESS_COLUMNS)
 
 
 def ingest_blocks_and_census(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: Folder, output: str | None = None
 ) -> DataFrame:
     """The census table, with each zone's blocks. Addresses are loaded for the coverage report."""
     store = run_study(spark, folder, output, ["addresses", "census"]).store
@@ -34,24 +35,26 @@ def ingest_blocks_and_census(
 
 
 def build_address_exposure(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: Folder, output: str | None = None
 ) -> DataFrame:
     """For every address near burnt land: its tightest band, how many wildfires and how recent."""
     store = run_study(spark, folder, output, ["fires", "addresses", "exposure"]).store
     return store.read("exposure").select(*exposure.PLACE_COLUMNS, *exposure.MEASURES)
 
 
-def build_zone_population(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def build_zone_population(
+    spark: SparkSession, folder: Folder, output: str | None = None
+) -> DataFrame:
     """Exposed homes, farms and people by age, per zone and band."""
     return run_study(spark, folder, output).store.read("zones")
 
 
-def exposure_headline(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def exposure_headline(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """The study's answer: homes, farms and people within each distance of burnt land."""
     return population.headline(build_zone_population(spark, folder, output)).sort("within_m")
 
 
-def control_totals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def control_totals(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Row counts and population totals of every stage, so that losses between stages show."""
     read, rows = run_study(spark, folder, output).store.read, F.count("*")
     wildfires = F.count_if(F.col("fire_type_code") == WILDFIRE)

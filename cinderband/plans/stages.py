@@ -1,7 +1,10 @@
 """The study as stages that each replace their stored tables, so that any can be rerun alone."""
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,8 +16,8 @@ from cinderband.functions import st
 from cinderband.operators import addresses, census, exposure, fires, population, quality
 from cinderband.operators.geometry import project_points
 from cinderband.operators.relational import spread
-from cinderband.reporting import log_report, reports_wanted
-from cinderband.sources.inputs import ADDRESS_INPUTS, CENSUS_INPUTS, Inputs
+from cinderband.reporting import publish_report
+from cinderband.sources.inputs import ADDRESS_INPUTS, CENSUS_INPUTS, Folder, Inputs, Source
 from cinderband.sources.store import Store
 
 type Reports = dict[str, DataFrame]
@@ -45,10 +48,10 @@ def _build_fires(run: Run) -> None:
 def _report_fires(run: Run) -> Reports:
     stored = run.store.read("fires")
     return {
-        "footprints": quality.geometry_audit(stored),
-        "computed and published area": quality.area_reconciliation(stored).sort("was_repaired"),
-        "season coverage": quality.season_coverage(stored),
-        "wildfire area by decade": fires.area_by_decade(stored).sort("decade"),
+        "audit": quality.geometry_audit(stored),
+        "area_check": quality.area_reconciliation(stored).sort("was_repaired"),
+        "season_coverage": quality.season_coverage(stored),
+        "area_by_decade": fires.area_by_decade(stored).sort("decade"),
     }
 
 
@@ -62,8 +65,8 @@ def _report_addresses(run: Run) -> Reports:
     stored = run.store.read("addresses")
     unreadable = (F.count_if(x).alias(x) for x in ("unreadable_code", "unreadable_point"))
     return {
-        "address profile": quality.profile_addresses(stored).sort("section", F.desc("n")),
-        "addresses with unreadable numbers": stored.agg(*unreadable),
+        "profile": quality.profile_addresses(stored).sort("section", F.desc("n")),
+        "unreadable_numbers": stored.agg(*unreadable),
     }
 
 
@@ -83,7 +86,7 @@ def _report_census(run: Run) -> Reports:
     }
     if run.store.has("addresses"):
         coverage = quality.key_coverage(run.store.read("addresses"), blocks)
-        reports["address block codes"] = coverage.sort(F.desc("addresses"))
+        reports["block_codes"] = coverage.sort(F.desc("addresses"))
     return reports
 
 
@@ -102,8 +105,8 @@ def _report_exposure(run: Run) -> Reports:
     with_unexposed = pairs.unionByName(everyone, allowMissingColumns=True)
     return {
         "pairs": pairs.agg(F.count("*").alias("pairs")),
-        "addresses by band": exposure.band_summary(with_unexposed, run.bands),
-        "repeat burns": exposure.repeat_histogram(run.store.read("exposure")),
+        "band_summary": exposure.band_summary(with_unexposed, run.bands),
+        "repeat_burns": exposure.repeat_histogram(run.store.read("exposure")),
     }
 
 
@@ -118,33 +121,41 @@ def _report_population(run: Run) -> Reports:
     zones, blocks = run.store.read("zones"), run.store.read("blocks")
     return {
         "headline": population.headline(zones).sort("within_m"),
-        "age profile": population.age_profile(zones, run.store.read("census")),
-        "most exposed regions": population.top_regions(zones, blocks, k=12),
-        "GCCSA totals": population.region_rollup(zones, blocks, ["gccsa"]).sort(F.desc("persons")),
+        "age_profile": population.age_profile(zones, run.store.read("census")),
+        "top_regions": population.top_regions(zones, blocks, k=12),
+        "gccsa_totals": population.region_rollup(zones, blocks, ["gccsa"]).sort(F.desc("persons")),
     }
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A step of the study, with the raw inputs, earlier stages and settings that it depends on."""
+    """A step of the study: its tables, and the inputs, stages and settings that it depends on."""
 
     build: Callable[[Run], None]
     report: Callable[[Run], Reports]
+    tables: Sequence[str]
     inputs: Sequence[str] = ()
     after: Sequence[str] = ()
     settings: Sequence[str] = ()
 
 
 STAGES = {
-    "fires": Stage(_build_fires, _report_fires, inputs=["fire_history"]),
-    "addresses": Stage(_build_addresses, _report_addresses, inputs=ADDRESS_INPUTS),
-    "census": Stage(_build_census, _report_census, inputs=CENSUS_INPUTS, settings=["state"]),
+    "fires": Stage(_build_fires, _report_fires, ["fires"], ["fire_history"]),
+    "addresses": Stage(_build_addresses, _report_addresses, ["addresses"], ADDRESS_INPUTS),
+    "census": Stage(
+        _build_census, _report_census, ["blocks", "census"], CENSUS_INPUTS, settings=["state"]
+    ),
     "exposure": Stage(
-        _build_exposure, _report_exposure, after=["fires", "addresses"], settings=["bands"]
+        _build_exposure,
+        _report_exposure,
+        ["pairs", "exposure"],
+        after=["fires", "addresses"],
+        settings=["bands"],
     ),
     "population": Stage(
         _build_population,
         _report_population,
+        ["homes", "zones"],
         after=["addresses", "census", "exposure"],
         settings=["bands"],
     ),
@@ -153,42 +164,66 @@ STAGES = {
 
 def run_study(
     spark: SparkSession,
-    input_folder: str,
+    inputs: Folder,
     output_folder: str | None = None,
     stages: Sequence[str] = tuple(STAGES),
     resume: bool = False,
     bands: Sequence[int] = BANDS_M,
-    state: str = STUDY_STATE,
 ) -> Run:
-    """Run stages in order. The result's ``store`` holds their tables.
+    """Run stages and their reports. The result's ``store`` holds both.
 
     Stages left out must have finished earlier. ``resume`` skips those that have finished since the
-    stages and settings they depend on last changed. A failed geometry gate leaves its stage
-    unfinished, so nothing is ever joined to its table. Reports are logged at level INFO.
+    input files, stages and settings they depend on last changed. A failed geometry gate leaves its
+    stage unfinished, so nothing is ever joined to its table.
+
+    Stages that do not depend on each other run side by side, and beside the reports of earlier
+    ones.
     """
     if unknown := [name for name in stages if name not in STAGES]:
         raise SettingError(f"unknown stages {unknown}; the stages are {list(STAGES)}")
     if min(bands) != 0:
         raise SettingError("bands must start at 0, the footprint itself")
-    run = Run(Inputs(spark, input_folder), Store(spark, output_folder), sorted(set(bands)), state)
-    due = [x for x in STAGES if x in stages and not (resume and _is_finished(run, x))]
-    run.inputs.require(*(needed for name in due for needed in STAGES[name].inputs))
-    for name in due:
-        _run_stage(run, name)
+    source = Source.of(inputs)
+    if source.stored:
+        return finished_run(spark, source, source.stored, stages)
+    run = Run(Inputs(spark, source), Store(spark, output_folder), sorted(set(bands)), source.state)
+    wanted = [name for name in STAGES if name in stages]
+    run.inputs.require(*(needed for name in wanted for needed in STAGES[name].inputs))
+    with ThreadPoolExecutor(len(STAGES)) as pool:
+        reporting = []
+        for _, wave in groupby(wanted, lambda name: STAGES[name].after):
+            wave = list(wave)
+            list(pool.map(partial(_run_stage, run, resume=resume), wave))
+            reporting += [pool.submit(_report_stage, run, name) for name in wave]
+        for report in reporting:
+            report.result()
     return run
 
 
-def finished_run(spark: SparkSession, input_folder: str, output_folder: str) -> Run:
-    """An earlier run with the settings it had. Stops unless all its stages have finished."""
-    store = Store(spark, output_folder)
-    settings = {}
+def stored_run(spark: SparkSession, inputs: Folder, output_folder: str) -> Run:
+    """An earlier run with the settings it had, however far it came."""
+    store, settings = Store(spark, output_folder), {}
     for name in STAGES:
         settings |= store.read_note(name).get("basis", {}).get("settings", {})
-    run = Run(Inputs(spark, input_folder), store, **settings)
-    _require_finished(run, list(STAGES))
+    return Run(Inputs(spark, inputs), store, **settings)
+
+
+def finished_run(
+    spark: SparkSession, inputs: Folder, output_folder: str, stages: Sequence[str] = tuple(STAGES)
+) -> Run:
+    """An earlier run, whatever became of its inputs. Stops unless these stages have finished."""
+    run = stored_run(spark, inputs, output_folder)
+    _require_finished(run, stages)
     return run
 
 
+def finished_table(run: Run, table: str) -> DataFrame:
+    """A stored table. Stops if it is missing, or if its stage is unfinished or stale."""
+    stored = run.store.read(table)
+    _require_finished(run, [name for name, stage in STAGES.items() if table in stage.tables])
+    return stored
+
+
 def _basis(run: Run, name: str) -> dict:
     """What a stage's tables would be built from now: runs of earlier stages, and settings."""
     stage, settings = STAGES[name], {"bands": list(run.bands), "state": run.state}
@@ -199,8 +234,12 @@ def _basis(run: Run, name: str) -> dict:
 
 
 def _is_finished(run: Run, name: str) -> bool:
-    upstream_finished = all(_is_finished(run, earlier) for earlier in STAGES[name].after)
-    return upstream_finished and run.store.read_note(name).get("basis") == _basis(run, name)
+    stage = STAGES[name]
+    return (
+        run.store.read_note(name).get("basis") == _basis(run, name)
+        and all(map(run.store.has, stage.tables))
+        and all(_is_finished(run, earlier) for earlier in stage.after)
+    )
 
 
 def _require_finished(run: Run, names: Sequence[str]) -> None:
@@ -211,13 +250,24 @@ def _require_finished(run: Run, names: Sequence[str]) -> None:
         )
 
 
-def _run_stage(run: Run, name: str) -> None:
-    stage = STAGES[name]
+def _run_stage(run: Run, name: str, resume: bool) -> None:
+    stage, earlier = STAGES[name], run.store.read_note(name)
     _require_finished(run, stage.after)
-    if run.store.read_note(name):
+    inputs = run.inputs.fingerprint(stage.inputs) if stage.inputs else None
+    if resume and earlier.get("inputs") == inputs and _is_finished(run, name):
+        return
+    if earlier:
         run.store.write_note(name, {})
     stage.build(run)
-    run.store.write_note(name, {"id": uuid4().hex, "basis": _basis(run, name)})
-    if reports_wanted():
-        for title, report in stage.report(run).items():
-            log_report(f"{name}: {title}", report)
+    run.store.write_note(name, {"id": uuid4().hex, "inputs": inputs, "basis": _basis(run, name)})
+
+
+def _report_stage(run: Run, name: str) -> None:
+    """Publish a stage's reports, unless they are of its present tables already."""
+    reported = {"id": run.store.read_note(name)["id"]}
+    if run.store.read_note(f"{name}_reports") == reported:
+        return
+    reports = {f"{name}/{title}": report for title, report in STAGES[name].report(run).items()}
+    with ThreadPoolExecutor(len(reports)) as pool:
+        list(pool.map(partial(publish_report, run.store), reports, reports.values()))
+    run.store.write_note(f"{name}_reports", reported)

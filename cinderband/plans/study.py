@@ -1,7 +1,4 @@
-"""The tables of a study, derived straight from the raw inputs for one question.
-
-``cinderband.plans.stages`` stores the same tables, which suits asking many questions.
-"""
+"""The tables of a study for one question: derived from the raw inputs, or read where stored."""
 
 from collections.abc import Sequence
 from functools import cached_property
@@ -10,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderband.config import BANDS_M, INTERFACE_M
+from cinderband.errors import SettingError
 from cinderband.operators import addresses, census, exposure, fires, geometry, population
 from cinderband.operators.relational import spread
 from cinderband.operators.spatial_join import band_hits
+from cinderband.plans.stages import finished_table, stored_run
 from cinderband.sources import feed
-from cinderband.sources.inputs import ADDRESS_INPUTS, Inputs
+from cinderband.sources.inputs import ADDRESS_INPUTS, Folder, Inputs, Source
 
 # Questions about the 100 m interface need no wider search.
 INTERFACE_BANDS = (0, INTERFACE_M)
@@ -23,8 +22,9 @@ INTERFACE_BANDS = (0, INTERFACE_M)
 class Study:
     """Plans for the study's tables. The widest band sets how far the spatial join searches."""
 
-    def __init__(self, spark: SparkSession, folder: str, bands: Sequence[int] = BANDS_M):
+    def __init__(self, spark: SparkSession, folder: Folder, bands: Sequence[int] = BANDS_M):
         self.inputs = Inputs(spark, folder)
+        self.state = self.inputs.source.state
         self.bands = bands
 
     @cached_property
@@ -47,6 +47,11 @@ class Study:
         """Every fire, decoded, with its footprint."""
         return fires.prepare_hazards(self.raw_fires)
 
+    @cached_property
+    def fire_attributes(self) -> DataFrame:
+        """Every fire, decoded, for questions that need no footprint."""
+        return fires.decode_fires(self.inputs.read("fire_history")).drop("geom")
+
     @cached_property
     def wildfires(self) -> DataFrame:
         """Key, season and footprint of the wildfires."""
@@ -66,7 +71,7 @@ class Study:
     @cached_property
     def blocks(self) -> DataFrame:
         """The study state's blocks."""
-        return census.region_hierarchy(self.inputs.read("mesh_blocks"))
+        return census.region_hierarchy(self.inputs.read("mesh_blocks"), self.state)
 
     @cached_property
     def census(self) -> DataFrame:
@@ -76,7 +81,8 @@ class Study:
     @cached_property
     def boundaries_in_degrees(self) -> DataFrame:
         """The study state's zone boundaries as stored."""
-        return census.state_boundaries(spread(self.inputs.read("zone_boundaries"), "sa1_code21"))
+        everywhere = spread(self.inputs.read("zone_boundaries"), "sa1_code21")
+        return census.state_boundaries(everywhere, self.state)
 
     @cached_property
     def boundaries(self) -> DataFrame:
@@ -134,3 +140,70 @@ class Study:
     def zones(self) -> DataFrame:
         """Exposed homes and people per zone and band."""
         return self.zones_of(self.exposure(self.points("mb_2021_code"), keep_unexposed=True))
+
+
+class StoredStudy(Study):
+    """A study whose tables are read from its output folder, which is left unchanged.
+
+    Only questions about the raw files themselves, or about zone boundaries, still need the inputs.
+    Those that need exact distances join the stored points to the stored footprints.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source, bands: Sequence[int] = BANDS_M):
+        super().__init__(spark, source, bands)
+        self._run = stored_run(spark, source, source.stored)
+        self.state = self._run.state
+
+    @cached_property
+    def fires(self) -> DataFrame:
+        return finished_table(self._run, "fires")
+
+    @cached_property
+    def fire_attributes(self) -> DataFrame:
+        return self.fires.drop("geom", "was_repaired")
+
+    @cached_property
+    def geocoded(self) -> DataFrame:
+        return finished_table(self._run, "addresses")
+
+    @cached_property
+    def addresses(self) -> DataFrame:
+        return self.geocoded.drop("x", "y")
+
+    @cached_property
+    def blocks(self) -> DataFrame:
+        return finished_table(self._run, "blocks")
+
+    @cached_property
+    def census(self) -> DataFrame:
+        return finished_table(self._run, "census")
+
+    def points(self, *columns: str) -> DataFrame:
+        return addresses.precise_points(self.geocoded).select("address_pid", "x", "y", *columns)
+
+    def homes(self, *columns: str, keep_unexposed: bool = True) -> DataFrame:
+        homes, in_reach = self._banded("homes"), F.col("min_band_m") <= max(self.bands)
+        if max(self.bands) < max(self._run.bands):
+            homes = homes.drop("fires_within_max_band", "last_fire_nearby_season").withColumns(
+                {name: F.when(in_reach, F.col(name)) for name in ("min_band_m", "fires_on_site")}
+            )
+        if columns:
+            homes = addresses.join_on_address(homes, self.geocoded.select("address_pid", *columns))
+        return homes if keep_unexposed else homes.where(in_reach)
+
+    @cached_property
+    def zones(self) -> DataFrame:
+        return self._banded("zones").where(F.col("band_m").isin(list(self.bands)))
+
+    def _banded(self, table: str) -> DataFrame:
+        if not set(self.bands) <= set(self._run.bands):
+            raise SettingError(
+                f"this needs the bands {self.bands}; the study has {self._run.bands}"
+            )
+        return finished_table(self._run, table)
+
+
+def open_study(spark: SparkSession, folder: Folder, bands: Sequence[int] = BANDS_M) -> Study:
+    """The study that a job's input folder, or its ``Source``, stands for."""
+    source = Source.of(folder)
+    return (StoredStudy if source.stored else Study)(spark, source, bands)

@@ -1,19 +1,28 @@
-"""Reports go to the log. They are computed only if someone is listening."""
+"""Reports: tables of a few rows that are stored beside a job's output, and logged at level INFO."""
 
+import json
 import logging
 
 from pyspark.sql import DataFrame
 
+from cinderband.sources.store import Store
+from cinderband.storage import files
+
 log = logging.getLogger("cinderband.reports")
 
 
-def reports_wanted() -> bool:
-    """Whether the log takes reports, which are written at level INFO."""
-    return log.isEnabledFor(logging.INFO)
+def publish_report(store: Store, name: str, report: DataFrame) -> None:
+    """Compute a report and replace ``reports/<name>.json``, a list with one object per row."""
+    table = report.toArrow()
+    files.write_text(store.spark, _path(store, name), json.dumps(table.to_pylist(), indent=1))
+    log.info("%s\n%s", name, table.to_pandas(integer_object_nulls=True).to_string(index=False))
+
+
+def read_report(store: Store, name: str) -> list[dict]:
+    """The rows of a stored report."""
+    files.require(store.spark, [_path(store, name)])
+    return json.loads(files.read_text(store.spark, _path(store, name)))
 
 
-def log_report(title: str, report: DataFrame) -> None:
-    """Log a table of a few rows."""
-    if reports_wanted():
-        table = report.toArrow().to_pandas(integer_object_nulls=True)
-        log.info("%s\n%s", title, table.to_string(index=False))
+def _path(store: Store, name: str) -> str:
+    return store.path(f"reports/{name}.json")
