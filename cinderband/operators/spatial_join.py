@@ -18,6 +18,7 @@ from cinderband.functions import crs, st
 from cinderband.operators.geometry import BOUNDS, buffer_geometry, with_bounds
 from cinderband.operators.lookup import Lookup
 from cinderband.operators.relational import prefixed, with_costly
+from cinderband.storage.scratch import scratch_path
 
 CELL = ("cell_x", "cell_y")
 
@@ -25,6 +26,8 @@ CELL = ("cell_x", "cell_y")
 _CELL_METRES = 2048
 _CELL_DEGREES = 1 / 64
 
+_SHEET_METRES = 32_768
+
 
 def with_cell(points: DataFrame, size: float) -> DataFrame:
     """Add the grid cell of each point's ``x`` and ``y``."""
@@ -74,6 +77,36 @@ class PolygonIndex:
         return measured.where(in_reach).select(*points.columns, *found)
 
 
+@dataclass(frozen=True)
+class PointSheets:
+    """Points stored in one folder per map sheet, to be joined to many small sets of polygons."""
+
+    points: DataFrame
+    size: float
+
+    @classmethod
+    def build(cls, points: DataFrame, size: float = _SHEET_METRES) -> Self:
+        """Store the points that have a place. A crowded sheet is written by several tasks."""
+        spark, path = points.sparkSession, scratch_path(points.sparkSession, "sheets")
+        placed = with_cell(points, size).select(
+            *points.columns, _sheet_name()
+        ).dropna(subset="sheet")
+        placed.hint("rebalance", "sheet").write.partitionBy("sheet").parquet(path)
+        return cls(spark.read.schema(placed.schema).parquet(path), size)
+
+    def near(self, polygons: DataFrame, reach: float) -> DataFrame:
+        """The points of the sheets within reach of any polygon. The map bounds their number."""
+        reached = polygons.select(
+            F.inline(st.views("geom", self.size, reach))
+        ).select(_sheet_name())
+        names = [row.sheet for row in reached.distinct().collect()]
+        return self.points.where(F.col("sheet").isin(names)).drop("sheet")
+
+
+def _sheet_name() -> Column:
+    return F.concat("cell_x", F.lit("_"), "cell_y").alias("sheet")
+
+
 def spatial_join(
     points: DataFrame, polygons: DataFrame, reach: float = 0, keep_misses: bool = False
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from cinderband.functions.seasons import decode_season
 from cinderband.functions.values import decode_codes
 from cinderband.operators.fires import SEASON, decode_fires, make_footprints, select_hazards
 from cinderband.operators.relational import with_costly
-from cinderband.operators.spatial_join import band_hits
+from cinderband.operators.spatial_join import PointSheets, band_hits
 from cinderband.sources import feed
 from cinderband.sources.keyed_table import KeyedTable
 from cinderband.storage.scratch import materialize
@@ -87,32 +87,48 @@ def follow_fire_features(pages: DataFrame, folder: str) -> DataFrame:
     return _follow(current_fires(pages), folder, "fires", "objectid")
 
 
-def season_totals(raw_fires: DataFrame) -> DataFrame:
+def season_totals(fires: DataFrame) -> DataFrame:
     """Fires and published hectares per season and type."""
-    return raw_fires.groupBy(
-        decode_season(F.col("fireyear")).alias(SEASON),
-        decode_codes(F.col("firetype"), FIRE_TYPES, UNKNOWN_FIRE_TYPE).alias("fire_type"),
-    ).agg(F.count("*").alias("fires"), F.sum("areaha").alias("published_ha"))
+    fire_type = decode_codes(F.col("firetype"), FIRE_TYPES, UNKNOWN_FIRE_TYPE).alias("fire_type")
+    return fires.groupBy(SEASON, fire_type).agg(
+        F.count("*").alias("fires"), F.sum("areaha").alias("published_ha")
+    )
+
+
+def _with_season(raw_fires: DataFrame) -> DataFrame:
+    season = decode_season(F.col("fireyear")).alias(SEASON)
+    return raw_fires.select("objectid", season, "firetype", "areaha")
+
+
+def _seasons_touched(revised: DataFrame, stored: DataFrame) -> Column:
+    """A filter for the seasons that these fires are in now, or were in before."""
+    earlier = stored.join(revised, "objectid", "left_semi")
+    seasons = [row[0] for row in revised.union(earlier).select(SEASON).distinct().collect()]
+    is_listed = F.col(SEASON).isin([season for season in seasons if season is not None])
+    return is_listed | F.isnull(SEASON) if None in seasons else is_listed & F.isnotnull(SEASON)
 
 
 def follow_season_totals(pages: DataFrame, history: DataFrame, folder: str) -> DataFrame:
     """Keep the totals current while the feed adds fires to the history and revises them.
 
-    The totals are summed anew from a narrow table of current fires. Looking up the values to
-    subtract would read that table as well, and would let rounding errors build up.
+    A batch sums only the seasons that it touches, anew, so rounding errors cannot build up. The
+    narrow table of current fires is stored in order of season, which lets the scan skip the others.
     """
-    spark, seed = pages.sparkSession, history.select("objectid", "firetype", "fireyear", "areaha")
+    spark, seed = pages.sparkSession, _with_season(history)
     fires = KeyedTable(spark, f"{folder}/fires", seed.schema, ["objectid"])
     totals = KeyedTable(
         spark, f"{folder}/totals", season_totals(seed).schema, [SEASON, "fire_type"]
     )
     if totals.version() < 0:
-        fires.replace(seed, 0)
+        fires.replace(seed.sort(SEASON, "objectid"), 0)
         totals.replace(season_totals(seed), 0)
 
     def store(batch: DataFrame, number: int) -> None:
-        fires.merge(batch, version=number + 1)
-        totals.replace(season_totals(fires.read(number + 1)), number + 1)
+        revised = materialize(_with_season(batch))
+        touched = _seasons_touched(revised, fires.read(number))
+        fires.merge(revised, version=number + 1)
+        summed = season_totals(fires.read(number + 1).where(touched))
+        totals.replace(totals.read(number).where(~touched).union(summed), number + 1)
 
     catch_up(current_fires(pages), folder, store)
     return totals.read()
@@ -121,14 +137,16 @@ def follow_season_totals(pages: DataFrame, history: DataFrame, folder: str) -> D
 def follow_fire_alerts(pages: DataFrame, dwellings: DataFrame, folder: str) -> DataFrame:
     """Keep one alert per wildfire and dwelling within 100 m of any version of it.
 
-    ``dwellings`` has address_pid, sa1_code, x and y. A later version never withdraws an alert.
+    ``dwellings`` has address_pid, sa1_code, x and y. They are stored by map sheet, so that a batch
+    reads only those near its fires. A later version never withdraws an alert.
     """
     key = ["fire_id", "address_pid"]
     alerts = KeyedTable(pages.sparkSession, f"{folder}/alerts", StructType.fromDDL(_ALERTS), key)
+    sheets = PointSheets.build(dwellings)
 
     def store(batch: DataFrame, number: int) -> None:
         versions = materialize(batch)
-        hits = band_hits(dwellings, versions, (0, INTERFACE_M))
+        hits = band_hits(sheets.near(versions, INTERFACE_M), versions, (0, INTERFACE_M))
         raised = hits.withColumnRenamed("band_m", "within_m")
         known = alerts.read(number - 1).join(versions, "fire_id", "left_semi")
         merged = (

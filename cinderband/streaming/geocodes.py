@@ -28,7 +28,7 @@ def follow_geocodes(geocodes: DataFrame, wildfires: DataFrame, folder: str) -> D
         hits = index.join(points, keep_misses=True).withColumn("band_m", tightest_band(BANDS_M))
         on_site = F.when(F.col("status") == "ok", F.zeroifnull("fires_on_site"))
         scored = summarise_hits(hits, points.columns).withColumn("fires_on_site", on_site)
-        scores.merge(scored, version=number)
+        scores.append(scored, version=number)
 
     catch_up(locate_geocodes(live_rows(geocodes)).dropDuplicates(["geocode_pid"]), folder, store)
     return scores.read()

@@ -1,51 +1,62 @@
 """The streaming jobs run over a stored input, as for a backfill.
 
-``output`` holds a job's checkpoint and tables. Given the same one again, the job continues.
+``output`` holds a job's checkpoint and tables. Given the same one again, the job continues with the
+input files that have come since. ``batch_bytes`` bounds the input of one batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinderband.plans.study import Study
-from cinderband.sources.inputs import Inputs
-from cinderband.storage.scratch import materialize, scratch_path
+from cinderband.plans.study import open_study
+from cinderband.sources.inputs import Folder, Inputs
+from cinderband.storage.scratch import scratch_path
 from cinderband.streaming import fire_feed
 from cinderband.streaming.geocodes import follow_geocodes
-from cinderband.streaming.runner import replay
+from cinderband.streaming.runner import BATCH_BYTES, replay
 
 
 def _replayed(
-    spark: SparkSession, folder: str, name: str, output: str | None
+    spark: SparkSession, folder: Folder, name: str, output: str | None, batch_bytes: int
 ) -> tuple[DataFrame, str]:
     output = output or scratch_path(spark, "stream")
-    return replay(Inputs(spark, folder), name, output), output
+    return replay(Inputs(spark, folder), name, output, batch_bytes), output
 
 
-def stream_feed_health(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_feed_health(
+    spark: SparkSession, folder: Folder, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The fire service hour by hour: requests, failures, features and shrunken pages."""
-    return fire_feed.follow_feed_health(*_replayed(spark, folder, "fire_pages", output))
+    pages, output = _replayed(spark, folder, "fire_pages", output, batch_bytes)
+    return fire_feed.follow_feed_health(pages, output)
 
 
-def stream_fire_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_fire_features(
+    spark: SparkSession, folder: Folder, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Each fire's current version and delivery history."""
-    return fire_feed.follow_fire_features(*_replayed(spark, folder, "fire_pages", output))
+    pages, output = _replayed(spark, folder, "fire_pages", output, batch_bytes)
+    return fire_feed.follow_fire_features(pages, output)
 
 
-def stream_season_totals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_season_totals(
+    spark: SparkSession, folder: Folder, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Fires and published hectares per season and type, after the feed's revisions."""
-    pages, output = _replayed(spark, folder, "fire_pages", output)
+    pages, output = _replayed(spark, folder, "fire_pages", output, batch_bytes)
     return fire_feed.follow_season_totals(pages, Inputs(spark, folder).read("fire_history"), output)
 
 
-def stream_fire_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_fire_alerts(
+    spark: SparkSession, folder: Folder, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """One alert per newly mapped wildfire and home or farm within 100 m of it."""
-    pages, output = _replayed(spark, folder, "fire_pages", output)
-    dwellings = materialize(Study(spark, folder).dwelling_points("sa1_code"))
+    pages, output = _replayed(spark, folder, "fire_pages", output, batch_bytes)
+    dwellings = open_study(spark, folder).dwelling_points("sa1_code")
     return fire_feed.follow_fire_alerts(pages, dwellings, output)
 
 
 def stream_geocode_exposure(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: Folder, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Every live geocode, scored against the stored wildfires."""
-    geocodes, output = _replayed(spark, folder, "address_geocode", output)
-    return follow_geocodes(geocodes, Study(spark, folder).wildfires, output)
+    geocodes, output = _replayed(spark, folder, "address_geocode", output, batch_bytes)
+    return follow_geocodes(geocodes, open_study(spark, folder).wildfires, output)

@@ -3,28 +3,50 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from cinderband.sources.inputs import Inputs
-from cinderband.storage import files
+from cinderband.storage.scratch import scratch_scope
 
+BATCH_BYTES = 1 << 30
 
-def replay(inputs: Inputs, name: str, work_folder: str, batches: int = 3) -> DataFrame:
-    """An input as a file stream in its declared schema, in about this many batches.
+# Input files are taken up several batches' worth at a time, and dealt into that many batches.
+_BATCHES_PER_LANDING = 3
 
-    A Parquet folder with enough files is followed where it lies. Any other input is first split
-    into files under ``work_folder``, once.
+
+def replay(
+    inputs: Inputs, name: str, work_folder: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """An input as a stream of batches that each give every core a file, however it is stored.
+
+    The input files that are new since the last call are first landed under ``work_folder``, each
+    exactly once. A batch holds at most about ``batch_bytes``, unless one input file is several
+    times that. Files that suit as they are can be followed in place instead, with
+    ``Inputs.stream``.
     """
-    spark, table = inputs.spark, inputs.read(name)
-    source, count = inputs.path(name), files.file_count(table)
-    if count < batches or not source.endswith(".parquet"):
-        source, count = f"{work_folder}/landing", batches * spark.sparkContext.defaultParallelism
-        if not files.exists(spark, f"{source}/_SUCCESS"):
-            table.repartition(count).write.mode("overwrite").parquet(source)
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", -(-count // batches)).parquet(source)
+    spark, landing = inputs.spark, f"{work_folder}/landing"
+    cores = spark.sparkContext.defaultParallelism
+    arrivals = inputs.stream(name, _BATCHES_PER_LANDING * batch_bytes)
+    writer = arrivals.repartition(_BATCHES_PER_LANDING * cores).writeStream
+    _run(writer.format("parquet").option("path", landing), f"{work_folder}/landing_checkpoint")
+    reader = spark.readStream.schema(arrivals.schema)
+    return reader.option("maxFilesPerTrigger", cores).parquet(landing)
 
 
 def catch_up(stream: DataFrame, work_folder: str, store: Callable[[DataFrame, int], None]) -> None:
-    """Hand each batch of new or changed rows to ``store`` until nothing is left to read."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{work_folder}/checkpoint").start().awaitTermination()
+    """Hand each batch of new or changed rows to ``store`` until nothing is left to read.
+
+    The scratch tables that ``store`` makes are removed after each batch.
+    """
+
+    def store_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            store(batch, number)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(store_batch)
+    _run(writer, f"{work_folder}/checkpoint")
+
+
+def _run(writer: DataStreamWriter, checkpoint: str) -> None:
+    query = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint).start()
+    query.awaitTermination()

@@ -13,7 +13,8 @@ def run_sql(folder, statement):
     """The result of a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as database:
         for table in Path(folder).glob("*.parquet"):
-            database.sql(f"create view {table.stem} as select * from '{table}'")
+            parts = table / "*.parquet" if table.is_dir() else table
+            database.sql(f"create view {table.stem} as select * from '{parts}'")
         return database.sql(statement).to_arrow_table()
 
 

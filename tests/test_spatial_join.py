@@ -8,7 +8,7 @@ from pytest import approx
 from cinderband.functions import st
 from cinderband.operators.lookup import Lookup
 from cinderband.operators.nearest import nearest_join
-from cinderband.operators.spatial_join import PolygonIndex, band_join, spatial_join
+from cinderband.operators.spatial_join import PointSheets, PolygonIndex, band_join, spatial_join
 from cinderband.session import using_settings
 from tests import shapes
 from tests.shapes import box, point_table, ring, shape_table
@@ -114,3 +114,11 @@ def test_without_a_polygon_or_a_place_the_nearest_is_null(spark):
     points = point_table(spark, [(0.0, 0.0), (None, None)])
     rows = nearest_join(points, shape_table(spark, [None]), "point").sort("point").collect()
     assert [(x.point, x.id, x.distance_m) for x in rows] == [(0, None, None), (1, None, None)]
+
+
+def test_only_the_sheets_near_the_polygons_are_read(spark):
+    points = [(x + 500.0, y + 500.0) for x in range(-2000, 3000, 1000) for y in (0, 1000, 2000)]
+    sheets = PointSheets.build(point_table(spark, np.array(points)), size=1000)
+    near = sheets.near(shape_table(spark, [[[box(50, 1400, 300, 1600)]]]), reach=100)
+    assert sorted(near.select("x", "y").collect()) == [(-500, 1500), (500, 1500)]
+    assert "PartitionFilters: [sheet" in near._jdf.queryExecution().executedPlan().toString()
