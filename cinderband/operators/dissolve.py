@@ -1,8 +1,9 @@
 """Geometric union per group, with the work split by map tile.
 
 A few dozen groups hold every fire, and one season holds far more than its share, so no task may be
-handed a whole group to unite. Shapes are cut into tiles and united there. Only the polygons that
-reach a tile's edge go on to be joined up in a larger tile.
+handed a whole group to unite. Shapes are cut into tiles and united there. Pieces that meet across a
+tile's border are linked, and each connected set of them is united on its own, so the largest union
+is one polygon of the result, however large the map.
 """
 
 from collections.abc import Sequence
@@ -14,17 +15,19 @@ from cinderband.config import PERIOD_PAD_M, PERIOD_YEARS
 from cinderband.functions import crs, st
 from cinderband.functions.seasons import year_bucket
 from cinderband.functions.values import M2_PER_HECTARE
+from cinderband.operators.components import with_component
 from cinderband.operators.fires import SEASON, wildfire_footprints
-from cinderband.operators.geometry import buffer_geometry, simplify_geometry
-from cinderband.operators.relational import union_parts, with_costly
+from cinderband.operators.geometry import buffer_geometry, simplify_geometry, with_bounds
+from cinderband.operators.relational import prefixed, union_parts
 from cinderband.operators.spatial_join import CELL
+from cinderband.storage.scratch import materialize
 
 PERIOD = ("period_from", "period_to")
 
-_FIRST_TILE_M = 16_384
+_TILE_M = 16_384
 
-# A larger tile is 2 ** _GROWTH_BITS smaller ones wide.
-_GROWTH_BITS = 4
+# Pieces this near to a border, or to each other, as a share of the tile, are taken to touch.
+_TOUCHING = 1e-9
 
 
 def cut_into_tiles(df: DataFrame, size: float) -> DataFrame:
@@ -43,69 +46,68 @@ def dissolve_tiles(df: DataFrame, keys: Sequence[str], size: float) -> DataFrame
     return unite(cut_into_tiles(df.select(*keys, "geom"), size), [*keys, *CELL])
 
 
-def dissolve_polygons(
-    df: DataFrame, keys: Sequence[str], tile_size: float = _FIRST_TILE_M, levels: int = 2
-) -> DataFrame:
+def dissolve_polygons(df: DataFrame, keys: Sequence[str], tile_size: float = _TILE_M) -> DataFrame:
     """Each group's union, as one row per connected polygon. Tiling affects speed only."""
-    pieces = dissolve_tiles(df, keys, tile_size).withColumn("tile_level", F.lit(0))
-    for level in range(levels):
-        size = tile_size * 2 ** (_GROWTH_BITS * level)
-        promoted = _promote_edge_polygons(pieces, keys, level, size, last=level == levels - 1)
-        pieces = unite(promoted, [*keys, "tile_level", *CELL])
-    polygons = pieces.select(*keys, F.explode(st.parts("geom")).alias("geom"))
-    return crs.with_crs(polygons, crs.crs_of(df))
-
-
-def _promote_edge_polygons(
-    pieces: DataFrame, keys: Sequence[str], level: int, size: float, last: bool
-) -> DataFrame:
-    """Move polygons that reach their tile's edge to the tile above. The rest keep their own row."""
-
-    def on_edge(part: Column) -> Column:
-        slack = size * 1e-9
-        sides = []
-        for axis in "xy":
-            low = F.col(f"cell_{axis}") * size
-            sides.append(part["box"][f"min_{axis}"] <= low + slack)
-            sides.append(part["box"][f"max_{axis}"] >= low + size - slack)
-        return (F.col("tile_level") == level) & F.greatest(*sides)
-
-    def row(to_level: Column, cell: Sequence[Column], parts: Column) -> Column:
-        place = (index.cast("long").alias(name) for index, name in zip(cell, CELL, strict=True))
-        return F.struct(to_level.alias("tile_level"), *place, parts["geom"].alias("polygons"))
-
-    boxed = F.transform(
-        st.parts("geom"), lambda part: F.struct(part.alias("geom"), st.bounds(part).alias("box"))
-    )
-    above = [F.lit(0) if last else F.shiftright(name, _GROWTH_BITS) for name in CELL]
-    rows = F.array(
-        row(
-            F.col("tile_level"), [*map(F.col, CELL)], F.filter("parts", lambda part: ~on_edge(part))
-        ),
-        row(F.lit(level + 1), above, F.filter("parts", on_edge)),
-    )
-    geom = crs.tagged(st.collect(F.col("polygons")), crs.crs_of(pieces))
-    return (
-        with_costly(pieces, "parts", boxed)
-        .select(*keys, F.inline(rows))
-        .where(F.size("polygons") > 0)
-        .select(*keys, "tile_level", *CELL, geom)
-    )
+    parts = dissolve_tiles(df, keys, tile_size).withColumn("geom", F.explode(st.parts("geom")))
+    numbered = with_bounds(parts).withColumn("node", F.monotonically_increasing_id())
+    borders = _borders_reached(tile_size).alias("borders")
+    pieces = materialize(numbered.select(*keys, "node", borders, "geom"))
+    finished, cut = pieces.where("size(borders) = 0"), pieces.where("size(borders) > 0")
+    joined = with_component(cut, F.col("node"), _border_links(cut, keys, tile_size))
+    united = joined.groupBy(*keys, "component").agg(st.union_agg("geom").alias("geom"))
+    polygons = united.select(*keys, F.explode(st.parts("geom")).alias("geom"))
+    return crs.with_crs(finished.select(*keys, "geom").union(polygons), crs.crs_of(df))
+
+
+def _borders_reached(size: float) -> Column:
+    """The borders of its tile that a piece reaches: which, from what side, and where."""
+    reached = []
+    for across, along in ("xy", "yx"):
+        for side, extreme in enumerate(("min", "max")):
+            line = F.col(f"cell_{across}") + side
+            border = F.struct(
+                F.xxhash64(F.lit(across), line, f"cell_{along}").alias("border"),
+                F.lit(side).alias("side"),
+                F.col(f"min_{along}").alias("start"),
+                (F.col(f"max_{along}") + size * _TOUCHING).alias("end"),
+            )
+            gap = F.abs(F.col(f"{extreme}_{across}") - line * size)
+            reached.append(F.when(gap <= size * _TOUCHING, border))
+    return F.array_compact(F.array(*reached))
+
+
+def _border_links(cut: DataFrame, keys: Sequence[str], size: float) -> DataFrame:
+    """Edges between the pieces of a group that touch from the two sides of a border."""
+    ends = cut.select(*keys, "node", "geom", F.inline("borders"))
+    ends = ends.withColumn("border", F.struct(*keys, "border")).drop(*keys)
+    others = prefixed(ends.where("side = 1"), "other_", ["node", "geom", "start", "end"])
+    abreast = (F.col("start") <= F.col("other_end")) & (F.col("other_start") <= F.col("end"))
+    touch = F.when(abreast, st.within_distance("geom", "other_geom", size * _TOUCHING))
+    pairs = ends.where("side = 0").drop("side").join(others, "border").where(touch)
+    return pairs.selectExpr("node AS a", "other_node AS b")
 
 
 def gather_polygons(groups: DataFrame, polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row of ``groups`` its finished polygons as one geometry; empty if it has none.
+    """Give each row of ``groups`` its finished polygons as one ``geom``; empty if it has none.
 
-    This only concatenates, but a group's outline must fit one value. Where it would not, keep the
-    rows of ``dissolve_polygons`` or ``dissolve_tiles`` instead.
+    ``polygons``, ``holes``, ``area_m2`` and ``perimeter_m`` are summed polygon by polygon, so they
+    suit any size. Only ``geom`` must fit one value, and it is not gathered unless it is selected.
     """
+    measures = {
+        "polygons": F.lit(1),
+        "holes": st.counts("geom")["holes"],
+        "area_m2": st.area("geom"),
+        "perimeter_m": st.perimeter("geom"),
+    }
+    measured = polygons.withColumns(measures)
+    totals = (F.zeroifnull(F.sum(x)).cast(measured.schema[x].dataType).alias(x) for x in measures)
     carried = (F.max(name).alias(name) for name in groups.columns if name not in keys)
     outline = crs.tagged(st.collect(F.sort_array(F.collect_list("geom"))), crs.crs_of(polygons))
-    return union_parts([groups, polygons]).groupBy(*keys).agg(*carried, outline)
+    return union_parts([groups, measured]).groupBy(*keys).agg(*carried, *totals, outline)
 
 
 def dissolve(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per group: the aggregates over its rows and the union of its shapes."""
+    """One row per group: the aggregates over its rows and the measured union of its shapes."""
     return gather_polygons(df.groupBy(*keys).agg(*aggregates), dissolve_polygons(df, keys), keys)
 
 
@@ -130,7 +132,7 @@ def period_polygons(by_period: DataFrame, pad: float = PERIOD_PAD_M) -> DataFram
 def period_extent(by_period: DataFrame, pad: float = PERIOD_PAD_M) -> DataFrame:
     """The padded land burnt in each period. Land burnt twice counts once, and the pad counts."""
     extents = gather_polygons(fires_per_period(by_period), period_polygons(by_period, pad), PERIOD)
-    area = (st.area("geom") / M2_PER_HECTARE).alias("area_ha")
+    area = (F.col("area_m2") / M2_PER_HECTARE).alias("area_ha")
     return extents.select(*PERIOD, "fires", area, "geom")
 
 

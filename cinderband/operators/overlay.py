@@ -22,6 +22,9 @@ from cinderband.storage.scratch import materialize
 
 TILE_M = 4096
 
+# Land smaller than this is an artefact of rounding where outlines coincide.
+_SLIVER_M2 = 1e-5
+
 
 def overlap_areas(
     left: DataFrame, right: DataFrame, on: Sequence[str] = (), where: Column | None = None
@@ -126,6 +129,47 @@ def last_burnt_areas(wildfires: DataFrame, least_m2: float = 1) -> DataFrame:
     )
 
 
+def season_mosaic(wildfires: DataFrame, tile_size: float = TILE_M) -> DataFrame:
+    """Burnt land as polygons that do not overlap, each with its ``seasons`` in order.
+
+    A tile has one layer per season, however many fires it has. Each layer starts with the land that
+    no earlier one covers, and every later layer splits those faces in two. Layers are thus worked
+    out independently, and each sees only the others whose boxes meet its own.
+    """
+    layers = dissolve_tiles(wildfires, [SEASON], tile_size)
+    layers = materialize(with_bounds(layers.withColumn("geom", F.explode(st.parts("geom")))))
+    others = Lookup.build(prefixed(layers, "other_", [SEASON, "geom", *BOUNDS]), CELL)
+    meet = (box_gap("other_") == 0) & (F.col(SEASON) != F.col(f"other_{SEASON}"))
+    other = F.struct(F.col(f"other_{SEASON}").alias("season"), F.col("other_geom").alias("geom"))
+    stacks = (
+        others.join(layers, "left", meet)
+        .groupBy(SEASON, "geom")
+        .agg(F.sort_array(F.collect_list(F.when(F.isnotnull("other_geom"), other))).alias("others"))
+    )
+
+    def face(seasons: Column, geom: Column) -> Column:
+        return F.struct(seasons.alias("seasons"), geom.alias("geom"))
+
+    def split(faces: Column, layer: Column) -> Column:
+        def covered(whole: Column) -> Column:
+            seasons = F.array_append(whole["seasons"], layer["season"])
+            return face(seasons, st.intersection(whole["geom"], layer["geom"]))
+
+        bare = F.transform(
+            faces, lambda x: face(x["seasons"], st.difference(x["geom"], layer["geom"]))
+        )
+        is_later = layer["season"] > F.col(SEASON)
+        halves = F.when(is_later, F.concat(bare, F.transform(faces, covered))).otherwise(bare)
+        return F.filter(halves, lambda half: st.area(half["geom"]) > _SLIVER_M2)
+
+    start = F.array(face(F.array(SEASON), F.col("geom")))
+    faces = F.aggregate(
+        "others", start.cast("array<struct<seasons: array<int>, geom: binary>>"), split
+    )
+    polygons = stacks.select(F.inline(faces)).withColumn("geom", F.explode(st.parts("geom")))
+    return crs.with_crs(polygons, crs.crs_of(wildfires))
+
+
 def burnt_cover(wildfires: DataFrame) -> DataFrame:
     """Tiles of the land that has ever burnt, as the ``cover`` named 'burnt'."""
     return dissolve_tiles(wildfires.withColumn("cover", F.lit("burnt")), ["cover"], TILE_M)

@@ -10,70 +10,96 @@ from cinderband.functions.values import M2_PER_HECTARE
 from cinderband.operators import clusters, dissolve, overlay
 from cinderband.operators.fires import SEASON, wildfire_footprints
 from cinderband.operators.geometry import has_land, repair_geometry
-from cinderband.operators.relational import with_fields
-from cinderband.plans.study import Study
+from cinderband.plans.study import open_study
+from cinderband.sources.inputs import Folder
+from cinderband.sources.store import Store
 from cinderband.storage.scratch import materialize
 
 
-def burnt_period_layer(spark: SparkSession, folder: str) -> DataFrame:
+def burnt_period_layer(spark: SparkSession, folder: Folder) -> DataFrame:
     """Wildfires, padded by 20 m, dissolved into one extent per five-year period."""
-    by_period = dissolve.wildfires_by_period(Study(spark, folder).fires)
+    by_period = dissolve.wildfires_by_period(open_study(spark, folder).fires)
     return dissolve.period_extent(materialize(by_period))
 
 
-def burnt_period_polygons(spark: SparkSession, folder: str) -> DataFrame:
+def burnt_period_polygons(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each period's padded burnt land as one row per connected polygon, which suits any size."""
-    by_period = dissolve.wildfires_by_period(Study(spark, folder).fires)
+    by_period = dissolve.wildfires_by_period(open_study(spark, folder).fires)
     area = (st.area("geom") / M2_PER_HECTARE).alias("area_ha")
     return dissolve.period_polygons(by_period).select(*dissolve.PERIOD, area, "geom")
 
 
-def dissolve_by_season(spark: SparkSession, folder: str) -> DataFrame:
+def dissolve_by_season(spark: SparkSession, folder: Folder) -> DataFrame:
     """The land burnt per fire type and season, with and without counting overlaps twice."""
     keys = ("fire_type", SEASON)
-    footprints = materialize(Study(spark, folder).fires.where(has_land()).select(*keys, "geom"))
+    footprints = materialize(
+        open_study(spark, folder).fires.where(has_land()).select(*keys, "geom")
+    )
     hectares = st.area("geom") / M2_PER_HECTARE
     seasons = dissolve.dissolve(
         footprints, keys, F.count("*").alias("fires"), F.sum(hectares).alias("summed_ha")
     )
-    return seasons.select(*keys, "fires", "summed_ha", hectares.alias("dissolved_ha"), "geom")
+    dissolved = (F.col("area_m2") / M2_PER_HECTARE).alias("dissolved_ha")
+    return seasons.select(*keys, "fires", "summed_ha", dissolved, "geom")
 
 
-def dissolve_zone_boundaries(spark: SparkSession, folder: str) -> DataFrame:
+def dissolve_zone_boundaries(spark: SparkSession, folder: Folder) -> DataFrame:
     """The outline of each SA2 region, united from its zones."""
     keys = ("sa2_name", "sa4_name")
-    zones = materialize(repair_geometry(Study(spark, folder).boundaries).where(F.isnotnull("geom")))
+    zones = materialize(
+        repair_geometry(open_study(spark, folder).boundaries).where(F.isnotnull("geom"))
+    )
     regions = dissolve.dissolve(zones, keys, F.count("*").alias("zones"))
-    return with_fields(regions, st.counts("geom")).select(
+    return regions.select(
         *keys,
         "zones",
         "polygons",
         "holes",
-        (st.area("geom") / 1e6).alias("area_sqkm"),
-        (st.perimeter("geom") / 1e3).alias("perimeter_km"),
+        (F.col("area_m2") / 1e6).alias("area_sqkm"),
+        (F.col("perimeter_m") / 1e3).alias("perimeter_km"),
         "geom",
     )
 
 
-def duplicate_fire_records(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_fire_records(spark: SparkSession, folder: Folder) -> DataFrame:
     """Pairs of records that map the same fire, which would inflate counts and areas."""
-    return overlay.duplicate_fires(Study(spark, folder).fires)
+    return overlay.duplicate_fires(open_study(spark, folder).fires)
 
 
-def reburn_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+def reburn_overlaps(spark: SparkSession, folder: Folder) -> DataFrame:
     """Where a wildfire burnt over the ground of an earlier fire, and how much of it."""
-    return overlay.reburn_overlaps(Study(spark, folder).fires)
+    return overlay.reburn_overlaps(open_study(spark, folder).fires)
 
 
-def time_since_fire_area(spark: SparkSession, folder: str) -> DataFrame:
+def time_since_fire_area(spark: SparkSession, folder: Folder) -> DataFrame:
     """All burnt land, split by the season in which it last burnt."""
-    areas = overlay.last_burnt_areas(wildfire_footprints(Study(spark, folder).fires, dated=True))
+    areas = overlay.last_burnt_areas(
+        wildfire_footprints(open_study(spark, folder).fires, dated=True)
+    )
     return areas.withColumn("recency", recency_class(F.col("season"), LAST_YEAR))
 
 
-def ever_burnt_share(spark: SparkSession, folder: str) -> DataFrame:
+def fire_history_mosaic(
+    spark: SparkSession, folder: Folder, output: str | None = None
+) -> DataFrame:
+    """Write a layer in which all burnt land carries its seasons; gives the area of each history."""
+    mosaic = overlay.season_mosaic(wildfire_footprints(open_study(spark, folder).fires, dated=True))
+    intervals = F.transform("seasons", lambda season, i: season - F.get("seasons", i - 1))
+    described = mosaic.select(
+        F.concat_ws(",", "seasons").alias("seasons"),
+        F.array_size("seasons").alias("times_burnt"),
+        F.array_min(intervals).alias("shortest_interval"),
+        "geom",
+    )
+    layer = Store(spark, output).replace("fire_mosaic", described)
+    hectares = (F.sum(st.area("geom")) / M2_PER_HECTARE).alias("area_ha")
+    histories = layer.groupBy(*layer.drop("geom").columns).agg(hectares)
+    return histories.where(F.col("area_ha") >= 1 / M2_PER_HECTARE)
+
+
+def ever_burnt_share(spark: SparkSession, folder: Folder) -> DataFrame:
     """The shares of each SA4 region that have burnt at all and in several seasons."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     covers = ("burnt", "reburnt")
     tiles = overlay.burnt_and_reburnt_cover(study.wildfires)
     regions = overlay.covered_areas(repair_geometry(study.boundaries), "sa4_name", tiles, covers)
@@ -81,9 +107,9 @@ def ever_burnt_share(spark: SparkSession, folder: str) -> DataFrame:
     return regions.select("sa4_name", "zones", "land_ha", *shares)
 
 
-def fire_complexes(spark: SparkSession, folder: str) -> DataFrame:
+def fire_complexes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Groups of one season's wildfires whose pads meet, as one event is often mapped in parts."""
-    wildfires = wildfire_footprints(Study(spark, folder).fires, dated=True)
+    wildfires = wildfire_footprints(open_study(spark, folder).fires, dated=True)
     members = clusters.cluster_shapes(
         wildfires, "fire_id", 2 * PERIOD_PAD_M, overlay.TILE_M, [SEASON]
     )

@@ -1,6 +1,6 @@
 """Dissolving and overlaying against exact brute-force areas."""
 
-from itertools import permutations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -22,11 +22,11 @@ def as_fires(table, seasons):
     return table.withColumns({"fire_id": F.col("id"), SEASON: season} | kind)
 
 
-@pytest.mark.parametrize(("tile_size", "levels"), [(100, 3), (1024, 1), (16_384, 2)])
-def test_a_union_does_not_depend_on_the_tiling(spark, rng, tile_size, levels):
+@pytest.mark.parametrize("tile_size", [100, 1024, 16_384])
+def test_a_union_does_not_depend_on_the_tiling(spark, rng, tile_size):
     polygons = shapes.random_shapes(rng, 36, 2500, 900)
     table = shape_table(spark, polygons + polygons[:6]).withColumn("group", F.col("id") % 2)
-    parts = dissolve.dissolve_polygons(table.repartition(5), ["group"], tile_size, levels)
+    parts = dissolve.dissolve_polygons(table.repartition(5), ["group"], tile_size)
     tiled = dissolve.gather_polygons(table.select("group").distinct(), parts, ["group"])
     whole = inspect_geometry(dissolve.unite(table, ["group"])).sort("group").collect()
     for row in measure_area(inspect_geometry(tiled)).collect():
@@ -35,6 +35,29 @@ def test_a_union_does_not_depend_on_the_tiling(spark, rng, tile_size, levels):
         assert (row.polygons, row.holes) == (whole[row.group].polygons, whole[row.group].holes)
 
 
+@pytest.mark.parametrize("side", [10, 60])
+def test_the_largest_union_does_not_grow_with_the_map(spark, monkeypatch, side):
+    corners = [(1000 * i, 1000 * j) for i in range(side) for j in range(side)]
+    table = shape_table(spark, [[[box(x - 10, y - 10, x + 10, y + 10)]] for x, y in corners])
+    unions, label = [], dissolve.with_component
+    monkeypatch.setattr(
+        dissolve, "with_component", lambda *x: unions.append(label(*x)) or unions[0]
+    )
+    polygons = measure_area(dissolve.dissolve_polygons(table, [], tile_size=1000))
+    assert [row.area_m2 for row in polygons.collect()] == [400] * side**2
+    assert unions[0].groupBy("component").count().agg(F.max("count")).first()[0] == 4
+
+
+def test_a_mosaic_gives_every_piece_of_land_its_seasons(spark, rng):
+    polygons, seasons = shapes.random_shapes(rng, 18, 1500, 900), [1990, 2005, 2019]
+    mosaic = overlay.season_mosaic(as_fires(shape_table(spark, polygons * 2), seasons), 1024)
+    rows = measure_area(inspect_geometry(mosaic)).collect()
+    assert all(row.is_valid and row.seasons == sorted(set(row.seasons)) for row in rows)
+    for chosen in (x for size in (1, 2, 3) for x in combinations(range(3), size)):
+        burnt = sum(row.area_m2 for row in rows if {seasons[i] for i in chosen} & set(row.seasons))
+        assert burnt == approx(area_where([x for i in chosen for x in polygons[i::3]]), rel=1e-8)
+
+
 def test_shared_borders_vanish_without_slivers_and_lakes_stay(spark, rng):
     corners = np.stack(np.meshgrid(*[np.arange(9) * 9000.0] * 2), axis=2) + (250_000, 6_250_000)
     corners += rng.uniform(-2500, 2500, corners.shape)
@@ -47,6 +70,9 @@ def test_shared_borders_vanish_without_slivers_and_lakes_stay(spark, rng):
     table = shape_table(spark, zones).withColumn("name", F.lit(None).cast("string"))
     row = inspect_geometry(dissolve.dissolve(table, ["name"], F.count("*").alias("zones"))).first()
     assert (row.zones, row.polygons, row.holes, row.is_valid) == (63, 1, 1, True)
+    edges = [corners[0], corners[-1], corners[:, 0], corners[:, -1]]
+    edges.append(corners[[3, 3, 4, 4, 3], [4, 5, 5, 4, 4]])
+    assert row.perimeter_m == approx(sum(np.hypot(*np.diff(x, axis=0).T).sum() for x in edges))
 
 
 def test_a_pile_of_copies_unites_to_one(spark, rng):
