@@ -12,12 +12,13 @@ from cinderband.operators import dissolve, exposure, fires, geometry, population
 from cinderband.operators.census import state_boundaries
 from cinderband.operators.relational import dictionary_encode, union_parts
 from cinderband.plans.stages import Run, run_study
-from cinderband.plans.study import Study
+from cinderband.plans.study import open_study
 from cinderband.sources.geojson import for_the_web, gather_features, write_feature_collection
 from cinderband.sources.geoparquet import read_geoparquet, write_geoparquet
-from cinderband.sources.json_document import write_json_document
+from cinderband.sources.inputs import Folder
+from cinderband.sources.json_document import JsonArray, join_json_document, write_json_document
 from cinderband.sources.store import Store
-from cinderband.storage.files import replacing
+from cinderband.storage import files
 from cinderband.storage.scratch import materialize
 
 # The numbers of one point of the web map, in the order in which the page reads them.
@@ -47,11 +48,12 @@ FIRE_LAYER_COLUMNS = (
 
 def write_fire_periods(by_period: DataFrame, path: str) -> DataFrame:
     """Write one light GeoJSON feature per period, in period order, and give those rows."""
-    shapes = for_the_web(dissolve.display_polygons(by_period))
-    years = {"from": "period_from", "to": "period_to"}
-    features = materialize(gather_features(dissolve.fires_per_period(by_period), shapes, years))
-    write_feature_collection(features, "period_from", path)
-    return features
+    shapes = materialize(for_the_web(dissolve.display_polygons(by_period)))
+    periods, years = dissolve.fires_per_period(by_period), {
+        "from": "period_from", "to": "period_to"
+    }
+    write_feature_collection(periods, shapes, years, path)
+    return gather_features(periods, shapes, years)
 
 
 def write_home_points(homes: DataFrame, path: str) -> DataFrame:
@@ -73,9 +75,9 @@ def write_home_points(homes: DataFrame, path: str) -> DataFrame:
     name_json = F.regexp_replace(F.to_json(F.array("sa2_name")), r"\A\[|\]\z", "")
     point_json = F.concat(F.lit("["), F.concat_ws(",", *POINT_COLUMNS), F.lit("]"))
     members = {
-        "sa2": names.select("sa2", name_json),
+        "sa2": JsonArray(names, ["sa2"], name_json),
         "cols": POINT_COLUMNS,
-        "pts": points.select("address_pid", point_json),
+        "pts": JsonArray(points, ["address_pid"], point_json),
     }
     write_json_document(homes.sparkSession, path, members)
     return points
@@ -120,7 +122,7 @@ def _listed(report: DataFrame, order: Sequence[Column | str], *fields: str) -> C
 def write_summary(store: Store, path: str) -> DataFrame:
     """Write the summary as one JSON object and read it back."""
     document = summary_document(store)
-    replacing(document, path).json(path, ignoreNullFields=False)
+    files.replacing(document, path).json(path, ignoreNullFields=False)
     return store.spark.read.schema(document.schema).json(path)
 
 
@@ -139,22 +141,40 @@ def export_web(run: Run) -> DataFrame:
     return write_home_points(store.read("homes"), store.path("web/homes.json"))
 
 
-def write_layers(layers: Mapping[str, DataFrame], path: str) -> DataFrame:
-    """Replace one GeoParquet folder per layer, and give a manifest read from what was written."""
-    manifest = []
-    for name, layer in layers.items():
-        write_geoparquet(layer, f"{path}/{name}")
-        written = read_geoparquet(layer.sparkSession, f"{path}/{name}")
-        manifest.append(
-            geometry.with_bounds(written).agg(
-                F.lit(name).alias("layer"),
-                F.lit(crs.crs_of(written)).alias("epsg"),
-                F.count("*").alias("features"),
-                F.count_if(F.isnull("geom")).alias("null_geometries"),
-                *geometry.bounds_of_boxes(),
-            )
-        )
-    return union_parts(manifest)
+def write_single_files(store: Store, folder: str) -> None:
+    """Copy the exported web map into three ordinary files, for a map small enough to load whole."""
+    for name in ("fires.geojson", "homes.json"):
+        join_json_document(store.spark, store.path(f"web/{name}"), f"{folder}/{name}")
+    [summary] = files.matching(store.spark, store.path("web/summary.json/part-*"))
+    files.write_text(store.spark, f"{folder}/summary.json", files.read_text(store.spark, summary))
+
+
+def write_layers(layers: Mapping[str, DataFrame], store: Store, name: str) -> DataFrame:
+    """Replace a dataset by a manifest and one GeoParquet folder per layer; gives the manifest.
+
+    The layers are written aside first, so a stop while they are computed leaves the earlier dataset
+    whole, and layers of two runs are never mixed.
+    """
+    spark, path = store.spark, store.path(name)
+    with files.temporary_folder(spark, store.folder) as staging:
+        for layer, table in layers.items():
+            write_geoparquet(table, f"{staging}/{layer}")
+        entries = (_describe(read_geoparquet(spark, f"{staging}/{x}"), x) for x in layers)
+        manifest = materialize(union_parts(entries))
+        files.replacing(manifest.repartition(1), path).json(path)
+        for layer in layers:
+            files.move(spark, f"{staging}/{layer}", f"{path}/{layer}")
+    return manifest
+
+
+def _describe(written: DataFrame, layer: str) -> DataFrame:
+    return geometry.with_bounds(written).agg(
+        F.lit(layer).alias("layer"),
+        F.lit(crs.crs_of(written)).alias("epsg"),
+        F.count("*").alias("features"),
+        F.count_if(F.isnull("geom")).alias("null_geometries"),
+        *geometry.bounds_of_boxes(),
+    )
 
 
 def export_gis(run: Run) -> DataFrame:
@@ -170,26 +190,28 @@ def export_gis(run: Run) -> DataFrame:
         "homes_100m": homes.select("*", crs.tagged(st.point("x", "y"), MGA_ZONE_56)).drop("x", "y"),
         "sa1_exposure": population.boundary_layer(boundaries, store.read("zones")),
     }
-    return write_layers(layers, store.path("gis"))
+    return write_layers(layers, store, "gis")
 
 
-def web_fire_periods(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def web_fire_periods(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Wildfires dissolved and simplified into one GeoJSON feature per five-year period."""
-    by_period = materialize(dissolve.wildfires_by_period(Study(spark, folder).fires))
+    by_period = materialize(dissolve.wildfires_by_period(open_study(spark, folder).fires))
     return write_fire_periods(by_period, Store(spark, output).path("web/fires.geojson"))
 
 
-def web_summary_document(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Run the study and write the web map's summary document."""
-    store = run_study(spark, folder, output).store
+def web_summary_document(
+    spark: SparkSession, folder: Folder, output: str | None = None
+) -> DataFrame:
+    """Write the web map's summary document. Only stages that are missing or stale are run."""
+    store = run_study(spark, folder, output, resume=True).store
     return write_summary(store, store.path("web/summary.json"))
 
 
-def export_web_map(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Run the study and write the web map's outputs; gives the points written."""
-    return export_web(run_study(spark, folder, output))
+def export_web_map(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
+    """Write the web map and give its points. Only stages that are missing or stale are run."""
+    return export_web(run_study(spark, folder, output, resume=True))
 
 
-def export_gis_layers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Run the study and write the GIS dataset; gives its manifest."""
-    return export_gis(run_study(spark, folder, output))
+def export_gis_layers(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
+    """Write the GIS dataset and give its manifest. Only missing or stale stages are run."""
+    return export_gis(run_study(spark, folder, output, resume=True))

@@ -1,6 +1,6 @@
 """GeoJSON geometry to and from WKB columns, and GeoJSON output."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinderband.functions import st
 from cinderband.operators.geometry import round_coordinates, unproject
 from cinderband.operators.relational import union_parts
-from cinderband.sources.json_document import write_json_document
+from cinderband.sources.json_document import JsonArray, write_json_document
 from cinderband.storage.files import replacing
 
 _POLYGON = "array<array<array<double>>>"
@@ -44,22 +44,27 @@ def gather_features(
     holds a group only joins that text up.
     """
     keys = list(properties.values())
-    polygons = shapes.select(*keys, F.explode(st.coordinates("geom")).alias("rings"))
-    texts = polygons.where(F.size("rings") > 0).select(*keys, F.to_json("rings").alias("text"))
+    texts = _polygon_texts(shapes, keys)
     coordinates = F.format_string("[%s]", F.array_join(F.sort_array(F.collect_list("text")), ","))
     feature = _feature(properties, F.lit("MultiPolygon"), coordinates).alias("feature")
     carried = (F.max(name).alias(name) for name in groups.columns if name not in keys)
     return union_parts([groups, texts]).groupBy(*keys).agg(*carried, feature)
 
 
-def _feature(properties: Mapping[str, str], kind: Column, coordinates: Column) -> Column:
+def _polygon_texts(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    polygons = shapes.select(*keys, F.explode(st.coordinates("geom")).alias("rings"))
+    return polygons.where(F.size("rings") > 0).select(*keys, F.to_json("rings").alias("text"))
+
+
+def _feature_opening(properties: Mapping[str, str]) -> Column:
     members = F.struct(*(F.col(column).alias(name) for name, column in properties.items()))
+    described = F.to_json(members, {"ignoreNullFields": "false"})
+    return F.format_string('{"type":"Feature","properties":%s,"geometry":', described)
+
+
+def _feature(properties: Mapping[str, str], kind: Column, coordinates: Column) -> Column:
     shape = F.concat(F.lit('{"type":"'), kind, F.lit('","coordinates":'), coordinates, F.lit("}"))
-    return F.format_string(
-        '{"type":"Feature","properties":%s,"geometry":%s}',
-        F.to_json(members, {"ignoreNullFields": "false"}),
-        F.coalesce(shape, F.lit("null")),
-    )
+    return F.concat(_feature_opening(properties), F.coalesce(shape, F.lit("null")), F.lit("}"))
 
 
 def write_feature_lines(features: DataFrame, path: str) -> None:
@@ -67,7 +72,22 @@ def write_feature_lines(features: DataFrame, path: str) -> None:
     replacing(features.select("feature"), path).text(path)
 
 
-def write_feature_collection(features: DataFrame, order: str, path: str) -> None:
-    """Replace a folder with one FeatureCollection, sorted by a column of distinct values."""
-    members = {"type": "FeatureCollection", "features": features.select(order, "feature")}
-    write_json_document(features.sparkSession, path, members)
+def write_feature_collection(
+    groups: DataFrame, shapes: DataFrame, properties: Mapping[str, str], path: str
+) -> None:
+    """Replace a JSON document with the features of ``gather_features``, in the order of their keys.
+
+    Polygons stream into the shards, each of which is a FeatureCollection, and no group is gathered.
+    A group that runs over several shards has a feature in each.
+    """
+    keys = list(properties.values())
+    texts = _polygon_texts(shapes, keys)
+    bare = groups.select(*keys).subtract(texts.select(*keys)).withColumn("text", F.lit(""))
+    rows = texts.union(bare).withColumn("scatter", F.xxhash64("text"))
+    opening = F.concat(
+        _feature_opening(properties), F.lit('{"type":"MultiPolygon","coordinates":[')
+    )
+    features = JsonArray(rows, [*keys, "scatter"], F.col("text"), opening, closing="]}}")
+    write_json_document(
+        shapes.sparkSession, path, {"type": "FeatureCollection", "features": features}
+    )

@@ -1,59 +1,98 @@
-"""One JSON object whose arrays may be too large for any one task to hold."""
+"""One JSON object whose arrays may be too large for any one task to hold.
+
+A document is a folder with the same layout at every size. Each large array is a row of shards, and
+each shard is a JSON object of its own: the document's plain members, and a stretch of that array.
+``index.json`` holds the plain ``members`` and lists the ``shards`` of each array in order.
+"""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinderband.operators.relational import union_parts
-from cinderband.storage.files import replacing
-from cinderband.storage.scratch import materialize_measured
+from cinderband.storage import files
+from cinderband.storage.scratch import materialize
+
+INDEX = "index.json"
+
+
+@dataclass(frozen=True)
+class JsonArray:
+    """An array with the JSON ``text`` of each row, in the given order.
 
-_BYTES_PER_FILE = 256 * 1024 * 1024
+    With an ``opening``, neighbouring rows of a shard that have the same one are listed together
+    between it and the ``closing``, so that one element can be larger than any value in a table.
+    """
+
+    rows: DataFrame
+    order: Sequence[str]
+    text: Column
+    opening: Column | None = None
+    closing: str = ""
 
 
-def write_json_document(
-    spark: SparkSession,
-    path: str,
-    members: Mapping[str, object],
-    bytes_per_file: int = _BYTES_PER_FILE,
-) -> None:
-    """Write or replace a folder of part files that, joined in name order, are one JSON object.
+def write_json_document(spark: SparkSession, path: str, members: Mapping[str, object]) -> None:
+    """Write or replace a document, whose members are plain values or ``JsonArray``s.
 
-    A document below ``bytes_per_file`` is a single file. A member is a plain value, or a DataFrame
-    that stands for an array: a column of distinct sort keys, then one of each element's JSON text.
+    The index is emptied first and written last, so it never lists the shards of an unfinished
+    write.
     """
-    sections, size = [], 0
-    for number, piece in enumerate(_pieces(members)):
-        if isinstance(piece, str):
-            lines = spark.range(1, numPartitions=1).select(F.lit(piece).alias("text"))
-        else:
-            lines, array_size = _element_lines(piece, key=f"key_{number}")
-            size += array_size
-        sections.append(lines.select(F.lit(number).alias("section"), "*"))
-    document = union_parts(sections)
-    order = document.drop("text").columns
-    ranges = document.repartitionByRange(1 + size // bytes_per_file, *order)
-    replacing(ranges.sortWithinPartitions(order).select("text"), path).text(path)
-
-
-def _pieces(members: Mapping[str, object]) -> Iterator[str | DataFrame]:
-    """The document in order, as fixed text and the arrays between."""
-    text = "{"
-    for number, (name, value) in enumerate(members.items()):
-        text += f"{',' if number else ''}{json.dumps(name)}:"
-        if isinstance(value, DataFrame):
-            yield text + "["
-            yield value
-            text = "]"
-        else:
-            text += json.dumps(value, separators=(",", ":"))
-    yield text + "}"
-
-
-def _element_lines(elements: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """An array's elements with a comma before all but the first, and their size in bytes."""
-    stored, size = materialize_measured(elements.toDF(key, "text"), F.sum(F.octet_length("text")))
-    is_first = F.col(key) == stored.agg(F.min(key)).scalar()
-    return stored.withColumn("text", F.concat(F.when(is_first, "").otherwise(","), "text")), size
+    arrays = {name: value for name, value in members.items() if isinstance(value, JsonArray)}
+    plain = {name: value for name, value in members.items() if name not in arrays}
+    files.write_text(spark, f"{path}/{INDEX}", "")
+    shards = {}
+    for name, array in arrays.items():
+        _write_shards(array, _compact(plain | {name: []}).removesuffix("]}"), f"{path}/{name}")
+        written = files.matching(spark, f"{path}/{name}/part-*")
+        shards[name] = [f"{name}/{file.rpartition('/')[2]}" for file in written]
+    files.write_text(spark, f"{path}/{INDEX}", _compact({"members": plain, "shards": shards}))
+
+
+def join_json_document(spark: SparkSession, path: str, target: str) -> None:
+    """Copy a document into one ordinary JSON file, holding one shard in memory at a time."""
+    index = json.loads(files.read_text(spark, f"{path}/{INDEX}"))
+
+    def pieces() -> Iterator[str]:
+        yield _compact(index["members"]).removesuffix("}")
+        for number, (name, shards) in enumerate(index["shards"].items(), len(index["members"])):
+            yield f"{',' if number else ''}{json.dumps(name)}:["
+            texts = (files.read_text(spark, f"{path}/{shard}") for shard in shards)
+            stretches = ("".join(text.split("\n")[1:-2]) for text in texts)
+            for count, stretch in enumerate(filter(None, stretches)):
+                yield f",{stretch}" if count else stretch
+            yield "]"
+        yield "}"
+
+    files.write_pieces(spark, target, pieces())
+
+
+def _compact(value: object) -> str:
+    return json.dumps(value, separators=(",", ":"))
+
+
+def _write_shards(array: JsonArray, first_line: str, path: str) -> None:
+    closing = array.closing
+
+    def as_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines, current = [first_line], None
+        for batch in batches:
+            for opening, text in zip(
+                *(column.to_pylist() for column in batch.columns), strict=True
+            ):
+                before = "" if current is None else f"{closing},"
+                lines.append(f",{text}" if opening == current else before + opening + text)
+                current = opening
+            yield pa.record_batch({"line": pa.array(lines, pa.string())})
+            lines = []
+        yield pa.record_batch({"line": [*lines, "" if current is None else closing, "]}"]})
+
+    opening = F.lit("") if array.opening is None else array.opening
+    rows = materialize(
+        array.rows.select(*array.order, opening.alias("_opening"), array.text.alias("_text"))
+    )
+    ordered = rows.repartitionByRange(*array.order).sortWithinPartitions(*array.order)
+    shards = ordered.select("_opening", "_text").mapInArrow(as_shard, "line string")
+    files.replacing(shards, path).text(path)

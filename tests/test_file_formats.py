@@ -8,15 +8,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from cinderband.config import GDA94, GDA2020, WGS84
 from cinderband.errors import CoordinateSystemError, MissingInputError
 from cinderband.functions import crs
+from cinderband.session import using_settings
 from cinderband.sources.delimited import read_csv_typed, read_psv
 from cinderband.sources.geoparquet import read_geoparquet, write_geoparquet
 from cinderband.sources.inputs import Inputs
-from cinderband.sources.json_document import write_json_document
+from cinderband.sources.json_document import JsonArray, join_json_document, write_json_document
 from cinderband.sources.parts import merge_parts, read_drifting_parts
 from cinderband.sources.shapefiles import read_shapefiles
 from cinderband.sources.workbooks import read_workbooks
@@ -177,12 +179,24 @@ def test_drifting_parts_widen_and_lose_no_row(spark, folder, tmp_path):
     assert crs.crs_of(read_geoparquet(spark, str(tmp_path / "merged"))) == GDA94
 
 
-@pytest.mark.parametrize(("bytes_per_file", "several"), [(200, True), (10**6, False)])
-def test_the_parts_of_a_json_document_join_into_one_object(spark, folder, bytes_per_file, several):
-    numbers = spark.range(300).repartition(4).selectExpr("id", "string(id) as text")
-    members = {"none": numbers.limit(0), "title": "é", "numbers": numbers}
-    write_json_document(spark, str(folder / "out"), members, bytes_per_file)
-    parts = sorted((folder / "out").glob("part-*"))
-    document = json.loads("".join(part.read_text() for part in parts))
+@pytest.mark.parametrize("several", [True, False])
+def test_every_shard_of_a_json_document_parses_and_they_join_into_one(spark, folder, several):
+    numbers, text = spark.range(300).repartition(4), F.col("id").cast("string")
+    members = {
+        "none": JsonArray(numbers.limit(0), ["id"], text),
+        "title": "é",
+        "numbers": JsonArray(numbers, ["id"], text),
+        "hundreds": JsonArray(numbers, ["id"], text, F.expr("'[' || id DIV 100 || ',['"), "]]"),
+    }
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": not several}):
+        write_json_document(spark, str(folder / "out"), members)
+    index = json.loads((folder / "out" / "index.json").read_text())
+    shards = [json.loads((folder / "out" / x).read_text()) for x in index["shards"]["numbers"]]
+    assert (len(shards) > 1) == several and {shard["title"] for shard in shards} == {"é"}
+    assert [number for shard in shards for number in shard["numbers"]] == list(range(300))
+
+    join_json_document(spark, str(folder / "out"), str(folder / "whole.json"))
+    document = json.loads((folder / "whole.json").read_text())
+    grouped = [(key, number) for key, found in document.pop("hundreds") for number in found]
+    assert grouped == [(number // 100, number) for number in range(300)]
     assert document == {"none": [], "title": "é", "numbers": list(range(300))}
-    assert (len(parts) > 1) == several
