@@ -2,7 +2,8 @@
 
 The usual random start would make the groups depend on how the rows are partitioned. Here the starts
 are cuts of the zones along their shares of old and of young people, both improved in the same
-passes. No pass can worsen a grouping, so the result is at least as tight as the best such cut.
+passes until neither changes. No pass can worsen a grouping, so the result is at least as tight as
+the best such cut.
 """
 
 import numpy as np
@@ -15,10 +16,6 @@ from cinderband.operators.relational import total_before
 from cinderband.storage.scratch import materialize_measured
 
 _LEAST_PERSONS = 20
-_MOST_PASSES = 12
-
-# A pass that tightens the best grouping by less than this fraction is the last.
-_SETTLED = 1e-3
 
 
 def age_profiles(census: DataFrame) -> DataFrame:
@@ -42,15 +39,14 @@ def cluster_zones(profiles: DataFrame, k: int = 4) -> DataFrame:
         cut = total_before(cut, [F.col(share), F.col("sa1_code")], F.lit(1), f"rank_{share}")
     starts = [F.floor(F.col(f"rank_{share}") * k / count) for share in shares]
     groupings = _measure(cut, starts)
-    for _ in range(_MOST_PASSES):
+    while True:
         centres = [_filled(profiles, means, k) for _, means in groupings]
-        before = min(spread for spread, _ in groupings)
+        before = sum(spread for spread, _ in groupings)
         groupings = _measure(profiles, [_nearest(option) for option in centres])
-        best = min(range(len(centres)), key=lambda start: groupings[start][0])
-        spread, means = groupings[best]
-        if spread >= before * (1 - _SETTLED) and len(means) == len(centres[best]):
-            break
-    return profiles.withColumn("cluster_id", _nearest(centres[best]))
+        # Moving a zone, or refilling a group, tightens a grouping, so this comes to an end.
+        if sum(spread for spread, _ in groupings) >= before:
+            best = min(range(len(centres)), key=lambda start: groupings[start][0])
+            return profiles.withColumn("cluster_id", _nearest(centres[best]))
 
 
 def _measure(profiles: DataFrame, assignments: list[Column]) -> list[tuple[float, np.ndarray]]:

@@ -1,12 +1,13 @@
 """A home's chance of wildfire within 100 m in the coming years, from the fires before.
 
-Each home is described as it stood at three dates a horizon apart, from the fires up to that date
-only. A model that learns from the first date is tested on the second. The forecast comes from the
-same model, learnt again from the second date and applied to the third.
+Each home is described as it stood at several dates a horizon apart, from the fires of the seasons
+just before each date only. Every one of the latest windows is predicted by a model that has learnt
+from all the windows before it, and the forecast by one that has learnt from them all. A single
+window can still be far off, since one bad season reaches many homes at once; the report shows how
+far.
 """
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinderband.config import BANDS_M, INTERFACE_M, LAST_YEAR
@@ -16,13 +17,20 @@ from cinderband.storage.scratch import materialize
 
 _FEATURES = ("fires_100m", "fires_1km", "recent_fires_1km", "closeness", "farm")
 
+# Features look back a fixed number of seasons, so that they mean the same at every date.
+_LOOK_BACK = 40
+
+_WINDOWS = 7
+_TESTED_WINDOWS = 3
+
 
 def _as_of(year: int, horizon: int) -> Column:
     """Aggregate over a home's hits: its features at the end of a season, and what came after."""
     season, near = F.col(SEASON), F.col("band_m") <= INTERFACE_M
-    past = season <= year
+    past = season.between(year - _LOOK_BACK + 1, year)
     closeness = F.round(1 - F.min(F.when(past, F.col("distance_m"))) / max(BANDS_M), 1)
     return F.struct(
+        F.lit(year).alias("year"),
         F.log1p(F.count_if(past & near)).alias("fires_100m"),
         F.log1p(F.count_if(past)).alias("fires_1km"),
         F.log1p(F.count_if(past & (season > year - horizon))).alias("recent_fires_1km"),
@@ -33,42 +41,72 @@ def _as_of(year: int, horizon: int) -> Column:
 
 
 def score_homes(hits: DataFrame, horizon: int = 10, today: int = LAST_YEAR) -> DataFrame:
-    """Per home or farm: its ``risk`` now, and its backtest risk beside what then happened.
+    """Per home or farm: its ``risk`` now, and ``backtests`` of the latest windows, oldest first.
 
-    ``hits`` has address_pid and is_primary_production, and keeps the homes without a fire.
+    A backtest has the ``year`` before its window, the ``risk`` and the ``base_rate`` known then,
+    and whether the home was ``reached``. ``hits`` has address_pid and is_primary_production, and
+    keeps the homes without a fire.
     """
-    dates = {"train": today - 2 * horizon, "test": today - horizon, "now": today}
+    years = range(today - _WINDOWS * horizon, today + 1, horizon)
     homes = materialize(
         hits.groupBy("address_pid", "is_primary_production").agg(
-            *(_as_of(year, horizon).alias(name) for name, year in dates.items())
+            *(_as_of(year, horizon).alias(f"at_{year}") for year in years)
         )
     )
-    backtest_risk = _risk(homes, learn_from="train", apply_to="test")
+    # Neighbours share a history, so the fits run on the few distinct cases, weighted.
+    dated = homes.select(F.explode(F.array(*(f"at_{year}" for year in years[:-1]))).alias("case"))
+    cases = materialize(dated.groupBy("case").count())
+    *backtests, forecast = (_predicted(cases, year) for year in years[-_TESTED_WINDOWS - 1 :])
     return homes.select(
         "address_pid",
         F.col("is_primary_production").alias("is_farm"),
-        _risk(homes, learn_from="test", apply_to="now").alias("risk"),
-        backtest_risk.alias("backtest_risk"),
-        F.col("test.reached").alias("backtest_reached"),
+        forecast["risk"].alias("risk"),
+        F.array(*backtests).alias("backtests"),
     )
 
 
-def _risk(homes: DataFrame, learn_from: str, apply_to: str) -> Column:
-    # Neighbours share a history, so the fit runs on the few distinct cases, weighted.
-    cases = materialize(homes.groupBy(F.col(learn_from).alias(apply_to)).count())
-    features = [f"{apply_to}.{name}" for name in _FEATURES]
-    return fit_probability(cases, features, f"{apply_to}.reached", F.col("count"))
+def _predicted(cases: DataFrame, year: int) -> Column:
+    """What the windows that had ended by a year say about the one that follows it."""
+    then, homes = f"at_{year}", F.col("count")
+    known = cases.where(F.col("case.year") < year).withColumnRenamed("case", then)
+    risk = fit_probability(known, [f"{then}.{x}" for x in _FEATURES], f"{then}.reached", homes)
+    reached = F.col(f"{then}.reached")
+    base_rate = known.agg(F.sum(reached.cast("int") * homes) / F.sum(homes)).first()[0]
+    return F.struct(
+        F.lit(year).alias("year"),
+        risk.alias("risk"),
+        F.lit(base_rate).cast("double").alias("base_rate"),
+        reached.alias("reached"),
+    )
 
 
 def backtest_report(scores: DataFrame) -> DataFrame:
-    """How well the backtest ranked the homes that were reached. Guessing gives an AUC of 0.5."""
-    outcomes = scores.select(
-        "backtest_risk", F.col("backtest_reached").cast("double").alias("label")
+    """Per tested window: calibration and Brier score beside those of the base rate, and the AUC.
+
+    Guessing gives an AUC of 0.5. Homes are counted by their risk to four decimals first, which
+    bounds the window that ranks them.
+    """
+    tests = scores.select(F.inline("backtests")).withColumn("risk", F.round("risk", 4))
+    levels = tests.groupBy("year", "base_rate", "risk").agg(
+        F.count_if("reached").alias("hit"), F.count_if(~F.col("reached")).alias("spared")
     )
-    auc = BinaryClassificationEvaluator(rawPredictionCol="backtest_risk").evaluate(outcomes)
-    return outcomes.agg(
-        F.count("*").alias("homes"),
-        F.avg("label").alias("share_reached"),
-        F.avg("backtest_risk").alias("mean_risk"),
-        F.lit(auc).alias("auc"),
+    hit, spared = F.col("hit").cast("double"), F.col("spared")
+    outranked = F.sum(spared).over(Window.partitionBy("year").orderBy("risk")) - spared / 2
+    homes = F.sum(F.col("hit") + spared)
+
+    def brier(chance: str) -> Column:
+        return F.sum(hit * F.pow(1 - F.col(chance), 2) + spared * F.pow(chance, 2)) / homes
+
+    return (
+        levels.withColumn("outranked", outranked)
+        .groupBy("year", "base_rate")
+        .agg(
+            homes.alias("homes"),
+            (F.sum(hit) / homes).alias("share_reached"),
+            (F.sum((hit + spared) * F.col("risk")) / homes).alias("mean_risk"),
+            brier("risk").alias("brier"),
+            brier("base_rate").alias("base_brier"),
+            F.try_divide(F.sum(hit * F.col("outranked")), F.sum(hit) * F.sum(spared)).alias("auc"),
+        )
+        .sort("year")
     )

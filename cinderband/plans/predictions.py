@@ -1,4 +1,4 @@
-"""Questions that take a model. Each logs how the model did at level INFO."""
+"""Questions that take a model. Each stores a report of how it did under ``output``, and logs it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,43 +6,51 @@ from pyspark.sql import functions as F
 from cinderband.models import age_clusters, fire_type, home_risk, zone_persons
 from cinderband.operators.addresses import precise_points
 from cinderband.operators.population import at_band
-from cinderband.plans.study import INTERFACE_BANDS, Study
-from cinderband.reporting import log_report, reports_wanted
+from cinderband.plans.study import INTERFACE_BANDS, open_study
+from cinderband.reporting import publish_report
+from cinderband.sources.inputs import Folder
+from cinderband.sources.store import Store
+from cinderband.storage.scratch import materialize
 
 
-def predict_fire_type(spark: SparkSession, folder: str) -> DataFrame:
+def predict_fire_type(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Every fire's chance of being a wildfire, those of unknown type included."""
-    predictions = fire_type.predict_fire_types(Study(spark, folder).fires)
-    log_report("fire type accuracy", fire_type.accuracy_report(predictions))
+    predictions = fire_type.predict_fire_types(open_study(spark, folder).fires)
+    report = fire_type.accuracy_report(predictions)
+    publish_report(Store(spark, output), "models/fire_type_accuracy", report)
     return predictions
 
 
-def estimate_zone_population(spark: SparkSession, folder: str) -> DataFrame:
+def estimate_zone_population(
+    spark: SparkSession, folder: Folder, output: str | None = None
+) -> DataFrame:
     """Every zone's persons as estimated from its addresses, zones without census included."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     counts = study.block_counts(precise_points(study.addresses))
     estimates = zone_persons.estimate_persons(counts, study.inputs.read("census_counts"))
-    log_report("zone population error", zone_persons.error_report(estimates))
+    report = zone_persons.error_report(estimates)
+    publish_report(Store(spark, output), "models/zone_population_error", report)
     return estimates
 
 
-def zone_age_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def zone_age_clusters(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Four kinds of community by age structure, with each zone's people within 100 m."""
-    study = Study(spark, folder, INTERFACE_BANDS)
+    study = open_study(spark, folder, INTERFACE_BANDS)
     exposed = at_band(study.zones).select(
         "sa1_code", F.col("persons_exposed").alias("persons_100m")
     )
     clustered = age_clusters.cluster_zones(age_clusters.age_profiles(study.census))
-    zones = clustered.join(exposed, "sa1_code", "left")
-    log_report("kinds of community", age_clusters.cluster_report(zones))
+    zones = materialize(clustered.join(exposed, "sa1_code", "left"))
+    publish_report(Store(spark, output), "models/age_clusters", age_clusters.cluster_report(zones))
     return zones.select("sa1_code", "cluster_id", "share_65_plus", "persons_100m")
 
 
-def home_exposure_risk(spark: SparkSession, folder: str) -> DataFrame:
+def home_exposure_risk(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Each home's and farm's chance of wildfire within 100 m in the next ten seasons."""
-    study = Study(spark, folder)
+    study = open_study(spark, folder)
     points = study.dwelling_points("is_primary_production").where(F.isnotnull("x"))
     scores = home_risk.score_homes(study.hits(points, keep_misses=True))
-    if reports_wanted():
-        log_report("home risk backtest", home_risk.backtest_report(scores))
-    return scores
+    publish_report(Store(spark, output), "models/home_risk", home_risk.backtest_report(scores))
+    latest = F.element_at("backtests", -1)
+    backtest = (latest[name].alias(f"backtest_{name}") for name in ("risk", "reached"))
+    return scores.select("address_pid", "is_farm", "risk", *backtest)

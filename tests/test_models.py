@@ -1,6 +1,6 @@
 """Models beat their baselines on held-out rows, repeat their answers and survive thin data."""
 
-import logging
+import json
 import os
 
 import numpy as np
@@ -11,6 +11,7 @@ from cinderband.config import AGES
 from cinderband.models import age_clusters, fire_type, home_risk, zone_persons
 from cinderband.plans import predictions
 from cinderband.plans.study import Study
+from tests.tables import expected
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +55,8 @@ def test_age_clusters_are_tighter_than_quartiles_under_any_partitioning(study):
     shares, labels = np.array([x.profile for x in rows]), np.array([x.cluster_id for x in rows])
     assert set(labels) == {0, 1, 2, 3}
     assert spread(shares, labels) < spread(shares, np.arange(len(rows)) * 4 // len(rows))
+    centres = np.array([shares[labels == label].mean(axis=0) for label in range(4)])
+    assert (((shares[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == labels).all()
     assert sorted(age_clusters.cluster_zones(profiles.repartition(5)).collect()) == sorted(rows)
 
 
@@ -71,17 +74,20 @@ def test_as_many_clusters_are_used_as_there_are_profiles(spark, distinct):
 def test_home_risk_learns_that_fire_returns(spark, rng):
     hits = []
     for home in range(600):
-        seasons = np.flatnonzero(rng.random(77) < (0.15 if home % 2 else 0.01)) + 1950
+        seasons = np.flatnonzero(rng.random(127) < (0.15 if home % 2 else 0.01)) + 1900
         hits += [(home, False, season, 100, 50.0) for season in seasons.tolist()]
         hits.append((home, False, None, None, None))
     columns = "address_pid long, is_primary_production boolean, season_start_year int"
     table = spark.createDataFrame(hits, f"{columns}, band_m int, distance_m double")
     scores = home_risk.score_homes(table)
-    report = home_risk.backtest_report(scores).first()
-    assert report.homes == 600 and report.auc > 0.75
+    reports = home_risk.backtest_report(scores).collect()
+    assert [report.year for report in reports] == [1996, 2006, 2016]
+    for report in reports:
+        assert report.homes == 600 and report.auc > 0.75 and report.brier < report.base_brier
+        assert report.mean_risk == pytest.approx(report.share_reached, abs=0.1)
 
     blind = home_risk.score_homes(table.where("season_start_year <= 2016 or band_m is null"))
-    backtests = [dict(x.select("address_pid", "backtest_risk").collect()) for x in (scores, blind)]
+    backtests = [dict(x.select("address_pid", "backtests.risk").collect()) for x in (scores, blind)]
     assert backtests[0] == backtests[1]
 
 
@@ -94,8 +100,17 @@ def test_home_risk_learns_that_fire_returns(spark, rng):
         (predictions.home_exposure_risk, "risk"),
     ],
 )
-def test_every_awkward_row_gets_an_answer_and_a_report(spark, awkward_folder, caplog, job, answer):
-    with caplog.at_level(logging.INFO, "cinderband"):
-        answers = [row[answer] for row in job(spark, awkward_folder).collect()]
-    assert answers and all(0 <= value < np.inf for value in answers)
-    assert len(caplog.messages) == 1
+def test_every_awkward_row_gets_an_answer_and_a_report(
+    spark, awkward_folder, tmp_path, job, answer
+):
+    rows = job(spark, awkward_folder, str(tmp_path)).collect()
+    assert rows and all(0 <= row[answer] < np.inf for row in rows)
+    [report] = [json.loads(file.read_text()) for file in tmp_path.glob("reports/models/*.json")]
+    assert report
+    if job is predictions.zone_age_clusters:
+        zones = expected(awkward_folder, "build_zone_population")
+        persons = {x["sa1_code"]: x["persons_exposed"] for x in zones if x["band_m"] == 100}
+        assert [row.persons_100m for row in rows] == [persons.get(row.sa1_code) for row in rows]
+        for cluster in report:
+            members = [x.persons_100m or 0 for x in rows if x.cluster_id == cluster["cluster_id"]]
+            assert (cluster["zones"], cluster["persons_100m"] or 0) == (len(members), sum(members))
