@@ -1,8 +1,9 @@
 """Data-quality reports. They describe what they find; only the gates stop a job."""
 
 from collections.abc import Mapping
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinderband.errors import GeometryGateError
@@ -27,52 +28,47 @@ def _named_totals(df: DataFrame, totals: Mapping[str, Column], name: str, value:
     return wide.unpivot([], list(totals), name, value)
 
 
-def validity_profile(raw: DataFrame) -> DataFrame:
-    """Valid and invalid geometries, with their percentage of all rows."""
+def _fire_kinds() -> dict[str, Column]:
+    """The item under which each of four profiles counts a raw fire."""
     verdict = F.create_map(F.lit(True), F.lit("valid"), F.lit(False), F.lit("invalid"))
-    return percent_of_total(raw, [verdict[st.is_valid("geom")].alias("item")])
-
-
-def geometry_type_profile(raw: DataFrame) -> DataFrame:
-    """Rows per stored geometry type."""
-    geometry_type = F.upper(st.counts("geom")["geom_type"])
-    return raw.groupBy(geometry_type.alias("item")).agg(F.count("*").alias("n"))
-
-
-def category_profile(raw: DataFrame, code: str, area_ha: str) -> DataFrame:
-    """Rows and published hectares per code."""
-    return raw.groupBy(F.col(code).cast("string").alias("item")).agg(
-        F.count("*").alias("n"),
-        F.sum(area_ha).alias("published_ha"),
-        in_millions(F.sum(area_ha)).alias("million_ha"),
-    )
-
-
-def year_encoding_profile(raw: DataFrame, year: str) -> DataFrame:
-    """Rows and extremes per way of writing the year."""
-    encoding = F.when(F.col(year) < 10_000, "4-digit (malformed)")
-    encoding = encoding.when(F.col(year).isNotNull(), "6-digit financial year")
-    return raw.groupBy(encoding.alias("item")).agg(
-        F.count("*").alias("n"), F.min(year).alias("min_year"), F.max(year).alias("max_year")
-    )
-
-
-def null_profile(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """The nulls in each column, under the given item names, and the total of rows."""
-    nulls = {item: F.count_if(F.isnull(column)) for item, column in columns.items()}
-    return _named_totals(df, nulls | {"total": F.count("*")}, "item", "n")
+    malformed = F.when(F.col("fireyear") < 10_000, "4-digit (malformed)")
+    return {
+        "validity": verdict[st.is_valid("geom")],
+        "geometry_type": F.upper(st.counts("geom")["geom_type"]),
+        "fire_type": F.col("firetype").cast("string"),
+        "year_format": malformed.when(F.isnotnull("fireyear"), "6-digit financial year"),
+    }
 
 
 def profile_fires(raw: DataFrame) -> DataFrame:
-    """The five profiles of the raw fire record as sections of one table."""
-    sections = {
-        "validity": validity_profile(spread(raw, "objectid")),
-        "geometry_type": geometry_type_profile(raw),
-        "fire_type": category_profile(raw, "firetype", "areaha"),
-        "year_format": year_encoding_profile(raw, "fireyear"),
-        "dates": null_profile(raw, {"null_start": "startdate", "null_end": "enddate"}),
-    }
-    return union_parts(_section(*section) for section in sections.items()).fillna({"item": "null"})
+    """Five profiles of the raw fire record as sections of one table, from one scan.
+
+    They count the fires by validity (with percentages), by geometry type, by fire type (with
+    published hectares) and by way of writing the year (with extremes), and those without dates.
+    """
+    dates = {"null_start": F.isnull("startdate"), "null_end": F.isnull("enddate"), "total": True}
+
+    def entry(section: str, item: Column | str, counts: Column | bool = True) -> Column:
+        named = {"section": section, "item": item, "counts": counts}
+        return F.struct(*(F.lit(value).alias(name) for name, value in named.items()))
+
+    def only(section: str, value: Column) -> Column:
+        return F.when(F.col("section") == section, value)
+
+    entries = [*starmap(entry, _fire_kinds().items()), *(entry("dates", *x) for x in dates.items())]
+    fires = spread(raw, "objectid").select(F.inline(F.array(*entries)), "areaha", "fireyear")
+    zeros = F.inline(F.array(*(entry("dates", item, False) for item in dates)))
+    rows = union_parts([fires, raw.sparkSession.range(1, numPartitions=1).select(zeros)])
+    n, hectares = F.count_if("counts"), F.sum("areaha")
+    profile = rows.groupBy("section", F.coalesce("item", F.lit("null")).alias("item")).agg(
+        n.alias("n"),
+        only("fire_type", hectares).alias("published_ha"),
+        only("fire_type", in_millions(hectares)).alias("million_ha"),
+        only("year_format", F.min("fireyear")).alias("min_year"),
+        only("year_format", F.max("fireyear")).alias("max_year"),
+    )
+    pct = only("validity", percent(F.col("n"), F.sum("n").over(Window.partitionBy("section")), 2))
+    return profile.select(*profile.columns[:3], pct.alias("pct"), *profile.columns[3:])
 
 
 def enforce_gate(lost: int, what: str) -> None:

@@ -252,6 +252,9 @@ def test_regions_dissolve_to_the_area_of_their_zones(spark, folder, zones):
     }
     rows = land.dissolve_zone_boundaries(spark, folder).collect()
     assert {row[:2]: (row.zones, row.area_sqkm) for row in rows} == wanted
+    for row in rows:
+        steps = [np.diff(ring, axis=0) for polygon in from_wkb(row.geom) for ring in polygon]
+        assert row.perimeter_km == approx(np.hypot(*np.vstack(steps).T).sum() / 1000)
 
 
 def test_burnt_shares_of_zones_and_regions(spark, folder, zones, wildfires):
@@ -269,6 +272,8 @@ def test_burnt_shares_of_zones_and_regions(spark, folder, zones, wildfires):
         zone = layer[row.sa1_code]
         assert row.area_share == approx(burnt[row.sa1_code] / zone["area_m2"])
         assert row.home_share == zone["homes_in_footprint"] / (zone["homes"] or 1)
+        by_area = zone["persons"] and zone["persons"] * burnt[row.sa1_code] / zone["area_m2"]
+        assert row.persons_by_area == approx(by_area)
     regions = grouped(zones, lambda zone: zone.sa4_name)
     for row in land.ever_burnt_share(spark, folder).collect():
         hectares = sum(burnt[zone.sa1_code] for zone in regions.pop(row.sa4_name)) / 1e4
@@ -311,10 +316,15 @@ def test_belts_chain_touching_zones(spark, folder, least_share):
     codes = sorted(
         x for x in layer if x in outlines and (layer[x]["share_100m"] or 0) >= least_share
     )
+    counts = ("homes_100m", "persons_100m")
     touching = [[shapes.gap(outlines[a], outlines[b]) == 0 for b in codes] for a in codes]
-    wanted = Counter(codes[i] for i in shapes.components(np.array(touching))) if codes else {}
+    belts = dict(zip(codes, shapes.components(np.array(touching)), strict=True)) if codes else {}
+    wanted = {
+        codes[least]: (len(belt), *(sum(layer[x][name] for x in belt) for name in counts))
+        for least, belt in grouped(codes, belts.get).items()
+    }
     rows = people.exposed_zone_belts(spark, folder, least_share).collect()
-    assert {row.belt_id: row.zones for row in rows} == wanted
+    assert {row.belt_id: row[1:] for row in rows} == wanted
 
 
 def test_sketched_address_counts_are_close(spark, folder):
