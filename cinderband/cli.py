@@ -20,17 +20,21 @@ from cinderband.plans import (
     predictions,
     proximity,
     published_files,
+    releases,
     staged,
     stages,
+    stored,
     updates,
 )
 from cinderband.session import build_session
 from cinderband.sources.feature_service import RestService, scan_service
 from cinderband.sources.geoparquet import write_table
+from cinderband.sources.inputs import Source
 from cinderband.streaming import replays
 
 _JOB_MODULES = (
     staged,
+    stored,
     exports,
     fire_record,
     address_quality,
@@ -40,6 +44,7 @@ _JOB_MODULES = (
     land,
     maps,
     updates,
+    releases,
     replays,
     predictions,
     published_files,
@@ -74,18 +79,29 @@ def _fetch(options: argparse.Namespace) -> None:
     write_table(fires, f"{options.inputs}/fire_history.parquet")
 
 
+def _source(options: argparse.Namespace, **more: str) -> Source:
+    return Source(options.inputs, dict(options.input), **more)
+
+
 def _run(options: argparse.Namespace) -> None:
-    settings = {name: getattr(options, name) for name in ("stages", "resume", "bands", "state")}
-    stages.run_study(build_session(), options.inputs, options.output, **settings)
+    settings = {name: getattr(options, name) for name in ("stages", "resume", "bands")}
+    source = _source(options, state=options.state)
+    stages.run_study(build_session(), source, options.output, **settings)
 
 
 def _export(options: argparse.Namespace) -> None:
-    export = exports.export_web if options.kind == "web" else exports.export_gis
-    export(stages.finished_run(build_session(), options.inputs, options.output))
+    run = stages.finished_run(build_session(), _source(options), options.output)
+    if options.kind == "gis":
+        exports.export_gis(run)
+        return
+    exports.export_web(run)
+    if options.single_files:
+        exports.write_single_files(run.store, options.single_files)
 
 
 def _ask(options: argparse.Namespace) -> None:
-    answer = available_jobs()[options.job](build_session(), options.inputs)
+    source = _source(options, state=options.state, stored=options.stored)
+    answer = available_jobs()[options.job](build_session(), source)
     if options.save:
         write_table(answer, options.save)
     else:
@@ -113,17 +129,30 @@ def _parser() -> argparse.ArgumentParser:
 
     export = command("export", _export, "write the web map or the GIS layers of a finished study")
     export.add_argument("kind", choices=["web", "gis"])
+    export.add_argument("--single-files", help="also join the web map into files in this folder")
 
-    ask = command("ask", _ask, "answer one question straight from the inputs")
+    ask = command("ask", _ask, "answer one question, from the inputs or from a stored study")
     ask.add_argument(
         "job", choices=available_jobs(), metavar="job", help="a name that 'jobs' lists"
     )
+    ask.add_argument("--stored", help="answer from the tables of the study in this folder")
+    ask.add_argument("--state", default=STUDY_STATE, help="a stored study has its own")
     ask.add_argument("--save", help="write the whole answer to this Parquet folder")
     ask.add_argument("--rows", type=int, default=50, help="rows to print otherwise")
 
     command("jobs", _list_jobs, "list the questions")
-    for reader in (fetch, run, export, ask):
+    for reader in (fetch, run, export):
         reader.add_argument("inputs", help="the folder of raw inputs")
+    ask.add_argument("inputs", nargs="?", help="the folder of raw inputs")
+    for reader in (run, export, ask):
+        reader.add_argument(
+            "--input",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("NAME", "PATH"),
+            help="read one input from this file, folder or glob instead",
+        )
     for writer in (run, export):
         writer.add_argument("output", help="the folder of the study's tables")
     return parser

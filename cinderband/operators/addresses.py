@@ -1,5 +1,7 @@
 """From the four all-text address files, which keep history, to one row per live address."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,6 +121,13 @@ def assemble_addresses(
     return join_on_address(geocoded, link_blocks(links, register), "left")
 
 
+def addresses_on(history: Sequence[DataFrame], day: str) -> DataFrame:
+    """``assemble_addresses`` over the four files as they stood on a day."""
+    unretired = F.lit(None).cast("string")
+    tables = (rows_in_force(table, day).withColumn("date_retired", unretired) for table in history)
+    return assemble_addresses(*tables)
+
+
 def locate_geocodes(geocodes: DataFrame) -> DataFrame:
     """Each geocode row with the status of its point and, if that is ok, the point in metres."""
     points = project_points(make_points(geocodes, "longitude", "latitude"))

@@ -1,22 +1,95 @@
 """Jobs over inputs in the formats in which they are published, and over GeoParquet layers."""
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinderband.config import INTERFACE_M
 from cinderband.functions import crs, st
 from cinderband.operators import census, geometry
+from cinderband.operators.exposure import find_pairs
+from cinderband.operators.fires import SEASON, wildfire_footprints
 from cinderband.operators.relational import union_parts, with_fields
+from cinderband.plans import exports
+from cinderband.plans.stages import run_study
 from cinderband.sources.geoparquet import read_geoparquet, write_geoparquet
-from cinderband.sources.inputs import Inputs
+from cinderband.sources.inputs import Folder, Inputs, Source
 from cinderband.sources.store import Store
+from cinderband.storage.scratch import materialize
 
 # The input behind each polygon layer, and its key.
 _POLYGON_LAYERS = {
     "fires": ("fire_history", "objectid"), "zones": ("zone_boundaries", "sa1_code21")
 }
 
+_COUNTED_BANDS = {"addresses_inside": 0, "addresses_100m": INTERFACE_M}
+
+# The names under which the inputs are downloaded. Each may be several numbered files, or a folder.
+DOWNLOAD_NAMES = {
+    "fire_history": "*fire_history*.parquet",
+    "address_detail": "*_ADDRESS_DETAIL_psv*.psv",
+    "address_geocode": "*_ADDRESS_DEFAULT_GEOCODE_psv*.psv",
+    "address_block_link": "*_ADDRESS_MESH_BLOCK_2021_psv*.psv",
+    "block_register": "*_MB_2021_psv*.psv",
+    "mesh_blocks": "MB_2021_AUST*.xlsx",
+    "census_counts": "2021Census_G01_*_SA1*.csv",
+    "census_medians": "2021Census_G02_*_SA1*.csv",
+    "zone_boundaries": "SA1_2021_AUST_GDA2020*.shp",
+}
+
+
+def study_from_downloads(
+    spark: SparkSession, folder: Folder, output: str | None = None
+) -> DataFrame:
+    """Run the study and both exports on files under their published names; gives the zone layer."""
+    source = Source.of(folder)
+    paths = {name: f"{source.folder}/{pattern}" for name, pattern in DOWNLOAD_NAMES.items()}
+    source = replace(source, paths=paths | source.paths)
+    Inputs(spark, source).require(*DOWNLOAD_NAMES)
+    run = run_study(spark, source, output, resume=True)
+    exports.export_web(run)
+    exports.export_gis(run)
+    zones = read_geoparquet(spark, run.store.path("gis/sa1_exposure"))
+    return geometry.measure_area(zones).drop("geom")
+
+
+def compare_fire_records(
+    addresses: DataFrame, records: Mapping[str, str], output: str | None = None
+) -> DataFrame:
+    """Each fire of several named GeoParquet records, with the addresses in it and within 100 m.
+
+    A record's geometry column and coordinate system come from its metadata. Its fire table and its
+    pairs are stored under its name.
+    """
+    spark, described = addresses.sparkSession, []
+    points = materialize(addresses.select("address_pid", "geocoded_level", "x", "y"))
+    for name, path in records.items():
+        source = Source(paths={"fire_history": path})
+        run = run_study(spark, source, Store(spark, output).path(name), ["fires"])
+        fires = run.store.read("fires")
+        pairs = run.store.replace("pairs", find_pairs(points, wildfire_footprints(fires)))
+        counts = pairs.groupBy("fire_id").agg(
+            *(F.count_if(F.col("band_m") == band).alias(x) for x, band in _COUNTED_BANDS.items())
+        )
+        measured = geometry.with_bounds(geometry.measure_area(fires)).drop("geom")
+        described.append(
+            measured.join(counts, "fire_id", "left").select(
+                F.lit(name).alias("dataset"),
+                "fire_id",
+                F.lit(crs.crs_of(run.inputs.read("fire_history"))).alias("source_epsg"),
+                SEASON,
+                "area_m2",
+                "min_x",
+                "min_y",
+                *(F.zeroifnull(x).alias(x) for x in _COUNTED_BANDS),
+            )
+        )
+    return union_parts(described)
+
 
-def census_files(spark: SparkSession, folder: str) -> DataFrame:
+def census_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every zone of either census file, with the values of both and which of them hold it."""
     counts, medians = Inputs(spark, folder).read_all("census_counts", "census_medians")
     flags = {"in_counts": counts, "in_medians": medians}
@@ -29,14 +102,16 @@ def census_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def zone_shapes(spark: SparkSession, folder: str) -> DataFrame:
+def zone_shapes(spark: SparkSession, folder: Folder) -> DataFrame:
     """The study state's zones, with the make-up of each boundary and its area in metres."""
     zones = census.state_boundaries(Inputs(spark, folder).read("zone_boundaries"))
     measured = geometry.measure_area(geometry.project(with_fields(zones, st.counts("geom"))))
     return measured.drop("geom", "geom_type", "rings")
 
 
-def geoparquet_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def geoparquet_round_trip(
+    spark: SparkSession, folder: Folder, output: str | None = None
+) -> DataFrame:
     """Write the two polygon inputs as GeoParquet layers, and describe each feature as read back."""
     inputs, output = Inputs(spark, folder), Store(spark, output).path("layers")
     described = []

@@ -1,5 +1,7 @@
 """Incremental and streaming jobs give the same rows when stopped, restarted or repeated."""
 
+import shutil
+from collections import Counter
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -8,26 +10,39 @@ import pyarrow.parquet as pq
 import pytest
 
 from cinderband.errors import MissingInputError
-from cinderband.plans import updates
+from cinderband.plans import releases, updates
+from cinderband.sources.inputs import ADDRESS_INPUTS
 from cinderband.sources.keyed_table import KeyedTable
 from cinderband.sources.schemas import SCHEMAS
 from cinderband.streaming import fire_feed, replays
-from tests.tables import assert_matches_sql
-from tests.world import response, write_tables
+from tests.tables import assert_matches_sql, expected
+from tests.world import awkward_tables, response, write_tables
+
+STREAMS = {
+    replays.stream_feed_health: "fire_pages",
+    replays.stream_fire_features: "fire_pages",
+    replays.stream_season_totals: "fire_pages",
+    replays.stream_fire_alerts: "fire_pages",
+    replays.stream_geocode_exposure: "address_geocode",
+}
 
 
 @contextmanager
 def stopped_after_merge(number):
-    """Stops the job right after its nth merge has committed, the worst moment to stop."""
-    merge, merges = KeyedTable.merge, count(1)
+    """Stops the job right after its nth merge or append has committed, the worst moment to stop."""
+    writes = count(1)
+
+    def then_stop(write):
+        def write_then_stop(*arguments, **options):
+            write(*arguments, **options)
+            if next(writes) == number:
+                raise RuntimeError("stopped on purpose")
 
-    def merge_then_stop(*arguments, **options):
-        merge(*arguments, **options)
-        if next(merges) == number:
-            raise RuntimeError("stopped on purpose")
+        return write_then_stop
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
-        patch.setattr(KeyedTable, "merge", merge_then_stop)
+        for name in ("merge", "append"):
+            patch.setattr(KeyedTable, name, then_stop(getattr(KeyedTable, name)))
         yield
 
 
@@ -69,6 +84,70 @@ def test_a_second_run_changes_no_file(spark, awkward_folder, tmp_path, job):
     assert before and files_in(tmp_path) == before
 
 
+@pytest.mark.parametrize(("job", "name"), STREAMS.items())
+def test_a_stream_takes_up_each_file_that_is_added(spark, awkward_folder, tmp_path, job, name):
+    inputs, arrivals = tmp_path / "in", tmp_path / "in" / f"{name}.parquet"
+    shutil.copytree(awkward_folder, inputs, ignore=shutil.ignore_patterns(arrivals.name))
+    arrivals.mkdir()
+    rows = pq.read_table(f"{awkward_folder}/{name}.parquet")
+    for number in range(4):
+        pq.write_table(rows.take(list(range(number, len(rows), 4))), arrivals / f"{number}.parquet")
+        assert_matches_sql(job(spark, str(inputs), str(tmp_path / "job")), inputs, job.__name__)
+
+
+def test_a_page_that_repeats_a_member_name_keeps_its_fires(spark, tmp_path):
+    # The repeats are made up.
+    body = '{"features":[{"properties":{"OBJECTID":1,"x":1,"x":2,"AreaHa":1,"AreaHa":2}}]}'
+    folder = write_tables(tmp_path, fire_pages=[response(1, body)])
+    for job in (updates.ingest_fire_feed, replays.stream_fire_features):
+        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+        assert job(spark, folder).select("objectid", "areaha").collect() == [(1, 2.0)]
+
+
+def test_a_carried_release_equals_a_rebuild_after_a_stop(spark, tmp_path):
+    def rebuilt(day):
+        tables = awkward_tables()
+        for name in ADDRESS_INPUTS:
+            created = [row for row in tables[name] if row.get("date_created", "") <= day]
+            in_force = [row for row in created if (row.get("date_retired") or "9999") > day]
+            tables[name] = [row | {"date_retired": None} for row in in_force]
+        return write_tables(tmp_path / day, **tables)
+
+    def exposed_homes(folder):
+        homes = expected(folder, "address_homes")
+        near = [x for x in homes if x["is_residential"] and x["min_band_m"] in (0, 100)]
+        return {(home["sa1_code"], home["address_pid"]) for home in near}
+
+    tables, output = awkward_tables(), str(tmp_path / "out")
+    tables["block_register"] = [
+        x | {"date_created": "2004-01-01"} for x in tables["block_register"]
+    ]
+    inputs = write_tables(tmp_path / "in", **tables)
+    with stopped_after_merge(8):
+        releases.carry_release_through_study(spark, inputs, output)
+    rows = releases.carry_release_through_study(spark, inputs, output).collect()
+    folders = {"before": rebuilt("2021-08-31"), "after": rebuilt("2026-08-31")}
+    for when, folder in folders.items():
+        zones = [x for x in expected(folder, "build_zone_population") if x["band_m"] == 100]
+        wanted = {
+            x["sa1_code"]: [x["homes"], x["homes_exposed"], x["persons_exposed"]] for x in zones
+        }
+        found = {
+            x.sa1_code: [x[f"{y}_{when}"] for y in ("homes", "exposed", "persons")] for x in rows
+        }
+        assert found == wanted
+    before, after = map(exposed_homes, folders.values())
+    for column, moved in {"entered": after - before, "departed": before - after}.items():
+        assert moved and Counter(
+            {x.sa1_code: x[column] for x in rows}
+        ) == Counter(x for x, _ in moved)
+    written = files_in(output)
+    assert sorted(
+        releases.carry_release_through_study(spark, inputs, output).collect()
+    ) == sorted(rows)
+    assert files_in(output) == written
+
+
 def test_older_versions_that_arrive_later_do_not_win(spark, awkward_folder, tmp_path):
     pages = pq.read_table(f"{awkward_folder}/fire_pages.parquet").sort_by("fetched_at")
     landing = tmp_path / "landing"

@@ -3,17 +3,22 @@
 import json
 import logging
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cinderband import cli
+from cinderband.config import STUDY_STATE
 from cinderband.errors import GeometryGateError, MissingInputError, SettingError
-from cinderband.plans import exports, fire_record, staged
+from cinderband.plans import exports, fire_record, history, maps, people, staged, stored
 from cinderband.plans.stages import STAGES, finished_run, run_study
+from cinderband.reporting import read_report
+from cinderband.sources.inputs import Source
 from tests.shapes import box
-from tests.tables import expected
+from tests.tables import assert_matches_sql, expected
 from tests.world import awkward_tables, fire, write_tables
 
 
@@ -23,11 +28,15 @@ def study(spark, awkward_folder, tmp_path_factory):
 
 
 def part_files(folder):
-    return set(Path(folder).glob("*/part-*"))
+    return set(Path(folder).glob("*/part-*.parquet"))
 
 
-def document(folder):
-    return json.loads("".join(part.read_text() for part in sorted(Path(folder).glob("part-*"))))
+def document(path):
+    return json.loads(Path(path).read_text())
+
+
+def rows_in_order(rows):
+    return sorted(map(dict, rows), key=repr)
 
 
 def test_fires_are_cleaned_and_decoded(spark, awkward_folder):
@@ -96,21 +105,108 @@ def test_a_restart_redoes_only_what_is_unfinished_or_stale(spark, awkward_folder
         exports.export_web(run)
 
 
-def test_the_web_map_is_replaced_whole_and_leaves_the_tables_alone(study, awkward_folder):
+def test_changed_inputs_rerun_just_their_stages(spark, tmp_path):
+    tables, out = awkward_tables(), str(tmp_path / "out")
+    inputs = write_tables(tmp_path / "in", **tables)
+    run_study(spark, inputs, out)
+    before = part_files(out)
+    record = f"{inputs}/fire_history.parquet"
+    pq.write_table(pq.read_table(record)[2:5], record)
+    zones = run_study(spark, inputs, out, resume=True).store.read("zones")
+    assert_matches_sql(zones, inputs, "build_zone_population")
+    assert {
+        file.parent.name for file in part_files(out) & before
+    } == {"addresses", "blocks", "census"}
+
+
+def test_every_stage_stores_its_reports_whatever_the_log_level(study, awkward_folder):
+    statements = {
+        "fires/season_coverage": "season_coverage",
+        "addresses/profile": "profile_addresses",
+        "census/block_codes": "block_key_coverage",
+        "exposure/band_summary": "band_summary",
+        "exposure/repeat_burns": "repeat_burn_histogram",
+        "population/headline": "exposure_headline",
+        "population/age_profile": "age_profile",
+        "population/top_regions": "top_exposed_regions",
+    }
+    report = partial(read_report, study.store)
+    for name, statement in statements.items():
+        assert rows_in_order(report(name)) == rows_in_order(expected(awkward_folder, statement))
+    totals = {row["measure"]: row["total"] for row in expected(awkward_folder, "control_totals")}
+    loaded = [totals[name] for name in ("state_blocks", "census_zones", "census_persons")]
+    assert [row["total"] for row in report("census/loaded")] == loaded
+    assert report("exposure/pairs") == [{"pairs": totals["pairs"]}]
+    assert [tuple(row.values()) for row in report("fires/audit")] == [(11, 1, 2, 0, 0, True)]
+    assert [row["n"] for row in report("fires/area_check")] == [1, 8, 2]
+    assert [row["fires"] for row in report("fires/area_by_decade")] == [1, 1, 1, 1, 1, 3]
+    assert all(report("addresses/unreadable_numbers")[0].values())
+    persons = sum(row["persons"] for row in report("population/gccsa_totals"))
+    assert persons == report("population/headline")[1]["persons"]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        staged.exposure_headline,
+        people.address_homes,
+        people.top_exposed_regions,
+        people.fire_impact,
+        history.cumulative_exposure,
+        maps.exposure_tile_pyramid,
+    ],
+)
+def test_a_stored_study_answers_without_the_inputs(spark, study, awkward_folder, job):
+    tables = part_files(study.store.folder)
+    assert_matches_sql(job(spark, Source(stored=study.store.folder)), awkward_folder, job.__name__)
+    assert part_files(study.store.folder) == tables
+
+
+def test_a_study_is_stored_and_asked_for_another_state(spark, awkward_folder, tmp_path):
+    answers = stored.ask_stored_study(spark, awkward_folder, str(tmp_path), ["Elsewhere"]).collect()
+    tables = awkward_tables()
+    elsewhere = [row for row in tables["mesh_blocks"] if row["state_name_2021"] == "Elsewhere"]
+    tables["mesh_blocks"] = [row | {"state_name_2021": STUDY_STATE} for row in elsewhere]
+    renamed = write_tables(tmp_path / "renamed", **tables)
+    questions = {
+        "headline": ("exposure_headline", "within_m", "homes"),
+        "sa4": ("region_rollup", "region_name", "homes"),
+        "first_exposed": ("first_exposed_by_decade", "decade", "homes"),
+        "land_use": ("block_key_coverage", "mb_category", "addresses"),
+    }
+    wanted = [
+        ("Elsewhere", question, str(row[item]), row[count], row.get("persons"))
+        for question, (statement, item, count) in questions.items()
+        for row in expected(renamed, statement)
+        if row.get("region_level", "sa4") == "sa4"
+    ]
+    assert sorted(map(tuple, answers), key=repr) == sorted(wanted, key=repr)
+
+
+def test_a_question_names_the_stored_table_that_it_lacks(spark, tmp_path):
+    with pytest.raises(MissingInputError, match="no table zones"):
+        people.age_profile(spark, Source(stored=str(tmp_path)))
+
+
+def test_the_web_map_is_replaced_whole_and_leaves_the_tables_alone(
+    spark, study, awkward_folder, tmp_path
+):
     tables = part_files(study.store.folder)
     exports.export_web(study)
-    points = exports.export_web(study).collect()
+    points = exports.export_web_map(spark, awkward_folder, study.store.folder).collect()
+    exports.web_summary_document(spark, awkward_folder, study.store.folder)
     assert part_files(study.store.folder) == tables
+    exports.write_single_files(study.store, str(tmp_path))
 
-    homes = document(study.store.path("web/homes.json"))
+    homes = document(tmp_path / "homes.json")
     names = {row["sa2"]: row["sa2_name"] for row in expected(awkward_folder, "export_web_map")}
     assert dict(enumerate(homes["sa2"])) == names and None in homes["sa2"]
     assert sorted(homes["pts"]) == sorted([row[name] for name in homes["cols"]] for row in points)
-    periods = document(study.store.path("web/fires.geojson"))
+    periods = document(tmp_path / "fires.geojson")
     starts = [feature["properties"]["from"] for feature in periods["features"]]
     assert starts == [1895, 1995, 2000, 2015]
 
-    summary = document(study.store.path("web/summary.json"))
+    summary = document(tmp_path / "summary.json")
     statements = {
         "bands": ("exposure_headline", slice(6)),
         "first_exposed_by_decade": ("first_exposed_by_decade", slice(2)),
@@ -128,10 +224,20 @@ def test_the_web_map_is_replaced_whole_and_leaves_the_tables_alone(study, awkwar
     assert summary["nsw_homes"] == sum(row["is_residential"] is True for row in tagged)
 
 
-def test_the_gis_dataset_is_replaced_whole_and_describes_itself(study, awkward_folder):
-    exports.export_gis(study)
-    earlier = part_files(study.store.path("gis"))
-    manifest = {row.layer: row for row in exports.export_gis(study).collect()}
+def test_the_gis_dataset_is_replaced_whole_and_describes_itself(spark, study, awkward_folder):
+    tables, dataset = part_files(study.store.folder), Path(study.store.path("gis"))
+    fires = study.store.read("fires")
+    exports.write_layers({"fires": fires, "obsolete": fires}, study.store, "gis")
+    earlier = part_files(dataset)
+    failing = fires.withColumn("fire_name", F.raise_error("stopped").cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        exports.write_layers({"fires": fires, "obsolete": failing}, study.store, "gis")
+    assert earlier and part_files(dataset) == earlier
+
+    exported = exports.export_gis_layers(spark, awkward_folder, study.store.folder)
+    manifest = {row.layer: row for row in exported.collect()}
+    assert {path.name for path in dataset.iterdir() if path.is_dir()} == set(manifest)
+    assert part_files(study.store.folder) == tables
     homes = expected(awkward_folder, "exposed_homes_layer")
     assert {name: row[1:4] for name, row in manifest.items()} == {
         "fires": (7856, 7, 1),
@@ -152,10 +258,12 @@ def test_the_command_line_runs_reports_exports_and_answers(
         cli.main(["run", tiny_folder, str(tmp_path)])
         cli.main(["export", "gis", tiny_folder, str(tmp_path)])
         cli.main(["ask", "season_coverage", tiny_folder])
+        cli.main(["ask", "age_profile", "--stored", str(tmp_path)])
         cli.main(["jobs"])
         with pytest.raises(SystemExit, match="missing input"):
             cli.main(["ask", "season_coverage", str(tmp_path)])
-    assert {message.split(":")[0] for message in caplog.messages} == set(STAGES)
+    assert {message.split("/")[0] for message in caplog.messages} == set(STAGES)
     assert (tmp_path / "gis" / "homes_100m" / "_SUCCESS").exists()
     printed = capsys.readouterr().out
     assert "missing_seasons" in printed and "nearest_wildfire" in printed
+    assert "pct_exposed" in printed
