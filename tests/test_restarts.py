@@ -11,6 +11,7 @@ import pytest
 
 from cinderband.errors import MissingInputError
 from cinderband.plans import releases, updates
+from cinderband.session import using_settings
 from cinderband.sources.inputs import ADDRESS_INPUTS
 from cinderband.sources.keyed_table import KeyedTable
 from cinderband.sources.schemas import SCHEMAS
@@ -27,6 +28,12 @@ STREAMS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @contextmanager
 def stopped_after_merge(number):
     """Stops the job right after its nth merge or append has committed, the worst moment to stop."""
