@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cinderband.config import PRECISE_LEVEL
 from cinderband.functions.values import null_if
 from cinderband.operators.geometry import make_points, point_status, project_points
-from cinderband.operators.relational import latest_per_key
 
 ADDRESS_COLUMNS = (
     "address_pid",
@@ -28,6 +27,9 @@ ADDRESS_COLUMNS = (
     "y",
 )
 
+_HASH = "_address_hash"
+_KEY = [_HASH, "address_pid"]
+
 
 def normalize_nulls(text_table: DataFrame) -> DataFrame:
     """Read empty text as null in every column. Nothing is trimmed."""
@@ -54,11 +56,23 @@ def precise_points(addresses: DataFrame, level: int = PRECISE_LEVEL) -> DataFram
 
 def join_on_address(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join two tables that both grow with the addresses, so that neither is ever broadcast."""
-    return left.join(right.hint("merge"), "address_pid", how)
+    return _merge(_hashed(left), _hashed(right), how).drop(_HASH)
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    """Address keys share their first bytes, so sorts are much faster with a hash in front."""
+    keyed = rows.withColumnRenamed("address_detail_pid", "address_pid")
+    return keyed.withColumn(_HASH, F.xxhash64("address_pid"))
+
+
+def _merge(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    return left.join(right.hint("merge"), _KEY, how)
 
 
-def _keyed(rows: DataFrame) -> DataFrame:
-    return rows.withColumnRenamed("address_detail_pid", "address_pid")
+def _newest(rows: DataFrame, row_key: str, *values: Column | str) -> DataFrame:
+    """The values of each address's newest row. Older rows are dropped before the shuffle too."""
+    newest = F.max(F.struct("date_created", row_key, F.struct(*values).alias("values")))["values"]
+    return _hashed(rows).groupBy(*_KEY).agg(newest.alias("newest")).select(*_KEY, "newest.*")
 
 
 def _unreadable(text: str, number: Column) -> Column:
@@ -66,11 +80,10 @@ def _unreadable(text: str, number: Column) -> Column:
 
 
 def _newest_geocodes(geocodes: DataFrame) -> DataFrame:
-    order = ("date_created", "address_default_geocode_pid")
-    newest = latest_per_key(_keyed(geocodes), ["address_pid"], order)
     unreadable = _unreadable("longitude", F.col("lon")) | _unreadable("latitude", F.col("lat"))
-    return make_points(newest, "longitude", "latitude").select(
-        "address_pid",
+    return _newest(
+        make_points(geocodes, "longitude", "latitude"),
+        "address_default_geocode_pid",
         F.col("geocode_type_code").alias("geocode_type"),
         "lon",
         "lat",
@@ -80,11 +93,15 @@ def _newest_geocodes(geocodes: DataFrame) -> DataFrame:
 
 def geocode_addresses(detail: DataFrame, geocodes: DataFrame) -> DataFrame:
     """Live addresses with their newest live geocode, in degrees. Others are dropped."""
+    return _geocoded(detail, geocodes).drop(_HASH)
+
+
+def _geocoded(detail: DataFrame, geocodes: DataFrame) -> DataFrame:
     level = F.col("level_geocoded_code").try_cast("int")
     confidence = F.col("confidence").try_cast("int")
     unreadable = _unreadable("level_geocoded_code", level) | _unreadable("confidence", confidence)
-    typed = _keyed(live_rows(detail)).select(
-        "address_pid",
+    typed = _hashed(live_rows(detail)).select(
+        *_KEY,
         level.alias("geocoded_level"),
         confidence.alias("confidence"),
         "flat_number",
@@ -96,7 +113,7 @@ def geocode_addresses(detail: DataFrame, geocodes: DataFrame) -> DataFrame:
         "date_created",
         unreadable.alias("unreadable_code"),
     )
-    return join_on_address(typed, _newest_geocodes(live_rows(geocodes)))
+    return _merge(typed, _newest_geocodes(live_rows(geocodes)))
 
 
 def link_blocks(links: DataFrame, register: DataFrame) -> DataFrame:
@@ -104,10 +121,13 @@ def link_blocks(links: DataFrame, register: DataFrame) -> DataFrame:
 
     Once the register is too large to broadcast, adaptive execution splits the hot blocks.
     """
+    return _linked(links, register).drop(_HASH)
+
+
+def _linked(links: DataFrame, register: DataFrame) -> DataFrame:
     blocks = live_rows(register).select("mb_2021_pid", "mb_2021_code")
-    linked = _keyed(live_rows(links)).join(blocks, "mb_2021_pid")
-    order = ("date_created", "address_mesh_block_2021_pid")
-    return latest_per_key(linked, ["address_pid"], order).select("address_pid", "mb_2021_code")
+    linked = live_rows(links).join(blocks, "mb_2021_pid")
+    return _newest(linked, "address_mesh_block_2021_pid", "mb_2021_code")
 
 
 def assemble_addresses(
@@ -117,8 +137,7 @@ def assemble_addresses(
 
     Each of the three large files is shuffled by address once, and both joins reuse that.
     """
-    geocoded = geocode_addresses(detail, geocodes)
-    return join_on_address(geocoded, link_blocks(links, register), "left")
+    return _merge(_geocoded(detail, geocodes), _linked(links, register), "left").drop(_HASH)
 
 
 def addresses_on(history: Sequence[DataFrame], day: str) -> DataFrame:
@@ -142,6 +161,6 @@ def locate_geocodes(geocodes: DataFrame) -> DataFrame:
 
 def address_release(detail: DataFrame, geocodes: DataFrame, day: str) -> DataFrame:
     """The address list as it stood on a day: address_pid, lon and lat."""
-    in_force = _keyed(rows_in_force(detail, day)).select("address_pid")
+    in_force = _hashed(rows_in_force(detail, day)).select(*_KEY)
     points = _newest_geocodes(rows_in_force(geocodes, day))
-    return join_on_address(in_force, points).select("address_pid", "lon", "lat")
+    return _merge(in_force, points).select("address_pid", "lon", "lat")
