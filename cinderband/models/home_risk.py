@@ -2,9 +2,9 @@
 
 Each home is described as it stood at several dates a horizon apart, from the fires of the seasons
 just before each date only. Every one of the latest windows is predicted by a model that has learnt
-from all the windows before it, and the forecast by one that has learnt from them all. A single
-window can still be far off, since one bad season reaches many homes at once; the report shows how
-far.
+from all the windows before it, and the forecast by one that has learnt from them all. The date is a
+feature too, so that a trend in the record carries on. A single window can still be far off, since
+one bad season reaches many homes at once; the report shows how far.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +15,7 @@ from cinderband.models.linear import fit_probability
 from cinderband.operators.fires import SEASON
 from cinderband.storage.scratch import materialize
 
-_FEATURES = ("fires_100m", "fires_1km", "recent_fires_1km", "closeness", "farm")
+_FEATURES = ("fires_100m", "fires_1km", "recent_fires_1km", "closeness", "farm", "decades")
 
 # Features look back a fixed number of seasons, so that they mean the same at every date.
 _LOOK_BACK = 40
@@ -31,6 +31,7 @@ def _as_of(year: int, horizon: int) -> Column:
     closeness = F.round(1 - F.min(F.when(past, F.col("distance_m"))) / max(BANDS_M), 1)
     return F.struct(
         F.lit(year).alias("year"),
+        F.lit((year - LAST_YEAR) / 10).alias("decades"),
         F.log1p(F.count_if(past & near)).alias("fires_100m"),
         F.log1p(F.count_if(past)).alias("fires_1km"),
         F.log1p(F.count_if(past & (season > year - horizon))).alias("recent_fires_1km"),

@@ -34,7 +34,7 @@ def test_fire_types_beat_the_commoner_class_without_seeing_test_labels(study):
 
 
 def test_zone_estimates_beat_the_median(spark, study):
-    estimates = predictions.estimate_zone_population(spark, study.inputs.folder)
+    estimates = predictions.estimate_zone_population(spark, study.inputs.source)
     report = zone_persons.error_report(estimates).first()
     assert report.test_zones >= 20 and report.median_error < report.baseline_median_error / 2
     rows = estimates.sort("sa1_code").collect()
@@ -91,6 +91,18 @@ def test_home_risk_learns_that_fire_returns(spark, rng):
     assert backtests[0] == backtests[1]
 
 
+def test_home_risk_beats_the_base_rate_in_every_later_window(spark, study, tmp_path):
+    predictions.home_exposure_risk(spark, study.inputs.source, str(tmp_path))
+    windows = json.loads((tmp_path / "reports" / "models" / "home_risk.json").read_text())
+    assert len(windows) == 3 and all(x["brier"] < x["base_brier"] for x in windows)
+    model, base = (
+        sum(
+            abs(x[rate] - x["share_reached"]) for x in windows
+        ) for rate in ("mean_risk", "base_rate")
+    )
+    assert model < base
+
+
 @pytest.mark.parametrize(
     ("job", "answer"),
     [
