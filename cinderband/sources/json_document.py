@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderband.storage import files
-from cinderband.storage.scratch import materialize
+from cinderband.storage.scratch import materialize_measured
 
 INDEX = "index.json"
 
@@ -43,11 +43,7 @@ def write_json_document(spark: SparkSession, path: str, members: Mapping[str, ob
     arrays = {name: value for name, value in members.items() if isinstance(value, JsonArray)}
     plain = {name: value for name, value in members.items() if name not in arrays}
     files.write_text(spark, f"{path}/{INDEX}", "")
-    shards = {}
-    for name, array in arrays.items():
-        _write_shards(array, _compact(plain | {name: []}).removesuffix("]}"), f"{path}/{name}")
-        written = files.matching(spark, f"{path}/{name}/part-*")
-        shards[name] = [f"{name}/{file.rpartition('/')[2]}" for file in written]
+    shards = {name: _write_shards(array, plain, path, name) for name, array in arrays.items()}
     files.write_text(spark, f"{path}/{INDEX}", _compact({"members": plain, "shards": shards}))
 
 
@@ -73,8 +69,9 @@ def _compact(value: object) -> str:
     return json.dumps(value, separators=(",", ":"))
 
 
-def _write_shards(array: JsonArray, first_line: str, path: str) -> None:
-    closing = array.closing
+def _write_shards(array: JsonArray, plain: dict[str, object], path: str, name: str) -> list[str]:
+    """Write an array's shards, one per range of its order, and give their paths in the document."""
+    first_line, closing = _compact(plain | {name: []}).removesuffix("]}"), array.closing
 
     def as_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines, current = [first_line], None
@@ -90,9 +87,11 @@ def _write_shards(array: JsonArray, first_line: str, path: str) -> None:
         yield pa.record_batch({"line": [*lines, "" if current is None else closing, "]}"]})
 
     opening = F.lit("") if array.opening is None else array.opening
-    rows = materialize(
+    rows, count = materialize_measured(
         array.rows.select(*array.order, opening.alias("_opening"), array.text.alias("_text"))
     )
     ordered = rows.repartitionByRange(*array.order).sortWithinPartitions(*array.order)
     shards = ordered.select("_opening", "_text").mapInArrow(as_shard, "line string")
-    files.replacing(shards, path).text(path)
+    files.replacing(shards, f"{path}/{name}").text(f"{path}/{name}")
+    written = files.matching(rows.sparkSession, f"{path}/{name}/part-*") if count else []
+    return [f"{name}/{file.rpartition('/')[2]}" for file in written]
