@@ -86,11 +86,11 @@ def fire_history_mosaic(
     mosaic = overlay.season_mosaic(wildfire_footprints(open_study(spark, folder).fires, dated=True))
     intervals = F.transform("seasons", lambda season, i: season - F.get("seasons", i - 1))
     described = mosaic.select(
-        F.concat_ws(",", "seasons").alias("seasons"),
+        "seasons",
         F.array_size("seasons").alias("times_burnt"),
         F.array_min(intervals).alias("shortest_interval"),
         "geom",
-    )
+    ).withColumn("seasons", F.array_join(F.col("seasons").cast("array<string>"), ","))
     layer = Store(spark, output).replace("fire_mosaic", described)
     hectares = (F.sum(st.area("geom")) / M2_PER_HECTARE).alias("area_ha")
     histories = layer.groupBy(*layer.drop("geom").columns).agg(hectares)

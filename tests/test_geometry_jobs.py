@@ -245,6 +245,17 @@ def test_complexes_chain_the_near_fires_of_a_season(spark, folder, wildfires):
     assert {row.fire_id: row[2:] for row in land.fire_complexes(spark, folder).collect()} == wanted
 
 
+def test_the_histories_of_a_season_add_up_to_its_dissolved_land(spark, folder):
+    burnt = Counter()
+    for row in land.fire_history_mosaic(spark, folder).collect():
+        seasons = list(map(int, row.seasons.split(",")))
+        assert row[1:3] == (len(seasons), min(np.diff(seasons), default=None))
+        burnt.update(dict.fromkeys(seasons, row.area_ha))
+    dissolved = land.dissolve_by_season(spark, folder).where("fire_type = 'Wildfire'").dropna()
+    wanted = dict(dissolved.select("season_start_year", "dissolved_ha").collect())
+    assert burnt == approx(wanted, abs=1e-3)
+
+
 def test_regions_dissolve_to_the_area_of_their_zones(spark, folder, zones):
     wanted = {
         names: approx((len(group), area_where([from_wkb(zone.geom) for zone in group]) / 1e6))
