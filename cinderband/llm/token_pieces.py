@@ -1,10 +1,9 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
-from itertools import batched, chain, pairwise
+import re
+import struct
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -20,10 +19,13 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_BYTES = 4
 
 _SLICE_BYTES = 1 << 22
-_CACHED_WORDS = 600_000
-_WORDS_PER_CALL = 256
-_DIVIDER = "~"
-_PROBE = "It's  42 Words,\tnaïvely\r\nspaced . "
+_CACHED_WORDS = 800_000
+
+# Plain words are spelled in the Latin, Greek and Cyrillic blocks, and may end in these marks.
+_PLAIN_CODE_POINTS = range(0x500)
+_TRAILING_MARKS = r'[!"#$%&()*+,\-./:;?]*'
+
+_PROBE = "It's  42 Words,\tNaïvely\r\nspaced . Straße!? Слово"
 
 
 def token_pieces(
@@ -37,7 +39,7 @@ def token_pieces(
     too.
 
     ``tokenizer`` is the path of a JSON file, which is read where the application runs. It must drop
-    white space and treat words apart, since each task asks it only once about a word.
+    white space and treat words and their punctuation apart, since a task encodes each word once.
     """
     definition = Path(tokenizer or tokenizer_file(DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
     _require_word_wise(Tokenizer.from_str(definition))
@@ -56,31 +58,59 @@ def token_pieces(
     )
 
 
-def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def _require_word_wise(tokenizer: Tokenizer) -> None:
-    by_word = chain.from_iterable(_encode(tokenizer, word) for word in _PROBE.split())
-    if _encode(tokenizer, _PROBE) != list(by_word) or not _encode(tokenizer, _DIVIDER):
+    is_complete = tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None
+    by_word = is_complete and b"".join(map(_WordIds(tokenizer).__getitem__, _PROBE.split()))
+    if by_word != _encode(tokenizer, _PROBE):
         raise SettingError("the tokenizer must drop white space and encode each word on its own")
 
 
-def _packed(ids: list[int] | np.ndarray) -> bytes:
-    return np.asarray(ids, "<u4").tobytes()
+class _WordIds(dict[str, bytes]):
+    """The ids of each word, worked out when it is first asked for.
+
+    Most of a tokenizer's time goes into normalising and splitting. A plain word needs neither, once
+    it is known what they do to each letter, so it goes straight to the model, and all its spellings
+    with capitals and trailing marks share that result.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._normal, self._spelling = {}, {}
+        for letter in filter(str.isalpha, map(chr, _PLAIN_CODE_POINTS)):
+            normal = tokenizer.normalizer.normalize_str(letter)
+            if len(normal) == 1 and normal.isalpha():
+                self._normal[ord(letter)] = normal
+                self._spelling[ord(normal)] = tokenizer.pre_tokenizer.pre_tokenize_str(normal)[0][0]
+        self._plain = re.compile(f"([{''.join(map(chr, self._normal))}]++)({_TRAILING_MARKS})")
+
+    def __missing__(self, word: str) -> bytes:
+        if not (plain := self._plain.fullmatch(word)):
+            ids = _encode(self._tokenizer, word)
+        elif word != (normal := plain[1].translate(self._normal)):
+            ids = self[normal] + self[plain[2]]
+        else:
+            ids = _packed([x.id for x in self._model.tokenize(word.translate(self._spelling))])
+        self[word] = ids
+        return ids
 
 
 class _PieceEncoder:
     """Encodes texts word by word, remembering a bounded number of words."""
 
     def __init__(self, tokenizer: Tokenizer, capacity: int, end_id: int):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
+        self._known = _WordIds(tokenizer)
         self._piece_bytes = capacity * ID_BYTES
         self._end = _packed([end_id])
-        self._divider_ids = _encode(tokenizer, _DIVIDER)
-        self._known: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.StringArray) -> pa.ListArray:
         split = pc.ascii_split_whitespace(texts)
@@ -96,16 +126,4 @@ class _PieceEncoder:
     def _look_up(self, words: list[str]) -> pa.BinaryArray:
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
-        for unknown in batched((x for x in words if x not in self._known), _WORDS_PER_CALL):
-            self._known.update(zip(unknown, self._encode_words(unknown), strict=True))
-        return pa.array([self._known[word] for word in words], pa.binary())
-
-    def _encode_words(self, words: tuple[str, ...]) -> Iterator[bytes]:
-        """One call for all words, with a divider between them, unless they hold it too."""
-        ids = np.array(_encode(self._tokenizer, f" {_DIVIDER} ".join(words)), "<u4")
-        dividers = np.flatnonzero(ids == self._divider_ids[0])
-        if len(self._divider_ids) != 1 or len(dividers) != len(words) - 1:
-            return (_packed(_encode(self._tokenizer, word)) for word in words)
-        packed = ids.tobytes()
-        bounds = [-ID_BYTES, *(dividers * ID_BYTES).tolist(), len(packed)]
-        return (packed[start + ID_BYTES : end] for start, end in pairwise(bounds))
+        return pa.array(list(map(self._known.__getitem__, words)), pa.binary())

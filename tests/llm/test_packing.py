@@ -45,6 +45,8 @@ def items(spark, lengths):
 
 def test_pieces_are_the_tokenizers_own(spark, rng):
     texts = [*AWKWARD, prose(rng, 30_000), *(prose(rng, n) for n in rng.integers(1, 900, 60))]
+    alphabets = ["".join(map(chr, range(32, 0x600))), "aAsStTßİΣé\u0301'.,!-1"]
+    texts += [prose(rng, 5000, letters=letters) for letters in alphabets]
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
     plan = packing_plan(with_clashing_columns(documents(spark, rows)))
     wanted = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(rows, 4096)]
