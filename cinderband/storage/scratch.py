@@ -64,9 +64,9 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a table once, store it in a scratch folder and read it back."""
-    path = scratch_path(df.sparkSession, "table")
+def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute a table once, store it at an unused path, by default a scratch one, and read it."""
+    path = path or scratch_path(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
