@@ -88,7 +88,11 @@ def _cut_segments(texts: DataFrame, suspects: DataFrame, span_bytes: int) -> Dat
     placed = texts.join(suspects.hint("shuffle_hash"), "doc")
     content = F.substring("bytes", F.col("start") + 1, F.col("windows") + span_bytes - 1)
     return placed.select("doc", "bytes", F.inline("suspects")).select(
-        "doc", "start", "anchor", content.alias("bytes"), F.lit(1).alias("copies")
+        "doc",
+        "start",
+        F.col("anchor").alias("bucket"),
+        content.alias("bytes"),
+        F.lit(1).alias("copies"),
     )
 
 
@@ -98,13 +102,14 @@ def _unique_runs(
     """For each document, the ``unique`` runs of windows among its suspects."""
     segments, sortable = _merged(segments), []
     for anchor_bytes in longer_anchors:
-        sizes = segments.groupBy("anchor").agg(F.count("*").alias("members"))
-        crowded = GroupFacts.store(sizes.where(F.col("members") > bucket_segments), ["anchor"])
+        sizes = segments.groupBy("bucket").agg(F.count("*").alias("members"))
+        crowded = GroupFacts.store(sizes.where(F.col("members") > bucket_segments), ["bucket"])
         if not crowded.members:
             break
         sortable.append(crowded.attach(segments).where(F.isnull("members")).drop("members"))
-        rest = crowded.matching(segments).drop("anchor", "members")
-        segments = _merged(_split_by_anchor(rest, span_bytes, anchor_bytes, keep_bytes=True))
+        rest = crowded.matching(segments).drop("bucket", "members")
+        shorter = _split_by_anchor(rest, span_bytes, anchor_bytes, keep_bytes=True)
+        segments = _merged(shorter.withColumnRenamed("anchor", "bucket"))
     found = reduce(DataFrame.union, (_sort_buckets(x, span_bytes) for x in [*sortable, segments]))
     return found.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("unique"))
 
@@ -113,7 +118,7 @@ def _merged(segments: DataFrame) -> DataFrame:
     """One row for equal segments. Its place matters, and is meaningful, only if it has one copy."""
     doc = F.struct(F.min("doc.doc_id").alias("doc_id"), F.min("doc.hash").alias("hash"))
     totals = doc.alias("doc"), F.min("start").alias("start"), F.sum("copies").alias("copies")
-    return materialize(segments.groupBy("anchor", "bytes").agg(*totals))
+    return materialize(segments.groupBy("bucket", "bytes").agg(*totals))
 
 
 def _split_by_anchor(
@@ -150,7 +155,7 @@ def _sort_buckets(segments: DataFrame, span_bytes: int) -> DataFrame:
     def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_buckets(batches):
             windows = Windows.of(batch["bytes"].to_pylist(), span_bytes)
-            lone = lone_windows(windows, batch["anchor"].to_numpy())
+            lone = lone_windows(windows, batch["bucket"].to_numpy())
             firsts, lengths = runs(lone - np.arange(len(lone)))
             rows, within = windows.locate(lone[firsts])
             found = batch.select(["doc", "start", "copies"]).take(rows)
@@ -159,16 +164,16 @@ def _sort_buckets(segments: DataFrame, span_bytes: int) -> DataFrame:
             yield unique.filter(pc.equal(found["copies"], 1))
 
     schema = StructType([segments.schema["doc"], *StructType.fromDDL("start long, windows long")])
-    buckets = segments.repartition("anchor").sortWithinPartitions("anchor")
+    buckets = segments.repartition("bucket").sortWithinPartitions("bucket")
     return buckets.mapInArrow(sort_buckets, schema)
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Re-cut batches that are ordered by anchor into small ones that split no bucket."""
+    """Re-cut batches that are ordered by bucket into small ones that split none."""
     held = []
     for batch in batches:
         batch = pa.concat_batches([*held, batch])
-        starts, _ = runs(batch["anchor"].to_numpy())
+        starts, _ = runs(batch["bucket"].to_numpy())
         sizes = np.add.reduceat(pc.binary_length(batch["bytes"]).to_numpy(), starts)
         *finished, last = slices(sizes, SLICE_BYTES)
         yield from (batch[starts[part.start] : starts[part.stop]] for part in finished)
