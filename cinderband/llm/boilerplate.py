@@ -25,6 +25,9 @@ def remove_boilerplate(
     row is a page, repeated or without an id too, and every row is returned: a null text stays null
     and has no lines, and a page of nothing but boilerplate becomes empty. Rows whose site is null
     form one site. A line repeated within a page counts once for it.
+
+    Texts of any length are read whole, and an empty table gives an empty one. Other columns pass
+    through, unless they have the name of an added one, which replaces them.
     """
     page_key = F.struct("doc_id", F.xxhash64(site, "text").alias("hash"))
     pages = docs.select(F.xxhash64(site).alias("site"), page_key.alias("page"), "text")

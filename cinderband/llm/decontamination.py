@@ -19,6 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,6 +80,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: Overlap = Overlap()) ->
     characters; of equally good places the first is given. Items shorter than a shingle, null ones
     among them, identify nothing and are left out. Repeated items count once. Every document row is
     judged by its text alone; a null or empty text has no leaks.
+
+    Texts of any length are read whole, and an empty table gives an empty one. Other columns pass
+    through, unless they have the name of an added one, which replaces them.
     """
     marked = docs.withColumn("leaks", F.array().cast(_LEAKS))
     for number, shard in enumerate(_shards(items, rule)):
@@ -95,7 +99,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: Overlap = Overlap
     return marked.where(F.array_size("leaks") == 0).select("row.*")
 
 
-def _leaks_from(shard, rule: Overlap) -> Column:
+def _leaks_from(shard: Broadcast, rule: Overlap) -> Column:
     return read_text(lambda: _LeakFinder(shard.value, rule), _LEAKS)
 
 
@@ -167,9 +171,9 @@ class _LeakFinder:
         best: dict[int, dict[int, dict]] = defaultdict(dict)
         for row, item, start in self._candidates(words):
             known = best[row].get(item, {"similarity": 0.0})["similarity"]
-            if known < 1 and (leak := self._verify(words, row, item, start)):
-                if leak["similarity"] > known:
-                    best[row][item] = leak
+            leak = self._verify(words, row, item, start) if known < 1 else None
+            if leak and leak["similarity"] > known:
+                best[row][item] = leak
         return pa.array([list(best[row].values()) for row in range(len(texts))], pa.list_(_LEAK))
 
     def _candidates(self, words: Words) -> list[list[int]]:

@@ -113,6 +113,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     knows no language. Ties go to the first language by name. Only the text counts, so repeated rows
     and rows without an id are judged like any others.
+
+    Texts of any length are read whole, and an empty table gives an empty one. Other columns pass
+    through, unless they have the name of an added one, which replaces them.
     """
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if not model.languages:

@@ -51,6 +51,9 @@ def near_duplicate_classes(
     Repeated rows get the same result each, and rows with one id but different texts are judged
     apart. A row without an id has no links and no component, and is kept. ``chunk_documents``
     bounds the work of a task and does not affect the result.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty
+    one.
     """
     classes = _classes(docs, rule, chunk_documents)
     return classes.select("node.doc_id", "n_shingles", "component_id", "kept")

@@ -51,6 +51,8 @@ def pack(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     Every row is placed, repeated ones too. A null length is 0, and a row longer than the capacity
     gets a sequence to itself. Ties are broken by a hash of the row, so a task that runs again
     packs alike. The other columns travel with their group and should be narrow.
+
+    Columns with the added names are replaced, and an empty table gives an empty one.
     """
     pieces = pieces.drop("sequence_id", "offset")
     length = F.zeroifnull("length").cast("long").alias("length")

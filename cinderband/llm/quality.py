@@ -48,7 +48,11 @@ _SHORT_WORD = 3
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """Add ``statistics``: the transformed ``STATISTICS`` of the whole text; zeros if empty."""
+    """Add ``statistics``: the transformed ``STATISTICS`` of the whole text; zeros if empty.
+
+    Texts of any length are read whole, and an empty table gives an empty one. Other columns pass
+    through, unless they have the name of an added one, which replaces them.
+    """
     return with_results(docs, read_text(_Surveyor, "statistics array<double>"))
 
 

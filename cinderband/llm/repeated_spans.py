@@ -48,6 +48,9 @@ def remove_repeated_spans(
     Every row gives one row, without an id too. Repeated rows are copies like any others. A null
     text is empty, and a text shorter than ``span_bytes`` is left whole. ``bucket_segments`` bounds
     the work of a bucket and does not affect the result.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty
+    one.
     """
     if span_bytes < DIGIT_BYTES:
         raise SettingError(f"spans must be at least {DIGIT_BYTES} bytes long")

@@ -61,6 +61,9 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     Pre-tokens are the words between ASCII white space, each behind ``WORD_MARK``. Of equally likely
     segmentations the shortest counts. A null, empty or blank text gives zeros. Only the text
     counts, so repeated rows and rows without an id are counted like any others.
+
+    Texts of any length are read whole, and an empty table gives an empty one. Other columns pass
+    through, unless they have the name of an added one, which replaces them.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_vocabulary_arrays(model.pieces))
     byte_score = model.byte_score

@@ -40,6 +40,9 @@ def token_pieces(
 
     ``tokenizer`` is the path of a JSON file, which is read where the application runs. It must drop
     white space and treat words and their punctuation apart, since a task encodes each word once.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty
+    one.
     """
     definition = Path(tokenizer or tokenizer_file(DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
     _require_word_wise(Tokenizer.from_str(definition))

@@ -101,6 +101,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, context: Context = Context
     ``context`` score, and whether it lies in the ``worst`` passage, the first of equals. Only the
     text counts, so repeated rows and rows without an id are scored like any others. A text without
     hits scores 0, as a null or empty one does.
+
+    Texts of any length are read whole, and an empty table gives an empty one. Other columns pass
+    through, unless they have the name of an added one, which replaces them.
     """
     results = read_text(lambda: _Scorer(lexicon, context), f"score double, hits array<{_HIT}>")
     return with_results(docs, results)

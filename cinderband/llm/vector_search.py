@@ -16,6 +16,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -43,6 +44,8 @@ def top_inner_products(
 
     Rows without an id, and vectors that are null or hold a null or non-finite component, take no
     part. Of rows with one id, the greatest vector counts. Short vectors are filled with zeros.
+
+    Other columns are ignored. Without queries or without items, the result is empty.
     """
     kinds = [df.schema["vector"].dataType.elementType for df in (queries, items)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
@@ -93,7 +96,7 @@ def _dealt(rows: DataFrame, own: int, others: int, own_name: str, other_name: st
     )
 
 
-def _with_floors(queries: DataFrame, items: DataFrame, basis, k: int) -> DataFrame:
+def _with_floors(queries: DataFrame, items: DataFrame, basis: Broadcast, k: int) -> DataFrame:
     """Add each query's ``floor``: its k-th score among the longest items."""
     energy = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     longest = items.orderBy(energy.desc(), "vec_id").limit(_SEED_ITEMS).toArrow()

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All text here and in the tests is made up."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 # Names that operators use inside or in their results, and that a caller's table may have too.
@@ -28,7 +29,8 @@ def edited(rng, text, changes):
 def documents(spark, rows):
     """A table of texts, or of pairs of id and text."""
     pairs = [row if isinstance(row, tuple) else (i, row) for i, row in enumerate(rows)]
-    return spark.createDataFrame(pairs, "doc_id long, text string")
+    structs = pa.array(pairs, pa.struct({"doc_id": pa.int64(), "text": pa.string()}))
+    return spark.createDataFrame(pa.Table.from_struct_array(structs))
 
 
 def with_clashing_columns(docs):
