@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, with the operators of ``cinderband.llm``.
 
 Every stage takes all that the stage before it kept. All but the last return the columns they were
-given, whatever their names, and an empty table passes through them all.
+given, whatever their names. Texts of any length are read whole, and an empty table passes through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
