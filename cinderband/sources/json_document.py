@@ -37,8 +37,7 @@ class JsonArray:
 def write_json_document(spark: SparkSession, path: str, members: Mapping[str, object]) -> None:
     """Write or replace a document, whose members are plain values or ``JsonArray``s.
 
-    The index is emptied first and written last, so it never lists the shards of an unfinished
-    write.
+    The index is emptied first and written last, so it never lists an unfinished write.
     """
     arrays = {name: value for name, value in members.items() if isinstance(value, JsonArray)}
     plain = {name: value for name, value in members.items() if name not in arrays}
@@ -76,9 +75,7 @@ def _write_shards(array: JsonArray, plain: dict[str, object], path: str, name: s
     def as_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines, current = [first_line], None
         for batch in batches:
-            for opening, text in zip(
-                *(column.to_pylist() for column in batch.columns), strict=True
-            ):
+            for opening, text in zip(*batch.to_pydict().values(), strict=True):
                 before = "" if current is None else f"{closing},"
                 lines.append(f",{text}" if opening == current else before + opening + text)
                 current = opening

@@ -45,14 +45,19 @@ def as_glob(path: str) -> str:
 
 def first_file(spark: SparkSession, pattern: str, suffix: str) -> str | None:
     """Any one file with this suffix at or below a path or glob, found without listing the rest."""
+    names = _files_below(spark, pattern)
+    return next((x for x in names if x.endswith(suffix) and "/_temporary/" not in x), None)
+
+
+def _files_below(spark: SparkSession, pattern: str) -> Iterator[str]:
     file_system, path = _resolve(spark, pattern)
     for match in file_system.globStatus(path) or ():
+        if match.isFile():
+            yield match.getPath().toString()
+            continue
         listing = file_system.listFiles(match.getPath(), True)
         while listing.hasNext():
-            found = listing.next().getPath().toString()
-            if found.endswith(suffix) and "/_temporary/" not in found:
-                return found
-    return None
+            yield listing.next().getPath().toString()
 
 
 def file_count(df: DataFrame) -> int:
