@@ -88,18 +88,15 @@ class PointSheets:
     def build(cls, points: DataFrame, size: float = _SHEET_METRES) -> Self:
         """Store the points that have a place. A crowded sheet is written by several tasks."""
         spark, path = points.sparkSession, scratch_path(points.sparkSession, "sheets")
-        placed = with_cell(points, size).select(
-            *points.columns, _sheet_name()
-        ).dropna(subset="sheet")
+        named = with_cell(points, size).select(*points.columns, _sheet_name())
+        placed = named.where(F.isnotnull("sheet"))
         placed.hint("rebalance", "sheet").write.partitionBy("sheet").parquet(path)
         return cls(spark.read.schema(placed.schema).parquet(path), size)
 
     def near(self, polygons: DataFrame, reach: float) -> DataFrame:
         """The points of the sheets within reach of any polygon. The map bounds their number."""
-        reached = polygons.select(
-            F.inline(st.views("geom", self.size, reach))
-        ).select(_sheet_name())
-        names = [row.sheet for row in reached.distinct().collect()]
+        reached = polygons.select(F.inline(st.views("geom", self.size, reach)))
+        names = [row.sheet for row in reached.select(_sheet_name()).distinct().collect()]
         return self.points.where(F.col("sheet").isin(names)).drop("sheet")
 
 

@@ -49,9 +49,8 @@ FIRE_LAYER_COLUMNS = (
 def write_fire_periods(by_period: DataFrame, path: str) -> DataFrame:
     """Write one light GeoJSON feature per period, in period order, and give those rows."""
     shapes = materialize(for_the_web(dissolve.display_polygons(by_period)))
-    periods, years = dissolve.fires_per_period(by_period), {
-        "from": "period_from", "to": "period_to"
-    }
+    periods = dissolve.fires_per_period(by_period)
+    years = {"from": "period_from", "to": "period_to"}
     write_feature_collection(periods, shapes, years, path)
     return gather_features(periods, shapes, years)
 

@@ -63,9 +63,8 @@ def simplify_fires(spark: SparkSession, folder: Folder) -> DataFrame:
 
 def fire_band_buffers(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Every wildfire grown by each band, stored in ``output`` as the table ``fire_buffers``."""
-    wildfires = fires.select_hazards(
-        open_study(spark, folder).fires
-    ).select("fire_id", SEASON, "geom")
+    study = open_study(spark, folder)
+    wildfires = fires.select_hazards(study.fires).select("fire_id", SEASON, "geom")
     buffers = geometry.measure_area(expand_bands(wildfires))
     table = buffers.select("fire_id", "band_m", SEASON, "area_m2", "geom")
     return Store(spark, output).replace("fire_buffers", table)

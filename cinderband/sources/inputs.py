@@ -115,9 +115,8 @@ class Inputs:
         # Without this, files dated over a week before the newest one would be passed over.
         reader = reader.option("maxFileAge", "36500d")
         if file_format == "psv":
-            reader = reader.options(**PSV_OPTIONS).schema(
-                psv_schema(self.spark, path, schema.names)
-            )
+            header = psv_schema(self.spark, path, schema.names)
+            reader = reader.options(**PSV_OPTIONS).schema(header)
             return reader.csv(files.as_glob(path)).select(*schema.names)
         return reader.schema(schema).parquet(files.as_glob(path)).select(*schema.names)
 
