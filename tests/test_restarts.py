@@ -149,9 +149,8 @@ def test_a_carried_release_equals_a_rebuild_after_a_stop(spark, tmp_path):
             {x.sa1_code: x[column] for x in rows}
         ) == Counter(x for x, _ in moved)
     written = files_in(output)
-    assert sorted(
-        releases.carry_release_through_study(spark, inputs, output).collect()
-    ) == sorted(rows)
+    again = releases.carry_release_through_study(spark, inputs, output).collect()
+    assert sorted(again) == sorted(rows)
     assert files_in(output) == written
 
 
