@@ -112,9 +112,8 @@ class _Counter:
         word_scores, word_counts = np.zeros(len(words)), np.zeros(len(words), np.int64)
         active = pc.sort_indices(words).to_numpy().astype(np.int64)
         places, node = offsets[active], np.zeros(len(words), np.int64)
-        states, scores, counts = np.full((1, 1), _ROOT), np.zeros((1, 1)), np.zeros(
-            (1, 1), np.int32
-        )
+        states, scores = np.full((1, 1), _ROOT), np.zeros((1, 1))
+        counts = np.zeros((1, 1), np.int32)
         while len(active):
             letters = codes[places]
             heads = run_heads(node) | run_heads(letters)

@@ -8,7 +8,7 @@ import pytest
 
 from cinderband.llm.char_ngrams import NgramCounter
 from cinderband.llm.language_id import Ftrl, Training, fit_language_model, identify_language
-from tests.llm.corpus import by_id, documents, prose, rows_of, with_clashing_columns
+from tests.llm.corpus import by_id, documents, plan_of, prose, rows_of, with_clashing_columns
 
 LETTERS = {"aa": "aaaeeioukkttnrs", "bb": "aeiiiooukllmmns", "cc": "aeiouuükrrssßtz"}
 
@@ -25,9 +25,9 @@ def test_held_out_texts_are_identified_with_calibrated_scores(spark, rng):
     short = identify_language(labelled(spark, rng, 1500, 2), model).toPandas()
     accuracy = (short.lang == short.lang_pred).mean()
     assert accuracy > 0.85 and short.score.mean() == pytest.approx(accuracy, abs=0.03)
-    assert identify_language(
-        labelled(spark, rng, 60, 40), model
-    ).where("lang <> lang_pred").isEmpty()
+    long = identify_language(labelled(spark, rng, 60, 40), model)
+    assert long.where("lang <> lang_pred").isEmpty()
+    assert plan_of(long).count("read_texts(") == 1
 
 
 def test_odd_rows(spark, rng):

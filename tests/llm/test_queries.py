@@ -9,6 +9,7 @@ from cinderband.llm import queries
 from tests.llm.corpus import in_order, rows_of
 from tests.llm.test_repeated_spans import brute_force
 from tests.tables import assert_matches_sql
+from tests.test_lost_work import lose_the_executor
 
 
 def table(folder, name):
@@ -61,3 +62,13 @@ def test_repeated_spans_equal_brute_force(spark, tiny_folder):
         for doc_id, size, spans, kept in brute_force(docs[["doc_id", "text"]].values.tolist(), 200)
     ]
     assert rows_of(queries.repeated_span_removal(spark, tiny_folder)) == in_order(wanted)
+
+
+@pytest.mark.parametrize(
+    "job", [queries.near_duplicates, queries.repeated_span_removal, queries.packed_pieces]
+)
+def test_a_result_survives_the_loss_of_an_executor(spark, tiny_folder, job):
+    result = job(spark, tiny_folder)
+    before = rows_of(result)
+    lose_the_executor(spark)
+    assert rows_of(result) == before
