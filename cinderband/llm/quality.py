@@ -53,7 +53,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     Texts of any length are read whole, and an empty table gives an empty one. Other columns pass
     through, unless they have the name of an added one, which replaces them.
     """
-    return with_results(docs, read_text(_Surveyor, "statistics array<double>"))
+    return with_results(docs, read_text(_TextStatistics, "statistics array<double>"))
 
 
 @dataclass(frozen=True)
@@ -161,7 +161,7 @@ def _repetition(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.
     return counts - np.bincount(rows[starts], minlength=len(counts)), commonest
 
 
-class _Surveyor:
+class _TextStatistics:
     def __init__(self):
         self._kinds, self._fold = CharacterMap(_kind), CharacterMap(lower_alphanumeric)
 

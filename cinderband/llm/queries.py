@@ -34,7 +34,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_documents(spark, folder), in_fold(4, 2)
     labels = binary_labels(read_table(spark, folder, "labels").where(~held_out), "toxic")
     scored = score_toxicity(docs, learn_lexicon(docs, labels))
-    return scored.select(*_verdict(held_out, TOXIC_SCORE), F.array_size("hits").alias("n_hits"))
+    hits = F.array_size("hits").alias("n_hits")
+    return scored.select(*_score_columns(held_out, TOXIC_SCORE), hits)
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,14 +102,14 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, by a discriminant fitted on two thirds of the labels."""
-    surveyed = quality.with_statistics(read_documents(spark, folder))
-    docs, held_out = materialize(surveyed.select("doc_id", "statistics")), in_fold(3, 1)
+    described = quality.with_statistics(read_documents(spark, folder))
+    docs, held_out = materialize(described.select("doc_id", "statistics")), in_fold(3, 1)
     labels = binary_labels(read_table(spark, folder, "labels").where(~held_out), "quality")
     scored = quality.score_quality(docs, quality.fit_quality(docs, labels))
-    return scored.select(*_verdict(held_out, 0.5))
+    return scored.select(*_score_columns(held_out, 0.5))
 
 
-def _verdict(held_out: Column, threshold: float) -> list[Column | str]:
+def _score_columns(held_out: Column, threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return ["doc_id", held_out.alias("held_out"), "score", predicted]
 
