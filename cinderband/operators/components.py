@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 
 from cinderband.storage.scratch import materialize, materialize_measured
 
+# Under one order of the nodes, a hub that has become the least of its star takes the whole star in
+# the next pass. A new order in every pass would only halve the star each time.
+_PASSES_PER_ORDER = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for the edges ``a``-``b``. A component is named by a member."""
     edges, count = materialize_measured(_simple(edges))
     merges = []
     while count:
-        merges.append(materialize(_merge_into_neighbours(edges, seed=len(merges))))
+        seed = len(merges) // _PASSES_PER_ORDER
+        merges.append(materialize(_merge_into_neighbours(edges, seed)))
         edges, count = materialize_measured(_simple(_relabel(edges, merges[-1], "a", "b")))
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
