@@ -27,11 +27,12 @@ class GroupFacts:
         table, members = materialize_measured(facts, F.sum("members"))
         return cls(table, list(keys), members)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
+    def attach(self, rows: DataFrame, scatter_by: Sequence[str] = ()) -> DataFrame:
         """Add its group's facts to each row, or nulls if there are none.
 
         The facts of hot groups are broadcast: fewer than partitions / _HOT_SHARE groups can be that
-        large. Their rows are then scattered by a salt in the join that serves all other groups.
+        large. In the join that serves all other groups, their rows are scattered by a hash of some
+        columns, by default all.
         """
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         is_hot = F.col("members") > _HOT_SHARE * self.members / partitions
@@ -39,7 +40,7 @@ class GroupFacts:
         hot = self.table.where(is_hot).select(*self.keys, F.struct(*names).alias("_hot"))
         cold = self.table.where(~is_hot).select(*self.keys, F.struct(*names).alias("_cold"))
         by_group = F.hash(*self.keys)
-        salt = F.when(F.isnull("_hot"), by_group).otherwise(F.hash(*rows.columns))
+        salt = F.when(F.isnull("_hot"), by_group).otherwise(F.hash(*(scatter_by or rows.columns)))
         return (
             rows.join(F.broadcast(hot), self.keys, "left")
             .withColumn("_salt", salt)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cinderband.errors import SettingError
+from cinderband.llm.joins import GroupFacts
 from cinderband.llm.token_pieces import token_pieces
 from cinderband.storage.scratch import materialize, materialize_measured
 
@@ -56,13 +57,14 @@ def pack(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     length = F.zeroifnull("length").cast("long").alias("length")
-    items, count = materialize_measured(pieces.select(F.struct("*").alias("item"), length))
+    rows = pieces.select(F.struct("*").alias("item"), length)
+    items, count = materialize_measured(rows.withColumn("row", F.monotonically_increasing_id()))
     groups = max(1, math.ceil(count / packing.group_items))
-    levels = [_pack_level(items, groups, 0, packing)]
+    levels = [_pack_level(_salted(_hashed(items), packing), groups, 0, packing)]
     while groups > 1:
         groups = math.ceil(groups / packing.fan_in)
         underfull = levels[-1].where("reopened").selectExpr("bin AS item", "load AS length")
-        levels.append(_pack_level(underfull, groups, len(levels), packing))
+        levels.append(_pack_level(_hashed(underfull), groups, len(levels), packing))
     placed = levels.pop()
     for level in reversed(levels):
         placed = _moved(level, placed)
@@ -121,6 +123,21 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int], l
     return bins, offsets, loads
 
 
+def _hashed(items: DataFrame) -> DataFrame:
+    return items.withColumn("hash", F.xxhash64(F.col("item").cast("string")))
+
+
+def _salted(items: DataFrame, packing: Packing) -> DataFrame:
+    """Scatter the copies of any row that is repeated often enough to swell its group."""
+    copies = items.groupBy("hash").agg(F.count("*").alias("members"))
+    too_many = F.col("members") > packing.group_items // packing.fan_in
+    repeated = GroupFacts.store(copies.where(too_many), ["hash"])
+    if not repeated.members:
+        return items
+    salted = F.when(F.isnull("members"), F.col("hash")).otherwise(F.xxhash64("row"))
+    return repeated.attach(items, scatter_by=["row"]).withColumn("hash", salted)
+
+
 def _pack_level(items: DataFrame, groups: int, level: int, packing: Packing) -> DataFrame:
     """Place each item. One item of every bin that goes on to the next level is ``reopened``."""
 
@@ -139,7 +156,7 @@ def _pack_level(items: DataFrame, groups: int, level: int, packing: Packing) ->
         placement = {"bin": first_id + bins, "offset": offsets, "load": loads[bins]}
         return pa.table({"item": table["item"], **placement, "reopened": reopened})
 
-    dealt = items.withColumn("hash", F.xxhash64("item")).withColumn("group", F.pmod("hash", groups))
+    dealt = items.select("item", "length", "hash", F.pmod("hash", groups).alias("group"))
     schema = StructType([items.schema["item"], *StructType.fromDDL(_PLACEMENT)])
     # A stated number of partitions keeps adaptive execution from putting the groups in one task.
     spread = dealt.repartition(groups, "group")

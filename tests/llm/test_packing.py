@@ -6,6 +6,7 @@ from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cinderband.errors import SettingError
@@ -83,6 +84,13 @@ def test_bins_that_cannot_merge_and_odd_lengths_are_all_placed(spark):
     assert placed.count() == 103 and sorted(loads(placed)) == [2100] * 100 + [5000]
 
 
+def test_the_copies_of_one_row_are_spread_over_the_groups(spark):
+    copies = with_clashing_columns(spark.range(1000).select(F.lit(4096).alias("length")))
+    placed = pack(copies, Packing(group_items=100))
+    groups = placed.groupBy(F.shiftright("sequence_id", 24)).count().toPandas()["count"]
+    assert loads(placed) == [4096] * 1000 and groups.max() < 150
+
+
 def test_best_fit_takes_the_fullest_bin():
     assert best_fit([7, 5, 4, 1], 10) == ([0, 1, 1, 1], [0, 0, 5, 9], [7, 10])
 
