@@ -30,7 +30,7 @@ from cinderband.llm.joins import GroupFacts
 from cinderband.llm.suffix_sort import DIGIT_BYTES, Windows, anchored_runs, lone_windows
 from cinderband.llm.text import SLICE_BYTES, text_slices
 from cinderband.operators.relational import with_fields
-from cinderband.storage.scratch import freeing_shuffles, materialize
+from cinderband.storage.scratch import freeing_shuffles, materialize, scratch_path, scratch_scope
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT = pa.struct({"spans": pa.list_(_SPAN), "kept": pa.binary()})
@@ -58,8 +58,10 @@ def remove_repeated_spans(
     key = F.struct("doc_id", F.xxhash64(content).alias("hash"))
     texts = docs.select(key.alias("doc"), content.alias("bytes"))
     anchor_sizes = _anchor_sizes(span_bytes)
+    suspects_path = scratch_path(docs.sparkSession, "suspects")
     with freeing_shuffles(docs.sparkSession):
-        suspects = _suspect_runs(texts, span_bytes, anchor_sizes[0])
+        with scratch_scope(docs.sparkSession):
+            suspects = materialize(_suspect_runs(texts, span_bytes, anchor_sizes[0]), suspects_path)
         segments = _cut_segments(texts, suspects, span_bytes)
         unique = materialize(_unique_runs(segments, span_bytes, anchor_sizes[1:], bucket_segments))
     marked = texts.join(suspects.hint("shuffle_hash"), "doc", "left")
@@ -84,7 +86,7 @@ def _suspect_runs(texts: DataFrame, span_bytes: int, anchor_bytes: int) -> DataF
     counts = all_runs.groupBy("anchor").agg(F.count("*").alias("members"))
     shared = GroupFacts.store(counts.where("members > 1"), ["anchor"])
     suspects = F.collect_set(F.struct("anchor", "start", "windows")).alias("suspects")
-    return materialize(shared.matching(all_runs).groupBy("doc").agg(suspects))
+    return shared.matching(all_runs).groupBy("doc").agg(suspects)
 
 
 def _cut_segments(texts: DataFrame, suspects: DataFrame, span_bytes: int) -> DataFrame:
