@@ -8,12 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinderband.llm.joins import GroupFacts
+from cinderband.storage.scratch import materialize
 
 _BLANKS = " \t\r\f\v"
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: Column | str = "source", ratio: float = 0.01, min_pages: int = 3
+    docs: DataFrame,
+    site: Column | str = "source",
+    ratio: float = 0.01,
+    min_pages: int = 3,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Rewrite ``text`` without its boilerplate lines, and add ``n_lines`` and ``n_lines_removed``.
 
@@ -26,6 +31,10 @@ def remove_boilerplate(
     and has no lines, and a page of nothing but boilerplate becomes empty. Rows whose site is null
     form one site. A line repeated within a page counts once for it.
 
+    A page copied often enough is thus all boilerplate, and its text is lost from every copy. With
+    ``copies_count_once``, a site's rows that hold the same lines count as one page, which leaves
+    such a text for document de-duplication to keep once.
+
     Texts of any length are read whole, and an empty table gives an empty one. Other columns pass
     through, unless they have the name of an added one, which replaces them.
     """
@@ -33,8 +42,9 @@ def remove_boilerplate(
     pages = docs.select(F.xxhash64(site).alias("site"), page_key.alias("page"), "text")
     places = pages.select("site", "page", F.posexplode(_line_hashes()).alias("place", "line"))
     removals = (
-        _boilerplate_lines(pages, ratio, min_pages)
-        .matching(places.where(F.isnotnull("line")))
+        _frequent_lines(_line_sets(pages, copies_count_once), ratio, min_pages)
+        .attach(places.where(F.isnotnull("line")))
+        .where("is_boilerplate")
         .groupBy("page")
         .agg(F.collect_set("place").alias("places"))
     )
@@ -60,15 +70,28 @@ def _line_hashes() -> Column:
     return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
-def _boilerplate_lines(pages: DataFrame, ratio: float, min_pages: int) -> GroupFacts:
-    sites = GroupFacts.store(pages.groupBy("site").agg(F.count("*").alias("members")), ["site"])
+def _line_sets(pages: DataFrame, copies_count_once: bool) -> DataFrame:
+    """The distinct ``lines`` of each page that counts, and how many ``rows`` it stands for."""
+    held = pages.select("site", F.array_distinct(_line_hashes()).alias("lines"))
+    if not copies_count_once:
+        return held.withColumn("rows", F.lit(1))
+    lines = F.sort_array(F.array_compact("lines")).alias("lines")
+    return materialize(held.groupBy("site", lines).agg(F.count("*").alias("rows")))
+
+
+def _frequent_lines(line_sets: DataFrame, ratio: float, min_pages: int) -> GroupFacts:
+    """Whether a line ``is_boilerplate``. One that only copies make frequent is listed as hot."""
+    totals = F.count("*").alias("site_pages"), F.sum("rows").alias("members")
+    sites = GroupFacts.store(line_sets.groupBy("site").agg(*totals), ["site"])
     repeated = (
-        pages.select("site", F.explode(F.array_distinct(_line_hashes())).alias("line"))
+        line_sets.select("site", "rows", F.explode("lines").alias("line"))
         .where(F.isnotnull("line"))
         .groupBy("site", "line")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min_pages)
+        .agg(F.count("*").alias("pages"), F.sum("rows").alias("rows"))
+        .where(F.col("rows") >= min_pages)
     )
-    frequent = sites.attach(repeated).where(F.col("pages") / F.col("members") > ratio)
-    facts = frequent.select("site", "line", F.col("pages").alias("members"))
-    return GroupFacts.store(facts, ["site", "line"])
+    is_boilerplate = (F.col("pages") >= min_pages) & (F.col("pages") / F.col("site_pages") > ratio)
+    is_in_many_rows = F.col("rows") / F.col("members") > ratio
+    frequent = sites.attach(repeated).where(is_boilerplate | is_in_many_rows)
+    facts = F.col("rows").alias("members"), is_boilerplate.alias("is_boilerplate")
+    return GroupFacts.store(frequent.select("site", "line", *facts), ["site", "line"])

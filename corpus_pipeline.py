@@ -30,11 +30,13 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Take each source's boilerplate lines out of its texts, and bring ``n_chars`` up to date.
 
     Every row stays, and one that loses no line is unchanged. Null sources count as one source.
+    Copies of a page count once, so that a much copied text reaches the next stage whole.
     """
     pages = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")
     n_chars = F.when(F.col("n_lines_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return remove_boilerplate(pages).select(row.alias("row")).select("row.*")
+    cleaned = remove_boilerplate(pages, copies_count_once=True)
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Site-relative line removal on hand-made pages."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from cinderband.llm.boilerplate import remove_boilerplate
@@ -25,7 +26,17 @@ def test_a_line_goes_only_where_its_share_of_the_site_is_high(spark, join_strate
     assert by_id(cleaned, "text") == wanted
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize(("once", "left"), [(False, ""), (True, "story\nending")])
+def test_a_much_copied_page_is_boilerplate_unless_copies_count_once(spark, once, left):
+    texts = ["menu\nstory\nending"] * 30 + [f"menu\n{i}" for i in range(4)] + ["ad\nx", "ad\ny"]
+    docs = pages(spark, [(i, "s", text) for i, text in enumerate([*texts, "ad\nz"])])
+    cleaned = by_id(remove_boilerplate(docs, ratio=0.3, copies_count_once=once), "text")
+    assert cleaned[:34] == [left] * 30 + ["0", "1", "2", "3"]
+    assert cleaned[34:] == [own if once else f"ad\n{own}" for own in "xyz"]
+
+
+@pytest.mark.parametrize("once", [False, True])
+def test_odd_rows(spark, once):
     long = "\n".join(map(str, range(200_000)))
     rows = [
         (1, "ad\nx\nad", "x", 3, 2),
@@ -38,7 +49,7 @@ def test_odd_rows(spark):
         (5, f"ad\n{long}", long, 200_001, 1),
     ]
     docs = with_clashing_columns(pages(spark, [(row[0], "s", row[1]) for row in rows]))
-    cleaned = remove_boilerplate(docs)
+    cleaned = remove_boilerplate(docs, copies_count_once=once)
     assert cleaned.columns == [*docs.columns, "n_lines", "n_lines_removed"]
     found = cleaned.select("doc_id", "text", "n_lines", "n_lines_removed")
     assert rows_of(found) == in_order((row[0], *row[2:]) for row in rows)

@@ -43,6 +43,16 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, rng, tmp_path):
     assert by_id(packing(spark, docs, folder).where("piece = 0"), "doc_id") == ids
 
 
+def test_one_whole_copy_of_a_page_that_fills_a_third_of_its_site_survives(spark, rng, tmp_path):
+    story = "\n".join(prose(rng, 20) for _ in range(5))
+    texts = [story] * 10 + [prose(rng, 40) for _ in range(20)]
+    rows = [(i, f"Share this page\n{text}", "en", "site", None) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, COLUMNS)
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    assert by_id(docs, "text") == [story, *texts[10:]]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "one", "en", "site", 3)]])
 def test_an_empty_or_tiny_corpus_runs_through(spark, tmp_path, rows):
     spark.createDataFrame(rows, COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
