@@ -44,6 +44,11 @@ def last_exposure(within: int = INTERFACE_M) -> Column:
     return F.max(F.when(F.col("band_m") <= within, F.col(SEASON)))
 
 
+def last_exposures(bands: Sequence[int]) -> list[Column]:
+    """Aggregates over hits or pairs: ``last_exposure`` for each band, as ``last_within_<band>``."""
+    return [last_exposure(band).alias(f"last_within_{band}") for band in bands]
+
+
 def _measures(once_per_fire: Column) -> list[Column]:
     # Sums, unlike counts, are null for an address with no fire at all.
     return [
@@ -79,9 +84,11 @@ def find_pairs(
     return band_join(points, wildfires, bands).select(*PAIR_COLUMNS)
 
 
-def summarise_pairs(pairs: DataFrame, bands: Sequence[int] = BANDS_M) -> DataFrame:
-    """The exposure measures of each address that has pairs."""
-    return pairs.groupBy("address_pid").agg(*_measures(F.col("band_m") == max(bands)))
+def summarise_pairs(
+    pairs: DataFrame, bands: Sequence[int] = BANDS_M, further: Sequence[Column] = ()
+) -> DataFrame:
+    """The exposure measures, and any further aggregates, of each address that has pairs."""
+    return pairs.groupBy("address_pid").agg(*_measures(F.col("band_m") == max(bands)), *further)
 
 
 def classify_land_use(df: DataFrame) -> DataFrame:
@@ -145,16 +152,30 @@ def band_summary(
     Takes hits or pairs in which every unexposed address has a row of nulls.
     """
     per_address = hits.groupBy("address_pid").agg(
-        F.min("band_m").alias("min_band_m"), *(last_exposure(b).alias(f"last_{b}") for b in bands)
+        F.min("band_m").alias("min_band_m"), *last_exposures(bands)
     )
+    return band_totals(per_address, F.count("*"), bands, since)
+
+
+def band_totals(
+    per_address: DataFrame,
+    everyone: Column,
+    bands: Sequence[int] = BANDS_M,
+    since: Mapping[str, int] = RECENT_SEASONS,
+) -> DataFrame:
+    """The band summary from one scan of each address's ``min_band_m`` and ``last_exposures``.
+
+    ``everyone`` is the number of all addresses, exposed or not.
+    """
 
     def band_row(band: int) -> Column:
         addresses = F.count_if(F.col("min_band_m") <= band)
+        last = F.col(f"last_within_{band}")
         return F.struct(
             F.lit(band).alias("within_m"),
             addresses.alias("addresses"),
-            percent(addresses, F.count("*"), 2).alias("pct_of_nsw"),
-            *(F.count_if(F.col(f"last_{band}") >= since[name]).alias(name) for name in since),
+            percent(addresses, everyone, 2).alias("pct_of_nsw"),
+            *(F.count_if(last >= season).alias(name) for name, season in since.items()),
         )
 
     rows = per_address.agg(F.array(*map(band_row, sorted(bands))).alias("rows"))

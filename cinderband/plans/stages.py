@@ -95,18 +95,17 @@ def _build_exposure(run: Run) -> None:
     wildfires = fires.wildfire_footprints(run.store.read("fires"))
     pairs = run.store.replace("pairs", exposure.find_pairs(stored, wildfires, run.bands))
     places = stored.select(*exposure.PLACE_COLUMNS, "x", "y")
-    measured = exposure.summarise_pairs(pairs, run.bands)
+    measured = exposure.summarise_pairs(pairs, run.bands, exposure.last_exposures(run.bands))
     run.store.replace("exposure", addresses.join_on_address(places, measured))
 
 
 def _report_exposure(run: Run) -> Reports:
-    pairs = run.store.read("pairs")
-    everyone = addresses.precise_points(run.store.read("addresses")).select("address_pid")
-    with_unexposed = pairs.unionByName(everyone, allowMissingColumns=True)
+    exposed = run.store.read("exposure")
+    everyone = addresses.precise_points(run.store.read("addresses")).agg(F.count("*")).scalar()
     return {
-        "pairs": pairs.agg(F.count("*").alias("pairs")),
-        "band_summary": exposure.band_summary(with_unexposed, run.bands),
-        "repeat_burns": exposure.repeat_histogram(run.store.read("exposure")),
+        "pairs": run.store.read("pairs").agg(F.count("*").alias("pairs")),
+        "band_summary": exposure.band_totals(exposed, everyone, run.bands),
+        "repeat_burns": exposure.repeat_histogram(exposed),
     }
 
 
