@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinderband.llm.arrays import mix, offsets_of, ranges, slices
+from cinderband.llm.memory import release_freed_memory
 from cinderband.operators.relational import with_fields
 
 TextReader = Callable[[pa.StringArray], pa.Array]
@@ -46,6 +47,8 @@ def read_text(
         for texts in batches:
             for rows in text_slices(texts, slice_bytes):
                 yield reader(texts[rows])
+        reader = texts = None
+        release_freed_memory()
 
     return F.arrow_udf(read_texts, returns)(whole_text())
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cinderband.llm.arrays import owners
 from cinderband.llm.edit_automaton import Term
+from cinderband.llm.memory import release_freed_memory
 from cinderband.llm.text import read_text, text_slices, whole_text
 from cinderband.llm.toxicity import (
     EVEN_EVIDENCE,
@@ -32,7 +33,7 @@ from cinderband.storage.scratch import materialize_measured
 
 _STEM_LENGTHS = range(3, 9)
 _STEM_MARK = "-"
-_COUNTING_BYTES = 1 << 22
+_COUNTING_BYTES = 1 << 20
 
 # A term is either ordinary or a marker, which is _MARKER_RATIO times as frequent in toxic documents
 # as in clean ones. Few terms are markers, and one less likely than _LEAST_BELIEF is not used.
@@ -104,6 +105,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 (term, row), uses = np.divmod(pairs, len(labels)), counts.clip(max=_EXPLAINING_HITS)
                 totals = (np.bincount(term, x).astype(np.int64) for x in (uses, uses * labels[row]))
                 yield pa.record_batch([names.dictionary, *totals], ["name", "uses", "toxic"])
+    release_freed_memory()
 
 
 def _name_arrays(words: pa.StringArray) -> Iterator[pa.DictionaryArray]:
