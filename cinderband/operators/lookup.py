@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
-from cinderband.storage.scratch import materialize, materialize_measured
+from cinderband.storage.scratch import is_plain_scan, materialize, materialize_measured
 
 BROADCAST_SETTING = "spark.cinderband.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
@@ -36,7 +36,8 @@ class Lookup:
     def build(cls, df: DataFrame, keys: Sequence[str]) -> Self:
         """Store the table and measure it in the same pass."""
         fields = (_value_bytes(F.col(x.name), x.dataType) for x in df.schema)
-        table, size_bytes = materialize_measured(df, F.sum(sum(fields, F.lit(_HASH_ENTRY_BYTES))))
+        size = F.sum(sum(fields, F.lit(_HASH_ENTRY_BYTES)))
+        table, size_bytes = materialize_measured(df, size, dense=True)
         return cls(table, keys, size_bytes)
 
     def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
@@ -63,7 +64,7 @@ class Lookup:
         return per_key.select(*self.keys, salts.alias("_salts")).where("_salts > 1")
 
     def _salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        rows = materialize(rows)
+        rows = rows if is_plain_scan(rows) else materialize(rows, dense=True)
         hot = self._hot_keys(rows)
         salts = F.coalesce("_salts", F.lit(1))
 

@@ -8,6 +8,7 @@ from cinderband.config import INTERFACE_M
 from cinderband.operators import addresses, exposure, population
 from cinderband.operators.changes import compare_versions
 from cinderband.operators.geometry import project_points
+from cinderband.operators.lookup import Lookup
 from cinderband.plans.study import Study, open_study
 from cinderband.sources.inputs import ADDRESS_INPUTS, Folder
 from cinderband.sources.keyed_table import KeyedTable
@@ -18,47 +19,77 @@ from cinderband.storage.scratch import materialize, materialize_measured
 class ReleasedStudy:
     """A study's address, pair, exposure, home and zone tables, with one version per release.
 
-    The addresses commit last. So their version names the last release that is complete, and one
-    that was stopped is simply applied again. Fires, blocks and census stay those of ``study``.
+    A release is complete once the addresses and the zones both have its version, and one that was
+    stopped is simply applied again. Fires, blocks and census stay those of ``study``.
     """
 
     def __init__(self, study: Study, folder: str, address_schema: StructType):
-        def table(name: str, schema: StructType, *keys: str) -> KeyedTable:
-            return KeyedTable(study.inputs.spark, f"{folder}/{name}", schema, keys)
+        def table(name: str, schema: StructType, *keys: str, bucketed: bool = False) -> KeyedTable:
+            path, bucket_key = f"{folder}/{name}", keys[0] if bucketed else None
+            return KeyedTable(study.inputs.spark, path, schema, keys, bucket_key, dense=True)
 
         self._study = study
-        self.addresses = table("addresses", address_schema, "address_pid")
+        self.addresses = table("addresses", address_schema, "address_pid", bucketed=True)
         self.pairs = table("pairs", StructType.fromDDL(exposure.PAIR_SCHEMA), *exposure.PAIR_KEY)
         exposed = self._exposure_of(self.addresses.read(), self.pairs.read())
         homes = exposure.enrich_homes(self.addresses.read(), study.blocks, exposed)
-        self.exposure = table("exposure", exposed.schema, "address_pid")
+        self.exposure = table("exposure", exposed.schema, "address_pid", bucketed=True)
         self.homes = table("homes", homes.schema, "address_pid")
         self.zones = table("zones", self._zones_of(homes).schema, "sa1_code", "band_m")
 
     def version(self) -> int:
         """The number of the latest complete release; -1 before the first."""
-        return self.addresses.version()
+        return min(self.addresses.version(), self.zones.version())
 
     def apply(self, release: DataFrame) -> None:
         """Bring all tables to a release. Only added and moved addresses meet the fires again."""
-        version, values = self.version() + 1, release.drop("address_pid").columns
-        compared = compare_versions(self.addresses.read(), release, "address_pid", values)
-        changes, count = materialize_measured(compared.where("NOT old <=> new"))
-        if version and not count:
+        if version := self.version() + 1:
+            self._store_changes(release, version)
+        else:
+            self._store_first(release)
+
+    def _store_first(self, release: DataFrame) -> None:
+        """Every address is new, so each table is written once, from the stored ones before it."""
+
+        def stored(table: KeyedTable, rows: DataFrame) -> DataFrame:
+            table.merge(rows, None, 0)
+            return table.read(0)
+
+        current = stored(self.addresses, release)
+        pairs = stored(self.pairs, exposure.find_pairs(current, self._study.wildfires))
+        exposed = stored(self.exposure, self._exposure_of(current, pairs))
+        homes = stored(self.homes, exposure.enrich_homes(current, self._study.blocks, exposed))
+        stored(self.zones, self._zones_of(homes))
+
+    def _store_changes(self, release: DataFrame, version: int) -> None:
+        """Each large table is searched once, for the earlier rows of the changed addresses."""
+        before, values = self.addresses.read(version - 1), release.drop("address_pid").columns
+        compared = compare_versions(before, release.hint("merge"), "address_pid", values)
+        changes, count = materialize_measured(compared.where("NOT old <=> new"), dense=True)
+        if not count:
             return
-        changed, current = changes.select("address_pid"), _as_released(changes)
-        relocated = changes.where(~_place("old").eqNullSafe(_place("new")))
-        found = exposure.find_pairs(_as_released(relocated), self._study.wildfires)
-        _swap(self.pairs, relocated.select("address_pid"), found, version)
+        current, moved = _as_released(changes), ~_place("old").eqNullSafe(_place("new"))
+        known = changes.where(F.isnotnull("old")).select("address_pid", moved.alias("moved"))
+        revised = Lookup.build(known, ["address_pid"])
 
-        their_pairs = self.pairs.read(version).join(changed, "address_pid", "left_semi")
-        exposed = _swap(self.exposure, changed, self._exposure_of(current, their_pairs), version)
+        old_pairs = materialize(revised.join(self.pairs.read(version - 1)), dense=True)
+        found = exposure.find_pairs(_as_released(changes.where(moved)), self._study.wildfires)
+        found = _swap(self.pairs, old_pairs.where("moved"), found, version)
+
+        their_pairs = old_pairs.where("NOT moved").drop("moved").unionByName(found)
+        old_exposed = old_pairs.select("address_pid").distinct()
+        exposed = self._exposure_of(current, their_pairs)
+        exposed = _swap(self.exposure, old_exposed, exposed, version)
+
+        old_homes = revised.join(self.homes.read(version - 1).select("address_pid", "sa1_code"))
+        old_homes = materialize(old_homes, dense=True)
         tagged = exposure.enrich_homes(current, self._study.blocks, exposed)
-        tagged = _swap(self.homes, changed, tagged, version)
+        tagged = _swap(self.homes, old_homes, tagged, version)
 
-        left = self.homes.read(version - 1).join(changed, "address_pid", "left_semi")
-        zones = materialize(tagged.unionByName(left).select("sa1_code").distinct())
-        _swap(self.zones, zones, self._zones_of(self.homes.read(version), zones), version)
+        zones = tagged.select("sa1_code").union(old_homes.select("sa1_code"))
+        zones = materialize(zones.distinct())
+        old_zones = self.zones.read(version - 1).join(zones, "sa1_code", "left_semi")
+        _swap(self.zones, old_zones, self._zones_of(self.homes.read(version), zones), version)
         self.addresses.merge(current, changes.where(F.isnull("new")), version)
 
     def _exposure_of(self, released: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -80,11 +111,10 @@ def _place(side: str) -> Column:
     return F.struct(*(f"{side}.{name}" for name in ("x", "y", "geocoded_level")))
 
 
-def _swap(table: KeyedTable, scope: DataFrame, rows: DataFrame, version: int) -> DataFrame:
-    """Put these rows in the place of all that match ``scope``, and give them as stored."""
-    rows = materialize(rows)
-    stale = table.read(version - 1).join(scope, scope.columns, "left_semi")
-    table.merge(rows, stale.join(rows, list(table.keys), "left_anti"), version)
+def _swap(table: KeyedTable, stale: DataFrame, rows: DataFrame, version: int) -> DataFrame:
+    """Put these rows in the place of the ``stale`` ones, and give them as stored."""
+    rows = materialize(rows, dense=True)
+    table.merge(rows, stale.join(rows.hint("merge"), list(table.keys), "left_anti"), version)
     return rows
 
 

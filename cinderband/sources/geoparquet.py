@@ -10,6 +10,7 @@ from cinderband.errors import CoordinateSystemError, MissingInputError
 from cinderband.functions import crs
 from cinderband.sources.projjson import describe_crs
 from cinderband.storage import files
+from cinderband.storage.buckets import write_buckets
 
 FOOTER_KEY = "geo"
 
@@ -27,12 +28,20 @@ def write_geoparquet(df: DataFrame, path: str, column: str = "geom") -> None:
     files.replacing(df, path).save(path, **geoparquet_options(df, column))
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write or replace a table: as GeoParquet if it has a geometry, else as plain Parquet."""
+def write_table(
+    df: DataFrame, path: str, bucket_key: str | None = None, dense: bool = False
+) -> None:
+    """Write or replace a table: as GeoParquet if it has a geometry, else as plain Parquet.
+
+    Plain Parquet may be ``dense``, or stored in buckets of ``bucket_key``, which always are.
+    """
     if crs.has_crs(df):
         write_geoparquet(df, path)
+    elif bucket_key:
+        write_buckets(df, path, bucket_key)
     else:
-        files.replacing(df, path).parquet(path)
+        options = files.dense_options(df) if dense else {}
+        files.replacing(df, path).options(**options).parquet(path)
 
 
 def read_geoparquet(spark: SparkSession, path: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from cinderband.operators.relational import latest_per_key, union_parts
 from cinderband.sources.geoparquet import write_table
 from cinderband.storage import files
+from cinderband.storage.buckets import read_buckets
 
 _VERSION_FILE = r"(.*/(\d+)-(snapshot|append|changes))/[^/]+"
 
@@ -34,13 +35,15 @@ class KeyedTable:
     """A table for one writer at a time. Versions are numbered from 0.
 
     Naming the version of a write makes a repeat harmless: it takes the place of the earlier
-    attempt.
+    attempt. With a ``bucket_key``, the writes that hold the whole table are stored in its buckets.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     keys: Sequence[str]
+    bucket_key: str | None = None
+    dense: bool = False
 
     def version(self) -> int:
         """The latest committed version; -1 if there is none."""
@@ -50,13 +53,15 @@ class KeyedTable:
         """The rows as of a version, by default the latest. Without merges, this is a plain scan."""
         chain = self._chain(version)
         plain = list(takewhile(lambda x: x.kind != "changes", chain))
-        rows = self.spark.read.schema(self.schema).parquet(*(x.path for x in plain))
+        rows = self._scan(plain, self.schema)
         if plain == chain:
             return rows
         changes = self._latest_changes(chain[len(plain) :])
-        untouched = rows.join(changes, list(self.keys), "left_anti") if plain else rows
-        names = self.schema.names
-        return untouched.select(*names).union(changes.where("_gone IS NOT TRUE").select(*names))
+        present = changes.where("_gone IS NOT TRUE").select(*self.schema.names)
+        if not plain:
+            return present
+        untouched = rows.join(changes, list(self.keys), "left_anti")
+        return untouched.select(*self.schema.names).union(present)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole table."""
@@ -84,9 +89,14 @@ class KeyedTable:
         if chain and chain[-1].kind != "snapshot":
             self.replace(self.read(), chain[-1].number)
 
+    def _scan(self, versions: list[_Version], schema: StructType) -> DataFrame:
+        if self.bucket_key and len(versions) == 1:
+            return read_buckets(self.spark, versions[0].path, schema)
+        return self.spark.read.schema(schema).parquet(*(x.path for x in versions))
+
     def _latest_changes(self, versions: list[_Version]) -> DataFrame:
         flagged = StructType([*self.schema, StructField("_gone", BooleanType())])
-        changes = self.spark.read.schema(flagged).parquet(*(x.path for x in versions))
+        changes = self._scan(versions, flagged)
         if len(versions) == 1:
             return changes
         number = F.regexp_extract("_metadata.file_path", _VERSION_FILE, 2).cast("long")
@@ -97,7 +107,9 @@ class KeyedTable:
         declared = (
             F.col(x.name).cast(x.dataType).alias(x.name, metadata=x.metadata) for x in self.schema
         )
-        write_table(rows.select(*declared, *extra), f"{self.folder}/{version:08d}-{kind}")
+        path = f"{self.folder}/{version:08d}-{kind}"
+        bucket_key = self.bucket_key if version == 0 or kind == "snapshot" else None
+        write_table(rows.select(*declared, *extra), path, bucket_key, self.dense)
 
     def _chain(self, upto: int | None) -> list[_Version]:
         """The last snapshot up to a version, and the writes after it."""

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import DoubleType
 
 from cinderband.errors import MissingInputError, SettingError
 
@@ -65,6 +66,21 @@ def file_count(df: DataFrame) -> int:
     return len(df._jdf.inputFiles())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def dense_options(df: DataFrame) -> dict[str, str]:
+    """Parquet options for a large table: zstd, and no dictionary of doubles, which rarely repeat.
+
+    Spark decides by file size what to broadcast, so these do not suit a table that others look up.
+    """
+    doubles = (x.name for x in df.schema if isinstance(x.dataType, DoubleType))
+    return {"compression": "zstd"} | {f"parquet.enable.dictionary#{x}": "false" for x in doubles}
+
+
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier write to ``path``, but refuses to wipe anything else."""
     spark = df.sparkSession

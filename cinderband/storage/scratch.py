@@ -64,16 +64,29 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
-def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute a table once, store it at an unused path, by default a scratch one, and read it."""
+def materialize(df: DataFrame, path: str | None = None, dense: bool = False) -> DataFrame:
+    """Compute a table once, store it at an unused path, by default a scratch one, and read it.
+
+    A ``dense`` table takes less disk and a little more time.
+    """
     path = path or scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
+    df.write.options(**(files.dense_options(df) if dense else {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize_measured(df: DataFrame, measure: Column | None = None) -> tuple[DataFrame, int]:
+def is_plain_scan(df: DataFrame) -> bool:
+    """Whether a table only picks rows and columns from files, so that storing it gains nothing."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
+def materialize_measured(
+    df: DataFrame, measure: Column | None = None, dense: bool = False
+) -> tuple[DataFrame, int]:
     """Materialize a table and, in the same pass, take an aggregate: by default its row count."""
     observation = Observation()
     measure = F.count(F.lit(1)) if measure is None else measure
-    stored = materialize(df.observe(observation, measure.alias("measure")))
+    stored = materialize(df.observe(observation, measure.alias("measure")), dense=dense)
     return stored, observation.get["measure"] or 0
