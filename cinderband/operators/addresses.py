@@ -9,6 +9,8 @@ from cinderband.config import PRECISE_LEVEL
 from cinderband.functions.values import null_if
 from cinderband.operators.geometry import make_points, point_status, project_points
 from cinderband.operators.relational import latest_per_key
+from cinderband.storage.buckets import read_buckets, write_buckets
+from cinderband.storage.scratch import scratch_path
 
 ADDRESS_COLUMNS = (
     "address_pid",
@@ -78,8 +80,18 @@ def _newest_geocodes(geocodes: DataFrame) -> DataFrame:
     )
 
 
-def geocode_addresses(detail: DataFrame, geocodes: DataFrame) -> DataFrame:
-    """Live addresses with their newest live geocode, in degrees. Others are dropped."""
+def _in_buckets(rows: DataFrame) -> DataFrame:
+    path = scratch_path(rows.sparkSession, "buckets")
+    write_buckets(rows, path, "address_pid", shuffle=False)
+    return read_buckets(rows.sparkSession, path, rows.schema)
+
+
+def geocode_addresses(detail: DataFrame, geocodes: DataFrame, bulky: bool = False) -> DataFrame:
+    """Live addresses with their newest live geocode, in degrees. Others are dropped.
+
+    A ``bulky`` detail table reaches the join through Parquet buckets, which take far less disk
+    than a shuffle of its wide rows.
+    """
     level = F.col("level_geocoded_code").try_cast("int")
     confidence = F.col("confidence").try_cast("int")
     unreadable = _unreadable("level_geocoded_code", level) | _unreadable("confidence", confidence)
@@ -96,6 +108,7 @@ def geocode_addresses(detail: DataFrame, geocodes: DataFrame) -> DataFrame:
         "date_created",
         unreadable.alias("unreadable_code"),
     )
+    typed = _in_buckets(typed) if bulky else typed
     return join_on_address(typed, _newest_geocodes(live_rows(geocodes)))
 
 
@@ -111,13 +124,17 @@ def link_blocks(links: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def assemble_addresses(
-    detail: DataFrame, geocodes: DataFrame, links: DataFrame, register: DataFrame
+    detail: DataFrame,
+    geocodes: DataFrame,
+    links: DataFrame,
+    register: DataFrame,
+    bulky: bool = False,
 ) -> DataFrame:
     """One row per live geocoded address, in degrees, with its block code if it has one.
 
-    Each of the three large files is shuffled by address once, and both joins reuse that.
+    Each of the three large files is dealt out by address once, and both joins reuse that.
     """
-    geocoded = geocode_addresses(detail, geocodes)
+    geocoded = geocode_addresses(detail, geocodes, bulky)
     return join_on_address(geocoded, link_blocks(links, register), "left")
 
 

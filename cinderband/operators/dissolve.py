@@ -51,7 +51,7 @@ def dissolve_polygons(df: DataFrame, keys: Sequence[str], tile_size: float = _TI
     parts = dissolve_tiles(df, keys, tile_size).withColumn("geom", F.explode(st.parts("geom")))
     numbered = with_bounds(parts).withColumn("node", F.monotonically_increasing_id())
     borders = _borders_reached(tile_size).alias("borders")
-    pieces = materialize(numbered.select(*keys, "node", borders, "geom"))
+    pieces = materialize(numbered.select(*keys, "node", borders, "geom"), dense=True)
     finished, cut = pieces.where("size(borders) = 0"), pieces.where("size(borders) > 0")
     joined = with_component(cut, F.col("node"), _border_links(cut, keys, tile_size))
     united = joined.groupBy(*keys, "component").agg(st.union_agg("geom").alias("geom"))

@@ -19,9 +19,18 @@ from cinderband.operators.relational import spread
 from cinderband.reporting import publish_report
 from cinderband.sources.inputs import ADDRESS_INPUTS, CENSUS_INPUTS, Folder, Inputs, Source
 from cinderband.sources.store import Store
+from cinderband.storage.scratch import materialize
 
 type Reports = dict[str, DataFrame]
 
+_DENSE_TABLES = ("addresses", "pairs", "exposure", "homes")
+
+# Later stages join these tables by address, which their buckets spare from being shuffled again.
+_BUCKET_KEYS = {"addresses": "address_pid", "exposure": "address_pid"}
+
+# With less address text than this, a task's share of one bucket is too small to compress well.
+_BULKY_TEXT_BYTES = 512 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Run:
@@ -33,10 +42,14 @@ class Run:
     state: str = STUDY_STATE
 
 
+def _store(run: Run, name: str, table: DataFrame) -> DataFrame:
+    return run.store.replace(name, table, _BUCKET_KEYS.get(name), name in _DENSE_TABLES)
+
+
 def _store_through_gate(run: Run, name: str, table: DataFrame, lost: Column) -> None:
     """Store a table, counting in the same pass the rows whose geometry was lost."""
     gate = Observation()
-    run.store.replace(name, table.observe(gate, F.count_if(lost).alias("lost")))
+    _store(run, name, table.observe(gate, F.count_if(lost).alias("lost")))
     quality.enforce_gate(gate.get["lost"], name)
 
 
@@ -56,7 +69,11 @@ def _report_fires(run: Run) -> Reports:
 
 
 def _build_addresses(run: Run) -> None:
-    assembled = addresses.assemble_addresses(*run.inputs.read_all(*ADDRESS_INPUTS))
+    *large, register = run.inputs.read_all(*ADDRESS_INPUTS)
+    if bulky := run.inputs.text_bytes("address_detail") > _BULKY_TEXT_BYTES:
+        # As text, a register seems too large to broadcast long before it is.
+        register = materialize(register)
+    assembled = addresses.assemble_addresses(*large, register, bulky)
     lost = F.isnotnull("lon") & F.isnotnull("lat") & F.isnull("x")
     _store_through_gate(run, "addresses", project_points(assembled), lost)
 
@@ -91,12 +108,12 @@ def _report_census(run: Run) -> Reports:
 
 
 def _build_exposure(run: Run) -> None:
-    stored = run.store.read("addresses")
+    stored = run.store.read_buckets("addresses")
     wildfires = fires.wildfire_footprints(run.store.read("fires"))
-    pairs = run.store.replace("pairs", exposure.find_pairs(stored, wildfires, run.bands))
+    pairs = _store(run, "pairs", exposure.find_pairs(stored, wildfires, run.bands))
     places = stored.select(*exposure.PLACE_COLUMNS, "x", "y")
     measured = exposure.summarise_pairs(pairs, run.bands, exposure.last_exposures(run.bands))
-    run.store.replace("exposure", addresses.join_on_address(places, measured))
+    _store(run, "exposure", addresses.join_on_address(places, measured))
 
 
 def _report_exposure(run: Run) -> Reports:
@@ -110,9 +127,9 @@ def _report_exposure(run: Run) -> Reports:
 
 
 def _build_population(run: Run) -> None:
-    read = run.store.read
+    read = run.store.read_buckets
     homes = exposure.enrich_homes(read("addresses"), read("blocks"), read("exposure"))
-    shares = population.zone_share(run.store.replace("homes", homes), run.bands)
+    shares = population.zone_share(_store(run, "homes", homes), run.bands)
     run.store.replace("zones", population.apportion(shares, read("census")))
 
 

@@ -122,13 +122,22 @@ class Inputs:
 
     def fingerprint(self, names: Sequence[str]) -> str:
         """A digest of the path, size and modification time of every file of these inputs."""
-        self.require(*names)
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = reader.load([self._locate(name).path for name in names])
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        count, size, digest = listing.agg(F.count("*"), F.sum("length"), digest).first()
+        count, size, digest = self._files(names).agg(F.count("*"), F.sum("length"), digest).first()
         return f"{count} files, {size} bytes, {digest}"
 
+    def text_bytes(self, name: str) -> int:
+        """The size of an input's pipe-separated files; 0 if it comes in another format."""
+        self.require(name)
+        if self._locate(name).format != "psv":
+            return 0
+        return self._files([name]).agg(F.sum("length")).first()[0] or 0
+
+    def _files(self, names: Sequence[str]) -> DataFrame:
+        self.require(*names)
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load([self._locate(name).path for name in names])
+
     def _read_parquet(self, path: str, schema: StructType) -> DataFrame:
         """GeoParquet says itself which column is the geometry, and in which coordinate system."""
         if sample := files.first_file(self.spark, path, ".parquet"):

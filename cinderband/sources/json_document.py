@@ -84,9 +84,8 @@ def _write_shards(array: JsonArray, plain: dict[str, object], path: str, name: s
         yield pa.record_batch({"line": [*lines, "" if current is None else closing, "]}"]})
 
     opening = F.lit("") if array.opening is None else array.opening
-    rows, count = materialize_measured(
-        array.rows.select(*array.order, opening.alias("_opening"), array.text.alias("_text"))
-    )
+    texts = array.rows.select(*array.order, opening.alias("_opening"), array.text.alias("_text"))
+    rows, count = materialize_measured(texts, dense=True)
     ordered = rows.repartitionByRange(*array.order).sortWithinPartitions(*array.order)
     shards = ordered.select("_opening", "_text").mapInArrow(as_shard, "line string")
     files.replacing(shards, f"{path}/{name}").text(f"{path}/{name}")

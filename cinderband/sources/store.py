@@ -9,6 +9,7 @@ from cinderband import jvm
 from cinderband.errors import MissingInputError
 from cinderband.sources.geoparquet import write_table
 from cinderband.storage import files
+from cinderband.storage.buckets import read_buckets
 from cinderband.storage.scratch import scratch_path
 
 
@@ -32,9 +33,11 @@ class Store:
         """Whether the table is stored whole."""
         return files.exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(
+        self, name: str, df: DataFrame, bucket_key: str | None = None, dense: bool = False
+    ) -> DataFrame:
         """Replace a table whole and read it back."""
-        write_table(df, self.path(name))
+        write_table(df, self.path(name), bucket_key, dense)
         self._schemas[name] = df.schema
         return self.read(name)
 
@@ -47,6 +50,10 @@ class Store:
             reader = reader.schema(self._schemas[name])
         return reader.parquet(self.path(name))
 
+    def read_buckets(self, name: str) -> DataFrame:
+        """A stored table that joins on its ``bucket_key``, if it has one, without a shuffle."""
+        return read_buckets(self.spark, self.path(name), self.read(name).schema)
+
     def write_note(self, stage: str, note: dict) -> None:
         """Record the state of a stage."""
         files.write_text(self.spark, self.path(f"_stages/{stage}.json"), json.dumps(note))

@@ -17,15 +17,23 @@ from cinderband.storage import files
 _LAYOUT_FILE = "_buckets.json"
 
 
-def write_buckets(df: DataFrame, path: str, key: str) -> None:
-    """Write or replace a table. One that was just joined on the key is not shuffled again."""
+def write_buckets(df: DataFrame, path: str, key: str, shuffle: bool = True) -> None:
+    """Write or replace a table. One that was just joined on the key is not shuffled again.
+
+    Without ``shuffle``, every task writes its own file for each bucket, which suits large tasks.
+    """
     spark = df.sparkSession
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = files.replacing(df.repartition(count, key), path).bucketBy(count, key).sortBy(key)
+    rows = df.repartition(count, key) if shuffle else df
+    writer = files.replacing(rows, path).bucketBy(count, key).sortBy(key)
     with _table_name(spark) as name:
         location = files.qualified(spark, path)
         writer.saveAsTable(name, "parquet", path=location, **files.dense_options(df))
-    files.write_text(spark, f"{path}/{_LAYOUT_FILE}", json.dumps({"key": key, "count": count}))
+    if files.first_file(spark, path, ".parquet"):
+        files.write_text(spark, f"{path}/{_LAYOUT_FILE}", json.dumps({"key": key, "count": count}))
+    else:
+        # Empty buckets get no file, but readers need one to learn the columns from.
+        files.replacing(spark.read.schema(df.schema).parquet(), path).parquet(path)
 
 
 def read_buckets(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
