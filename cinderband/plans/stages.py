@@ -185,6 +185,7 @@ def run_study(
     stages: Sequence[str] = tuple(STAGES),
     resume: bool = False,
     bands: Sequence[int] = BANDS_M,
+    sibling: Run | None = None,
 ) -> Run:
     """Run stages and their reports. The result's ``store`` holds both.
 
@@ -192,6 +193,9 @@ def run_study(
     input files, stages and settings they depend on last changed. A failed geometry gate leaves its
     stage unfinished, so nothing is ever joined to its table.
 
+    A stage that the ``sibling``, a run in another folder, has finished from the same input files,
+    stages and settings would give the same rows, so its tables are stored here from there.
+
     Stages that do not depend on each other run side by side, and beside the reports of earlier
     ones.
     """
@@ -209,7 +213,7 @@ def run_study(
         reporting = []
         for _, wave in groupby(wanted, lambda name: STAGES[name].after):
             wave = list(wave)
-            list(pool.map(partial(_run_stage, run, resume=resume), wave))
+            list(pool.map(partial(_run_stage, run, resume=resume, sibling=sibling), wave))
             reporting += [pool.submit(_report_stage, run, name) for name in wave]
         for report in reporting:
             report.result()
@@ -266,7 +270,7 @@ def _require_finished(run: Run, names: Sequence[str]) -> None:
         )
 
 
-def _run_stage(run: Run, name: str, resume: bool) -> None:
+def _run_stage(run: Run, name: str, resume: bool, sibling: Run | None) -> None:
     stage, earlier = STAGES[name], run.store.read_note(name)
     _require_finished(run, stage.after)
     inputs = run.inputs.fingerprint(stage.inputs) if stage.inputs else None
@@ -274,8 +278,16 @@ def _run_stage(run: Run, name: str, resume: bool) -> None:
         return
     if earlier:
         run.store.write_note(name, {})
-    stage.build(run)
-    run.store.write_note(name, {"id": uuid4().hex, "inputs": inputs, "basis": _basis(run, name)})
+    origin = {"inputs": inputs, "basis": _basis(run, name)}
+    twin = sibling.store.read_note(name) if sibling and _is_finished(sibling, name) else {}
+    if origin == {key: twin.get(key) for key in origin}:
+        for table in stage.tables:
+            _store(run, table, sibling.store.read_buckets(table))
+        # The same id lets the stages that build on this one be shared in turn.
+        run.store.write_note(name, twin)
+    else:
+        stage.build(run)
+        run.store.write_note(name, {"id": uuid4().hex, **origin})
 
 
 def _report_stage(run: Run, name: str) -> None:

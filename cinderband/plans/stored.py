@@ -37,11 +37,15 @@ def ask_stored_study(
     output: str | None = None,
     states: Sequence[str] = (STUDY_STATE, "Outer Territory"),
 ) -> DataFrame:
-    """Store a study for each state, unless it is there already, and give its standard answers."""
-    source, root, answers = Source.of(folder), Store(spark, output), []
+    """Store a study for each state, unless it is there already, and give its standard answers.
+
+    Every study holds all its tables, but those that the state has no bearing on are computed once.
+    """
+    source, root, answers, run = Source.of(folder), Store(spark, output), [], None
     for state in states:
         study_folder = root.path("_".join(state.lower().split()))
-        run_study(spark, Source(source.folder, source.paths, state), study_folder, resume=True)
+        inputs = Source(source.folder, source.paths, state)
+        run = run_study(spark, inputs, study_folder, resume=True, sibling=run)
         answered = standard_answers(spark, study_folder)
         answers.append(answered.select(F.lit(state).alias("state_name"), "*"))
     return union_parts(answers)
