@@ -13,6 +13,8 @@ from cinderband.storage.scratch import is_plain_scan, materialize, materialize_m
 BROADCAST_SETTING = "spark.cinderband.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
+SALT = "_salt"
+
 _HASH_ENTRY_BYTES = 48
 
 # A key is split into portions of this share of an average shuffle partition. Portions are placed by
@@ -40,13 +42,29 @@ class Lookup:
         table, size_bytes = materialize_measured(df, size, dense=True)
         return cls(table, keys, size_bytes)
 
-    def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
-        """An inner or left join of ``rows`` to this table, on the keys and a further condition."""
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        if self.size_bytes <= limit:
-            return _join(rows, F.broadcast(self.table), self.keys, how, where)
-        salted_rows, salted_table = self._salted(rows)
-        return _join(salted_rows, salted_table, [*self.keys, "_salt"], how, where).drop("_salt")
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the table is small enough for a join to leave the other rows where they are."""
+        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.size_bytes <= int(limit)
+
+    def join(
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        where: Column | None = None,
+        keep_salt: bool = False,
+    ) -> DataFrame:
+        """An inner or left join of ``rows`` to this table, on the keys and a further condition.
+
+        ``keep_salt`` adds the column ``SALT``. After a shuffled join, groups that include it and
+        the keys lie together already, and need no second shuffle.
+        """
+        if self.is_broadcast:
+            joined = _join(rows, F.broadcast(self.table), self.keys, how, where)
+            return joined.withColumn(SALT, F.lit(0)) if keep_salt else joined
+        joined = _join(*self._salted(rows), [*self.keys, SALT], how, where)
+        return joined if keep_salt else joined.drop(SALT)
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         """The keys with too much work for one task, and into how many ``_salts`` to split each.
@@ -70,7 +88,7 @@ class Lookup:
 
         def salted(df: DataFrame, salt: Column) -> DataFrame:
             marked = df.join(F.broadcast(hot), list(self.keys), "left")
-            return marked.select(*df.columns, salt.alias("_salt"))
+            return marked.select(*df.columns, salt.alias(SALT))
 
         # Rows with a null key match nothing; their own hash scatters them over all tasks.
         row_hash = F.xxhash64(*rows.columns)

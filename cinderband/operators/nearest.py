@@ -20,7 +20,7 @@ from cinderband.operators.geometry import (
 )
 from cinderband.operators.lookup import Lookup
 from cinderband.operators.relational import prefixed, union_parts, with_costly
-from cinderband.operators.spatial_join import CELL, spatial_join, with_cell
+from cinderband.operators.spatial_join import CELL, PORTION, spatial_join, with_cell
 from cinderband.storage.scratch import materialize, materialize_measured
 
 # Polygons whose distances differ by no more than this are equally near.
@@ -31,6 +31,9 @@ _LEAF_M = 2048
 # A cell is 2 ** _LEVEL_BITS cells of the next finer level wide.
 _LEVEL_BITS = 2
 
+# A piece of land is sent once to a district, 2 ** _DISTRICT_BITS cells wide, for all cells in it.
+_DISTRICT_BITS = 3
+
 
 def nearest_join(
     points: DataFrame, polygons: DataFrame, point_key: str, first_reach: float = 1000
@@ -40,24 +43,28 @@ def nearest_join(
     Of equally near polygons, the one with the least first column wins.
     """
     crs.require_metres(polygons, "measure distances to")
-    polygons = materialize(polygons)
+    polygons = materialize(polygons, dense=True)
     attributes = [name for name in polygons.columns if name != "geom"]
 
     def closest(candidates: DataFrame) -> DataFrame:
-        least = F.min("distance_m").over(Window.partitionBy(point_key))
+        # These windows share one sort, in the task that measured the point's candidates.
+        point = Window.partitionBy(*PORTION, *points.columns)
+        nearest_first = point.orderBy(F.asc_nulls_last("distance_m"))
+        so_far = nearest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranks = {"_rank": F.row_number().over(so_far), "least": F.min("distance_m").over(so_far)}
         tied = F.when(F.col("distance_m") <= F.col("least") + TIE_M, F.struct(*attributes))
         return (
-            candidates.withColumn("least", least)
-            .groupBy(*points.columns)
-            .agg(F.min(tied).alias("winner"), F.min("distance_m").alias("distance_m"))
+            candidates.withColumns(ranks)
+            .withColumn("winner", F.min(tied).over(point))
+            .where("_rank = 1")
             .select(*points.columns, "winner.*", "distance_m")
         )
 
     # A polygon just beyond the reach could still tie with one just inside it.
     too_far = F.isnull("distance_m") | (F.col("distance_m") > first_reach - TIE_M)
     unsettled = F.isnotnull("x") & F.isnotnull("y") & too_far
-    nearby = closest(spatial_join(points, polygons, first_reach, keep_misses=True))
-    nearby, remaining = materialize_measured(nearby, F.count_if(unsettled))
+    in_reach = spatial_join(points, polygons, first_reach, keep_misses=True, keep_portion=True)
+    nearby, remaining = materialize_measured(closest(in_reach), F.count_if(unsettled), dense=True)
     if not remaining:
         return nearby
     remote_points = nearby.where(unsettled).select(*points.columns)
@@ -69,31 +76,54 @@ def _remote_candidates(points: DataFrame, polygons: DataFrame, point_key: str) -
     """Each point with ``distance_m`` to a few pieces of polygons, among which is its nearest.
 
     No point is farther from land than the middle of its cell is, plus its own way to that middle.
+    Pieces are chosen for each cell by number, and only the chosen ones fetch their outlines.
     """
     points = with_cell(points, _LEAF_M)
-    pieces = materialize(with_bounds(cut_into_tiles(polygons, _LEAF_M)))
+    pieces = with_bounds(cut_into_tiles(polygons, _LEAF_M))
+    pieces = materialize(pieces.withColumn("piece_no", F.monotonically_increasing_id()), dense=True)
     cell_pairs = _pair_cells(points.groupBy(*CELL).agg(*bounds_of_points()), pieces)
     others = prefixed(pieces, "other_", [*CELL, *BOUNDS])
     middle = {f"mid_{axis}": (F.col(f"min_{axis}") + F.col(f"max_{axis}")) / 2 for axis in "xy"}
-    from_middle = F.min(st.distance("geom", *middle)).over(Window.partitionBy(*CELL))
+    gaps = {"box_gap": box_gap("other_"), "to_piece": st.distance("geom", *middle)}
 
     def ceiling(x: str, y: str) -> Column:
         detour = F.hypot(F.col(x) - F.col("mid_x"), F.col(y) - F.col("mid_y"))
         return F.col("from_middle") + detour + 2 * TIE_M
 
-    candidates = (
+    chosen = (
         cell_pairs.join(others, [f"other_{name}" for name in CELL])
         .withColumns(middle)
-        .withColumn("from_middle", from_middle)
-        .where(box_gap("other_") <= ceiling("min_x", "min_y"))
-        .select(*CELL, *middle, "from_middle", *polygons.columns)
+        .withColumns(gaps)
+        .withColumn("from_middle", F.min("to_piece").over(Window.partitionBy(*CELL)))
+        .where(F.col("box_gap") <= ceiling("min_x", "min_y"))
+    )
+    leaves = F.map_from_entries(F.collect_list(F.struct("leaf", F.struct(*middle, "from_middle"))))
+    candidates = (
+        _in_districts(chosen)
+        .repartition("piece_no")
+        .groupBy("piece_no", *CELL)
+        .agg(leaves.alias("leaves"))
+        .join(pieces.select("piece_no", *polygons.columns), "piece_no")
+        .select(*CELL, "leaves", *polygons.columns)
         .withColumnRenamed("geom", "piece")
     )
-    offered = Lookup.build(candidates, CELL).join(points.repartition(point_key), "left")
+    lookup, own_leaf = Lookup.build(candidates, CELL), F.try_element_at("leaves", "leaf")
+    if lookup.is_broadcast:
+        points = points.repartition(point_key)
+    offered = lookup.join(_in_districts(points), "left", own_leaf.isNotNull(), keep_salt=True)
+    offered = offered.withColumns({name: own_leaf[name] for name in (*middle, "from_middle")})
     measured = with_costly(offered, "distance_m", st.distance("piece", "x", "y"))
     return measured.where(F.isnull("piece") | (F.col("distance_m") <= ceiling("x", "y")))
 
 
+def _in_districts(df: DataFrame) -> DataFrame:
+    """Put each cell's district in its place, and number the cell within that as ``leaf``."""
+    width = 1 << _DISTRICT_BITS
+    column, row = (F.pmod(name, F.lit(width)) for name in CELL)
+    districts = {name: F.shiftright(name, _DISTRICT_BITS) for name in CELL}
+    return df.withColumn("leaf", column * width + row).withColumns(districts)
+
+
 def _pair_cells(point_cells: DataFrame, pieces: DataFrame) -> DataFrame:
     """Each point cell and its bounds, with each ``other_`` cell that may hold a nearest piece."""
     leaves = materialize(
@@ -128,8 +158,9 @@ def _pair_cells(point_cells: DataFrame, pieces: DataFrame) -> DataFrame:
     pairs = nodes(top, other=False).join(nodes(top, other=True), same_node)
     for level in reversed(range(top)):
         parents = pairs.select("node", "other_node").toDF("parent", "other_parent")
-        children = nodes(level, other=False).join(parents, "parent")
-        pairs = _prune(children.join(nodes(level, other=True), "other_parent"))
+        offers = parents.join(nodes(level, other=True), "other_parent")
+        # Pairs multiply only once they lie with their parent, and are pruned in the same task.
+        pairs = _prune(nodes(level, other=False).join(offers.hint("merge"), "parent"))
     return pairs.select(*CELL, *BOUNDS, *(f"other_{name}" for name in CELL))
 
 
@@ -142,6 +173,6 @@ def _prune(pairs: DataFrame) -> DataFrame:
         )
         for axis in "xy"
     )
-    ceiling = F.min(F.sqrt(dx * dx + dy * dy)).over(Window.partitionBy("node"))
+    ceiling = F.min(F.sqrt(dx * dx + dy * dy)).over(Window.partitionBy("parent", "node"))
     bounded = pairs.withColumn("ceiling", ceiling)
     return bounded.where(box_gap("other_") <= F.col("ceiling") + 2 * TIE_M).drop("ceiling")

@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from cinderband.config import BANDS_M
 from cinderband.functions import crs, st
 from cinderband.operators.geometry import BOUNDS, buffer_geometry, with_bounds
-from cinderband.operators.lookup import Lookup
+from cinderband.operators.lookup import SALT, Lookup
 from cinderband.operators.relational import prefixed, with_costly
 from cinderband.storage.scratch import scratch_path
 
 CELL = ("cell_x", "cell_y")
 
+# The share of a cell's points that one task joins.
+PORTION = (*CELL, SALT)
+
 # Cell widths at which a typical polygon spans few cells and a typical cell holds few polygons.
 _CELL_METRES = 2048
 _CELL_DEGREES = 1 / 64
@@ -56,25 +59,28 @@ class PolygonIndex:
         cells = prefixed(with_bounds(views), "view_", ["geom", *BOUNDS])
         return cls(Lookup.build(cells, CELL), attributes, reach, cell_size)
 
-    def join(self, points: DataFrame, keep_misses: bool = False) -> DataFrame:
+    def join(
+        self, points: DataFrame, keep_misses: bool = False, keep_portion: bool = False
+    ) -> DataFrame:
         """One row per point and polygon in reach: the columns of both and ``distance_m``.
 
         With ``keep_misses`` every point has at least one row. The extra rows, of which a point may
         have several, hold nulls for the polygon and the distance, so aggregates skip them.
+        ``keep_portion`` adds ``PORTION``; grouping by it and the point reuses the join's shuffle.
         """
         west, south, east, north = (F.col(f"view_{name}") for name in BOUNDS)
         in_box = F.col("x").between(west - self.reach, east + self.reach)
         in_box &= F.col("y").between(south - self.reach, north + self.reach)
-        candidates = self.cells.join(
-            with_cell(points, self.cell_size), "left" if keep_misses else "inner", in_box
-        )
+        how = "left" if keep_misses else "inner"
+        candidates = self.cells.join(with_cell(points, self.cell_size), how, in_box, keep_portion)
+        kept = [*points.columns, *PORTION] if keep_portion else points.columns
         measured = with_costly(candidates, "distance_m", st.distance("view_geom", "x", "y"))
         found = [*self.attributes, "distance_m"]
         in_reach = F.col("distance_m") <= self.reach
         if keep_misses:
             masked = (F.when(in_reach, F.col(name)).alias(name) for name in found)
-            return measured.select(*points.columns, *masked)
-        return measured.where(in_reach).select(*points.columns, *found)
+            return measured.select(*kept, *masked)
+        return measured.where(in_reach).select(*kept, *found)
 
 
 @dataclass(frozen=True)
@@ -105,13 +111,17 @@ def _sheet_name() -> Column:
 
 
 def spatial_join(
-    points: DataFrame, polygons: DataFrame, reach: float = 0, keep_misses: bool = False
+    points: DataFrame,
+    polygons: DataFrame,
+    reach: float = 0,
+    keep_misses: bool = False,
+    keep_portion: bool = False,
 ) -> DataFrame:
     """Join points to the polygons within ``reach``; by default, to those that contain them.
 
     Boundaries count, the inside of a hole does not, and overlapping polygons each match.
     """
-    return PolygonIndex.build(polygons, reach).join(points, keep_misses)
+    return PolygonIndex.build(polygons, reach).join(points, keep_misses, keep_portion)
 
 
 def tightest_band(bands: Sequence[int]) -> Column:
