@@ -17,6 +17,9 @@ from cinderband.storage.scratch import materialize
 
 NO_MATCH = "(no match)"
 
+# Keys take many times more room in a hash table than in a file, so each split's are shared out.
+_TASKS_PER_SPLIT = 8
+
 
 def _section(name: str, report: DataFrame) -> DataFrame:
     return report.select(F.lit(name).alias("section"), "*")
@@ -161,26 +164,33 @@ def key_coverage(addresses: DataFrame, blocks: DataFrame) -> DataFrame:
 def key_integrity(
     detail: DataFrame, geocodes: DataFrame, links: DataFrame, register: DataFrame
 ) -> DataFrame:
-    """One row per address and kind of broken or ambiguous key, with the rows at fault."""
+    """One row per address and kind of broken or ambiguous key, with the rows at fault.
+
+    Nearly every row is distinct, so rows are dealt out before anything is held in memory, to a
+    number of tasks that grows with the files. The many rows of one address are dealt out too.
+    """
     pid = F.col("address_detail_pid").alias("address_pid")
 
-    def distinct_live(df: DataFrame, row_key: str, *others: str) -> DataFrame:
+    def named_live(df: DataFrame, row_key: str, *others: str) -> DataFrame:
         named = live_rows(df).where(F.isnotnull("address_detail_pid"))
-        return named.select(row_key, pid, *others).distinct()
+        return named.select(pid, F.col(row_key).alias("row_key"), *others)
 
-    geocoded = distinct_live(geocodes, "address_default_geocode_pid")
-    linked = distinct_live(links, "address_mesh_block_2021_pid", "mb_2021_pid")
+    # A hash join holds only blocks, where a merge join would sort all the links of a hot block.
+    blocks = live_rows(register).select("mb_2021_pid", F.lit(True).alias("sound"))
+    linked = named_live(links, "address_mesh_block_2021_pid", "mb_2021_pid")
     evidence = {
         "live": live_rows(detail).select(pid),
-        "geocodes": geocoded,
-        "links": linked,
-        "sound_links": linked.join(live_rows(register), "mb_2021_pid", "left_semi"),
+        "geocodes": named_live(geocodes, "address_default_geocode_pid"),
+        "links": linked.join(blocks.hint("shuffle_hash"), "mb_2021_pid", "left"),
     }
-    rows = union_parts(df.select("address_pid", F.lit(1).alias(x)) for x, df in evidence.items())
-    counted = rows.groupBy("address_pid").agg(*(F.count(name).alias(name) for name in evidence))
+    rows = union_parts(df.withColumn("kind", F.lit(kind)) for kind, df in evidence.items())
+    splits = sum(df.rdd.getNumPartitions() for df in (detail, geocodes, links))
+    dealt = rows.repartition(max(1, _TASKS_PER_SPLIT * splits), "address_pid", "row_key")
+    counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in evidence]
+    counted = dealt.distinct().groupBy("address_pid").agg(*counts, F.count("sound").alias("sound"))
 
     live, n_geocodes, n_links = F.col("live") > 0, F.col("geocodes"), F.col("links")
-    n_dead = n_links - F.col("sound_links")
+    n_dead = n_links - F.col("sound")
     problems = {
         "no_geocode": F.when(live & (n_geocodes == 0), n_geocodes),
         "no_link": F.when(live & (n_links == 0), n_links),
